@@ -1,0 +1,210 @@
+"""Load dated basketball exports into a lakehouse, and run checks, reports and models on them."""
+
+import argparse
+import logging
+import sys
+import tomllib
+from argparse import Namespace
+from collections.abc import Callable, Sequence
+from dataclasses import replace
+from pathlib import Path
+
+from pyspark.sql import SparkSession
+
+from hooplake.errors import BadDefinition, Refusal
+from hooplake.functions.dates import RUN_DATE, parse_run_date
+from hooplake.jobs import all_jobs, parameters, purpose
+from hooplake.plans.entities import ENTITIES
+from hooplake.plans.maintenance import compact, copy_to_catalog, recover_quarantined
+from hooplake.plans.pipeline import Pipeline
+from hooplake.plans.production import merge_run_date, undo_last_run
+from hooplake.plans.raw import RAW, load_raw
+from hooplake.plans.staging import STAGING, stage_entity, stage_with_sql
+from hooplake.session import build_session
+from hooplake.sources.history import read_table
+from hooplake.sources.landing import LENIENT_CSV, STANDARD_CSV, Landing
+from hooplake.sources.records import land_records
+from hooplake.sources.warehouse import Warehouse
+
+# The options that commands choose from. One without a default is required.
+OPTIONS = {
+    "--run-date": {"help": "the run date, as yyyy-mm-dd"},
+    "--first": {"help": "the first run date"},
+    "--last": {"help": "the last run date"},
+    "--landing": {"help": "the folder that holds <yyyymmdd>/<Name>.csv"},
+    "--warehouse": {"help": "the root folder of the tables"},
+    "--data": {"help": "the folder of history tables"},
+    "--export": {"help": "the file's name without .csv"},
+    "--entity": {"choices": [entity.name for entity in ENTITIES]},
+    "--table": {"help": "a table, as namespace.name"},
+    "--source": {"help": "the table to read, as namespace.name"},
+    "--target": {"help": "the table to write"},
+    "--key": {"help": "the primary key column"},
+    "--query": {"help": "Spark SQL with the placeholders {schema} and {dwh_date}"},
+    "--source-namespace": {"default": RAW, "help": "what {schema} stands for"},
+    "--pipeline": {"default": None, "type": Path, "help": "a TOML file that lists exports and entities"},
+    "--interval": {"default": None, "help": "keep a stream running, with a batch every '1 minute', say"},
+    "--format": {"default": "parquet", "help": "the table format of the catalog"},
+    "--keep": {"default": 7, "type": int, "help": "how many versions must stay readable"},
+    "--standard-csv": {"default": False, "action": "store_true", "help": "let quotes span lines"},
+    "--strict": {"default": False, "action": "store_true", "help": "refuse a merge with ambiguous keys"},
+    "--resume": {"default": False, "action": "store_true", "help": "skip tables that are up to date"},
+}
+
+
+def _spark(args: Namespace) -> SparkSession:
+    return SparkSession.getActiveSession() or build_session(f"hooplake {args.command}")
+
+
+def _warehouse(args: Namespace) -> Warehouse:
+    return Warehouse(_spark(args), args.warehouse)
+
+
+def _landing(args: Namespace) -> Landing:
+    return Landing(_spark(args), args.landing, STANDARD_CSV if args.standard_csv else LENIENT_CSV)
+
+
+def _pipeline(args: Namespace) -> Pipeline:
+    pipeline = Pipeline.from_settings(tomllib.loads(args.pipeline.read_text()) if args.pipeline else {})
+    return replace(pipeline, strict=True) if args.strict else pipeline
+
+
+def run(args: Namespace) -> None:
+    """Take one run date through raw, staging and production."""
+    for report in _pipeline(args).run(args.run_date, _landing(args), _warehouse(args), args.resume):
+        print(report)
+
+
+def backfill(args: Namespace) -> None:
+    """Run every complete day of a range, oldest first."""
+    report = _pipeline(args).backfill(args.first, args.last, _landing(args), _warehouse(args))
+    for day in sorted([*report.loaded, *report.skipped]):
+        print(day, f"skipped: {report.skipped[day]}" if day in report.skipped else "loaded")
+
+
+def raw(args: Namespace) -> None:
+    """Load one landed CSV file as a raw table."""
+    load_raw(args.run_date, args.export, _landing(args), _warehouse(args).table(f"{RAW}.{args.export}"))
+
+
+def stage(args: Namespace) -> None:
+    """Stage one built-in entity, by default from its raw table into its staging table."""
+    entity, warehouse = next(entity for entity in ENTITIES if entity.name == args.entity), _warehouse(args)
+    source = warehouse.table(args.source or f"{RAW}.{entity.export.name}")
+    stage_entity(entity, args.run_date, source.read(), warehouse.table(args.target or f"{STAGING}.{entity.name}"))
+
+
+def stage_sql(args: Namespace) -> None:
+    """Stage any raw tables with a SQL template."""
+    stage_with_sql(args.query, args.run_date, args.source_namespace, _warehouse(args).table(args.target))
+
+
+def merge(args: Namespace) -> None:
+    """Merge one staging table into a production table by key."""
+    warehouse = _warehouse(args)
+    source, target = warehouse.table(args.source).read(), warehouse.table(args.target)
+    print(merge_run_date(args.run_date, source, target, args.key, args.strict))
+
+
+def undo(args: Namespace) -> None:
+    """Put a table back to how it was before its latest run."""
+    undone = undo_last_run(_warehouse(args).table(args.table))
+    print(f"undid {undone}" if undone else "no run to undo")
+
+
+def recover(args: Namespace) -> None:
+    """Merge the quarantined rows that were only sent twice, identically."""
+    print(f"recovered {recover_quarantined(_warehouse(args).table(args.table), args.key)} keys")
+
+
+def tidy(args: Namespace) -> None:
+    """Compact a table's small files and list the folders that old versions alone need."""
+    table = _warehouse(args).table(args.table)
+    compact(table)
+    for folder in table.unused_folders(args.keep):
+        print(folder)
+
+
+def publish(args: Namespace) -> None:
+    """Copy a table into a catalog of the Spark session, as [catalog.]namespace.name."""
+    copy_to_catalog(_warehouse(args).table(args.table), args.target, args.format)
+
+
+def show(args: Namespace) -> None:
+    """Print the first rows of a table."""
+    _warehouse(args).table(args.table).read().show()
+
+
+def land(args: Namespace) -> None:
+    """Write the landing log of a data folder out as CSV files."""
+    land_records(read_table(_spark(args), args.data, "landing_records"), args.landing)
+
+
+def jobs(args: Namespace) -> None:
+    """List the named jobs."""
+    for name, function in all_jobs().items():
+        print(f"{name:28} {purpose(function)}")
+
+
+def job(args: Namespace) -> None:
+    """Run a named job on a data folder; print its first rows, or store all of them as --target."""
+    function = all_jobs()[args.name]
+    if args.target and not args.warehouse:
+        raise BadDefinition("--target needs a --warehouse to be stored in")
+    if args.interval and "interval" not in parameters(function):
+        raise BadDefinition(f"{args.name} is not a stream and takes no --interval")
+    rows = function(_spark(args), args.data, **{name: getattr(args, name) for name in parameters(function)[2:]})
+    if args.target:
+        partition_by = RUN_DATE if RUN_DATE in rows.columns else None
+        _warehouse(args).table(args.target).replace(rows, partition_by=partition_by)
+    else:
+        rows.show()
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """The parser of all commands."""
+    parser = argparse.ArgumentParser(prog="hooplake", description=__doc__)
+    commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
+
+    def add(action: Callable, *options: str, optional: Sequence[str] = ()) -> argparse.ArgumentParser:
+        name = action.__name__.replace("_", "-")
+        command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
+        command.set_defaults(action=action)
+        for option in (*options, *optional):
+            required = option in options and "default" not in OPTIONS[option]
+            command.add_argument(option, required=required, **OPTIONS[option])
+        return command
+
+    whole_run = ("--landing", "--warehouse", "--pipeline", "--standard-csv", "--strict")
+    add(run, "--run-date", *whole_run, "--resume")
+    add(backfill, "--first", "--last", *whole_run)
+    add(raw, "--run-date", "--export", "--landing", "--warehouse", "--standard-csv")
+    add(stage, "--run-date", "--entity", "--warehouse", optional=("--source", "--target"))
+    add(stage_sql, "--run-date", "--query", "--source-namespace", "--target", "--warehouse")
+    add(merge, "--run-date", "--source", "--target", "--key", "--warehouse", "--strict")
+    add(undo, "--table", "--warehouse")
+    add(recover, "--table", "--key", "--warehouse")
+    add(tidy, "--table", "--keep", "--warehouse")
+    add(publish, "--table", "--target", "--format", "--warehouse")
+    add(show, "--table", "--warehouse")
+    add(land, "--data", "--landing")
+    add(jobs)
+    add(job, "--data", "--interval", optional=("--warehouse", "--target")).add_argument(
+        "name", choices=all_jobs(), metavar="NAME", help="see the jobs command"
+    )
+    return parser
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command. The exit status is 1 if it was refused, so that a scheduler sees it fail."""
+    args = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    try:
+        # Checked here as well, so that a mistyped date does not cost the start of a cluster.
+        for name in {"run_date", "first", "last"} & vars(args).keys():
+            parse_run_date(getattr(args, name))
+        args.action(args)
+    except Refusal as refusal:
+        print(f"refused: {refusal}", file=sys.stderr)
+        return 1
+    return 0

@@ -9,6 +9,7 @@ SELECT
     as_count(fieldgoalsattempted) AS shots, as_count(fieldgoalsmade) AS shots_made,
     as_count(threepointersattempted) AS threes, as_count(threepointersmade) AS threes_made,
     as_count(reboundsdefensive) AS defensive, as_count(reboundsoffensive) AS offensive,
+    as_count(freethrowsattempted) AS free_throws, as_count(turnovers) AS turnovers,
     coalesce(defensive, 0)::BIGINT + coalesce(offensive, 0) AS rebounds
 FROM (
     SELECT * FROM player_statistics WHERE personid IS NOT NULL AND gameid IS NOT NULL

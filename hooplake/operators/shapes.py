@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -47,6 +47,15 @@ def bind_by_name(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.to(schema)
 
 
+def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add new columns that are costly to compute and will be filtered on.
+
+    Spark moves a filter below a projection by copying the projected expressions into it, once
+    for every mention. It cannot move one below a generator, here of exactly one row.
+    """
+    return rows.select("*", F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()]))))
+
+
 def repeat_rows(rows: DataFrame, copies: str, most_copies: int, per_task: int = 100_000) -> DataFrame:
     """Give each row as often as its ``copies`` column says, which is from 1 to ``most_copies``.
 

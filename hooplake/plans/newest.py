@@ -35,7 +35,7 @@ class Changes:
         if self.rewritten_dates:
             touched = self.target.read(self.base).where(F.col(RUN_DATE).isin(self.rewritten_dates))
             rows = rows.unionByName(touched.join(rows, list(self.key), "left_anti"))
-        self.target.change(self.base, add=rows, drop=self.rewritten_dates, origin=origin)
+        self.target.publish(self.target.prepare(self.base, add=rows, drop=self.rewritten_dates, origin=origin))
 
 
 def find_changes(
@@ -69,7 +69,7 @@ def merge_newest(
     batches and any number of times, and the table ends up the same.
     """
     if not target.exists():
-        target.change(None, add=latest_per_key(arriving, key, recency), origin=origin)
+        target.publish(target.prepare(None, add=latest_per_key(arriving, key, recency), origin=origin))
         return
     with work_folder(target.spark) as folder:
         find_changes(arriving, target, key, folder, recency).commit(origin)

@@ -1,15 +1,17 @@
 """The production layer: tables that take in each run date by key and never lose one."""
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hooplake.errors import MissingColumns, MissingTable, Refusal
+from hooplake.errors import MissingColumns, Refusal
 from hooplake.functions.dates import RUN_DATE, parse_run_date
 from hooplake.operators.merge import MergeCounts, MergePlan, plan_merge
 from hooplake.operators.shapes import bind_by_name
+from hooplake.session import run_together
 from hooplake.sources.scratch import observed, work_folder
 from hooplake.sources.warehouse import Table
 
@@ -30,6 +32,10 @@ class MergeReport:
     def rows_after(self) -> int:
         return self.counts.stored_rows + (0 if self.outcome == "refused" else self.counts.inserted_rows)
 
+    def __str__(self) -> str:
+        counts = ", ".join(f"{name}={value}" for name, value in asdict(self.counts).items())
+        return f"{self.run_date} {self.table} {self.outcome}: {counts}"
+
 
 class AmbiguousMerge(Refusal):
     """A strict merge found stored keys that are staged more than once."""
@@ -68,30 +74,26 @@ def merge_run_date(
     base = target.current()
     if base is None:
         rows, observation = observed(staged, staged_rows=F.count("*"), inserted_rows=F.count("*"))
-        target.change(None, add=rows, run_date=day, origin=origin)
+        target.publish(target.prepare(None, add=rows, run_date=day, origin=origin))
         return MergeReport(str(target), day, "created", MergeCounts(**observation.get))
 
     with work_folder(target.spark) as folder:
         plan = plan_merge(target.read(base), bind_by_name(staged, base.schema), key, folder)
         if strict and plan.counts.ambiguous_keys:
             raise AmbiguousMerge(MergeReport(str(target), day, "refused", plan.counts))
-        _set_aside(quarantine_of(target), day, plan)
-        target.change(base, add=plan.rows, drop=plan.rewritten_dates, run_date=day, origin=origin)
+        ambiguous_rows = plan.ambiguous_rows if plan.counts.ambiguous_keys else None
+        write = partial(target.prepare, base, add=plan.rows, drop=plan.rewritten_dates, run_date=day, origin=origin)
+        merged, _ = run_together(target.spark, [write, partial(_set_aside, target, day, ambiguous_rows)])
+    target.publish(merged)
     return MergeReport(str(target), day, "merged", plan.counts)
 
 
-def _set_aside(quarantine: Table, day: date, plan: MergePlan) -> None:
-    """Replace the run date's partition of the quarantine, so that a repeated run doubles nothing."""
-    if plan.counts.ambiguous_keys:
-        quarantine.change(quarantine.current(), add=plan.ambiguous_rows, drop=[day], run_date=day)
-    else:
-        _release(quarantine, day)
-
-
-def _release(quarantine: Table, day: date) -> None:
+def _set_aside(target: Table, day: date, rows: DataFrame | None) -> None:
+    """Make these the run date's only quarantined rows, so that a repeated run doubles nothing."""
+    quarantine = quarantine_of(target)
     base = quarantine.current()
-    if base and base.folders_of([day]):
-        quarantine.change(base, drop=[day], run_date=day)
+    if rows is not None or (base and base.folders_of([day])):
+        quarantine.publish(quarantine.prepare(base, add=rows, drop=[day], run_date=day))
 
 
 def undo_last_run(target: Table) -> date | None:
@@ -100,14 +102,12 @@ def undo_last_run(target: Table) -> date | None:
     Repeats of that run are undone with it, and the rows it set aside are released. Nothing is
     read or copied. Calling this again goes one more run back, until the table is empty.
     """
-    current = earlier = target.current()
-    if current is None:
-        raise MissingTable(f"table {target} does not exist")
+    current = earlier = target.require()
     if current.run_date is None:
         return None
     while earlier and earlier.run_date == current.run_date:
         earlier = target.version(earlier.parent) if earlier.parent else None
     undone = date.fromisoformat(current.run_date)
     target.restore(current, earlier)
-    _release(quarantine_of(target), undone)
+    _set_aside(target, undone, None)
     return undone

@@ -109,9 +109,15 @@ class Table:
         latest = bisect_left(range(1, beyond), True, lo=beyond // 2, key=lambda n: not self._note(n).exists())
         return self.version(latest) if latest else None
 
+    def require(self) -> Version:
+        """The latest version of a table that must exist."""
+        if (version := self.current()) is None:
+            raise MissingTable(f"table {self} does not exist")
+        return version
+
     def state(self) -> str:
         """The table's name and latest version, for a table built from it to note as its origin."""
-        return f"{self}@{self._required().number}"
+        return f"{self}@{self.require().number}"
 
     def came_from(self, origin: str) -> bool:
         """Whether the latest change was made from this input."""
@@ -120,7 +126,7 @@ class Table:
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of a version, by default the latest. Later changes do not affect them."""
-        version = version or self._required()
+        version = version or self.require()
         if not version.folders:
             return no_rows(self.spark, version.schema)
         data = str(self._data)
@@ -141,10 +147,10 @@ class Table:
         origin: str | None = None,
     ) -> None:
         """Create the table or replace it whole, schema included."""
-        base = self.current()
-        self._commit(base, rows.schema, partition_by, self._write(rows, partition_by), run_date, origin)
+        version = _successor(self.current(), rows.schema, partition_by, run_date, origin)
+        self.publish(replace(version, folders=self._write(rows, partition_by)))
 
-    def change(
+    def prepare(
         self,
         base: Version | None,
         *,
@@ -152,11 +158,10 @@ class Table:
         drop: Collection[date] = (),
         run_date: date | None = None,
         origin: str | None = None,
-    ) -> None:
-        """Drop whole run-date partitions and add rows, in one step; other files stay in place.
+    ) -> Version:
+        """Write the version that drops whole run dates from ``base`` and adds rows; nobody sees it yet.
 
-        ``base`` is the version that the change was worked out from, None for a new table.
-        If the table has moved on since, the change is refused. New columns widen the table.
+        ``base`` is None for a new table. Its other files stay in place, and new columns widen it.
         """
         if base and base.partition_by != RUN_DATE:
             raise BadDefinition(f"table {self} is not partitioned by {RUN_DATE}")
@@ -166,12 +171,28 @@ class Table:
             known = {field.name.lower() for field in fields}
             fields += [field for field in add.schema if field.name.lower() not in known]
             folders += self._write(add, RUN_DATE)
-        self._commit(base, StructType(fields), RUN_DATE, folders, run_date, origin)
+        return replace(_successor(base, StructType(fields), RUN_DATE, run_date, origin), folders=folders)
+
+    def publish(self, version: Version) -> None:
+        """Make a prepared version the current one, unless the table has moved on from its base."""
+        try:
+            self._note(version.number).publish_text(json.dumps(asdict(version), indent=1))
+        except FileExistsError as error:
+            raise ConcurrentWrite(f"another job wrote version {version.number} of {self}") from error
+
+    def append(self, rows: DataFrame, origin: str | None = None) -> None:
+        """Add rows to the table, creating it if need be."""
+        self.publish(self.prepare(self.current(), add=rows, origin=origin))
+
+    def revise(self, base: Version, *, add: DataFrame, drop: Collection[date]) -> None:
+        """Change rows or files as upkeep: the new version still counts as the run that made ``base``."""
+        revised = self.prepare(base, add=add, drop=drop, origin=base.origin)
+        self.publish(replace(revised, run_date=base.run_date))
 
     def restore(self, base: Version, earlier: Version | None) -> None:
         """Follow ``base`` with the rows of an earlier version, or with none. No data is copied."""
         earlier = earlier or Version(0, base.schema_json, base.partition_by, [])
-        self._publish(replace(earlier, number=base.number + 1))
+        self.publish(replace(earlier, number=base.number + 1))
 
     def unused_folders(self, keep_versions: int) -> list[str]:
         """Data folders that none of the latest versions needs, for a retention policy to remove.
@@ -188,11 +209,6 @@ class Table:
             unused += [str(self._data / folder) for folder in folders or [write] if folder not in needed]
         return unused
 
-    def _required(self) -> Version:
-        if (version := self.current()) is None:
-            raise MissingTable(f"table {self} does not exist")
-        return version
-
     def _note(self, number: int) -> Location:
         return self._notes / f"{number}.json"
 
@@ -204,29 +220,17 @@ class Table:
             return [write]
         return [f"{write}/{partition}" for partition in (self._data / write).names("*=*")]
 
-    def _commit(
-        self,
-        base: Version | None,
-        schema: StructType,
-        partition_by: str | None,
-        folders: list[str],
-        run_date: date | None,
-        origin: str | None,
-    ) -> Version:
-        version = Version(
-            number=base.number + 1 if base else 1,
-            schema_json=schema.toNullable().json(),
-            partition_by=partition_by,
-            folders=folders,
-            run_date=run_date.isoformat() if run_date else None,
-            origin=origin,
-            parent=base.number if base else None,
-        )
-        self._publish(version)
-        return version
 
-    def _publish(self, version: Version) -> None:
-        try:
-            self._note(version.number).publish_text(json.dumps(asdict(version), indent=1))
-        except FileExistsError as error:
-            raise ConcurrentWrite(f"another job wrote version {version.number} of {self}") from error
+def _successor(
+    base: Version | None, schema: StructType, partition_by: str | None, run_date: date | None, origin: str | None
+) -> Version:
+    """The version after ``base``, as yet without folders."""
+    return Version(
+        number=base.number + 1 if base else 1,
+        schema_json=schema.toNullable().json(),
+        partition_by=partition_by,
+        folders=[],
+        run_date=run_date.isoformat() if run_date else None,
+        origin=origin,
+        parent=base.number if base else None,
+    )

@@ -59,11 +59,13 @@ def follow_lines_with_games(
     follow(both, warehouse, str(joined), apply_batch, interval)
 
 
-def stream_lines_with_games(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def stream_lines_with_games(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Join the streams of lines and games, whichever arrives first or is corrected later."""
     joined = Warehouse(spark, warehouse).table(f"{LIVE}.line_with_game")
     streams = [stream_table(spark, data_dir, name) for name in ("player_statistics", "games")]
-    follow_lines_with_games(*streams, joined)
+    follow_lines_with_games(*streams, joined, interval)
     return joined.read_or_empty(JOINED_SCHEMA).select(
         "personid",
         "gameid",

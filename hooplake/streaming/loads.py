@@ -31,7 +31,7 @@ def follow_landing(records: DataFrame, warehouse: Warehouse, interval: str | Non
         if not table.came_from(label):
             own = batch.where(F.col("table_name").eqNullSafe(name))
             rows = parse_records(own, headers) if name else own.drop("table_name")
-            table.change(table.current(), add=rows, origin=label)
+            table.append(rows, label)
 
     def apply_batch(batch: DataFrame, label: str) -> None:
         batch.persist()
@@ -58,7 +58,7 @@ def follow_distinct(staged: DataFrame, target: Table, interval: str | None = Non
                 rows = materialize(rows, folder)
                 held = target.read(base).where(F.col(RUN_DATE).isin(run_dates(rows)))
                 rows = lookup(rows, held, rows.columns, "left_anti", match_nulls=True)
-            target.change(base, add=rows, origin=label)
+            target.publish(target.prepare(base, add=rows, origin=label))
 
     follow(staged, target.warehouse, str(target), apply_batch, interval)
 
@@ -72,10 +72,12 @@ def follow_newest(entity: Entity, raw: DataFrame, target: Table, interval: str |
     follow(entity.stage(raw, "row_id"), target.warehouse, str(target), apply_batch, interval)
 
 
-def stream_landing_to_raw(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def stream_landing_to_raw(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Load landed records into the five raw tables, and count rows and filled fields per run date."""
     store = Warehouse(spark, warehouse)
-    follow_landing(stream_table(spark, data_dir, "landing_records"), store)
+    follow_landing(stream_table(spark, data_dir, "landing_records"), store, interval)
 
     def filled_fields(name: str) -> DataFrame:
         rows = store.table(f"{LIVE_RAW}.{name}").read_or_empty(f"{RUN_DATE} date")
@@ -89,17 +91,21 @@ def stream_landing_to_raw(spark: SparkSession, data_dir: str, warehouse: str | N
     )
 
 
-def stream_distinct_teams(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def stream_distinct_teams(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Stage each team row once per run date from the stream of per-game team rows."""
     staged = TEAM.project(stream_table(spark, data_dir, TEAM.export.history))
     target = Warehouse(spark, warehouse).table(f"{LIVE_STAGING}.{TEAM.name}")
-    follow_distinct(staged, target)
+    follow_distinct(staged, target, interval)
     return target.read_or_empty(staged.schema)
 
 
-def stream_upsert_player_stats(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def stream_upsert_player_stats(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Stage box-score lines as they arrive and keep the newest of each in the production table."""
     lines = stream_table(spark, data_dir, GAME_STAT.export.history)
     target = Warehouse(spark, warehouse).table(f"{LIVE}.{GAME_STAT.name}")
-    follow_newest(GAME_STAT, lines, target)
+    follow_newest(GAME_STAT, lines, target, interval)
     return target.read_or_empty(GAME_STAT.stage(lines).schema).drop("row_id")

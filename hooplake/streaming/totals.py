@@ -82,17 +82,21 @@ def follow_weekly_attendance(games: DataFrame, totals: Table, interval: str | No
     follow_totals(weekly, ["gameid"], ["week_start", "gametype"], ["attendance"], totals, interval)
 
 
-def stream_player_totals(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def stream_player_totals(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Keep live career totals per player, in which a corrected line replaces what it corrects."""
     totals = Warehouse(spark, warehouse).table(f"{LIVE}.player_total")
-    follow_player_totals(stream_table(spark, data_dir, "player_statistics"), totals)
+    follow_player_totals(stream_table(spark, data_dir, "player_statistics"), totals, interval)
     return totals.read_or_empty(PLAYER_TOTALS_SCHEMA).withColumnRenamed("row_count", "line_count")
 
 
-def stream_weekly_attendance(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def stream_weekly_attendance(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Keep weekly game counts and attendance while games arrive late or move to another week."""
     totals = Warehouse(spark, warehouse).table(f"{LIVE}.weekly_attendance")
-    follow_weekly_attendance(stream_table(spark, data_dir, "games"), totals)
+    follow_weekly_attendance(stream_table(spark, data_dir, "games"), totals, interval)
     return (
         totals.read_or_empty(WEEKLY_ATTENDANCE_SCHEMA)
         .where(F.col("week_start").isNotNull())
