@@ -11,7 +11,7 @@ from hooplake.functions.casts import as_count, as_number
 from hooplake.functions.dates import RUN_DATE
 from hooplake.operators.latest import latest_per_key
 from hooplake.plans.entities import PLAYER
-from hooplake.plans.production import PROD
+from hooplake.plans.layers import PROD
 from hooplake.sources.exports import BOX_SCORE_COUNTS
 from hooplake.sources.history import read_table
 from hooplake.sources.warehouse import Warehouse

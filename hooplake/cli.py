@@ -15,11 +15,12 @@ from hooplake.errors import BadDefinition, Refusal
 from hooplake.functions.dates import RUN_DATE, parse_run_date
 from hooplake.jobs import all_jobs, parameters, purpose
 from hooplake.plans.entities import ENTITIES
+from hooplake.plans.layers import RAW, STAGING
 from hooplake.plans.maintenance import compact, copy_to_catalog, recover_quarantined
 from hooplake.plans.pipeline import Pipeline
 from hooplake.plans.production import merge_run_date, undo_last_run
-from hooplake.plans.raw import RAW, load_raw
-from hooplake.plans.staging import STAGING, stage_entity, stage_with_sql
+from hooplake.plans.raw import load_raw
+from hooplake.plans.staging import stage_entity, stage_with_sql
 from hooplake.session import build_session
 from hooplake.sources.history import read_table
 from hooplake.sources.landing import LENIENT_CSV, STANDARD_CSV, Landing
@@ -109,7 +110,7 @@ def merge(args: Namespace) -> None:
 def undo(args: Namespace) -> None:
     """Put a table back to how it was before its latest run."""
     undone = undo_last_run(_warehouse(args).table(args.table))
-    print(f"undid {undone}" if undone else "no run to undo")
+    print(f"undid {' '.join(map(str, undone))}" if undone else "no run to undo")
 
 
 def recover(args: Namespace) -> None:

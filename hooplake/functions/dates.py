@@ -1,7 +1,7 @@
 """Run dates, seasons and ages."""
 
 import re
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,6 +25,11 @@ def parse_run_date(value: date | str) -> date:
         raise BadRunDate(f"run date {value!r} is not a real day") from error
 
 
+def days_between(first: date, last: date) -> list[date]:
+    """Every day from ``first`` to ``last``, both included."""
+    return [first + timedelta(offset) for offset in range((last - first).days + 1)]
+
+
 def as_run_date(text: Column) -> Column:
     """The column form of :func:`parse_run_date`: null where that would refuse."""
     return F.when(text.rlike(rf"\A{RUN_DATE_FORM}\z"), as_date(text))

@@ -1,10 +1,15 @@
 """Keys derived from the exact text of natural ids."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 KEY_SEPARATOR = ":"
 
+# Makes a key from the id columns that it is given by name.
+KeyMaker = Callable[..., Column]
+
 
 def natural_key(first: str, *others: str) -> Column:
     """The id columns as one text, null if any of them is null."""
@@ -20,8 +25,13 @@ def surrogate_key(*ids: str) -> Column:
 
 
 def wide_key(*ids: str) -> Column:
-    """A 64-bit key of non-null ids. Each is hashed apart, so none can run into the next."""
-    return F.xxhash64(*[F.col(name).cast("string") for name in ids])
+    """A 64-bit key. Each id is hashed apart, with its length, so that none can pass for another."""
+    texts = [F.col(name).cast("string") for name in ids]
+    return F.xxhash64(*texts, *[F.coalesce(F.octet_length(text), F.lit(-1)) for text in texts])
+
+
+# By width in bits. Among n different ids, about n * n / 2 ** (bits + 1) pairs share a key.
+KEY_MAKERS: dict[int, KeyMaker] = {32: surrogate_key, 64: wide_key}
 
 
 def fingerprint(*columns: str) -> Column:

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hooplake.marts.teams import MART, latest_team_names
+from hooplake.marts.teams import latest_team_names
 from hooplake.operators.joins import lookup
 from hooplake.plans.current import current_games, current_lines, current_players
+from hooplake.plans.layers import MART
 from hooplake.sources.history import read_tables
 from hooplake.sources.warehouse import Warehouse
 

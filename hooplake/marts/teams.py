@@ -10,11 +10,10 @@ from hooplake.functions.nulls import nulls_last
 from hooplake.operators.joins import lookup
 from hooplake.operators.sequences import with_place
 from hooplake.plans.current import REGULAR_SEASON, by_side, current_games, results
+from hooplake.plans.layers import MART
 from hooplake.sources.history import read_tables
 from hooplake.sources.warehouse import Warehouse
 
-MART = "mart"
-
 
 def latest_team_names(team_statistics: DataFrame, games: DataFrame) -> DataFrame:
     """One row per team, named as in its most recent game, with how many names it has had."""

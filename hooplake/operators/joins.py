@@ -2,10 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+from hooplake.functions.nulls import total
+from hooplake.operators.shapes import quoted
+
+BROADCAST_LIMIT_SETTING = "spark.hooplake.broadcastLimitBytes"
+DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+# What a key and a few numbers take in a broadcast hash table, beside the key's own bytes.
+ENTRY_OVERHEAD_BYTES = 56
 
 
 def lookup(
@@ -31,6 +37,28 @@ def lookup(
     return rows.join(details.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def broadcast_bytes(key: Sequence[str], where: Column | None = None) -> Column:
+    """An aggregate that measures what the keys of the rows, or of some, would take in a broadcast."""
+    texts = [F.col(quoted(name)).cast("string") for name in key]
+    size = F.octet_length(F.concat_ws("", *texts)) + ENTRY_OVERHEAD_BYTES
+    return total(size if where is None else F.when(where, size))
+
+
 def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:
     """Ask for a broadcast where the measured size allows it, and for a shuffle join beyond."""
-    return F.broadcast(rows) if measured_bytes <= BROADCAST_LIMIT_BYTES else rows.hint("merge")
+    return F.broadcast(rows) if _fits(rows.sparkSession, measured_bytes) else rows.hint("merge")
+
+
+def narrow_to_keys(stored: DataFrame, keys: DataFrame, measured_bytes: int) -> DataFrame:
+    """The stored rows that could match one of ``keys``, ahead of an exact comparison.
+
+    If the keys measure small enough to broadcast, the other rows are dropped as they are read
+    and never reach a shuffle. If not, all rows are returned.
+    """
+    if not _fits(stored.sparkSession, measured_bytes):
+        return stored
+    return stored.join(F.broadcast(keys), keys.columns, "left_semi").select(*map(quoted, stored.columns))
+
+
+def _fits(spark: SparkSession, measured_bytes: int) -> bool:
+    return measured_bytes <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))

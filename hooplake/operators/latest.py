@@ -25,9 +25,9 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], recency: Sequence[str] =
 
 
 def newer_rows(
-    stored: DataFrame, arriving: DataFrame, key: Sequence[str], recency: Sequence[str] = RECENCY
+    stored: DataFrame, candidates: DataFrame, key: Sequence[str], recency: Sequence[str] = RECENCY
 ) -> DataFrame:
-    """The arriving rows that are the newest of their key, stored rows included.
+    """The candidates that are newer than the stored row of their key. Both have one row per key.
 
     Each carries the stored row that it supersedes as the struct ``previous``, null for a
     new key. A row that is already stored, or is older than the stored one, gives nothing.
@@ -36,8 +36,7 @@ def newer_rows(
     previous = F.col(PREVIOUS)
     is_newer = F.struct(*recency) > F.struct(*[previous[name].alias(name) for name in recency])
     return (
-        latest_per_key(arriving, key, recency)
-        .join(before, list(key), "left")
+        candidates.join(before, list(key), "left")
         .where(previous.isNull() | is_newer)
         .select(*stored.columns, PREVIOUS)
     )

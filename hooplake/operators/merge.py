@@ -8,30 +8,38 @@ yes        once        each stored row takes the staged values, its run date inc
 yes        several     ambiguous: stored rows stay, staged rows are set aside
 yes        no          stored rows stay
 =========  ==========  ===============================================================
+
+What happens to a key depends only on how often it is stored and how often each delivery stages
+it. Several deliveries can therefore be settled together, with the same result as merging them
+one after another but with a single rewrite of the table.
+
+Only keys are shuffled to decide a merge, and they are counted in the map tasks first. Whole rows
+then meet nothing but the keys that need handling, so after a small delivery they are not shuffled
+at all. Partitions without a replaced row are not read again.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hooplake.functions.dates import RUN_DATE
+from hooplake.functions.dates import RUN_DATE, days_between
 from hooplake.functions.nulls import total
-from hooplake.operators.joins import broadcast_if_small
+from hooplake.operators.joins import broadcast_bytes, broadcast_if_small, narrow_to_keys
 from hooplake.operators.shapes import quoted, repeat_rows
 from hooplake.sources.files import WorkFolder
 from hooplake.sources.scratch import materialize, observed
 
-# What a key and its two counts take in a broadcast hash table, beside the key's own bytes.
-KEY_OVERHEAD_BYTES = 48
+# Each delivery of a merge adds a count to every shuffled key, and takes one bit of an integer.
+MOST_DELIVERIES = 31
 
 
 @dataclass(frozen=True)
 class MergeCounts:
     """What a merge does, known before anything is written."""
 
-    stored_rows: int = 0
     staged_rows: int = 0
     inserted_rows: int = 0
     replaced_rows: int = 0
@@ -43,75 +51,119 @@ class MergePlan:
     """A merge, ready to be written.
 
     The merged table is the stored one without its ``rewritten_dates`` partitions, plus ``rows``.
+    ``ambiguous_rows`` is None if there are none.
     """
 
     counts: MergeCounts
     rewritten_dates: list[date]
     rows: DataFrame
-    ambiguous_rows: DataFrame
+    ambiguous_rows: DataFrame | None
 
 
-def plan_merge(stored: DataFrame, staged: DataFrame, key: str, folder: WorkFolder | None = None) -> MergePlan:
-    """Work out the merge of ``staged`` into ``stored``, which have the same columns.
+def plan_merge(
+    stored: DataFrame | None, staged: DataFrame, key: str, folder: WorkFolder, days: Sequence[date] = ()
+) -> MergePlan:
+    """Work out the merge of ``staged`` into ``stored``, which has the same columns or is None.
 
-    Only keys are shuffled to decide it, and they are counted in the map tasks first. Whole
-    rows then meet nothing but that list of matched keys, so after a small delivery they are
-    not shuffled at all. Partitions without a replaced row are not read again.
+    If ``days`` lists the run dates in ``staged``, each is a delivery, in that order. Otherwise all
+    staged rows are one. The rows of the plan can be read for as long as ``folder`` exists.
     """
-    in_both = F.col("_key").isNotNull() & (F.col("_stored") > 0) & (F.col("_staged") > 0)
-    replaces = in_both & (F.col("_staged") == 1)
-    repeats = in_both & (F.col("_stored") + F.col("_staged") > 2)
-    key_bytes = F.octet_length(F.col("_key").cast("string")) + KEY_OVERHEAD_BYTES
-    keys, observation = observed(
-        _count_keys(stored, staged, key),
-        stored_rows=total("_stored"),
-        staged_rows=total("_staged"),
-        inserted_rows=total(F.when(~in_both, F.col("_staged"))),
-        replaced_rows=total(F.when(replaces, F.col("_stored"))),
-        ambiguous_keys=F.count_if(in_both & ~replaces),
-        most_copies=F.max(F.when(replaces, F.col("_stored"))),
-        date_spans=F.collect_set(F.when(replaces, F.concat_ws("/", "_oldest", "_newest"))),
-        replaced_bytes=total(F.when(replaces, key_bytes)),
-        repeated_bytes=total(F.when(repeats, key_bytes)),
+    if len(days) > MOST_DELIVERIES:
+        raise ValueError(f"one merge takes at most {MOST_DELIVERIES} run dates")
+    position = F.array_position(F.lit(list(days)), F.col(RUN_DATE)) - 1 if len(days) > 1 else F.lit(0)
+    numbered = staged.withColumn("_delivery", position.cast("int"))
+
+    replaced, irregular, ambiguous = F.col("_is_replaced"), F.col("_is_irregular"), F.col("_ambiguous") != 0
+    judged, observation = observed(
+        _judge_keys(_rows_in_reach(stored, staged, key), numbered, key, max(len(days), 1)),
+        staged_rows=total("staged_rows"),
+        inserted_rows=total("inserted_rows"),
+        replaced_rows=total(F.when(replaced, F.col("_copies"))),
+        ambiguous_keys=total(F.bit_count("_ambiguous")),
+        most_copies=F.max("_copies"),
+        spans=F.collect_set(F.when(replaced, F.concat_ws("/", "oldest", "newest"))),
+        sizes=F.array(*[broadcast_bytes(["_key"], which) for which in (replaced, irregular, ambiguous)]),
     )
-    matched = materialize(keys.where(in_both).select("_key", "_stored", "_staged"), folder)
-    figures = observation.get
+    special = judged.where(replaced | irregular).drop("staged_rows", "inserted_rows", "oldest", "newest")
+    verdicts, figures = materialize(special, folder), observation.get
+    replaced_bytes, irregular_bytes, ambiguous_bytes = figures.pop("sizes")
+    most_copies, rewritten_dates = figures.pop("most_copies"), _days_within(figures.pop("spans"))
 
-    replaced_keys = broadcast_if_small(matched.where(replaces).select("_key"), figures.pop("replaced_bytes"))
-    repeated_keys = broadcast_if_small(matched.where(repeats), figures.pop("repeated_bytes"))
-    rewritten_dates = _days_within(figures.pop("date_spans"))
     same_key = F.col(quoted(key)) == F.col("_key")
-
-    # A key that is new, or is stored once and staged once, simply keeps its staged rows.
-    judged = staged.join(repeated_keys, same_key, "left").fillna(1, ["_stored", "_staged"]).drop("_key")
-    accepted = judged.where("_staged = 1").drop("_staged")
-    incoming = repeat_rows(accepted, "_stored", figures.pop("most_copies") or 1)
-    staying = stored.where(F.col(RUN_DATE).isin(rewritten_dates)).join(replaced_keys, same_key, "left_anti")
-    return MergePlan(
-        counts=MergeCounts(**figures),
-        rewritten_dates=rewritten_dates,
-        rows=staying.unionByName(incoming),
-        ambiguous_rows=judged.where("_staged > 1").drop("_stored", "_staged"),
+    rows, ambiguous_rows = staged, None
+    if irregular_bytes:
+        keys = broadcast_if_small(verdicts.where(irregular).select("_key", "_kept", "_copies"), irregular_bytes)
+        kept = numbered.join(keys, same_key, "left").where("_key IS NULL OR _delivery = _kept")
+        rows = repeat_rows(kept.drop("_delivery", "_key", "_kept").fillna({"_copies": 1}), "_copies", most_copies)
+    if replaced_bytes:
+        keys = broadcast_if_small(verdicts.where(replaced).select("_key"), replaced_bytes)
+        staying = stored.where(F.col(RUN_DATE).isin(rewritten_dates)).join(keys, same_key, "left_anti")
+        rows = staying.unionByName(rows)
+    if ambiguous_bytes:
+        keys = broadcast_if_small(verdicts.where(ambiguous).select("_key", "_ambiguous"), ambiguous_bytes)
+        set_aside = same_key & (F.bit_get("_ambiguous", "_delivery") == 1)
+        ambiguous_rows = numbered.join(keys, set_aside, "left_semi").drop("_delivery")
+    return MergePlan(MergeCounts(**figures), rewritten_dates, rows, ambiguous_rows)
+
+
+def _rows_in_reach(stored: DataFrame | None, staged: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose keys must be counted."""
+    if stored is None:
+        return staged.limit(0)
+    keys = staged.select(quoted(key))
+    return narrow_to_keys(stored, keys, keys.agg(broadcast_bytes([key])).first()[0])
+
+
+def _judge_keys(stored: DataFrame, numbered: DataFrame, key: str, deliveries: int) -> DataFrame:
+    """One row per ``_key``, with what the merge does to it.
+
+    ``_kept`` numbers the delivery whose rows end up in the table, each ``_copies`` times, and is
+    null if the stored rows stay. ``_ambiguous`` has a bit set for each delivery that is set aside.
+    A key ``_is_irregular`` unless every staged row of it simply goes in once.
+    """
+    key_value = F.col(quoted(key))
+    # Null keys match nothing, not even each other, so they count as one delivery of a new key.
+    delivery = F.when(key_value.isNull(), 0).otherwise(F.col("_delivery"))
+    sightings = numbered.select(key_value.alias("_key"), delivery.alias("delivery")).unionByName(
+        stored.where(key_value.isNotNull()).select(key_value.alias("_key"), RUN_DATE), allowMissingColumns=True
+    )
+    counted = sightings.groupBy("_key").agg(
+        F.count_if(F.isnull("delivery")).alias("stored_rows"),
+        F.min(RUN_DATE).alias("oldest"),
+        F.max(RUN_DATE).alias("newest"),
+        *[F.count_if(F.col("delivery") == number).alias(f"sent_{number}") for number in range(deliveries)],
     )
 
-
-def _count_keys(stored: DataFrame, staged: DataFrame, key: str) -> DataFrame:
-    """Per key: how often it is stored and staged, and the run dates it is stored between."""
-    key_value = F.col(quoted(key)).alias("_key")
-    sightings = stored.select(key_value, RUN_DATE, F.lit(True).alias("is_stored")).unionByName(
-        staged.select(key_value, F.lit(False).alias("is_stored")), allowMissingColumns=True
+    sent = {number: F.col(f"sent_{number}") for number in range(deliveries)}
+    is_new = F.col("stored_rows") == 0
+    first_sent = F.coalesce(*[F.when(count > 0, number) for number, count in sent.items()])
+    traced = counted.withColumns(
+        {
+            "staged_rows": sum(sent.values()),
+            "inserted_rows": F.when(is_new, F.coalesce(*map(F.nullifzero, sent.values()))),
+            "inserted_by": F.when(is_new, first_sent),
+            "last_single": F.coalesce(*[F.when(count == 1, number) for number, count in reversed(sent.items())]),
+        }
     )
-    return sightings.groupBy("_key").agg(
-        F.count_if("is_stored").alias("_stored"),
-        F.count_if(~F.col("is_stored")).alias("_staged"),
-        F.min(RUN_DATE).alias("_oldest"),
-        F.max(RUN_DATE).alias("_newest"),
+    has_single, inserted_by = F.isnotnull("last_single"), F.col("inserted_by")
+    set_aside = [((count > 1) & ~inserted_by.eqNullSafe(number)).cast("int") for number, count in sent.items()]
+    only_inserted = F.col("staged_rows").eqNullSafe(F.col("inserted_rows"))
+    one_for_one = (F.col("stored_rows") == 1) & (F.col("staged_rows") == 1)
+    return traced.select(
+        "_key",
+        F.coalesce("last_single", inserted_by).alias("_kept"),
+        F.when(has_single, F.coalesce("inserted_rows", "stored_rows")).otherwise(1).alias("_copies"),
+        sum(F.shiftleft(bit, number) for number, bit in enumerate(set_aside)).alias("_ambiguous"),
+        (has_single & ~is_new).alias("_is_replaced"),
+        (~only_inserted & ~one_for_one).alias("_is_irregular"),
+        "staged_rows",
+        "inserted_rows",
+        "oldest",
+        "newest",
     )
 
 
-def _days_within(spans: list[str]) -> list[date]:
-    days = set()
-    for span in spans:
-        first, last = map(date.fromisoformat, span.split("/"))
-        days.update(first + timedelta(offset) for offset in range((last - first).days + 1))
-    return sorted(days)
+def _days_within(spans: Sequence[str]) -> list[date]:
+    """All the days of some spans, each written ``first/last``."""
+    ends = [map(date.fromisoformat, span.split("/")) for span in spans]
+    return sorted({day for first, last in ends for day in days_between(first, last)})

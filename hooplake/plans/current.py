@@ -14,6 +14,7 @@ from hooplake.operators.latest import latest_per_key
 from hooplake.plans.entities import PLAYER, is_win
 from hooplake.sources.exports import BOX_SCORE_COUNTS
 
+LINE_KEY = ("gameid", "personid")
 REGULAR_SEASON = "Regular Season"
 # Player ids that stand for no person: play credited to nobody, and an id left blank.
 NOBODY = ("0", "")
@@ -21,7 +22,7 @@ NOBODY = ("0", "")
 
 def current_lines(player_statistics: DataFrame) -> DataFrame:
     """The current box-score line of each player in each game, with ``minutes`` and the counts read."""
-    return latest_per_key(player_statistics, ["gameid", "personid"]).select(
+    return latest_per_key(player_statistics, LINE_KEY).select(
         "personid",
         "gameid",
         "teamid",

@@ -1,14 +1,16 @@
 """The four production entities and how each is typed, renamed and keyed from raw text."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hooplake.errors import BadDefinition
 from hooplake.functions.casts import as_count, as_date, as_flag, as_number
 from hooplake.functions.dates import RUN_DATE
-from hooplake.functions.keys import surrogate_key
+from hooplake.functions.keys import KEY_MAKERS, KeyMaker
 from hooplake.functions.measures import feet_and_inches, inches_to_cm, pounds_to_kg
 from hooplake.operators.shapes import text_columns
 from hooplake.sources.exports import GAMES, PLAYER_STATISTICS, PLAYERS, POSITIONS, TEAM_STATISTICS, Export
@@ -41,27 +43,48 @@ STAGED_COUNT_NAMES = {
 class Entity:
     """A staging and production table called ``name``, fed by one export.
 
-    ``key`` is its primary key, the hash of the export's ``ids`` columns. ``columns`` builds
-    the staged columns by name, and a ``distinct`` entity keeps one of each identical row.
+    ``key`` is its primary key, the hash of the export's ``ids`` columns, and ``key_bits`` the width
+    of all its hashed keys. ``columns`` builds the staged columns by name, given the hash to use.
+    A ``distinct`` entity keeps one of each identical row.
     """
 
     name: str
     export: Export
     key: str
     ids: tuple[str, ...]
-    columns: Callable[[], dict[str, Column]]
+    columns: Callable[[KeyMaker], dict[str, Column]]
     distinct: bool = False
+    key_bits: int = 32
+
+    def __post_init__(self) -> None:
+        if self.key_bits not in KEY_MAKERS:
+            raise BadDefinition(f"key_bits is {self.key_bits!r}, not one of {list(KEY_MAKERS)}")
+
+    @property
+    def sources(self) -> tuple[str, ...]:
+        """The raw tables that it is staged from."""
+        return (self.export.name,)
+
+    @property
+    def recipe(self) -> str:
+        """A text that changes when the same raw rows would be staged differently."""
+        return f"{self.key_bits}-bit keys"
 
     def project(self, raw: DataFrame, *keep: str) -> DataFrame:
         """The staged columns of each raw row, followed by the raw columns ``keep``."""
         known = text_columns(raw, list(dict.fromkeys([*self.export.columns, RUN_DATE, *keep])))
-        return known.select(*[value.alias(name) for name, value in self.columns().items()], RUN_DATE, *keep)
+        staged = self.columns(KEY_MAKERS[self.key_bits])
+        return known.select(*[value.alias(name) for name, value in staged.items()], RUN_DATE, *keep)
 
     def stage(self, raw: DataFrame, *keep: str) -> DataFrame:
         """The staged rows of any run dates."""
         staged = self.project(raw, *keep)
         return staged.distinct() if self.distinct else staged
 
+    def stage_day(self, day: date, raw: Mapping[str, DataFrame]) -> DataFrame:
+        """The staged rows of one run date, given the tables of :attr:`sources`."""
+        return self.stage(raw[self.export.name].where(F.col(RUN_DATE) == day))
+
     def history(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The entity's raw rows of all run dates."""
         return read_table(spark, data_dir, self.export.history)
@@ -72,42 +95,42 @@ def is_win() -> Column:
     return F.col("win").eqNullSafe(WIN_TEXT)
 
 
-def _team_columns() -> dict[str, Column]:
+def _team_columns(key_of: KeyMaker) -> dict[str, Column]:
     return {
         "team_number": F.col("teamid"),
-        "team_id": surrogate_key("teamid"),
+        "team_id": key_of("teamid"),
         "team_name": F.col("teamname"),
         "team_city": F.col("teamcity"),
     }
 
 
-def _game_columns() -> dict[str, Column]:
+def _game_columns(key_of: KeyMaker) -> dict[str, Column]:
     return {
-        "game_id": surrogate_key("gameid"),
+        "game_id": key_of("gameid"),
         "game_date": as_date("gamedate"),
-        "home_team_id": surrogate_key("hometeamid"),
-        "away_team_id": surrogate_key("awayteamid"),
+        "home_team_id": key_of("hometeamid"),
+        "away_team_id": key_of("awayteamid"),
         "game_type": F.col("gametype"),
         "attendance": as_count("attendance"),
     }
 
 
-def _game_stat_columns() -> dict[str, Column]:
+def _game_stat_columns(key_of: KeyMaker) -> dict[str, Column]:
     return {
-        "id": surrogate_key("personid", "gameid"),
-        "player_id": surrogate_key("personid"),
-        "game_id": surrogate_key("gameid"),
+        "id": key_of("personid", "gameid"),
+        "player_id": key_of("personid"),
+        "game_id": key_of("gameid"),
         "is_win": is_win(),
         "played_minutes": as_number("numminutes"),
         **{staged: as_count(exported) for exported, staged in STAGED_COUNT_NAMES.items()},
     }
 
 
-def _player_columns() -> dict[str, Column]:
+def _player_columns(key_of: KeyMaker) -> dict[str, Column]:
     height, weight = as_number("height"), as_number("bodyweight")
     positions = [F.when(F.col(position) == POSITION_TEXT, position) for position in POSITIONS]
     return {
-        "player_id": surrogate_key("personid"),
+        "player_id": key_of("personid"),
         "player_number": F.col("personid"),
         "first_name": F.col("firstname"),
         "last_name": F.col("lastname"),

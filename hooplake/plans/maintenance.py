@@ -12,8 +12,9 @@ from hooplake.operators.joins import lookup
 from hooplake.operators.merge import plan_merge
 from hooplake.operators.shapes import quoted
 from hooplake.plans.entities import GAME
-from hooplake.plans.production import PROD, quarantine_of
-from hooplake.plans.rebuild import merge_history
+from hooplake.plans.layers import PROD
+from hooplake.plans.production import quarantine_of
+from hooplake.plans.rebuild import merge_history, staged_history
 from hooplake.sources.scratch import materialize, work_folder
 from hooplake.sources.warehouse import Table, Warehouse
 
@@ -80,9 +81,9 @@ def copy_to_catalog(table: Table, name: str, table_format: str = "parquet") -> N
 
 def quarantine_recovery(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Build the production game table, then apply the quarantined rows that were mere exact repeats."""
-    raw = GAME.history(spark, data_dir)
+    staged = staged_history(GAME, spark, data_dir)
     target = Warehouse(spark, warehouse).table(f"{PROD}.{GAME.name}")
-    if not merge_history(GAME, raw, target):
-        return GAME.stage(raw)
-    recover_quarantined(target, GAME.key)
-    return target.read()
+    merge_history(staged, target, GAME.key)
+    if target.exists():
+        recover_quarantined(target, GAME.key)
+    return target.read_or_empty(staged.schema)

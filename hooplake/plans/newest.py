@@ -8,52 +8,65 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hooplake.functions.dates import RUN_DATE
+from hooplake.operators.joins import broadcast_bytes, broadcast_if_small, narrow_to_keys
 from hooplake.operators.latest import PREVIOUS, RECENCY, latest_per_key, newer_rows
 from hooplake.operators.shapes import bind_by_name
 from hooplake.sources.files import WorkFolder
-from hooplake.sources.scratch import materialize, observed, work_folder
+from hooplake.sources.scratch import materialize_with, work_folder
 from hooplake.sources.warehouse import Table, Version
 
 
 @dataclass(frozen=True)
-class Changes:
-    """The rows that will enter a table, each with the ``previous`` row of its key."""
+class Revision:
+    """A change to a table that is written but not yet published: the rows that enter and those they oust."""
 
-    target: Table
-    key: Sequence[str]
-    base: Version | None
-    rows: DataFrame
-    rewritten_dates: list[date]
+    table: Table
+    version: Version
+    added: DataFrame
+    superseded: DataFrame
 
-    def superseded(self) -> DataFrame:
-        """The stored rows that will go."""
-        return self.rows.where(F.col(PREVIOUS).isNotNull()).select(f"{PREVIOUS}.*")
+    def rows(self) -> DataFrame:
+        """All rows of the table as it will be."""
+        return self.table.read(self.version)
 
-    def commit(self, origin: str | None = None) -> None:
-        """Store the rows in place of those they supersede, rewriting only the partitions of those."""
-        rows = self.rows.drop(PREVIOUS)
-        if self.rewritten_dates:
-            touched = self.target.read(self.base).where(F.col(RUN_DATE).isin(self.rewritten_dates))
-            rows = rows.unionByName(touched.join(rows, list(self.key), "left_anti"))
-        self.target.publish(self.target.prepare(self.base, add=rows, drop=self.rewritten_dates, origin=origin))
+    def publish(self) -> None:
+        self.table.publish(self.version)
 
 
-def find_changes(
+def prepare_newest(
     arriving: DataFrame,
     target: Table,
     key: Sequence[str],
     folder: WorkFolder,
     recency: Sequence[str] = RECENCY,
-) -> Changes:
-    """Work out which arriving rows are newer than what the table holds for their key."""
+    origin: str | None = None,
+) -> Revision:
+    """The first half of :func:`merge_newest`, for callers that derive other tables from the change.
+
+    If few keys arrive, stored rows are filtered where they lie and none is shuffled. Only the
+    partitions that lose a row are rewritten.
+    """
     base = target.current()
-    stored = target.read(base) if base else arriving.limit(0)
-    rows, observation = observed(
-        newer_rows(stored, bind_by_name(arriving, stored.schema), key, recency),
+    if base is None:
+        version = target.prepare(None, add=latest_per_key(arriving, key, recency), origin=origin)
+        added = target.read(version)
+        return Revision(target, version, added, added.limit(0))
+
+    stored = target.read(base)
+    candidates = latest_per_key(bind_by_name(arriving, base.schema), key, recency)
+    candidates, offered = materialize_with(candidates, folder, size=broadcast_bytes(key))
+    changes, taken = materialize_with(
+        newer_rows(narrow_to_keys(stored, candidates.select(*key), offered["size"]), candidates, key, recency),
+        folder,
+        size=broadcast_bytes(key, F.isnotnull(PREVIOUS)),
         days=F.collect_set(F.col(PREVIOUS)[RUN_DATE].cast("string")),
     )
-    rows = materialize(rows, folder)
-    return Changes(target, key, base, rows, sorted(map(date.fromisoformat, observation.get["days"])))
+    added, superseded = changes.drop(PREVIOUS), changes.where(F.isnotnull(PREVIOUS)).select(f"{PREVIOUS}.*")
+    rewritten_dates = [date.fromisoformat(day) for day in taken["days"]]
+    leaving = broadcast_if_small(superseded.select(*key), taken["size"])
+    staying = stored.where(F.col(RUN_DATE).isin(rewritten_dates)).join(leaving, list(key), "left_anti")
+    version = target.prepare(base, add=added.unionByName(staying), drop=rewritten_dates, origin=origin)
+    return Revision(target, version, added, superseded)
 
 
 def merge_newest(
@@ -68,8 +81,5 @@ def merge_newest(
     The table stores those columns too. Rows may therefore arrive in any order, cut into any
     batches and any number of times, and the table ends up the same.
     """
-    if not target.exists():
-        target.publish(target.prepare(None, add=latest_per_key(arriving, key, recency), origin=origin))
-        return
     with work_folder(target.spark) as folder:
-        find_changes(arriving, target, key, folder, recency).commit(origin)
+        prepare_newest(arriving, target, key, folder, recency, origin).publish()

@@ -3,38 +3,36 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
-from dataclasses import dataclass, field
-from datetime import date, timedelta
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from datetime import date
 from functools import partial
+from itertools import batched
 from typing import Any
 
 from hooplake.errors import BadDefinition
-from hooplake.functions.dates import parse_run_date
+from hooplake.functions.dates import days_between, parse_run_date
+from hooplake.operators.merge import MOST_DELIVERIES
+from hooplake.operators.shapes import union_all
 from hooplake.plans.entities import ENTITIES, Entity
-from hooplake.plans.production import PROD, MergeReport, merge_run_date
-from hooplake.plans.raw import RAW, load_raw_layer
-from hooplake.plans.staging import STAGING, stage_entity, stage_with_sql, template_sources
+from hooplake.plans.layers import PROD, RAW, STAGING
+from hooplake.plans.production import MergeReport, merge_run_date, merge_run_dates
+from hooplake.plans.raw import load_raw_layer, read_export
+from hooplake.plans.templates import SqlEntity, find_name
 from hooplake.session import run_together
 from hooplake.sources.exports import EXPORT_NAMES
 from hooplake.sources.landing import Landing
+from hooplake.sources.scratch import materialize, work_folder
 from hooplake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-
-@dataclass(frozen=True)
-class SqlEntity:
-    """A caller's own entity: staged by a SQL template over the raw tables and merged on ``key``."""
-
-    name: str
-    key: str
-    template: str
+AnyEntity = Entity | SqlEntity
 
 
 @dataclass
 class BackfillReport:
-    """The days that were run, and for each other day why it was skipped."""
+    """The days that were loaded, and for each other day why it was skipped."""
 
     loaded: list[date] = field(default_factory=list)
     skipped: dict[date, str] = field(default_factory=dict)
@@ -49,28 +47,36 @@ class Pipeline:
     """
 
     exports: tuple[str, ...] = EXPORT_NAMES
-    entities: tuple[Entity | SqlEntity, ...] = ENTITIES
+    entities: tuple[AnyEntity, ...] = ENTITIES
     strict: bool = False
 
+    def __post_init__(self) -> None:
+        if len({entity.name for entity in self.entities}) < len(self.entities):
+            raise BadDefinition("two entities have the same name")
+        for entity in self.entities:
+            if unknown := [name for name, export in self._exports_of(entity).items() if export is None]:
+                raise BadDefinition(f"{entity.name} reads {', '.join(unknown)}, which the pipeline does not load")
+
     @classmethod
     def only(cls, entity: Entity) -> Pipeline:
         """The pipeline of one entity and the export that feeds it."""
-        return cls((entity.export.name,), (entity,))
+        return cls(entity.sources, (entity,))
 
     @classmethod
     def from_settings(cls, settings: Mapping[str, Any]) -> Pipeline:
-        """Build from settings named like the fields, all optional.
+        """Build from settings named like the fields, and ``key_bits``; all are optional.
 
         An entity is the name of a built-in one, or has a ``name``, a ``key`` and a ``template``.
         """
-        built_in = {entity.name: entity for entity in ENTITIES}
+        settings = dict(settings)
+        key_bits = settings.pop("key_bits", 32)
+        built_in = {entity.name: replace(entity, key_bits=key_bits) for entity in ENTITIES}
         try:
             entities = tuple(
                 built_in[entry] if isinstance(entry, str) else SqlEntity(**entry)
-                for entry in settings.get("entities", built_in)
+                for entry in settings.pop("entities", built_in)
             )
-            exports = tuple(settings.get("exports", EXPORT_NAMES))
-            return cls(**{**settings, "exports": exports, "entities": entities})
+            return cls(tuple(settings.pop("exports", EXPORT_NAMES)), entities, **settings)
         except (KeyError, TypeError) as error:
             raise BadDefinition(f"the pipeline settings cannot be used: {error}") from error
 
@@ -98,39 +104,43 @@ class Pipeline:
         steps = [partial(self._merge_one, entity, day, warehouse, resume) for entity in self.entities]
         return [report for report in run_together(warehouse.spark, steps) if report]
 
-    def backfill(
-        self, first: date | str, last: date | str, landing: Landing, warehouse: Warehouse
-    ) -> BackfillReport:
-        """Run every day from ``first`` to ``last`` whose delivery is complete, oldest first."""
-        start, end = parse_run_date(first), parse_run_date(last)
-        report = BackfillReport()
-        for offset in range((end - start).days + 1):
-            day = start + timedelta(offset)
-            if missing := landing.missing(day, self.exports):
-                nothing = len(missing) == len(self.exports)
-                report.skipped[day] = "no files" if nothing else f"missing {', '.join(missing)}"
-                log.warning("skipped %s: %s", day, report.skipped[day])
+    def backfill(self, first: date | str, last: date | str, landing: Landing, warehouse: Warehouse) -> BackfillReport:
+        """Load every day from ``first`` to ``last`` whose delivery is complete, oldest first.
+
+        The tables end up as after a run of each day. But raw and staging keep only the last, so the
+        earlier days go straight from their files to production, a month's worth in each merge.
+        """
+        report, landed = BackfillReport(), set(landing.run_dates())
+        for day in days_between(parse_run_date(first), parse_run_date(last)):
+            if day not in landed:
+                report.skipped[day] = "no files"
+            elif missing := landing.missing(day, self.exports):
+                report.skipped[day] = f"missing {', '.join(missing)}"
             else:
-                self.run(day, landing, warehouse)
                 report.loaded.append(day)
+        for day, reason in report.skipped.items():
+            log.warning("skipped %s: %s", day, reason)
+
+        for days in batched(report.loaded[:-1], MOST_DELIVERIES):
+            steps = [partial(self._catch_up, entity, days, landing, warehouse) for entity in self.entities]
+            run_together(warehouse.spark, steps)
+        if report.loaded:
+            self.run(report.loaded[-1], landing, warehouse)
         return report
 
-    def _stage_one(self, entity: Entity | SqlEntity, day: date, warehouse: Warehouse, resume: bool) -> None:
+    def _exports_of(self, entity: AnyEntity) -> dict[str, str | None]:
+        """The export behind each table that the entity reads."""
+        return {name: find_name(name, self.exports) for name in entity.sources}
+
+    def _stage_one(self, entity: AnyEntity, day: date, warehouse: Warehouse, resume: bool) -> None:
+        sources = {name: warehouse.table(f"{RAW}.{export}") for name, export in self._exports_of(entity).items()}
         target = warehouse.table(f"{STAGING}.{entity.name}")
-        if isinstance(entity, SqlEntity):
-            sources = template_sources(entity.template, warehouse, RAW).values()
-            origin = " ".join([*(source.state() for source in sources), entity.template])
-            stage = partial(stage_with_sql, entity.template, day, RAW)
-        else:
-            source = warehouse.table(f"{RAW}.{entity.export.name}")
-            origin = source.state()
-            stage = partial(stage_entity, entity, day, source.read())
+        origin = " ".join([*(source.state() for source in sources.values()), entity.recipe])
         if not (resume and target.came_from(origin)):
-            stage(target, origin)
+            staged = entity.stage_day(day, {name: source.read() for name, source in sources.items()})
+            target.replace(staged, run_dates=[day], origin=origin)
 
-    def _merge_one(
-        self, entity: Entity | SqlEntity, day: date, warehouse: Warehouse, resume: bool
-    ) -> MergeReport | None:
+    def _merge_one(self, entity: AnyEntity, day: date, warehouse: Warehouse, resume: bool) -> MergeReport | None:
         source = warehouse.table(f"{STAGING}.{entity.name}")
         target = warehouse.table(f"{PROD}.{entity.name}")
         origin = source.state()
@@ -139,3 +149,13 @@ class Pipeline:
         report = merge_run_date(day, source.read(), target, entity.key, self.strict, origin)
         log.info("%s", report)
         return report
+
+    def _catch_up(self, entity: AnyEntity, days: Sequence[date], landing: Landing, warehouse: Warehouse) -> None:
+        exports = self._exports_of(entity)
+        staged = union_all(
+            entity.stage_day(day, {name: read_export(landing, day, export) for name, export in exports.items()})
+            for day in days
+        )
+        target = warehouse.table(f"{PROD}.{entity.name}")
+        with work_folder(warehouse.spark) as folder:
+            log.info("%s", merge_run_dates(days, materialize(staged, folder), target, entity.key, self.strict))

@@ -1,50 +1,43 @@
 """The production layer: tables that take in each run date by key and never lose one."""
 
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from hooplake.errors import MissingColumns, Refusal
+from hooplake.errors import BadDefinition, MissingColumns, Refusal
 from hooplake.functions.dates import RUN_DATE, parse_run_date
-from hooplake.operators.merge import MergeCounts, MergePlan, plan_merge
+from hooplake.operators.merge import MergeCounts, plan_merge
 from hooplake.operators.shapes import bind_by_name
+from hooplake.plans.layers import QUARANTINE
 from hooplake.session import run_together
 from hooplake.sources.scratch import observed, work_folder
-from hooplake.sources.warehouse import Table
-
-PROD = "prod"
-QUARANTINE = "quarantine"
+from hooplake.sources.warehouse import Table, Version
 
 
 @dataclass(frozen=True)
 class MergeReport:
-    """How one run date fared in one table: ``created``, ``merged`` or ``refused``."""
+    """How a merge into one table fared: ``created``, ``merged`` or ``refused``."""
 
     table: str
-    run_date: date
+    run_dates: list[date]
     outcome: str
     counts: MergeCounts
 
-    @property
-    def rows_after(self) -> int:
-        return self.counts.stored_rows + (0 if self.outcome == "refused" else self.counts.inserted_rows)
-
     def __str__(self) -> str:
         counts = ", ".join(f"{name}={value}" for name, value in asdict(self.counts).items())
-        return f"{self.run_date} {self.table} {self.outcome}: {counts}"
+        return f"{' '.join(map(str, self.run_dates))} {self.table} {self.outcome}: {counts}"
 
 
 class AmbiguousMerge(Refusal):
     """A strict merge found stored keys that are staged more than once."""
 
     def __init__(self, report: MergeReport):
-        super().__init__(
-            f"{report.counts.ambiguous_keys} keys of {report.table} are staged several times "
-            f"on {report.run_date}"
-        )
+        super().__init__(f"stored keys are staged several times; {report}")
         self.report = report
 
 
@@ -63,51 +56,82 @@ def merge_run_date(
 ) -> MergeReport:
     """Merge the run date's rows of a staging table into ``target`` on the column ``key``.
 
-    A target that does not exist is created from the rows as they are. Otherwise the rules of
-    :mod:`hooplake.operators.merge` apply: the rows of ambiguous keys go to quarantine or, if
-    ``strict``, the whole merge is refused. The target changes in the last step or not at all.
+    A target that does not exist is created from the rows as they are. Otherwise columns bind by
+    name and the rules of :mod:`hooplake.operators.merge` apply: the rows of ambiguous keys go to
+    quarantine or, if ``strict``, the whole merge is refused. The target changes in the last step
+    or not at all.
+    """
+    return merge_run_dates([run_date], source, target, key, strict, origin)
+
+
+def merge_run_dates(
+    run_dates: Sequence[date | str],
+    source: DataFrame,
+    target: Table,
+    key: str,
+    strict: bool = False,
+    origin: str | None = None,
+) -> MergeReport:
+    """Catch up on as much as a month of run dates, with one rewrite of the table instead of one each.
+
+    The target and its quarantine end up as after :func:`merge_run_date` for each date, oldest first.
     """
-    day = parse_run_date(run_date)
-    if key.lower() not in map(str.lower, source.columns):
-        raise MissingColumns(f"the source lacks the key column {key}")
-    staged = source.where(F.col(RUN_DATE) == day)
+    days = sorted(set(map(parse_run_date, run_dates)))
     base = target.current()
-    if base is None:
+    staged = _fit_to_table(source.where(F.col(RUN_DATE).isin(days)), key, base.schema if base else source.schema)
+    if base is None and len(days) == 1:
         rows, observation = observed(staged, staged_rows=F.count("*"), inserted_rows=F.count("*"))
-        target.publish(target.prepare(None, add=rows, run_date=day, origin=origin))
-        return MergeReport(str(target), day, "created", MergeCounts(**observation.get))
+        target.publish(target.prepare(None, add=rows, run_dates=days, origin=origin))
+        return MergeReport(str(target), days, "created", MergeCounts(**observation.get))
 
     with work_folder(target.spark) as folder:
-        plan = plan_merge(target.read(base), bind_by_name(staged, base.schema), key, folder)
+        plan = plan_merge(target.read(base) if base else None, staged, key, folder, days)
         if strict and plan.counts.ambiguous_keys:
-            raise AmbiguousMerge(MergeReport(str(target), day, "refused", plan.counts))
-        ambiguous_rows = plan.ambiguous_rows if plan.counts.ambiguous_keys else None
-        write = partial(target.prepare, base, add=plan.rows, drop=plan.rewritten_dates, run_date=day, origin=origin)
-        merged, _ = run_together(target.spark, [write, partial(_set_aside, target, day, ambiguous_rows)])
+            raise AmbiguousMerge(MergeReport(str(target), days, "refused", plan.counts))
+        writes = [
+            partial(target.prepare, base, add=plan.rows, drop=plan.rewritten_dates, run_dates=days, origin=origin),
+            partial(_prepare_quarantine, target, days, plan.ambiguous_rows),
+        ]
+        merged, set_aside = run_together(target.spark, writes)
+    if set_aside:
+        quarantine_of(target).publish(set_aside)
     target.publish(merged)
-    return MergeReport(str(target), day, "merged", plan.counts)
+    return MergeReport(str(target), days, "merged" if base else "created", plan.counts)
 
 
-def _set_aside(target: Table, day: date, rows: DataFrame | None) -> None:
-    """Make these the run date's only quarantined rows, so that a repeated run doubles nothing."""
-    quarantine = quarantine_of(target)
-    base = quarantine.current()
-    if rows is not None or (base and base.folders_of([day])):
-        quarantine.publish(quarantine.prepare(base, add=rows, drop=[day], run_date=day))
+def undo_last_run(target: Table) -> list[date]:
+    """Put a table back to how it was before its latest merge, and return the run dates undone.
 
-
-def undo_last_run(target: Table) -> date | None:
-    """Put a table back to how it was before its latest run, and return that run's date.
-
-    Repeats of that run are undone with it, and the rows it set aside are released. Nothing is
-    read or copied. Calling this again goes one more run back, until the table is empty.
+    Repeats of that merge are undone with it, and the rows it set aside are released. Nothing is
+    read or copied. Calling this again goes one more merge back, until the table is empty.
     """
-    current = earlier = target.require()
-    if current.run_date is None:
+    current = target.require()
+    if current.run_dates:
+        earlier = (version for version in target.lineage() if version.run_dates != current.run_dates)
+        target.restore(current, next(earlier, None))
+        if released := _prepare_quarantine(target, current.run_dates, None):
+            quarantine_of(target).publish(released)
+    return current.run_dates
+
+
+def _fit_to_table(staged: DataFrame, key: str, schema: StructType) -> DataFrame:
+    """Bind staged rows to the table's columns. A key of another type would match nothing, so it is refused."""
+    key_types = [
+        column.dataType.simpleString()
+        for column in [*staged.schema, *schema]
+        if column.name.lower() == key.lower()
+    ]
+    if len(key_types) < 2:
+        raise MissingColumns(f"the key column {key} must be in both the source and the table")
+    if key_types[0] != key_types[1]:
+        raise BadDefinition(f"the key {key} is staged as {key_types[0]} but stored as {key_types[1]}")
+    return bind_by_name(staged, schema)
+
+
+def _prepare_quarantine(target: Table, days: Sequence[date], rows: DataFrame | None) -> Version | None:
+    """Make these the only quarantined rows of the days, so that a repeated run doubles nothing."""
+    quarantine = quarantine_of(target)
+    base = quarantine.current()
+    if rows is None and not (base and base.folders_of(days)):
         return None
-    while earlier and earlier.run_date == current.run_date:
-        earlier = target.version(earlier.parent) if earlier.parent else None
-    undone = date.fromisoformat(current.run_date)
-    target.restore(current, earlier)
-    _set_aside(target, undone, None)
-    return undone
+    return quarantine.prepare(base, add=rows, drop=days, run_dates=days)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hooplake.functions.dates import RUN_DATE, parse_run_date
 from hooplake.functions.nulls import total
 from hooplake.operators.shapes import no_rows, quoted, text_columns, union_all
+from hooplake.plans.layers import RAW
 from hooplake.session import run_together
 from hooplake.sources.exports import EXPORT_NAMES, PLAYER_STATISTICS, PLAYERS
 from hooplake.sources.history import read_table
@@ -25,13 +26,17 @@ from hooplake.sources.records import (
 )
 from hooplake.sources.warehouse import Table, Warehouse
 
-RAW = "raw"
 COLUMN_SUMMARY_SCHEMA = (
     "table_name string, column_name string, row_count bigint, filled_count bigint, "
     "total_chars bigint, dwh_date date"
 )
 
 
+def read_export(landing: Landing, day: date, name: str) -> DataFrame:
+    """The rows of a landed export as text, stamped with the run date."""
+    return landing.read(day, name).withColumn(RUN_DATE, F.lit(day))
+
+
 def load_raw(run_date: date | str, name: str, landing: Landing, target: Table, resume: bool = False) -> Table:
     """Replace ``target``, schema and earlier dates included, with the export ``name`` of a run date.
 
@@ -42,7 +47,7 @@ def load_raw(run_date: date | str, name: str, landing: Landing, target: Table, r
     export = landing.export(day, name)
     origin = f"{export} ({export.stamp()}) read with {dict(landing.csv_options)}"
     if not (resume and target.came_from(origin)):
-        target.replace(landing.read(day, name).withColumn(RUN_DATE, F.lit(day)), run_date=day, origin=origin)
+        target.replace(read_export(landing, day, name), run_dates=[day], origin=origin)
     return target
 
 
@@ -102,7 +107,7 @@ def raw_load_multiline(spark: SparkSession, data_dir: str, warehouse: str | None
     """Reload the player files of all run dates with standard quoting, which keeps odd names whole."""
     records = read_table(spark, data_dir, "landing_records")
     players = export_records(records_named(records, PLAYERS.name))
-    rows = parse_records(players, headers_by_table(players).get(PLAYERS.name, []), STANDARD_CSV)
+    headers = headers_by_table(players).get(PLAYERS.name, [",".join(PLAYERS.columns)])
     target = Warehouse(spark, warehouse).table(f"{RAW}.PlayersReloaded")
-    target.replace(rows)
+    target.replace(parse_records(players, headers, STANDARD_CSV))
     return text_columns(target.read(), [*PLAYERS.columns, RUN_DATE])

@@ -1,68 +1,90 @@
-"""Building production tables from the raw history, one run date after another."""
+"""Building production tables from the raw history instead of from landed files."""
 
 from datetime import date
 from functools import partial
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hooplake.functions.dates import RUN_DATE
+from hooplake.operators.merge import MOST_DELIVERIES
 from hooplake.operators.shapes import literal_rows, union_all
 from hooplake.plans.entities import ENTITIES, GAME, GAME_STAT, PLAYER, TEAM, Entity
+from hooplake.plans.layers import PROD
 from hooplake.plans.newest import merge_newest
-from hooplake.plans.production import PROD, AmbiguousMerge, MergeReport, merge_run_date, undo_last_run
+from hooplake.plans.production import AmbiguousMerge, MergeReport, merge_run_date, merge_run_dates, undo_last_run
 from hooplake.session import run_together
 from hooplake.sources.history import run_dates
+from hooplake.sources.scratch import materialize
 from hooplake.sources.warehouse import Table, Warehouse
 
 STRICT_OUTCOME_SCHEMA = (
-    "entity string, dwh_date date, outcome string, staged_rows bigint, ambiguous_keys bigint, "
-    "rows_after bigint"
+    "entity string, dwh_date date, outcome string, staged_rows bigint, ambiguous_keys bigint, rows_after bigint"
 )
 
 
-def merge_history(
-    entity: Entity, raw: DataFrame, target: Table, key: str | None = None, strict: bool = False
-) -> list[MergeReport]:
-    """Stage and merge every run date of ``raw``, oldest first, going on after a refused date.
+def staged_history(entity: Entity, spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entity's staged rows of all run dates, in a form that is cheap to read several times."""
+    staged = entity.stage(entity.history(spark, data_dir))
+    return materialize(staged) if entity.distinct else staged
 
-    ``key`` chooses another staged column to merge on than the entity's primary key.
+
+def pending_dates(staged: DataFrame, target: Table) -> list[date]:
+    """The run dates of the staged rows that have not been merged into the table, oldest first."""
+    merged = {day for version in target.lineage() for day in version.run_dates}
+    return [day for day in run_dates(staged) if day not in merged]
+
+
+def merge_history(staged: DataFrame, target: Table, key: str) -> DataFrame:
+    """Merge every run date that the table does not have yet, oldest first, and return its rows.
+
+    The latest date gets a merge of its own, so that it can be undone alone. Those before it are
+    caught up on a month's worth at a time.
     """
-    staged = entity.stage(raw)
+    days = pending_dates(staged, target)
+    for earlier in batched(days[:-1], MOST_DELIVERIES):
+        merge_run_dates(earlier, staged, target, key)
+    if days:
+        merge_run_date(days[-1], staged, target, key)
+    return target.read_or_empty(staged.schema)
+
 
-    def merge(day: date) -> MergeReport:
+def merge_history_strictly(staged: DataFrame, target: Table, key: str) -> list[MergeReport]:
+    """Merge each pending run date whole or not at all, and go on after one that is refused."""
+
+    def attempt(day: date) -> MergeReport:
         try:
-            return merge_run_date(day, staged, target, key or entity.key, strict)
+            return merge_run_date(day, staged, target, key, strict=True)
         except AmbiguousMerge as refusal:
             return refusal.report
 
-    return [merge(day) for day in run_dates(raw)]
+    return [attempt(day) for day in pending_dates(staged, target)]
 
 
-def _rebuilt(entity: Entity, spark: SparkSession, data_dir: str, warehouse: str | None) -> DataFrame:
-    raw = entity.history(spark, data_dir)
+def _upserted(entity: Entity, spark: SparkSession, data_dir: str, warehouse: str | None) -> DataFrame:
     target = Warehouse(spark, warehouse).table(f"{PROD}.{entity.name}")
-    return target.read() if merge_history(entity, raw, target) else entity.stage(raw)
+    return merge_history(staged_history(entity, spark, data_dir), target, entity.key)
 
 
 def prod_upsert_teams(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Build the production team table by merging each run date on ``team_id``."""
-    return _rebuilt(TEAM, spark, data_dir, warehouse)
+    """Bring the production team table up to date by merging each run date on ``team_id``."""
+    return _upserted(TEAM, spark, data_dir, warehouse)
 
 
 def prod_upsert_games(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Build the production game table by merging each run date on ``game_id``."""
-    return _rebuilt(GAME, spark, data_dir, warehouse)
+    """Bring the production game table up to date by merging each run date on ``game_id``."""
+    return _upserted(GAME, spark, data_dir, warehouse)
 
 
 def prod_upsert_player_stats(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Build the production box-score table by merging each run date on ``id``."""
-    return _rebuilt(GAME_STAT, spark, data_dir, warehouse)
+    """Bring the production box-score table up to date by merging each run date on ``id``."""
+    return _upserted(GAME_STAT, spark, data_dir, warehouse)
 
 
 def prod_upsert_players(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Build the production player table by merging each run date on ``player_id``."""
-    return _rebuilt(PLAYER, spark, data_dir, warehouse)
+    """Bring the production player table up to date by merging each run date on ``player_id``."""
+    return _upserted(PLAYER, spark, data_dir, warehouse)
 
 
 def upsert_nullable_key(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -70,29 +92,31 @@ def upsert_nullable_key(spark: SparkSession, data_dir: str, warehouse: str | Non
 
     A row without a number matches nothing, so each run date's are added anew.
     """
-    raw = PLAYER.history(spark, data_dir)
     target = Warehouse(spark, warehouse).table(f"{PROD}.player_by_number")
-    return target.read() if merge_history(PLAYER, raw, target, "player_number") else PLAYER.stage(raw)
+    return merge_history(staged_history(PLAYER, spark, data_dir), target, "player_number")
 
 
 def prod_rollback_last_run(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Build the production player table, then undo the merge of the latest run date."""
-    raw = PLAYER.history(spark, data_dir)
+    """Bring the production player table up to date, then undo the merge of the latest run date."""
+    staged = staged_history(PLAYER, spark, data_dir)
     target = Warehouse(spark, warehouse).table(f"{PROD}.{PLAYER.name}")
-    if not merge_history(PLAYER, raw, target):
-        return PLAYER.stage(raw)
-    undo_last_run(target)
-    return target.read()
+    merge_history(staged, target, PLAYER.key)
+    if target.exists():
+        undo_last_run(target)
+    return target.read_or_empty(staged.schema)
 
 
 def prod_first_load(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Create the four production tables from their earliest run dates and count their keys."""
+    """Create the production tables that do not exist from their earliest run dates, and count their keys.
+
+    Nothing is merged in a first load, so a key that is staged twice is stored twice.
+    """
     store = Warehouse(spark, warehouse)
 
     def stored_keys(entity: Entity) -> DataFrame:
         raw = entity.history(spark, data_dir)
         staged, target = entity.stage(raw), store.table(f"{PROD}.{entity.name}")
-        if days := run_dates(raw):
+        if not target.exists() and (days := run_dates(raw)):
             merge_run_date(days[0], staged, target, entity.key)
         stored = target.read_or_empty(staged.schema)
         return stored.select(F.lit(entity.name).alias("entity"), RUN_DATE, F.col(entity.key).alias("key"))
@@ -111,29 +135,23 @@ def upsert_strict_refusal(spark: SparkSession, data_dir: str, warehouse: str | N
     """Build the four production tables all or nothing per run date, and report each outcome."""
     store = Warehouse(spark, warehouse)
 
-    def outcomes(entity: Entity) -> list[tuple]:
+    def outcomes(entity: Entity) -> DataFrame:
         target = store.table(f"{PROD}.{entity.name}")
-        return [
-            (
-                entity.name,
-                report.run_date,
-                report.outcome,
-                report.counts.staged_rows,
-                report.counts.ambiguous_keys,
-                report.rows_after,
-            )
-            for report in merge_history(entity, entity.history(spark, data_dir), target, strict=True)
-        ]
-
-    per_entity = run_together(spark, [partial(outcomes, entity) for entity in ENTITIES])
-    return literal_rows(spark, [row for rows in per_entity for row in rows], STRICT_OUTCOME_SCHEMA)
+        rows, size = [], target.read().count() if target.exists() else 0
+        for report in merge_history_strictly(staged_history(entity, spark, data_dir), target, entity.key):
+            counts = report.counts
+            size += 0 if report.outcome == "refused" else counts.inserted_rows
+            rows.append((entity.name, *report.run_dates, report.outcome, counts.staged_rows, counts.ambiguous_keys, size))
+        return literal_rows(spark, rows, STRICT_OUTCOME_SCHEMA)
+
+    return union_all(run_together(spark, [partial(outcomes, entity) for entity in ENTITIES]))
 
 
 def upsert_latest_wins(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Keep one newest row per game, applying the run dates in the order in which they landed."""
     staged = GAME.stage(GAME.history(spark, data_dir), "row_id")
     target = Warehouse(spark, warehouse).table(f"{PROD}.game_latest")
-    deliveries = staged.groupBy(RUN_DATE).agg(F.min("row_id").alias("landed")).collect()
-    for delivery in sorted(deliveries, key=lambda delivery: delivery.landed):
-        merge_newest(staged.where(F.col(RUN_DATE) == delivery[RUN_DATE]), target, [GAME.key])
+    first_rows = dict(staged.groupBy(RUN_DATE).agg(F.min("row_id")).collect())
+    for day in sorted(first_rows, key=first_rows.get):
+        merge_newest(staged.where(F.col(RUN_DATE) == day), target, [GAME.key])
     return target.read_or_empty(staged.schema).drop("row_id")

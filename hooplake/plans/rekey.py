@@ -13,7 +13,8 @@ from hooplake.functions.dates import RUN_DATE
 from hooplake.functions.keys import wide_key
 from hooplake.operators.latest import latest_per_key
 from hooplake.plans.entities import GAME_STAT
-from hooplake.plans.production import PROD, quarantine_of
+from hooplake.plans.layers import PROD
+from hooplake.plans.production import quarantine_of
 from hooplake.session import run_together
 from hooplake.sources.warehouse import Table, Warehouse
 

@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 from hooplake.functions.dates import RUN_DATE
 from hooplake.operators.shapes import no_rows, union_all
 from hooplake.plans.entities import ENTITIES, GAME, GAME_STAT, PLAYER, TEAM, Entity
+from hooplake.plans.layers import PROD, RAW, STAGING
 from hooplake.plans.pipeline import Pipeline
-from hooplake.plans.production import PROD
-from hooplake.plans.raw import RAW, load_raw_layer
-from hooplake.plans.staging import STAGING
+from hooplake.plans.raw import load_raw_layer
 from hooplake.sources.exports import EXPORT_NAMES
 from hooplake.sources.history import read_table
 from hooplake.sources.landing import Landing

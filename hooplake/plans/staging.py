@@ -1,23 +1,18 @@
 """The staging layer: one run date's raw rows, typed and keyed. Each run replaces the last."""
 
-import re
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hooplake.errors import BadDefinition, MissingTable
 from hooplake.functions.dates import RUN_DATE, parse_run_date
-from hooplake.operators.shapes import no_rows
 from hooplake.plans.entities import GAME, GAME_STAT, PLAYER, TEAM, Entity
-from hooplake.plans.raw import RAW
+from hooplake.plans.layers import RAW, STAGING
+from hooplake.plans.templates import find_name, run_template, template_sources
 from hooplake.sources.exports import TEAM_HISTORIES
 from hooplake.sources.history import read_table, run_dates
 from hooplake.sources.warehouse import Table, Warehouse
 
-STAGING = "staging"
-TEMPLATE_TABLE = re.compile(r"\{schema\}\.(`?)(?P<name>\w+)\1")
-
 TEAM_ERAS_TEMPLATE = """
 SELECT DISTINCT
     hash(teamid) AS team_id,
@@ -31,52 +26,26 @@ SELECT DISTINCT
 FROM {schema}.TeamHistories
 WHERE dwh_date = DATE '{dwh_date}'
 """
-TEAM_ERAS_SCHEMA = (
-    "team_id int, team_number string, team_city string, team_name string, league string, "
-    "first_season int, last_season int, dwh_date date"
-)
 
 
-def stage_entity(
-    entity: Entity, run_date: date | str, source: DataFrame, target: Table, origin: str | None = None
-) -> None:
+def stage_entity(entity: Entity, run_date: date | str, source: DataFrame, target: Table) -> None:
     """Replace ``target`` with the entity's staged form of the run date's rows in a raw table."""
     day = parse_run_date(run_date)
-    target.replace(entity.stage(source.where(F.col(RUN_DATE) == day)), run_date=day, origin=origin)
-
-
-def template_sources(template: str, warehouse: Warehouse, namespace: str) -> dict[str, Table]:
-    """The tables that a template names as ``{schema}.Name``, by that name. As in SQL, case is free."""
-    stored = warehouse.tables(namespace)
-    sources = {}
-    for mention in TEMPLATE_TABLE.finditer(template):
-        name = mention["name"]
-        candidates = [table for table in stored if table.name.lower() == name.lower()]
-        if not candidates:
-            raise MissingTable(f"table {namespace}.{name} does not exist")
-        sources[name] = min(candidates, key=lambda table: table.name != name)
-    return sources
-
-
-def stage_with_sql(
-    template: str, run_date: date | str, source_namespace: str, target: Table, origin: str | None = None
-) -> None:
-    """Replace ``target`` with the result of a Spark SQL template.
-
-    ``{schema}.Name`` stands for a table of the source namespace and ``{dwh_date}`` for the run
-    date, which is checked first so that nothing but a date can enter the SQL. Write other
-    braces twice. The result must have a ``dwh_date`` column.
+    target.replace(entity.stage_day(day, {entity.export.name: source}), run_dates=[day])
+
+
+def stage_with_sql(template: str, run_date: date | str, source_namespace: str, target: Table) -> None:
+    """Replace ``target`` with the result of a template over the tables of a namespace.
+
+    See :mod:`hooplake.plans.templates` for what a template may hold.
     """
-    day = parse_run_date(run_date)
-    sources = template_sources(template, target.warehouse, source_namespace)
-    query = TEMPLATE_TABLE.sub(r"{table_\g<name>}", template).replace("{dwh_date}", day.isoformat())
-    try:
-        rows = target.spark.sql(query, **{f"table_{name}": table.read() for name, table in sources.items()})
-    except (KeyError, IndexError) as error:
-        raise BadDefinition(f"the template has an unknown placeholder: {error}") from error
-    if RUN_DATE not in rows.columns:
-        raise BadDefinition(f"the template does not select {RUN_DATE}")
-    target.replace(rows, run_date=day, origin=origin)
+    day, warehouse = parse_run_date(run_date), target.warehouse
+    stored = [table.name for table in warehouse.tables(source_namespace)]
+    sources = {
+        name: warehouse.table(f"{source_namespace}.{find_name(name, stored) or name}").read()
+        for name in template_sources(template)
+    }
+    target.replace(run_template(template, day, sources), run_dates=[day])
 
 
 def _stage_latest(entity: Entity, spark: SparkSession, data_dir: str, warehouse: str | None) -> DataFrame:
@@ -114,10 +83,10 @@ def stage_sql_template(spark: SparkSession, data_dir: str, warehouse: str | None
     histories = read_table(spark, data_dir, TEAM_HISTORIES.history)
     days = run_dates(histories)
     if not days:
-        return no_rows(spark, TEAM_ERAS_SCHEMA)
+        return run_template(TEAM_ERAS_TEMPLATE, date.max, {TEAM_HISTORIES.name: histories})
     store = Warehouse(spark, warehouse)
     latest = histories.where(F.col(RUN_DATE) == days[-1])
-    store.table(f"{RAW}.{TEAM_HISTORIES.name}").replace(latest, run_date=days[-1])
+    store.table(f"{RAW}.{TEAM_HISTORIES.name}").replace(latest, run_dates=days[-1:])
     target = store.table(f"{STAGING}.team_era")
     stage_with_sql(TEAM_ERAS_TEMPLATE, days[-1], RAW, target)
     return target.read()

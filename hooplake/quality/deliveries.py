@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hooplake.functions.dates import RUN_DATE
-from hooplake.plans.production import QUARANTINE
+from hooplake.plans.layers import QUARANTINE
 from hooplake.sources.exports import EXPORT_NAMES
 from hooplake.sources.history import read_table
 from hooplake.sources.records import LINE_BREAK, export_files, export_records

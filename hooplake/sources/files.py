@@ -90,5 +90,8 @@ class WorkFolder(Location):
         return self
 
     def __exit__(self, *_) -> None:
+        self.remove()
+
+    def remove(self) -> None:
         self._file_system.delete(self._path, True)
         self._file_system.cancelDeleteOnExit(self._path)

@@ -37,20 +37,40 @@ def materialize(rows: DataFrame, folder: WorkFolder | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def observed(rows: DataFrame, **figures: Column) -> tuple[DataFrame, Observation]:
-    """Have the next action on the rows also compute some aggregates, at no extra pass."""
+def observed(rows: DataFrame, /, **figures: Column) -> tuple[DataFrame, Observation]:
+    """Have the next action on the rows also compute some aggregates, at no extra pass.
+
+    Observe only after the last shuffle: there a task that is run again is not counted twice.
+    """
     observation = Observation()
     named = [figure.alias(name) for name, figure in figures.items()]
     return rows.observe(observation, *named), observation
 
 
-def materialize_with(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_with(
+    rows: DataFrame, folder: WorkFolder | None = None, /, **figures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """:func:`materialize`, returning aggregates over the rows as well."""
     watched, observation = observed(rows, **figures)
-    return materialize(watched), observation.get
+    return materialize(watched, folder), observation.get
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """:func:`materialize`, returning the number of rows as well."""
     stored, figures = materialize_with(rows, count=F.count("*"))
     return stored, figures["count"]
+
+
+class LoopStore:
+    """Holds the state of an iteration, so that the space it takes does not grow with the steps."""
+
+    def __init__(self) -> None:
+        self._folder: WorkFolder | None = None
+
+    def advance(self, rows: DataFrame, /, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """:func:`materialize_with`, after which the rows of the call before can no longer be read."""
+        spent, self._folder = self._folder, work_folder(rows.sparkSession)
+        state = materialize_with(rows, self._folder, **figures)
+        if spent:
+            spent.remove()
+        return state

@@ -15,9 +15,10 @@ from __future__ import annotations
 import json
 import re
 from bisect import bisect_left
-from collections.abc import Collection
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Collection, Iterator, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
+from itertools import islice
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,18 +37,26 @@ WRITE_FOLDER = "_write"
 class Version:
     """One state of a table.
 
-    ``run_date`` and ``origin`` say which run and which input produced it, so that a restarted
-    job can recognise finished work. ``parent`` is the version that it was built on.
+    ``run_dates`` and ``origin`` say which runs and which input produced it, so that a restarted
+    job can recognise finished work. ``parent`` is the number of the version that it was built on.
     """
 
     number: int
     schema_json: str
     partition_by: str | None
     folders: list[str]
-    run_date: str | None = None
+    run_dates: list[date] = field(default_factory=list)
     origin: str | None = None
     parent: int | None = None
 
+    @classmethod
+    def from_json(cls, text: str) -> Version:
+        note = json.loads(text)
+        return cls(**{**note, "run_dates": [date.fromisoformat(day) for day in note["run_dates"]]})
+
+    def to_json(self) -> str:
+        return json.dumps(asdict(self), indent=1, default=date.isoformat)
+
     @property
     def schema(self) -> StructType:
         return StructType.fromJson(json.loads(self.schema_json))
@@ -71,6 +80,10 @@ class Warehouse:
             raise BadDefinition(f"{full_name!r} is not a table name of the form namespace.name")
         return Table(self, *full_name.split("."))
 
+    def namespaces(self) -> list[str]:
+        """The names of the namespaces that exist."""
+        return self.root.names("[!_.]*")
+
     def tables(self, namespace: str) -> list[Table]:
         """The tables that exist in a namespace."""
         candidates = [Table(self, namespace, name) for name in (self.root / namespace).names()]
@@ -99,7 +112,9 @@ class Table:
         return self._note(1).exists()
 
     def version(self, number: int) -> Version:
-        return Version(**json.loads(self._note(number).read_text()))
+        if not self._note(number).exists():
+            raise MissingTable(f"table {self} has no version {number}")
+        return Version.from_json(self._note(number).read_text())
 
     def current(self) -> Version | None:
         """The latest version. Numbers have no gaps, so it is found without listing them all."""
@@ -115,6 +130,13 @@ class Table:
             raise MissingTable(f"table {self} does not exist")
         return version
 
+    def lineage(self) -> Iterator[Version]:
+        """The latest version and those it was built on, newest first. Undone ones are not among them."""
+        version = self.current()
+        while version:
+            yield version
+            version = self.version(version.parent) if version.parent else None
+
     def state(self) -> str:
         """The table's name and latest version, for a table built from it to note as its origin."""
         return f"{self}@{self.require().number}"
@@ -143,11 +165,11 @@ class Table:
         rows: DataFrame,
         *,
         partition_by: str | None = RUN_DATE,
-        run_date: date | None = None,
+        run_dates: Sequence[date] = (),
         origin: str | None = None,
     ) -> None:
         """Create the table or replace it whole, schema included."""
-        version = _successor(self.current(), rows.schema, partition_by, run_date, origin)
+        version = _successor(self.current(), rows.schema, partition_by, run_dates, origin)
         self.publish(replace(version, folders=self._write(rows, partition_by)))
 
     def prepare(
@@ -156,7 +178,7 @@ class Table:
         *,
         add: DataFrame | None = None,
         drop: Collection[date] = (),
-        run_date: date | None = None,
+        run_dates: Sequence[date] = (),
         origin: str | None = None,
     ) -> Version:
         """Write the version that drops whole run dates from ``base`` and adds rows; nobody sees it yet.
@@ -165,18 +187,18 @@ class Table:
         """
         if base and base.partition_by != RUN_DATE:
             raise BadDefinition(f"table {self} is not partitioned by {RUN_DATE}")
-        fields = base.schema.fields if base else []
+        columns = base.schema.fields if base else []
         folders = sorted(set(base.folders) - set(base.folders_of(drop))) if base else []
         if add is not None:
-            known = {field.name.lower() for field in fields}
-            fields += [field for field in add.schema if field.name.lower() not in known]
+            known = {column.name.lower() for column in columns}
+            columns += [column for column in add.schema if column.name.lower() not in known]
             folders += self._write(add, RUN_DATE)
-        return replace(_successor(base, StructType(fields), RUN_DATE, run_date, origin), folders=folders)
+        return replace(_successor(base, StructType(columns), RUN_DATE, run_dates, origin), folders=folders)
 
     def publish(self, version: Version) -> None:
         """Make a prepared version the current one, unless the table has moved on from its base."""
         try:
-            self._note(version.number).publish_text(json.dumps(asdict(version), indent=1))
+            self._note(version.number).publish_text(version.to_json())
         except FileExistsError as error:
             raise ConcurrentWrite(f"another job wrote version {version.number} of {self}") from error
 
@@ -186,8 +208,7 @@ class Table:
 
     def revise(self, base: Version, *, add: DataFrame, drop: Collection[date]) -> None:
         """Change rows or files as upkeep: the new version still counts as the run that made ``base``."""
-        revised = self.prepare(base, add=add, drop=drop, origin=base.origin)
-        self.publish(replace(revised, run_date=base.run_date))
+        self.publish(self.prepare(base, add=add, drop=drop, run_dates=base.run_dates, origin=base.origin))
 
     def restore(self, base: Version, earlier: Version | None) -> None:
         """Follow ``base`` with the rows of an earlier version, or with none. No data is copied."""
@@ -199,15 +220,10 @@ class Table:
 
         A write that is still running is among them, so ask while the table is at rest.
         """
-        current = self.current()
-        latest = current.number if current else 0
-        kept = range(max(latest - max(keep_versions, 1), 0) + 1, latest + 1)
-        needed = {folder for number in kept for folder in self.version(number).folders}
-        unused = []
-        for write in self._data.names(f"{WRITE_FOLDER}=*"):
-            folders = [f"{write}/{partition}" for partition in (self._data / write).names("*=*")]
-            unused += [str(self._data / folder) for folder in folders or [write] if folder not in needed]
-        return unused
+        kept = islice(self.lineage(), max(keep_versions, 1))
+        needed = {folder for version in kept for folder in version.folders}
+        written = [folder for write in self._data.names(f"{WRITE_FOLDER}=*") for folder in self._folders_in(write)]
+        return [str(self._data / folder) for folder in written if folder not in needed]
 
     def _note(self, number: int) -> Location:
         return self._notes / f"{number}.json"
@@ -216,13 +232,15 @@ class Table:
         self.warehouse.create_namespace(self.namespace)
         write = f"{WRITE_FOLDER}=w{uuid4().hex}"
         rows.write.parquet(str(self._data / write), partitionBy=partition_by)
-        if partition_by is None:
-            return [write]
-        return [f"{write}/{partition}" for partition in (self._data / write).names("*=*")]
+        return [folder for folder in self._folders_in(write) if partition_by is None or folder != write]
+
+    def _folders_in(self, write: str) -> list[str]:
+        """The partition folders of a write, or its own folder if it has none."""
+        return [f"{write}/{partition}" for partition in (self._data / write).names("*=*")] or [write]
 
 
 def _successor(
-    base: Version | None, schema: StructType, partition_by: str | None, run_date: date | None, origin: str | None
+    base: Version | None, schema: StructType, partition_by: str | None, run_dates: Sequence[date], origin: str | None
 ) -> Version:
     """The version after ``base``, as yet without folders."""
     return Version(
@@ -230,7 +248,7 @@ def _successor(
         schema_json=schema.toNullable().json(),
         partition_by=partition_by,
         folders=[],
-        run_date=run_date.isoformat() if run_date else None,
+        run_dates=list(run_dates),
         origin=origin,
         parent=base.number if base else None,
     )

@@ -1,7 +1,8 @@
 """A live join of lines to games that follows corrections on both sides.
 
 A stream-stream join can only append, so it could not take back a row whose game was corrected.
-Here each side keeps its current rows in a table, and the games that a batch touches are joined anew.
+Here each side keeps its current rows in a table, and what a batch changes on one side is joined
+to the other.
 """
 
 from functools import partial
@@ -11,24 +12,25 @@ from pyspark.sql import functions as F
 
 from hooplake.functions.casts import as_count, as_date
 from hooplake.functions.dates import RUN_DATE
-from hooplake.operators.joins import lookup
+from hooplake.operators.joins import broadcast_bytes, lookup, narrow_to_keys
 from hooplake.operators.latest import RECENCY
-from hooplake.plans.newest import merge_newest
+from hooplake.plans.current import LINE_KEY
+from hooplake.plans.layers import LIVE
+from hooplake.plans.newest import Revision, merge_newest, prepare_newest
 from hooplake.session import run_together
 from hooplake.sources.history import stream_table
+from hooplake.sources.scratch import work_folder
 from hooplake.sources.warehouse import Table, Warehouse
-from hooplake.streaming.runner import LIVE, follow
+from hooplake.streaming.runner import UNTIL_CAUGHT_UP, Pace, follow
 
-LINE_KEY = ("gameid", "personid")
 GAME_RECENCY = {RUN_DATE: "game_run_date", "row_id": "game_row_id"}
 JOINED_SCHEMA = (
-    "personid string, gameid string, points int, dwh_date date, game_date date, game_type string, "
-    "game_run_date date"
+    "personid string, gameid string, points int, dwh_date date, game_date date, game_type string, game_run_date date"
 )
 
 
 def follow_lines_with_games(
-    player_statistics: DataFrame, games: DataFrame, joined: Table, interval: str | None = None
+    player_statistics: DataFrame, games: DataFrame, joined: Table, pace: Pace = UNTIL_CAUGHT_UP
 ) -> None:
     """Keep one row per current line that has a current game. A line waits until its game arrives."""
     warehouse = joined.warehouse
@@ -41,37 +43,51 @@ def follow_lines_with_games(
     def apply_batch(batch: DataFrame, label: str) -> None:
         new_lines = batch.where("is_line").select(*line_rows.columns)
         new_games = batch.where("NOT is_line").select(*game_rows.columns)
-        run_together(
-            joined.spark,
-            [
-                partial(merge_newest, new_lines, held_lines, LINE_KEY, origin=label),
-                partial(merge_newest, new_games, held_games, ["gameid"], origin=label),
-            ],
-        )
-        touched = held_games.read().join(batch.select("gameid").distinct(), "gameid", "left_semi")
-        fresh = lookup(held_lines.read(), touched.withColumnsRenamed(GAME_RECENCY), "gameid", "inner")
-        merge_newest(fresh, joined, LINE_KEY, [*RECENCY, *GAME_RECENCY.values()], label)
+        with work_folder(joined.spark) as folder:
+            updates = [
+                partial(prepare_newest, new_lines, held_lines, LINE_KEY, folder, origin=label),
+                partial(prepare_newest, new_games, held_games, ["gameid"], folder, origin=label),
+            ]
+            line_side, game_side = run_together(joined.spark, updates)
+            if joined.exists():
+                recency = [*RECENCY, *GAME_RECENCY.values()]
+                merge_newest(_changed_pairs(line_side, game_side), joined, LINE_KEY, recency, label)
+            else:
+                joined.append(_pair(line_side.added, game_side.added), label)
+        # The sides go last: once they are stored, a repeated batch would find no change to pass on.
+        line_side.publish()
+        game_side.publish()
 
     # As one stream, the two sides share a checkpoint and never write at the same time.
     both = line_rows.withColumn("is_line", F.lit(True)).unionByName(
         game_rows.withColumn("is_line", F.lit(False)), allowMissingColumns=True
     )
-    follow(both, warehouse, str(joined), apply_batch, interval)
+    follow(both, warehouse, str(joined), apply_batch, pace)
+
+
+def _pair(lines: DataFrame, games: DataFrame) -> DataFrame:
+    return lookup(lines, games.withColumnsRenamed(GAME_RECENCY), "gameid", "inner")
+
+
+def _changed_pairs(line_side: Revision, game_side: Revision) -> DataFrame:
+    """The joined rows of the new lines and of the new games."""
+
+    def partners(side: Revision, changed: DataFrame) -> DataFrame:
+        ids = changed.select("gameid").distinct()
+        return narrow_to_keys(side.rows(), ids, ids.agg(broadcast_bytes(ids.columns)).first()[0])
+
+    of_lines = _pair(line_side.added, partners(game_side, line_side.added))
+    of_games = _pair(partners(line_side, game_side.added), game_side.added)
+    return of_lines.unionByName(of_games)
 
 
 def stream_lines_with_games(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None, interval: str | None = None
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, pace: Pace = UNTIL_CAUGHT_UP
 ) -> DataFrame:
     """Join the streams of lines and games, whichever arrives first or is corrected later."""
     joined = Warehouse(spark, warehouse).table(f"{LIVE}.line_with_game")
-    streams = [stream_table(spark, data_dir, name) for name in ("player_statistics", "games")]
-    follow_lines_with_games(*streams, joined, interval)
+    streams = [stream_table(spark, data_dir, name, pace.files_per_batch) for name in ("player_statistics", "games")]
+    follow_lines_with_games(*streams, joined, pace)
     return joined.read_or_empty(JOINED_SCHEMA).select(
-        "personid",
-        "gameid",
-        "points",
-        F.col(RUN_DATE).alias("line_run_date"),
-        "game_date",
-        "game_type",
-        "game_run_date",
+        "personid", "gameid", "points", F.col(RUN_DATE).alias("line_run_date"), "game_date", "game_type", "game_run_date"
     )

@@ -9,21 +9,18 @@ from hooplake.functions.dates import RUN_DATE
 from hooplake.operators.joins import lookup
 from hooplake.operators.shapes import quoted, union_all
 from hooplake.plans.entities import GAME_STAT, TEAM, Entity
+from hooplake.plans.layers import LIVE, LIVE_RAW, LIVE_STAGING, QUARANTINE
 from hooplake.plans.newest import merge_newest
-from hooplake.plans.production import QUARANTINE
 from hooplake.session import run_together
 from hooplake.sources.exports import EXPORT_NAMES
 from hooplake.sources.history import run_dates, stream_table
 from hooplake.sources.records import headers_by_table, parse_records, with_export
 from hooplake.sources.scratch import materialize, work_folder
 from hooplake.sources.warehouse import Table, Warehouse
-from hooplake.streaming.runner import LIVE, follow
+from hooplake.streaming.runner import UNTIL_CAUGHT_UP, Pace, follow
 
-LIVE_RAW = "live_raw"
-LIVE_STAGING = "live_staging"
 
-
-def follow_landing(records: DataFrame, warehouse: Warehouse, interval: str | None = None) -> None:
+def follow_landing(records: DataFrame, warehouse: Warehouse, pace: Pace = UNTIL_CAUGHT_UP) -> None:
     """Append each landed record to the raw table of its file; those of stray paths go to quarantine."""
 
     def append(batch: DataFrame, name: str | None, headers: list[str], label: str) -> None:
@@ -41,10 +38,10 @@ def follow_landing(records: DataFrame, warehouse: Warehouse, interval: str | Non
         finally:
             batch.unpersist()
 
-    follow(with_export(records), warehouse, LIVE_RAW, apply_batch, interval)
+    follow(with_export(records), warehouse, LIVE_RAW, apply_batch, pace)
 
 
-def follow_distinct(staged: DataFrame, target: Table, interval: str | None = None) -> None:
+def follow_distinct(staged: DataFrame, target: Table, pace: Pace = UNTIL_CAUGHT_UP) -> None:
     """Append the streamed rows that the table does not hold yet.
 
     A batch is compared only with the stored partitions of its own run dates, so the work
@@ -60,24 +57,24 @@ def follow_distinct(staged: DataFrame, target: Table, interval: str | None = Non
                 rows = lookup(rows, held, rows.columns, "left_anti", match_nulls=True)
             target.publish(target.prepare(base, add=rows, origin=label))
 
-    follow(staged, target.warehouse, str(target), apply_batch, interval)
+    follow(staged, target.warehouse, str(target), apply_batch, pace)
 
 
-def follow_newest(entity: Entity, raw: DataFrame, target: Table, interval: str | None = None) -> None:
+def follow_newest(entity: Entity, raw: DataFrame, target: Table, pace: Pace = UNTIL_CAUGHT_UP) -> None:
     """Stage a stream of numbered raw rows and keep the newest of each primary key."""
 
     def apply_batch(batch: DataFrame, label: str) -> None:
         merge_newest(batch, target, [entity.key], origin=label)
 
-    follow(entity.stage(raw, "row_id"), target.warehouse, str(target), apply_batch, interval)
+    follow(entity.stage(raw, "row_id"), target.warehouse, str(target), apply_batch, pace)
 
 
 def stream_landing_to_raw(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None, interval: str | None = None
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, pace: Pace = UNTIL_CAUGHT_UP
 ) -> DataFrame:
     """Load landed records into the five raw tables, and count rows and filled fields per run date."""
     store = Warehouse(spark, warehouse)
-    follow_landing(stream_table(spark, data_dir, "landing_records"), store, interval)
+    follow_landing(stream_table(spark, data_dir, "landing_records", pace.files_per_batch), store, pace)
 
     def filled_fields(name: str) -> DataFrame:
         rows = store.table(f"{LIVE_RAW}.{name}").read_or_empty(f"{RUN_DATE} date")
@@ -92,20 +89,20 @@ def stream_landing_to_raw(
 
 
 def stream_distinct_teams(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None, interval: str | None = None
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, pace: Pace = UNTIL_CAUGHT_UP
 ) -> DataFrame:
     """Stage each team row once per run date from the stream of per-game team rows."""
-    staged = TEAM.project(stream_table(spark, data_dir, TEAM.export.history))
+    staged = TEAM.project(stream_table(spark, data_dir, TEAM.export.history, pace.files_per_batch))
     target = Warehouse(spark, warehouse).table(f"{LIVE_STAGING}.{TEAM.name}")
-    follow_distinct(staged, target, interval)
+    follow_distinct(staged, target, pace)
     return target.read_or_empty(staged.schema)
 
 
 def stream_upsert_player_stats(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None, interval: str | None = None
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, pace: Pace = UNTIL_CAUGHT_UP
 ) -> DataFrame:
     """Stage box-score lines as they arrive and keep the newest of each in the production table."""
-    lines = stream_table(spark, data_dir, GAME_STAT.export.history)
+    lines = stream_table(spark, data_dir, GAME_STAT.export.history, pace.files_per_batch)
     target = Warehouse(spark, warehouse).table(f"{LIVE}.{GAME_STAT.name}")
-    follow_newest(GAME_STAT, lines, target, interval)
+    follow_newest(GAME_STAT, lines, target, pace)
     return target.read_or_empty(GAME_STAT.stage(lines).schema).drop("row_id")

@@ -1,29 +1,38 @@
 """Running a stream into warehouse tables, exactly once."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from hooplake.sources.warehouse import Warehouse
 
-LIVE = "live"
+
+@dataclass(frozen=True)
+class Pace:
+    """How a stream is cut into batches.
+
+    With an ``interval`` such as ``"1 minute"`` it runs until it is stopped. Without one it ends once
+    the rows present at its start are applied. A backlog is taken ``files_per_batch`` files at a time.
+    """
+
+    interval: str | None = None
+    files_per_batch: int = 10_000
+
+
+UNTIL_CAUGHT_UP = Pace()
 
 
 def follow(
-    rows: DataFrame,
-    warehouse: Warehouse,
-    name: str,
-    apply_batch: Callable[[DataFrame, str], None],
-    interval: str | None = None,
+    rows: DataFrame, warehouse: Warehouse, name: str, apply_batch: Callable[[DataFrame, str], None], pace: Pace
 ) -> None:
     """Hand each batch of a stream to ``apply_batch``, together with a label that is the batch's own.
 
-    Without an ``interval`` such as ``"1 minute"``, it returns once all rows present at the start
-    are applied. Progress is kept in the warehouse under ``name``, and a later call resumes there.
-    Spark then repeats a batch that was under way, with the same rows and label. ``apply_batch``
-    must either be idempotent, or note the label as a table's origin and skip tables that have it.
+    Progress is kept in the warehouse under ``name``, and a later call resumes there. Spark then
+    repeats a batch that was under way, with the same rows and label. ``apply_batch`` must either
+    be idempotent, or note the label as a table's origin and skip tables that have it.
     """
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
 
     def labelled(batch: DataFrame, number: int) -> None:
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")

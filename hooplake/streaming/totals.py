@@ -10,12 +10,14 @@ from hooplake.functions.dates import RUN_DATE, week_start
 from hooplake.functions.nulls import or_zero
 from hooplake.operators.latest import RECENCY
 from hooplake.operators.shapes import union_all
+from hooplake.plans.current import LINE_KEY
 from hooplake.plans.entities import is_win
-from hooplake.plans.newest import find_changes
+from hooplake.plans.layers import LIVE
+from hooplake.plans.newest import prepare_newest
 from hooplake.sources.history import stream_table
 from hooplake.sources.scratch import work_folder
 from hooplake.sources.warehouse import Table, Warehouse
-from hooplake.streaming.runner import LIVE, follow
+from hooplake.streaming.runner import UNTIL_CAUGHT_UP, Pace, follow
 
 PLAYER_TOTALS_SCHEMA = (
     "personid string, row_count bigint, wins bigint, points bigint, assists bigint, last_update date"
@@ -29,7 +31,7 @@ def follow_totals(
     group: Sequence[str],
     amounts: Sequence[str],
     totals: Table,
-    interval: str | None = None,
+    pace: Pace = UNTIL_CAUGHT_UP,
 ) -> None:
     """Keep per ``group`` the ``row_count``, summed ``amounts`` and ``last_update`` of each key's newest row.
 
@@ -48,10 +50,10 @@ def follow_totals(
 
     def apply_batch(batch: DataFrame, label: str) -> None:
         with work_folder(totals.spark) as folder:
-            changes = find_changes(batch, newest, key, folder)
+            revision = prepare_newest(batch, newest, key, folder, origin=label)
             # The totals go first: once the rows are stored, a repeated batch would find no change.
             if not totals.came_from(label):
-                parts = [signed(changes.rows, 1), signed(changes.superseded(), -1)]
+                parts = [signed(revision.added, 1), signed(revision.superseded, -1)]
                 summed = (
                     union_all([*parts, totals.read_or_empty(parts[0].schema)])
                     .groupBy(*group)
@@ -61,42 +63,42 @@ def follow_totals(
                     )
                 )
                 totals.replace(summed.where("row_count > 0"), partition_by=None, origin=label)
-            changes.commit(label)
+        revision.publish()
 
     columns = dict.fromkeys([*key, *group, *amounts, *RECENCY])
-    follow(rows.select(*columns), totals.warehouse, str(totals), apply_batch, interval)
+    follow(rows.select(*columns), totals.warehouse, str(totals), apply_batch, pace)
 
 
-def follow_player_totals(player_statistics: DataFrame, totals: Table, interval: str | None = None) -> None:
+def follow_player_totals(player_statistics: DataFrame, totals: Table, pace: Pace = UNTIL_CAUGHT_UP) -> None:
     """Keep each player's number of lines, wins, points and assists."""
     amounts = {"wins": is_win().cast("int"), "points": as_count("points"), "assists": as_count("assists")}
     lines = player_statistics.withColumns(amounts)
-    follow_totals(lines, ["gameid", "personid"], ["personid"], list(amounts), totals, interval)
+    follow_totals(lines, LINE_KEY, ["personid"], list(amounts), totals, pace)
 
 
-def follow_weekly_attendance(games: DataFrame, totals: Table, interval: str | None = None) -> None:
+def follow_weekly_attendance(games: DataFrame, totals: Table, pace: Pace = UNTIL_CAUGHT_UP) -> None:
     """Keep the games and attendance per week and game type; games without a date are under a null week."""
     weekly = games.withColumns(
         {"week_start": week_start(as_date("gamedate")), "attendance": if_positive(as_count("attendance"))}
     )
-    follow_totals(weekly, ["gameid"], ["week_start", "gametype"], ["attendance"], totals, interval)
+    follow_totals(weekly, ["gameid"], ["week_start", "gametype"], ["attendance"], totals, pace)
 
 
 def stream_player_totals(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None, interval: str | None = None
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, pace: Pace = UNTIL_CAUGHT_UP
 ) -> DataFrame:
     """Keep live career totals per player, in which a corrected line replaces what it corrects."""
     totals = Warehouse(spark, warehouse).table(f"{LIVE}.player_total")
-    follow_player_totals(stream_table(spark, data_dir, "player_statistics"), totals, interval)
+    follow_player_totals(stream_table(spark, data_dir, "player_statistics", pace.files_per_batch), totals, pace)
     return totals.read_or_empty(PLAYER_TOTALS_SCHEMA).withColumnRenamed("row_count", "line_count")
 
 
 def stream_weekly_attendance(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None, interval: str | None = None
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, pace: Pace = UNTIL_CAUGHT_UP
 ) -> DataFrame:
     """Keep weekly game counts and attendance while games arrive late or move to another week."""
     totals = Warehouse(spark, warehouse).table(f"{LIVE}.weekly_attendance")
-    follow_weekly_attendance(stream_table(spark, data_dir, "games"), totals, interval)
+    follow_weekly_attendance(stream_table(spark, data_dir, "games", pace.files_per_batch), totals, pace)
     return (
         totals.read_or_empty(WEEKLY_ATTENDANCE_SCHEMA)
         .where(F.col("week_start").isNotNull())
