@@ -2,7 +2,7 @@
 
 import sys
 
-from hooplake.cli import main
+from hooplake.cli.parser import main
 
 if __name__ == "__main__":
     sys.exit(main())

@@ -1 +1 @@
-"""What the daily merges do to the production tables, worked out from the raw history alone."""
+"""What the daily merges do to the production tables, and what they hide."""

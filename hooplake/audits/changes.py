@@ -4,12 +4,12 @@ Each key is first reduced to its last row of every run date, so a window never h
 rows than there are run dates, however often the key was sent.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hooplake.functions.casts import as_count, as_number
 from hooplake.functions.dates import RUN_DATE
-from hooplake.operators.latest import latest_per_key
+from hooplake.operators.latest import RECENCY, latest_per_key
+from hooplake.plans.current import LINE_KEY, line_figures
 from hooplake.plans.entities import PLAYER
 from hooplake.plans.layers import PROD
 from hooplake.sources.exports import BOX_SCORE_COUNTS
@@ -29,18 +29,19 @@ TRACKED_PLAYER_COLUMNS = (
 
 def corrected_figures(player_statistics: DataFrame) -> DataFrame:
     """One row per line, run date and figure whose value differs from the line's version before."""
-    readers = {"numminutes": as_number, **dict.fromkeys(BOX_SCORE_COUNTS, as_count)}
-    by_date = Window.partitionBy("gameid", "personid").orderBy(RUN_DATE)
-    versions = latest_per_key(player_statistics, ["gameid", "personid", RUN_DATE]).select(
-        "personid",
-        "gameid",
-        RUN_DATE,
-        F.array(*[read(name).cast("double") for name, read in readers.items()]).alias("new_value"),
-    )
+    # As an array the counts take a quarter of the bytes that their text would in the shuffles.
+    minutes, *counts = line_figures().values()
+    packed = F.struct(minutes.alias("minutes"), F.array(*counts).alias("counts"))
+    versions = latest_per_key(player_statistics.select(*LINE_KEY, *RECENCY, packed.alias("new")), [*LINE_KEY, RUN_DATE])
+    by_date = Window.partitionBy(*LINE_KEY).orderBy(RUN_DATE)
     revised = versions.withColumns(
-        {"previous_date": F.lag(RUN_DATE).over(by_date), "old_value": F.lag("new_value").over(by_date)}
-    ).where(F.col("old_value") != F.col("new_value"))
-    figures = F.arrays_zip(F.lit(list(readers)).alias("column_name"), "old_value", "new_value")
+        {"previous_date": F.lag(RUN_DATE).over(by_date), "old": F.lag("new").over(by_date)}
+    ).where("old != new")
+
+    def values(age: str) -> Column:
+        return F.concat(F.array(f"{age}.minutes"), F.col(f"{age}.counts").cast("array<double>")).alias(f"{age}_value")
+
+    figures = F.arrays_zip(F.lit(["numminutes", *BOX_SCORE_COUNTS]).alias("column_name"), values("old"), values("new"))
     return (
         revised.select("personid", "gameid", RUN_DATE, "previous_date", F.inline(figures))
         .where(~F.col("old_value").eqNullSafe(F.col("new_value")))

@@ -1,20 +1,30 @@
 """Primary keys that are repeated, that collide or that are no longer delivered."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hooplake.functions.dates import RUN_DATE
 from hooplake.functions.keys import natural_key, surrogate_key
+from hooplake.operators.joins import lookup
 from hooplake.operators.shapes import union_all
 from hooplake.plans.entities import ENTITIES, Entity
+from hooplake.session import run_together
+from hooplake.sources.scratch import materialize
 
 
 def repeated_keys(entity: Entity, raw: DataFrame) -> DataFrame:
-    """The keys staged more than once on a run date, with the ``first_date`` that had them."""
+    """The keys staged more than once on a run date, with the ``first_date`` that had them.
+
+    They are found from the key columns alone, so only their own rows are parsed and compared.
+    """
     staged = entity.stage(raw)
-    variants = staged.groupBy(*staged.columns).agg(F.count("*").alias("copies"))
+    repeated = staged.groupBy(entity.key, RUN_DATE).count().where("count > 1").select(entity.key)
+    suspects = lookup(entity.project(raw), materialize(repeated), entity.key, "left_semi")
+    copies = F.lit(1) if entity.distinct else F.count("*")
+    variants = suspects.groupBy(*staged.columns).agg(copies.alias("copies"))
     deliveries = variants.groupBy(RUN_DATE, F.col(entity.key).alias("key_value")).agg(
         F.sum("copies").alias("staged_rows"), F.count("*").alias("distinct_rows")
     )
@@ -44,13 +54,11 @@ def stale_keys(entity: Entity, raw: DataFrame) -> DataFrame:
     return seen.withColumn("days_stale", F.datediff(latest, "last_seen")).where("days_stale > 0")
 
 
-def _for_each_entity(
-    audit: Callable[[Entity, DataFrame], DataFrame], spark: SparkSession, data_dir: str
-) -> DataFrame:
-    return union_all(
-        audit(entity, entity.history(spark, data_dir)).select(F.lit(entity.name).alias("entity"), "*")
-        for entity in ENTITIES
-    )
+def _for_each_entity(audit: Callable[[Entity, DataFrame], DataFrame], spark: SparkSession, data_dir: str) -> DataFrame:
+    def labelled(entity: Entity) -> DataFrame:
+        return audit(entity, entity.history(spark, data_dir)).select(F.lit(entity.name).alias("entity"), "*")
+
+    return union_all(run_together(spark, [partial(labelled, entity) for entity in ENTITIES]))
 
 
 def merge_ambiguous_keys(spark: SparkSession, data_dir: str) -> DataFrame:

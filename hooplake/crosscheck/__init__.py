@@ -1,4 +1,4 @@
-"""Plain DuckDB SQL that says what each job returns, to check the Spark code against.
+"""Plain DuckDB SQL that says what each job returns, for the tests to hold the Spark code against.
 
 The statements lie in a ``sql`` folder beside the jobs, each named after its result. They favour
 being obviously right over being fast. They may use the macros of ``functions.sql`` and the views
@@ -13,9 +13,14 @@ HERE = Path(__file__).parent
 
 
 @cache
-def statements() -> dict[str, str]:
-    """Every statement by name, over views named like the tables of the data folder."""
-    return {path.stem: standalone(path.read_text()) for path in sorted(HERE.parent.glob("*/sql/*.sql"))}
+def statement_files() -> dict[str, Path]:
+    """The file of every statement, by name."""
+    return {path.stem: path for path in sorted(HERE.parent.glob("*/sql/*.sql"))}
+
+
+def statement(name: str) -> str:
+    """One statement, over views named like the tables of the data folder."""
+    return standalone(statement_files()[name].read_text(encoding="utf-8"))
 
 
 def standalone(sql: str) -> str:
@@ -34,5 +39,7 @@ def standalone(sql: str) -> str:
     return sql
 
 
+@cache
 def _definitions(file_name: str, heading: str) -> dict[str, str]:
-    return dict(re.findall(rf"CREATE {heading} AS\s(.*?);\n", (HERE / file_name).read_text(), re.S))
+    text = (HERE / file_name).read_text(encoding="utf-8")
+    return dict(re.findall(rf"CREATE {heading} AS\s(.*?);\n", text, re.S))

@@ -1,18 +1,57 @@
-"""People registered more than once, under spellings that differ by a character."""
+"""People registered more than once, under spellings that differ by a character.
+
+No two names are ever compared. Each is turned into patterns that only matching names share, so
+a filler birth date or a very common name costs no more than its number of rows.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hooplake.operators.graph import connected_components
+from hooplake.operators.joins import lookup
 from hooplake.plans.current import current_players
 from hooplake.sources.history import read_table
+from hooplake.sources.scratch import materialize
+
+PATTERN = ("birth_date", "before", "after")
+
+
+def likely_duplicates(players: DataFrame) -> DataFrame:
+    """Clusters of current players chained by the same birth date and a name at most one edit apart."""
+    name = F.concat(F.lower(F.trim("first_name")), F.lit(" "), F.lower(F.trim("last_name")))
+    named = current_players(players).select("personid", "birth_date", name.alias("name")).dropna()
+    suspects = materialize(_sharing_a_half(named))
+
+    spellings = suspects.groupBy("birth_date", "name").agg(F.min("personid").alias("personid"))
+    # A gap at the very end ties everyone to the one who stands for their spelling.
+    namesakes = suspects.withColumns({"before": F.xxhash64("name"), "after": F.xxhash64(F.lit(""))})
+    return (
+        connected_components(_gap_patterns(spellings).unionByName(namesakes), "personid", PATTERN)
+        .where("component_size > 1")
+        .toDF("personid", "cluster_id", "cluster_size")
+    )
+
 
+def _sharing_a_half(named: DataFrame) -> DataFrame:
+    """The rows that have their birth date and the first or last half of their name in common with another.
 
-def spelling_gaps(named: DataFrame) -> DataFrame:
+    One edit leaves one half of the longer name untouched, so no other row can match anyone.
+    """
+    name, half = F.col("name"), F.floor(F.col("longer") / 2).cast("int")
+    ends = {"first": F.left(name, half), "last": F.right(name, half)}
+    hashed = [F.xxhash64("birth_date", "longer", F.lit(end), text) for end, text in ends.items()]
+    halves = named.withColumn("longer", F.explode(F.array(F.length(name), F.length(name) + 1))).select(
+        "personid", F.explode(F.array(*hashed)).alias("half")
+    )
+    shared = halves.groupBy("half").count().where("count > 1")
+    return named.join(lookup(halves, shared, "half", "left_semi"), "personid", "left_semi")
+
+
+def _gap_patterns(named: DataFrame) -> DataFrame:
     """Every way to open a gap of one character or none in ``name``, as hashes ``before`` and ``after`` it.
 
     Two names are within one insertion, deletion or replacement exactly if they have such a pattern
-    in common. All names with the same pattern match each other, so none need be compared.
+    in common.
     """
     name, start = F.col("name"), F.col("gap_start")
     length, resume = F.length(name), start + F.col("gap_width")
@@ -20,23 +59,11 @@ def spelling_gaps(named: DataFrame) -> DataFrame:
         named.withColumn("gap_width", F.explode(F.lit([0, 1])))
         .withColumn("gap_start", F.explode(F.sequence(F.lit(0), length)))
         .where(resume <= length)
-        .withColumn("before", F.xxhash64(F.left(name, start)))
-        .withColumn("after", F.xxhash64(F.substr(name, resume + 1)))
+        .withColumns({"before": F.xxhash64(F.left(name, start)), "after": F.xxhash64(F.substr(name, resume + 1))})
         .drop("gap_start", "gap_width")
     )
 
 
-def likely_duplicates(players: DataFrame) -> DataFrame:
-    """Clusters of current players chained by the same birth date and a name at most one edit apart."""
-    name = F.concat(F.lower(F.trim("first_name")), F.lit(" "), F.lower(F.trim("last_name")))
-    named = current_players(players).select("personid", "birth_date", name.alias("name")).dropna()
-    return (
-        connected_components(spelling_gaps(named), "personid", ["before", "after", "birth_date"])
-        .where("component_size > 1")
-        .toDF("personid", "cluster_id", "cluster_size")
-    )
-
-
 def duplicate_player_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find people registered under several player ids with slightly different spellings."""
     return likely_duplicates(read_table(spark, data_dir, "players"))

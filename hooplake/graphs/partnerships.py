@@ -2,14 +2,18 @@
 
 Rosters are not joined to themselves. With a matrix of who played in which of a team's games, the
 totals of all partnerships are its product with its own transpose, and only the cells that are not
-zero leave the task. A team's lines are cut into sheets of bounded size for this: by game and,
-should one game's roster be huge, by player as well.
+zero leave the task.
+
+No task gets a whole team, however large. Its lines are cut by game into *sheets*. A sheet that is
+still too large, because one roster is, is cut by player into *bands*, and each *tile* of the product
+then takes two of those bands.
 """
 
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,13 +26,6 @@ from hooplake.sources.scratch import materialize
 TOTALS = ("games_together", "wins_together", "points_together")
 
 
-def _cut(lines: DataFrame, group: Sequence[str], by: str, size: int, piece: str) -> DataFrame:
-    """Number the ``pieces`` of about ``size`` lines in each group; equal values of ``by`` stay together."""
-    sizes = lines.groupBy(*group).agg(F.ceil(F.count("*") / size).alias("pieces"))
-    counted = lookup(lines.drop("pieces"), materialize(sizes.where("pieces > 1")), group).fillna({"pieces": 1})
-    return counted.withColumn(piece, F.pmod(F.xxhash64(by), F.col("pieces")))
-
-
 def partnerships(player_statistics: DataFrame, sheet_lines: int = 1024) -> DataFrame:
     """The games, wins and joint points of each two players who appeared for the same side of a game."""
     lines = materialize(
@@ -38,30 +35,39 @@ def partnerships(player_statistics: DataFrame, sheet_lines: int = 1024) -> DataF
     )
     sheets = _cut(lines, ["teamid"], "gameid", sheet_lines, "sheet")
     bands = _cut(sheets, ["teamid", "sheet"], "personid", 2 * sheet_lines, "band")
-    tiles = bands.withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))).withColumns(
+    tiles = bands.withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("band_count") - 1))).withColumns(
         {"low": F.least("band", "facing"), "high": F.greatest("band", "facing")}
     )
+    return _multiply(tiles).groupBy("person_a", "person_b").agg(*[F.sum(name).alias(name) for name in TOTALS])
+
 
-    def multiply(tile: pd.DataFrame) -> pd.DataFrame:
-        row, people = pd.factorize(tile["personid"].to_numpy(), sort=True)
-        column, games = pd.factorize(tile["gameid"].to_numpy())
+def _cut(lines: DataFrame, group: Sequence[str], by: str, size: int, piece: str) -> DataFrame:
+    """Number the pieces of about ``size`` lines in each group; equal values of ``by`` stay together."""
+    count = f"{piece}_count"
+    sizes = lines.groupBy(*group).agg(F.ceil(F.count("*") / size).alias(count))
+    counted = lookup(lines, materialize(sizes.where(F.col(count) > 1)), group).fillna({count: 1})
+    return counted.withColumn(piece, F.pmod(F.xxhash64(by), F.col(count)))
+
+
+def _multiply(tiles: DataFrame) -> DataFrame:
+    """The totals within each tile, for the players who met there and whose bands face each other."""
+
+    def multiply(tile: pa.Table) -> pa.Table:
+        people, games = pc.unique(tile["personid"]).sort(), pc.unique(tile["gameid"])
+        row, column = pc.index_in(tile["personid"], people).to_numpy(), pc.index_in(tile["gameid"], games).to_numpy()
         played, won, scored = np.zeros((3, len(people), len(games)))
-        played[row, column], won[row, column], scored[row, column] = 1, tile["is_win"], tile["points"]
+        played[row, column] = 1
+        won[row, column], scored[row, column] = tile["is_win"].to_numpy(), tile["points"].to_numpy()
         band, facing = np.zeros((2, len(people)))
-        band[row], facing[row] = tile["band"], tile["facing"]
+        band[row], facing[row] = tile["band"].to_numpy(), tile["facing"].to_numpy()
 
-        together, points = played @ played.T, scored @ played.T
-        a, b = np.nonzero(np.triu(together, 1) * np.equal.outer(facing, band))
-        totals = np.array([together[a, b], (won @ won.T)[a, b], points[a, b] + points[b, a]], dtype=np.int64)
-        return pd.DataFrame({"person_a": people[a], "person_b": people[b], **dict(zip(TOTALS, totals))})
+        together, wins, points = played @ played.T, won @ won.T, scored @ played.T
+        a, b = np.nonzero(np.triu(together > 0, 1) & np.equal.outer(facing, band))
+        totals = np.array([together[a, b], wins[a, b], points[a, b] + points[b, a]], dtype=np.int64)
+        return pa.table({"person_a": people.take(a), "person_b": people.take(b), **dict(zip(TOTALS, totals))})
 
     schema = ", ".join(["person_a string", "person_b string", *[f"{name} bigint" for name in TOTALS]])
-    return (
-        tiles.groupBy("teamid", "sheet", "low", "high")
-        .applyInPandas(multiply, schema)
-        .groupBy("person_a", "person_b")
-        .agg(*[F.sum(name).alias(name) for name in TOTALS])
-    )
+    return tiles.groupBy("teamid", "sheet", "low", "high").applyInArrow(multiply, schema)
 
 
 def teammate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,6 +36,7 @@ def efficiency(player_statistics: DataFrame, games: DataFrame) -> DataFrame:
         .agg(*[total(name).alias(name) for name in SUMMED_COUNTS])
     )
     shots, made, threes_made, free_throws, offensive, defensive, turnovers = map(F.col, SUMMED_COUNTS)
+    possessions = shots + turnovers - offensive + POSSESSIONS_PER_FREE_THROW * free_throws
     both_sides = Window.partitionBy("gameid")
     sides = (
         by_side(results(games))
@@ -43,7 +44,7 @@ def efficiency(player_statistics: DataFrame, games: DataFrame) -> DataFrame:
         .withColumns(
             {
                 "sides": F.count("*").over(both_sides),
-                "pace": F.avg(shots + turnovers - offensive + POSSESSIONS_PER_FREE_THROW * free_throws).over(both_sides),
+                "pace": F.avg(possessions).over(both_sides),
                 "own_misses": offensive + F.sum(defensive).over(both_sides) - defensive,
             }
         )

@@ -1,13 +1,12 @@
 """Totals and averages of players, by season, career, position and age."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hooplake.functions.casts import if_positive
 from hooplake.functions.dates import age_on
 from hooplake.functions.nulls import or_zero, total
 from hooplake.operators.joins import lookup
-from hooplake.operators.sequences import with_place
 from hooplake.plans.current import REGULAR_SEASON, appearances, current_games, current_players, dated_appearances
 from hooplake.sources.history import read_tables
 
@@ -85,7 +84,9 @@ def scoring_leaders(player_statistics: DataFrame, games: DataFrame, players: Dat
         .agg(F.count("*").alias("games_played"), F.avg("points").alias("points_per_game"))
         .where(F.col("games_played") >= QUALIFYING_GAMES)
     )
-    leaders = with_place(qualified, ["season"], "points_per_game").where(F.col("place") <= LEADING_PLACES)
+    # Spark keeps only each task's leading places before it shuffles, so a season never meets whole.
+    place = F.rank().over(Window.partitionBy("season").orderBy(F.desc("points_per_game")))
+    leaders = qualified.withColumn("place", place).where(F.col("place") <= LEADING_PLACES)
     return lookup(leaders, current_players(players).select("personid", "full_name"), "personid").select(
         "season", "personid", "full_name", "games_played", "points_per_game", "place"
     )

@@ -2,114 +2,106 @@
 
 A rating depends on all earlier games of the team, of its opponents, of theirs and so on, and
 leagues that meet in cups cannot be rated apart. So each team's games are listed in order, team
-after team, and the list is cut into blocks of a fixed size. All blocks are played at once. What a
-block needs from another, an opponent's rating before a game or a team's rating where its list was
-cut, it takes from the sweep before.
+after team, as numbered *slots*, and the list is cut into blocks of a fixed size. All blocks are
+played at once. What a block needs from another, an opponent's rating before a game or a team's
+rating where its list was cut, it takes from the sweep before.
 
 Each sweep makes at least the earliest wrong value right, and one game passes on less than 3% of
 an error. The number of sweeps therefore follows the games per team, not the number of teams.
 """
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hooplake.operators.joins import lookup
 from hooplake.operators.sequences import running_sums
 from hooplake.operators.shapes import no_rows
 from hooplake.plans.current import by_side, results
 from hooplake.sources.history import read_table
-from hooplake.sources.scratch import materialize, materialize_with
+from hooplake.sources.scratch import LoopStore, materialize, materialize_with
 
 START_RATING = 1500.0
 HOME_ADVANTAGE = 100
 # The lead in rating that makes the odds of a win ten to one.
 RATING_SCALE = 400
 POINTS_AT_STAKE = 20
-# Sweeps end when no exchanged rating moves by more than this.
+# Sweeps end when no rating that is handed over moves by more than this.
 SETTLED = 1e-10
 
-# What one block tells another: a team's rating before a game or, with a null gameid, after its last.
-HANDOVER_SCHEMA = "block bigint, teamid string, gameid string, rating double, peak double, games bigint"
-
 
 def elo_ratings(games: DataFrame, block_size: int = 100_000) -> DataFrame:
     """Each team's number of results, last rating and highest rating."""
-    schedule, extent = materialize_with(_schedule(games, block_size), last=F.zeroifnull(F.max("block")))
-    heard = no_rows(games.sparkSession, HANDOVER_SCHEMA)
-    while True:
-        told = materialize(_sweep(schedule, heard))
-        passed_on = told.where(F.col("block") <= extent["last"])
-        if _largest_move(heard, passed_on) <= SETTLED:
-            break
-        heard = passed_on
+    schedule, extent = materialize_with(_schedule(games, block_size), last_block=F.max("block"))
+    heard = no_rows(games.sparkSession, "block bigint, slot bigint, rating double")
+    store, settled = LoopStore(), not extent["last_block"]
+    while not settled:
+        told = _handovers(_sweep(schedule, heard), block_size)
+        compared = told.join(heard.selectExpr("block", "slot", "rating AS assumed"), ["block", "slot"], "left")
+        move = F.abs(F.col("rating") - F.coalesce("assumed", F.lit(START_RATING)))
+        heard, moves = store.advance(compared, largest=F.zeroifnull(F.max(move)))
+        settled = moves["largest"] <= SETTLED
     return (
-        told.where(F.col("gameid").isNull())
+        _sweep(schedule, heard)
         .groupBy("teamid")
         .agg(
-            F.sum("games").alias("games_played"),
-            F.max_by("rating", "block").alias("rating"),
-            F.max("peak").alias("peak_rating"),
+            F.count("*").alias("games_played"),
+            F.max_by("after", "slot").alias("rating"),
+            F.greatest(F.max("after"), F.lit(START_RATING)).alias("peak_rating"),
         )
     )
 
 
+def _block_of(slot: Column, block_size: int) -> Column:
+    return F.floor(slot / block_size)
+
+
 def _schedule(games: DataFrame, block_size: int) -> DataFrame:
-    """Each result with the blocks of its two teams, once for each of those blocks."""
+    """Both sides of each result, with their own ``slot``, the one ``facing`` it and their ``turn`` in the block."""
     order = ["teamid", "game_date", "gameid"]
-    sides = by_side(results(games)).select(*order, "side", "margin")
-    numbered = running_sums(sides, [], order, {"number": F.lit(1)})
-    per_side = {"team": F.col("teamid"), "block": F.floor((F.col("number") - 1) / block_size)}
+    edge = F.when(F.col("side") == "home", HOME_ADVANTAGE).otherwise(-HOME_ADVANTAGE)
+    sides = materialize(by_side(results(games)).select(*order, edge.alias("edge"), (F.col("margin") > 0).alias("won")))
+    # An empty slot before each team keeps the last rating of one from becoming the first of the next.
+    spaced = sides.unionByName(sides.select("teamid").distinct(), allowMissingColumns=True)
+    slot = F.col("slot")
     return (
-        numbered.groupBy("game_date", "gameid")
-        .agg(
-            F.bool_or((F.col("side") == "home") & (F.col("margin") > 0)).alias("home_won"),
-            *[
-                F.max(F.when(F.col("side") == side, value)).alias(f"{side}_{name}")
-                for side in ("home", "away")
-                for name, value in per_side.items()
-            ],
-        )
-        .withColumn("game_date", F.unix_date("game_date"))
-        .withColumn("block", F.explode(F.array_distinct(F.array("home_block", "away_block"))))
+        running_sums(spaced, [], order, {"slot": F.lit(1)})
+        .where(F.col("gameid").isNotNull())
+        .withColumn("facing", F.sum(slot).over(Window.partitionBy("gameid")) - slot)
+        .withColumn("block", _block_of(slot, block_size))
+        .withColumn("turn", F.row_number().over(Window.partitionBy("block").orderBy("game_date", "gameid")))
+        .drop("game_date", "gameid")
     )
 
 
 def _sweep(schedule: DataFrame, heard: DataFrame) -> DataFrame:
-    """Play all blocks once, each with the ratings that it has ``heard`` from the others."""
-
-    def play(key: tuple, played: pd.DataFrame, handovers: pd.DataFrame) -> pd.DataFrame:
-        (block,) = key
-        known = dict(zip(zip(handovers["teamid"], handovers["gameid"]), handovers["rating"]))
-        histories: dict[str, list[float]] = {}
-        told = []
-        for game in played.sort_values(["game_date", "gameid"]).itertuples():
-            sides = ((game.home_team, game.home_block), (game.away_team, game.away_block))
-            home, away = [
-                histories.setdefault(team, [known.get((team, None), START_RATING)])
-                if its_block == block
-                else [known.get((team, game.gameid), START_RATING)]
-                for team, its_block in sides
-            ]
-            if game.away_block != block:
-                told.append((game.away_block, game.home_team, game.gameid, home[-1], None, 0))
-            if game.home_block != block:
-                told.append((game.home_block, game.away_team, game.gameid, away[-1], None, 0))
-            expected = 1 / (1 + 10 ** ((away[-1] - home[-1] - HOME_ADVANTAGE) / RATING_SCALE))
-            gain = POINTS_AT_STAKE * (game.home_won - expected)
-            home.append(home[-1] + gain)
-            away.append(away[-1] - gain)
-        told += [(block + 1, team, None, past[-1], max(past), len(past) - 1) for team, past in histories.items()]
-        return pd.DataFrame(told)
-
-    return schedule.groupBy("block").cogroup(heard.groupBy("block")).applyInPandas(play, HANDOVER_SCHEMA)
-
-
-def _largest_move(before: DataFrame, after: DataFrame) -> float:
-    key = ["block", "teamid", "gameid"]
-    compared = lookup(after, before.select(*key, F.col("rating").alias("assumed")), key, match_nulls=True)
-    move = F.abs(F.col("rating") - F.coalesce("assumed", F.lit(START_RATING)))
-    return compared.agg(F.zeroifnull(F.max(move))).first()[0]
+    """Play all blocks once, each with what it has ``heard``: the rating ``before`` and ``after`` every slot."""
+
+    def play(block: pd.DataFrame, handed_over: pd.DataFrame) -> pd.DataFrame:
+        block = block.sort_values("turn")
+        rating_at = dict(zip(handed_over["slot"].tolist(), handed_over["rating"].tolist()))
+        before, after = [], []
+        for slot, facing, edge, won in zip(*(block[name].tolist() for name in ("slot", "facing", "edge", "won"))):
+            own, other = rating_at.get(slot, START_RATING), rating_at.get(facing, START_RATING)
+            expected = 1 / (1 + 10 ** ((other - own - edge) / RATING_SCALE))
+            rating_at[slot + 1] = own + POINTS_AT_STAKE * (won - expected)
+            before.append(own)
+            after.append(rating_at[slot + 1])
+        return block[["teamid", "slot", "facing"]].assign(before=before, after=after)
+
+    schema = "teamid string, slot bigint, facing bigint, before double, after double"
+    return schedule.groupBy("block").cogroup(heard.groupBy("block")).applyInPandas(play, schema)
+
+
+def _handovers(played: DataFrame, block_size: int) -> DataFrame:
+    """The ``rating`` at each ``slot`` that another ``block`` needs: that of the opponent, or of the next game."""
+    slot = F.col("slot")
+
+    def handover(listener: Column, at: Column, rating: str) -> Column:
+        return F.struct(_block_of(listener, block_size).alias("block"), at.alias("slot"), F.col(rating).alias("rating"))
+
+    both = F.array(handover(F.col("facing"), slot, "before"), handover(slot + 1, slot + 1, "after"))
+    told = played.select(_block_of(slot, block_size).alias("teller"), F.inline(both))
+    return told.where("block != teller").drop("teller")
 
 
 def team_elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

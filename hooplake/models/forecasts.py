@@ -94,7 +94,8 @@ def attendance_estimates(games: DataFrame) -> DataFrame:
             .withColumn("estimate", F.col("estimate") + F.zeroifnull("effect"))
             .drop("effect")
         )
-    return fitted.where(log_crowd.isNull()).select("gameid", "season", "attendance", F.exp("estimate").alias("predicted"))
+    wanted = fitted.where(log_crowd.isNull())
+    return wanted.select("gameid", "season", "attendance", F.exp("estimate").alias("predicted"))
 
 
 def points_forecasts(player_statistics: DataFrame, games: DataFrame) -> DataFrame:
@@ -106,28 +107,25 @@ def points_forecasts(player_statistics: DataFrame, games: DataFrame) -> DataFram
         dated_appearances(player_statistics, games)
         .where(F.col("points").isNotNull())
         .select("personid", "gameid", "game_date", "points", "season")
-    ).withColumn("label", clipped(F.col("points"), 0, MOST_POINTS))
-    count, typical = scored.where("NOT held_out").agg(F.count("*"), F.zeroifnull(F.avg("label"))).first()
-    averages = (
-        scored.groupBy("personid", "game_date")
-        .agg(F.count("*").alias("games"), F.sum("label").alias("scored"))
-        .withColumn("career", _earlier_mean("scored", "personid", None, typical, 1))
-        .withColumns(
-            {f"last_{days}": _earlier_mean("scored", "personid", days, F.col("career"), 2) for days in (25, 5)}
-        )
-        .drop("games", "scored")
     )
-    examples = with_features(
-        materialize(lookup(scored, averages, ["personid", "game_date"])), ["career", "last_25", "last_5"]
+    points = clipped(F.col("points"), 0, MOST_POINTS)
+    count, typical = scored.where("NOT held_out").agg(F.count("*"), F.zeroifnull(F.avg(points))).first()
+    # A player's games of one day have the same inputs, so they are one example with their weight.
+    days = (
+        scored.groupBy("personid", "game_date", "held_out")
+        .agg(F.count("*").alias("games"), F.sum(points).alias("scored"), F.avg(points).alias("label"))
+        .withColumn("career", _earlier_mean("scored", "personid", None, typical, 1))
+        .withColumns({f"last_{n}": _earlier_mean("scored", "personid", n, F.col("career"), 2) for n in (25, 5)})
     )
+    examples = with_features(materialize(days), ["career", "last_25", "last_5"])
     trial = examples.where("held_out")
     if count >= FEWEST_TRAINING_ROWS:
-        model = LinearRegression(solver="normal", regParam=RIDGE_PENALTY).fit(examples.where("NOT held_out"))
-        trial = model.transform(trial)
+        regression = LinearRegression(solver="normal", regParam=RIDGE_PENALTY, weightCol="games")
+        trial = regression.fit(examples.where("NOT held_out")).transform(trial)
     else:
         trial = trial.withColumn("prediction", F.col("career"))
-    predicted = F.greatest("prediction", F.lit(0.0)).alias("predicted")
-    return trial.select("personid", "gameid", "game_date", "points", predicted)
+    forecasts = trial.select("personid", "game_date", F.greatest("prediction", F.lit(0.0)).alias("predicted"))
+    return lookup(scored.where("held_out"), forecasts, ["personid", "game_date"]).drop("season", "held_out")
 
 
 def home_win_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,7 +47,8 @@ def proposed_positions(players: DataFrame, player_statistics: DataFrame) -> Data
     The model is a multinomial logistic regression. A missing size is taken as the training players'
     mean, and rates per minute are drawn toward theirs for players with few minutes.
     """
-    trained = {name: F.when(F.col("trains"), F.col(name)) for name in (*CREDIBLE_SIZES, *STYLE_COUNTS, "minutes", "label")}
+    inputs = (*CREDIBLE_SIZES, *STYLE_COUNTS, "minutes", "label")
+    trained = {name: F.when(F.col("trains"), F.col(name)) for name in inputs}
     examples, usual = materialize_with(
         _examples(players, player_statistics),
         lowest_label=F.zeroifnull(F.min(trained["label"])),

@@ -55,7 +55,8 @@ def archetypes(profiles: DataFrame) -> DataFrame:
     else:
         assigned = KMeans(k=ARCHETYPES, seed=CLUSTERING_SEED, predictionCol="archetype").fit(points).transform(points)
     axes = range(len(STYLE_COUNTS))
-    centres = assigned.groupBy("archetype").agg(F.array(*[F.avg(F.col("vector")[axis]) for axis in axes]).alias("centre"))
+    mean_profile = F.array(*[F.avg(F.col("vector")[axis]) for axis in axes])
+    centres = assigned.groupBy("archetype").agg(mean_profile.alias("centre"))
     distance = F.sqrt(sum((F.col("vector")[axis] - F.col("centre")[axis]) ** 2 for axis in axes))
     # One centre per archetype.
     return assigned.join(F.broadcast(centres), "archetype").select(

@@ -24,7 +24,7 @@ def connected_components(memberships: DataFrame, node: str, group: Sequence[str]
     a constant factor in expectation, so even a single long chain takes a logarithmic number of steps.
     """
     members = materialize(memberships.select(F.col(node).alias("node"), *group))
-    hubs = members.groupBy(*group).agg(F.min("node").alias("other"))
+    hubs = members.groupBy(*group).agg(F.min("node").alias("other"), F.count("*").alias("size")).where("size > 1")
     spokes = lookup(members, hubs, group, "inner")
 
     merges = []

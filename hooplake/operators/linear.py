@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hooplake.functions.nulls import total
-from hooplake.sources.scratch import materialize_with
+from hooplake.sources.scratch import LoopStore
 
 
 @dataclass(frozen=True)
@@ -46,21 +46,20 @@ def conjugate_gradient(
         F.col("target").cast("double").alias("residual"),
         *[zero.alias(name) for name in ("solution", "direction", "direction_product")],
     )
-    vectors = [name for name in state.columns if name not in key] + ["product"]
     residual, scaled = F.col("residual"), F.col("residual") / F.col("diagonal")
-    step = energy_before = None
+    vectors = [total(name).alias(name) for name in [*state.columns, "product"] if name not in key]
+    inner_products = {
+        "energy": total(residual * scaled),
+        "curvature": total(F.col("product") * scaled),
+        "largest_residual": F.zeroifnull(F.max(F.abs(residual))),
+        "squared_residual": total(residual * residual),
+        "gain": total(F.col("solution") * (F.col("target") + residual)),
+    }
+    store, step, energy_before = LoopStore(), None, None
     while True:
         terms = multiply(state.select(*key, "diagonal", scaled.alias("value")))
-        state, sums = materialize_with(
-            state.unionByName(terms, allowMissingColumns=True)
-            .groupBy(*key)
-            .agg(*[total(name).alias(name) for name in vectors]),
-            energy=total(residual * scaled),
-            curvature=total(F.col("product") * scaled),
-            largest_residual=F.zeroifnull(F.max(F.abs(residual))),
-            squared_residual=total(residual * residual),
-            gain=total(F.col("solution") * (F.col("target") + residual)),
-        )
+        with_product = state.unionByName(terms, allowMissingColumns=True).groupBy(*key).agg(*vectors)
+        state, sums = store.advance(with_product, **inner_products)
         energy, curvature = sums.pop("energy"), sums.pop("curvature")
         if energy == 0 or is_close(Progress(**sums)):
             return state.select(*key, "solution")

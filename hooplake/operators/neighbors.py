@@ -6,7 +6,7 @@ point is then sent to just those other cells that come closer than that. Nothing
 nearer neighbor is missed. Points, cuts and cells are all DataFrames.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from math import ceil, prod
 
 import numpy as np
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hooplake.operators.joins import lookup
-from hooplake.sources.scratch import materialize, materialize_counted
+from hooplake.sources.scratch import materialize, materialize_with
 
 # Points are placed as if moved by up to this much, so that a cut can pass between equal values.
 JITTER = 1e-11
@@ -27,13 +27,16 @@ def nearest_neighbors(points: DataFrame, dimensions: int, k: int, cell_size: int
 
     ``points`` has a unique text ``id`` and a ``vector`` of standardized coordinates.
     """
-    points, count = materialize_counted(points.select("id", "vector"))
-    placed, cuts = points.withColumn("cell", F.lit(0).cast("bigint")), []
-    for axis, slabs in enumerate(_slabs_per_axis(ceil(count / cell_size), dimensions)):
+    deciles = [F.percentile_approx(F.col("vector")[axis], [0.1, 0.9], 100) for axis in range(dimensions)]
+    points, extent = materialize_with(
+        points.select("id", "vector"), count=F.count("*"), spreads=F.array(*[ends[1] - ends[0] for ends in deciles])
+    )
+    placed, cuts = points.withColumn("cell", F.lit(0).cast("bigint")), {}
+    for axis, slabs in _slabs_per_axis(ceil(extent["count"] / cell_size), extent["spreads"]).items():
         position = F.col("vector")[axis] + F.hash("id", F.lit(axis)) * (JITTER / 2**31)
         quantiles = F.percentile_approx(position, [slab / slabs for slab in range(1, slabs)], 100 * slabs)
-        cuts.append(materialize(placed.groupBy("cell").agg(quantiles.alias("cuts"))))
-        placed = lookup(placed, cuts[-1], "cell").withColumn("cell", _subcell(_slab_of(position))).drop("cuts")
+        cuts[axis] = materialize(placed.groupBy("cell").agg(quantiles.alias("cuts")))
+        placed = lookup(placed, cuts[axis], "cell").withColumn("cell", _subcell(_slab_of(position))).drop("cuts")
 
     at_home = materialize(_search(placed, placed, k))
     found = at_home.unionByName(_search(_cells_in_reach(at_home, cuts, k), placed, k)) if cuts else at_home
@@ -45,12 +48,15 @@ def nearest_neighbors(points: DataFrame, dimensions: int, k: int, cell_size: int
     )
 
 
-def _slabs_per_axis(cells: int, dimensions: int) -> list[int]:
-    """Into how many slabs to cut the leading axes, as evenly as gives at least ``cells`` cells."""
-    slabs = [1] * dimensions
-    while prod(slabs) < cells:
-        slabs[slabs.index(min(slabs))] += 1
-    return [count for count in slabs if count > 1]
+def _slabs_per_axis(cells: int, spreads: Sequence[float]) -> dict[int, int]:
+    """Into how many slabs to cut which axes, for at least ``cells`` cells that are about as wide as long.
+
+    An axis along which most points lie close together is left whole: a search would cross all its cuts.
+    """
+    slabs = dict.fromkeys(range(len(spreads)), 1)
+    while prod(slabs.values()) < cells:
+        slabs[max(slabs, key=lambda axis: (spreads[axis] + JITTER) / slabs[axis])] += 1
+    return {axis: count for axis, count in slabs.items() if count > 1}
 
 
 def _slab_of(position: Column) -> Column:
@@ -61,7 +67,7 @@ def _subcell(slab: Column) -> Column:
     return F.col("cell") * (F.size("cuts") + 1) + slab
 
 
-def _cells_in_reach(at_home: DataFrame, cuts: Sequence[DataFrame], k: int) -> DataFrame:
+def _cells_in_reach(at_home: DataFrame, cuts: Mapping[int, DataFrame], k: int) -> DataFrame:
     """Each point once for every other cell that is nearer than the k-th neighbor in its own."""
     radius = F.coalesce(F.get("distance", k - 1), F.lit(float("inf")))
     probes = at_home.select(
@@ -72,7 +78,7 @@ def _cells_in_reach(at_home: DataFrame, cuts: Sequence[DataFrame], k: int) -> Da
         (radius * radius).alias("reach"),
     )
     slab = F.col("slab")
-    for axis, axis_cuts in enumerate(cuts):
+    for axis, axis_cuts in cuts.items():
         position = F.col("vector")[axis]
         gap = F.greatest(F.get("cuts", slab - 1) - position, position - F.get("cuts", slab), F.lit(0.0))
         probes = (

@@ -20,6 +20,11 @@ REGULAR_SEASON = "Regular Season"
 NOBODY = ("0", "")
 
 
+def line_figures() -> dict[str, Column]:
+    """The ``minutes`` and the counts of a raw box-score line, read as numbers."""
+    return {"minutes": as_number("numminutes"), **{name: as_count(name) for name in BOX_SCORE_COUNTS}}
+
+
 def current_lines(player_statistics: DataFrame) -> DataFrame:
     """The current box-score line of each player in each game, with ``minutes`` and the counts read."""
     return latest_per_key(player_statistics, LINE_KEY).select(
@@ -27,8 +32,7 @@ def current_lines(player_statistics: DataFrame) -> DataFrame:
         "gameid",
         "teamid",
         is_win().alias("is_win"),
-        as_number("numminutes").alias("minutes"),
-        *[as_count(name).alias(name) for name in BOX_SCORE_COUNTS],
+        *[figure.alias(name) for name, figure in line_figures().items()],
         RUN_DATE,
     )
 

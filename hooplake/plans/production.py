@@ -99,6 +99,12 @@ def merge_run_dates(
     return MergeReport(str(target), days, "merged" if base else "created", plan.counts)
 
 
+def before_last_run(target: Table) -> Version | None:
+    """The version that the table's latest merge, and any repeats of it, started from."""
+    latest = target.require().run_dates
+    return next((version for version in target.lineage() if version.run_dates != latest), None)
+
+
 def undo_last_run(target: Table) -> list[date]:
     """Put a table back to how it was before its latest merge, and return the run dates undone.
 
@@ -107,8 +113,7 @@ def undo_last_run(target: Table) -> list[date]:
     """
     current = target.require()
     if current.run_dates:
-        earlier = (version for version in target.lineage() if version.run_dates != current.run_dates)
-        target.restore(current, next(earlier, None))
+        target.restore(current, before_last_run(target))
         if released := _prepare_quarantine(target, current.run_dates, None):
             quarantine_of(target).publish(released)
     return current.run_dates

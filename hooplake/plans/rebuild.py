@@ -139,9 +139,9 @@ def upsert_strict_refusal(spark: SparkSession, data_dir: str, warehouse: str | N
         target = store.table(f"{PROD}.{entity.name}")
         rows, size = [], target.read().count() if target.exists() else 0
         for report in merge_history_strictly(staged_history(entity, spark, data_dir), target, entity.key):
-            counts = report.counts
+            (day,), counts = report.run_dates, report.counts
             size += 0 if report.outcome == "refused" else counts.inserted_rows
-            rows.append((entity.name, *report.run_dates, report.outcome, counts.staged_rows, counts.ambiguous_keys, size))
+            rows.append((entity.name, day, report.outcome, counts.staged_rows, counts.ambiguous_keys, size))
         return literal_rows(spark, rows, STRICT_OUTCOME_SCHEMA)
 
     return union_all(run_together(spark, [partial(outcomes, entity) for entity in ENTITIES]))

@@ -1,13 +1,14 @@
 """Checks on landed files, before they are loaded."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hooplake.functions.dates import RUN_DATE
+from hooplake.operators.shapes import with_columns_once
 from hooplake.plans.layers import QUARANTINE
 from hooplake.sources.exports import EXPORT_NAMES
 from hooplake.sources.history import read_table
-from hooplake.sources.records import LINE_BREAK, export_files, export_records
+from hooplake.sources.records import export_files, export_records
 from hooplake.sources.warehouse import Warehouse
 
 # A whole field in double quotes, with no quote inside.
@@ -73,17 +74,21 @@ def malformed_records(records: DataFrame) -> DataFrame:
     text = F.col("record_text")
     # With its quoted fields emptied, a sound record has no quote left and a comma per separator.
     bare = F.when(text.contains('"'), F.regexp_replace(text, QUOTED_FIELD, "")).otherwise(text)
-    fields, expected = F.size(F.split(bare, ",")), F.size(F.split("header_line", ","))
+    fields, expected = _comma_count("bare") + 1, _comma_count("header_line") + 1
     problem = (
         F.when(F.trim(text) == "", "blank")
-        .when(text.rlike(LINE_BREAK), "line_break")
-        .when(bare.contains('"'), "inner_quote")
+        .when(text.contains("\n") | text.contains("\r"), "line_break")
+        .when(F.col("bare").contains('"'), "inner_quote")
         .when(fields < expected, "short")
         .when(fields > expected, "long")
     )
-    flawed = export_records(records).withColumn("problem", problem).where(F.col("problem").isNotNull())
-    field_count = F.when(F.col("problem").isin("short", "long"), fields)
-    return flawed.select("row_id", "file_path", "problem", field_count.alias("field_count"), "record_text")
+    flawed = with_columns_once(records.withColumn("bare", bare), problem=problem).where(F.isnotnull("problem"))
+    field_count = F.when(F.col("problem").isin("short", "long"), fields).alias("field_count")
+    return export_records(flawed).select("row_id", "file_path", "problem", field_count, "record_text")
+
+
+def _comma_count(text: str) -> Column:
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(",")))
 
 
 def landing_completeness(spark: SparkSession, data_dir: str) -> DataFrame:

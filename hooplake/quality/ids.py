@@ -6,11 +6,11 @@ teams. The odd spellings typically come from a file that has passed through a sp
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hooplake.functions.dates import RUN_DATE
-from hooplake.operators.shapes import union_all
+from hooplake.operators.shapes import union_all, with_columns_once
 from hooplake.sources.history import read_table
 
 ID_COLUMNS = {
@@ -30,14 +30,15 @@ def odd_spellings(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
         raw.unpivot(RUN_DATE, list(columns), "column_name", "id_text")
         .groupBy("column_name", "id_text")
         .agg(F.count("*").alias("row_count"), F.min(RUN_DATE).alias("first_seen"))
-        .withColumn("plain_id", F.regexp_extract("id_text", DRESSED_NUMBER, 1))
     )
+    numbers = with_columns_once(spellings, plain_id=F.regexp_extract("id_text", DRESSED_NUMBER, 1))
     is_plain = F.col("id_text") == F.col("plain_id")
-    plain = spellings.where(is_plain).select("column_name", "plain_id", F.col("row_count").alias("plain_row_count"))
+    # This window holds one row per spelling of a number.
+    plain_rows = F.sum(F.when(is_plain, F.col("row_count"))).over(Window.partitionBy("column_name", "plain_id"))
     return (
-        spellings.where(~is_plain & (F.col("plain_id") != ""))
-        .join(plain, ["column_name", "plain_id"], "left")
-        .fillna({"plain_row_count": 0})
+        numbers.where("plain_id != ''")
+        .withColumn("plain_row_count", F.zeroifnull(plain_rows))
+        .where(~is_plain)
         .select("column_name", "id_text", "plain_id", "row_count", "plain_row_count", "first_seen")
     )
 

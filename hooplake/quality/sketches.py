@@ -78,13 +78,12 @@ def estimate_hot_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
             *[F.call_function("approx_top_k_accumulate", F.col(name), counters).alias(name) for name in columns],
         )
     )
-    merged = per_lane.agg(
-        F.sum("rows").alias("total_rows"),
-        *[F.call_function("approx_top_k_combine", F.col(name), counters).alias(name) for name in columns],
-    )
+    combined = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
     frequent = F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(most_values)))
     return (
-        merged.unpivot("total_rows", list(columns), "column_name", "sketch")
+        per_lane.unpivot("rows", list(columns), "column_name", "sketch")
+        .groupBy("column_name")
+        .agg(F.sum("rows").alias("total_rows"), combined.alias("sketch"))
         .select("column_name", frequent.alias("key_text", "row_estimate"), "total_rows")
         .where(F.col("row_estimate") > HOT_SHARE * F.col("total_rows"))
     )

@@ -2,15 +2,12 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-T = TypeVar("T")
-
-# These only affect speed: every job gives the same rows in a session without them.
-TUNING = {
+# Every job gives the same rows in a session without these.
+DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -18,15 +15,17 @@ TUNING = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Scheduled jobs run unattended and need no open web port.
+    "spark.ui.enabled": "false",
 }
 
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a tuned session. Master, storage access and sizing come from spark-submit."""
-    return SparkSession.builder.appName(name).config(map={**TUNING, **(settings or {})}).getOrCreate()
+    """Start a session with ``settings`` over the defaults. Master, storage and sizing come from spark-submit."""
+    return SparkSession.builder.appName(name).config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
+def run_together[T](spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent steps as concurrent Spark jobs and return their results in order.
 
     Small tables then use the cores that a large one leaves idle. All steps have ended

@@ -1,6 +1,6 @@
 """The data folder: Parquet tables with the raw rows, landed records and requests of all run dates.
 
-Each table is ``<data_dir>/<name>.parquet``, either one file or a folder of files.
+Each table is ``<data_dir>/<name>.parquet``: one file, a folder of files or a folder partitioned by run date.
 """
 
 from datetime import date
@@ -25,9 +25,14 @@ SCHEMAS = {
 }
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a table of the data folder lies."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table with its declared schema, so that no file is opened to plan a query."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -38,10 +43,10 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """Read one table as a stream that picks up the files added to it."""
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    if Location.of(spark, f"{data_dir}/{name}.parquet").is_file():
+    if Location.of(spark, table_path(data_dir, name)).is_file():
         # A file stream takes a folder or a glob, so a single file is named by a glob.
         return reader.parquet(f"{data_dir}/{name}[.]parquet")
-    return reader.parquet(f"{data_dir}/{name}.parquet")
+    return reader.parquet(table_path(data_dir, name))
 
 
 def run_dates(rows: DataFrame) -> list[date]:

@@ -4,7 +4,7 @@ from collections.abc import Iterable, Mapping
 from contextlib import suppress
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from hooplake.errors import MissingExport
 from hooplake.operators.shapes import union_all
@@ -54,13 +54,14 @@ class Landing:
         if absent := self.missing(run_date, names):
             raise MissingExport(f"{self.folder(run_date)} lacks {', '.join(absent)}")
 
-    def read(self, run_date: date, name: str) -> DataFrame:
-        """Read an export as text columns named by its header."""
+    def read(self, run_date: date, name: str, *extra: Column) -> DataFrame:
+        """Read an export as text columns named by its header. ``extra`` columns may use file metadata."""
         self.require(run_date, [name])
         export = self.export(run_date, name)
         sections = [export / section for section in export.names(f"{HEADER_FOLDER}=*")]
-        # Without enforceSchema, a part with another header fails instead of shifting columns.
+        # Where parts may differ, have Spark check each one's header, or it would shift their columns.
+        has_one_header = bool(sections) or export.is_file()
         reader = self.spark.read.options(
-            header=True, enforceSchema=False, recursiveFileLookup=True, **self.csv_options
+            header=True, enforceSchema=has_one_header, recursiveFileLookup=True, **self.csv_options
         )
-        return union_all(reader.csv(str(section)) for section in sections or [export])
+        return union_all(reader.csv(str(section)).select("*", *extra) for section in sections or [export])

@@ -1,18 +1,20 @@
 """The landing log: one row per CSV record received, with its file's path and header."""
 
+import csv
 from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hooplake.functions.dates import RUN_DATE, as_run_date
+from hooplake.functions.casts import as_date
+from hooplake.functions.dates import RUN_DATE
 from hooplake.sources.exports import EXPORT_NAMES
 from hooplake.sources.files import Location, WorkFolder
 from hooplake.sources.landing import HEADER_FOLDER, LENIENT_CSV, Landing
 from hooplake.sources.scratch import work_folder
 
-EXPORT_PATH = rf"\Alanding/[0-9]{{8}}/({'|'.join(EXPORT_NAMES)})\.csv\z"
+EXPORT_PATH = rf"\Alanding/(?!0000)[0-9]{{8}}/({'|'.join(EXPORT_NAMES)})\.csv\z"
 LINE_BREAK = r"[\r\n]"
 NOT_BLANK = r"[^\x00-\x20]"
 
@@ -22,7 +24,7 @@ def with_export(records: DataFrame) -> DataFrame:
     path = F.col("file_path")
     day = F.concat_ws("-", path.substr(9, 4), path.substr(13, 2), path.substr(15, 2))
     name = F.substring_index(F.substring_index(path, "/", -1), ".", 1)
-    dated = records.withColumn(RUN_DATE, F.when(path.rlike(EXPORT_PATH), as_run_date(day)))
+    dated = records.withColumn(RUN_DATE, F.when(path.rlike(EXPORT_PATH), as_date(day)))
     return dated.withColumn("table_name", F.when(F.col(RUN_DATE).isNotNull(), name))
 
 
@@ -95,6 +97,14 @@ def headers_by_table(records: DataFrame) -> dict[str | None, list[str]]:
     return dict(headers.collect())
 
 
+def _column_names(header: str) -> list[str]:
+    """A header's names in lower case. As in Spark's CSV reader, empty and repeated ones get their position."""
+    names = next(csv.reader([header.lower()]), None) or [""]
+    return [
+        name if name and names.count(name) == 1 else f"{name or '_c'}{position}" for position, name in enumerate(names)
+    ]
+
+
 def parse_records(
     records: DataFrame, headers: Sequence[str], csv_options: Mapping[str, str] = LENIENT_CSV
 ) -> DataFrame:
@@ -103,8 +113,8 @@ def parse_records(
     ``headers`` lists the header lines that occur. The result has their names in lower case,
     then the run date. Records are parsed where they lie, in one pass and without a shuffle.
     """
-    layouts = [header.lower().split(",") for header in headers]
-    names = dict.fromkeys(name for layout in layouts for name in layout if name not in ("", RUN_DATE))
+    layouts = [_column_names(header) for header in headers]
+    names = dict.fromkeys(name for layout in layouts for name in layout if name != RUN_DATE)
     width = max(map(len, layouts), default=1)
     by_position = ", ".join(f"_{position} string" for position in range(width))
 

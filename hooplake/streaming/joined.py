@@ -88,6 +88,5 @@ def stream_lines_with_games(
     joined = Warehouse(spark, warehouse).table(f"{LIVE}.line_with_game")
     streams = [stream_table(spark, data_dir, name, pace.files_per_batch) for name in ("player_statistics", "games")]
     follow_lines_with_games(*streams, joined, pace)
-    return joined.read_or_empty(JOINED_SCHEMA).select(
-        "personid", "gameid", "points", F.col(RUN_DATE).alias("line_run_date"), "game_date", "game_type", "game_run_date"
-    )
+    rows = joined.read_or_empty(JOINED_SCHEMA).withColumnRenamed(RUN_DATE, "line_run_date")
+    return rows.select("personid", "gameid", "points", "line_run_date", "game_date", "game_type", "game_run_date")

@@ -125,10 +125,8 @@ class Maker:
                 name = export.name.lower() if (number, export.name) == (2, "Players") else export.name
                 path = f"landing/{row['dwh_date']:%Y%m%d}/{name}.csv"
                 strays = [f"{path}\n", f"{path}.tmp", f"../{path}", f"landing/20250230/{name}.csv", ""]
-                text = self.record(row, header)
-                records.append(
-                    {"file_path": self.usually(path, strays, 0.03), "header_line": ",".join(header), "record_text": text}
-                )
+                text, path = self.record(row, header), self.usually(path, strays, 0.03)
+                records.append({"file_path": path, "header_line": ",".join(header), "record_text": text})
         return records
 
 

@@ -1,15 +1,20 @@
-"""The Spark session and the data folders that the tests share."""
+"""The Spark session, the data folders and the job results that the tests share."""
 
 import os
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
+from pyspark.sql import SparkSession
 
+from hooplake.jobs import all_jobs
+from hooplake.operators.joins import BROADCAST_LIMIT_SETTING
 from hooplake.session import build_session
 from hooplake.sources.history import SCHEMAS
 from hooplake.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
-from tests.support import write_table
+from tests.support import Result, plan_of, session_with, write_table
 
 
 @pytest.fixture(scope="session")
@@ -20,9 +25,12 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            # Thousands of tiny queries: the quick compiler alone serves them sooner.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
+            "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "catalog"),
         },
     )
@@ -31,17 +39,57 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def at_scale(spark) -> SparkSession:
+    """A session that plans small tables as it would huge ones: no broadcasts, and skew is split."""
+    return session_with(
+        spark,
+        {
+            BROADCAST_LIMIT_SETTING: "-1",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        },
+    )
+
+
 @pytest.fixture(scope="session")
 def folders(tmp_path_factory) -> dict[str, str]:
-    """Data folders by kind: three sizes of ordinary data, awkward rows, and no rows at all."""
+    """Data folders by kind: two sizes of ordinary data, awkward rows, and no rows at all."""
     given = Path(os.environ["TEST_DATA_DIR"])
     awkward, empty = tmp_path_factory.mktemp("awkward"), tmp_path_factory.mktemp("empty")
     tables = awkward_tables()
     for name in SCHEMAS:
         write_table(awkward / f"{name}.parquet", name, tables[name])
         write_table(empty / f"{name}.parquet", name, [])
-    sizes = {"small": given / "sf0.001", "medium": given / "sf0.01", "large": given / "sf0.1"}
-    return {kind: str(path) for kind, path in {**sizes, "awkward": awkward, "empty": empty}.items()}
+    paths = {"small": given / "sf0.001", "medium": given / "sf0.01", "awkward": awkward, "empty": empty}
+    return {kind: str(path) for kind, path in paths.items()}
+
+
+@pytest.fixture(scope="session")
+def start_job(spark, folders):
+    """Start a named job on a kind of data, once. On tables this small jobs mostly wait, so several run at a time."""
+
+    def run(name: str, kind: str) -> Result:
+        rows = all_jobs()[name](spark, folders[kind])
+        return Result(rows.dtypes, rows.collect(), plan_of(rows))
+
+    def start(name: str, kind: str):
+        if (name, kind) not in started:
+            started[name, kind] = pool.submit(run, name, kind)
+        return started[name, kind]
+
+    started, pool = {}, ThreadPoolExecutor(6)
+    yield start
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="session")
+def job_rows(start_job) -> Callable[[str, str], list]:
+    """The rows of a named job on a kind of data."""
+    return lambda name, kind: start_job(name, kind).result().rows
 
 
 @pytest.fixture

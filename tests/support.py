@@ -5,14 +5,17 @@ from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
 from pathlib import Path
+from typing import NamedTuple
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from hooplake.crosscheck import standalone
 from hooplake.sources.history import SCHEMAS
+from hooplake.sources.warehouse import Table, Version
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -22,6 +25,14 @@ ARROW_TYPES = {
 }
 
 
+class Result(NamedTuple):
+    """What a job returned, and the plan that was run for it."""
+
+    columns: list[tuple[str, str]]
+    rows: list[Row]
+    plan: str
+
+
 def day(number: int) -> date:
     """A run date in March 2025."""
     return date(2025, 3, number)
@@ -39,6 +50,14 @@ def write_table(path: Path, name: str, rows: Sequence[dict]) -> None:
     pq.write_table(arrow_table(name, rows), path)
 
 
+def deliver(root: Path, run_date: date, **files: str) -> None:
+    """Land CSV files, given as their text by name."""
+    folder = root / f"{run_date:%Y%m%d}"
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, text in files.items():
+        (folder / f"{name}.csv").write_bytes(text.encode())
+
+
 def frame(spark: SparkSession, name: str, rows: Sequence[dict]) -> DataFrame:
     return spark.createDataFrame(arrow_table(name, rows))
 
@@ -89,14 +108,27 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """Another session of the same application, with settings of its own."""
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    return session
+
+
+class Stopped(Exception):
+    """Stands for a crash of the application."""
+
+
 @contextmanager
-def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    """Change session settings for a while."""
-    before = {name: spark.conf.get(name) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
+def stopping_at(*table_names: str) -> Iterator[None]:
+    """Crash whenever a change to one of the tables is written and about to become visible."""
+    publish = Table.publish
+
+    def publish_or_stop(table: Table, version: Version) -> None:
+        if str(table) in table_names:
+            raise Stopped(f"stopped at {table}")
+        publish(table, version)
+
+    with patch.object(Table, "publish", publish_or_stop):
         yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)

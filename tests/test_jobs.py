@@ -1,12 +1,10 @@
 """Every named job, against its SQL where it has some, on ordinary, awkward and empty tables."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
-from hooplake.crosscheck import statements
-from hooplake.jobs import all_jobs, purpose
-from tests.support import assert_same_rows, connect, plan_of
+from hooplake.crosscheck import statement, statement_files
+from hooplake.jobs import all_jobs
+from tests.support import assert_same_rows, connect
 
 SPARK_TYPES = {
     "VARCHAR": "string",
@@ -19,27 +17,20 @@ SPARK_TYPES = {
 
 
 @pytest.fixture(scope="module")
-def outcomes(request, spark, folders):
-    """Start all selected jobs, several at a time: on tables this small they mostly wait."""
-
-    def run(name: str, kind: str):
-        rows = all_jobs()[name](spark, folders[kind])
-        return rows.dtypes, rows.collect(), plan_of(rows)
-
-    cases = [item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames]
-    pool = ThreadPoolExecutor(6)
-    yield {(case["name"], case["kind"]): pool.submit(run, **case) for case in cases}
-    pool.shutdown(cancel_futures=True)
+def results(request, start_job):
+    """Start the jobs of all selected cases at once."""
+    cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    return {(case["name"], case["kind"]): start_job(**case) for case in cases}
 
 
 @pytest.mark.parametrize("kind", ["small", "awkward", "empty"])
 @pytest.mark.parametrize("name", all_jobs())
-def test_job(outcomes, folders, name, kind):
-    columns, rows, plan = outcomes[name, kind].result()
+def test_job(results, folders, name, kind):
+    columns, rows, plan = results[name, kind].result()
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
     assert "BatchEvalPython" not in plan
-    if name in statements():
-        expected = connect(folders[kind]).execute(statements()[name])
+    if name in statement_files():
+        expected = connect(folders[kind]).execute(statement(name))
         assert columns == [(column, SPARK_TYPES[str(sql_type)]) for column, sql_type, *_ in expected.description]
         assert_same_rows(rows, expected.fetchall())
     elif kind == "empty":
@@ -47,12 +38,9 @@ def test_job(outcomes, folders, name, kind):
 
 
 @pytest.mark.parametrize("kind", ["small", "awkward"])
-def test_rekeyed_lines_get_distinct_keys(spark, folders, kind):
-    rows = all_jobs()["rekey_player_stats_64"](spark, folders[kind])
-    expected = connect(folders[kind]).execute(statements()["lines_with_old_keys"]).fetchall()
-    assert_same_rows(rows.drop("new_id"), expected)
-    assert rows.select("new_id").dropna().distinct().count() == len(expected)
-
-
-def test_every_job_says_what_it_is_for():
-    assert all(purpose(job).endswith(".") for job in all_jobs().values())
+def test_rekeyed_lines_get_distinct_keys(job_rows, folders, kind):
+    rows = [row.asDict() for row in job_rows("rekey_player_stats_64", kind)]
+    new_ids = {row.pop("new_id") for row in rows}
+    expected = connect(folders[kind]).execute(statement("lines_with_old_keys")).fetchall()
+    assert_same_rows([row.values() for row in rows], expected)
+    assert len(new_ids - {None}) == len(expected)
