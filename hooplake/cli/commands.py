@@ -11,9 +11,10 @@ from hooplake.errors import BadDefinition
 from hooplake.functions.dates import RUN_DATE
 from hooplake.jobs import all_jobs, parameters, purpose
 from hooplake.plans.archive import archive_exports
+from hooplake.plans.catalog import copy_to_catalog, merge_into_catalog
 from hooplake.plans.entities import ENTITIES
 from hooplake.plans.layers import RAW, STAGING
-from hooplake.plans.maintenance import compact, copy_to_catalog, recover_quarantined
+from hooplake.plans.maintenance import compact, recover_quarantined
 from hooplake.plans.pipeline import Pipeline
 from hooplake.plans.production import before_last_run, merge_run_date, undo_last_run
 from hooplake.plans.raw import load_raw
@@ -90,6 +91,12 @@ def merge(args: Namespace) -> None:
     print(merge_run_date(args.run_date, source, target, args.key, args.strict))
 
 
+def merge_catalog(args: Namespace) -> None:
+    """Merge one staging table into a table of a Spark catalog whose format supports MERGE."""
+    source = _warehouse(args).table(args.source).read()
+    print(merge_into_catalog(args.run_date, source, args.target, args.key, args.format))
+
+
 def archive(args: Namespace) -> None:
     """Add the landed files to the history tables of a data folder."""
     for name, days in archive_exports(_landing(args), args.data).items():

@@ -73,6 +73,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(commands.stage, "--run-date", "--entity", "--warehouse", "--key-bits", optional=["--source", "--target"])
     add(commands.stage_sql, "--run-date", "--query", "--source-namespace", "--target", "--warehouse")
     add(commands.merge, "--run-date", "--source", "--target", "--key", "--warehouse", "--strict")
+    add(commands.merge_catalog, "--run-date", "--source", "--target", "--key", "--format", "--warehouse")
     add(commands.archive, "--landing", "--data", "--standard-csv")
     add(commands.land, "--data", "--landing")
 

@@ -36,3 +36,8 @@ def is_finite(number: Column | str) -> Column:
 def if_positive(number: Column | str) -> Column:
     """The number where it is finite and above zero, else null."""
     return F.when((_column(number) > 0) & is_finite(number), _column(number))
+
+
+def clipped(number: Column, low: float, high: float) -> Column:
+    """The number held within bounds, so that one mistyped figure cannot outweigh the rest. Null stays null."""
+    return F.when(number < low, low).when(number > high, high).otherwise(number)

@@ -4,8 +4,8 @@ from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hooplake.functions.casts import if_positive
-from hooplake.models.features import clipped, earlier_days, hold_out_latest_season, shrunk_mean, with_features
+from hooplake.functions.casts import clipped, if_positive
+from hooplake.models.features import earlier_days, hold_out_latest_season, shrunk_mean, with_features
 from hooplake.operators.joins import lookup
 from hooplake.plans.current import by_side, current_games, dated_appearances, results
 from hooplake.sources.history import read_table, read_tables

@@ -4,7 +4,8 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hooplake.models.features import clipped, shrunk_mean, with_features
+from hooplake.functions.casts import clipped
+from hooplake.models.features import shrunk_mean, with_features
 from hooplake.models.styles import STYLE_COUNTS
 from hooplake.plans.current import appearances, current_players
 from hooplake.quality.rules import MOST_MINUTES

@@ -1,4 +1,4 @@
-"""Playing styles, judged by what a player does per minute on court."""
+"""Playing styles, described by what a player does per minute on court."""
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector

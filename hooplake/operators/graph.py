@@ -7,6 +7,7 @@ cost grows with its size and not with the square of it. A group with a null in i
 from collections.abc import Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,11 +18,14 @@ from hooplake.sources.scratch import materialize, materialize_counted
 MOST_LEVELS_IN_PLAN = 32
 
 
-def connected_components(memberships: DataFrame, node: str, group: Sequence[str]) -> DataFrame:
+def connected_components(
+    memberships: DataFrame, node: str, group: Sequence[str], last_step_links: int = 10_000
+) -> DataFrame:
     """Each node with its ``component``, named by the smallest node in it, and the ``component_size``.
 
     Uses randomised contraction (Bögeholz, Brand and Todor, 2020). Each step shrinks the graph by
     a constant factor in expectation, so even a single long chain takes a logarithmic number of steps.
+    Once a step has left no more than ``last_step_links``, a last one merges all of those at once.
     """
     members = materialize(memberships.select(F.col(node).alias("node"), *group))
     hubs = members.groupBy(*group).agg(F.min("node").alias("other"), F.count("*").alias("size")).where("size > 1")
@@ -30,6 +34,9 @@ def connected_components(memberships: DataFrame, node: str, group: Sequence[str]
     merges = []
     links, link_count = _distinct_links(spokes)
     while link_count:
+        if merges and link_count <= last_step_links:
+            merges.append(_merge_remaining(links))
+            break
         merges.append(_merge_into_neighbors(links, seed=len(merges)))
         links, link_count = _distinct_links(_rename(_rename(links, "node", merges[-1]), "other", merges[-1]))
 
@@ -58,6 +65,25 @@ def _merge_into_neighbors(links: DataFrame, seed: int) -> DataFrame:
     return ends.groupBy("old").agg(F.min("winner")["id"].alias("new"))
 
 
+def _merge_remaining(links: DataFrame) -> DataFrame:
+    """Map each ``old`` node of a graph that is known to be small to one ``new`` node per component."""
+
+    def unite(remaining: pa.Table) -> pa.Table:
+        parent = {}
+
+        def root(node):
+            while parent.setdefault(node, node) != node:
+                parent[node], node = parent[parent[node]], parent[node]
+            return node
+
+        for link in remaining.to_pylist():
+            parent[root(link["node"])] = root(link["other"])
+        mapping = {"old": list(parent), "new": [root(node) for node in parent]}
+        return pa.table({name: pa.array(nodes, remaining["node"].type) for name, nodes in mapping.items()})
+
+    return links.groupBy().applyInArrow(unite, links.toDF("old", "new").schema)
+
+
 def _rename(rows: DataFrame, column: str, mapping: DataFrame) -> DataFrame:
     """Replace the values of a column that ``mapping`` has as ``old`` by their ``new`` ones."""
     renamed = lookup(rows, mapping.select(F.col("old").alias(column), F.col("new").alias("_renamed")), column)

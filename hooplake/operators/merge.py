@@ -74,8 +74,8 @@ def plan_merge(
     numbered = staged.withColumn("_delivery", position.cast("int"))
 
     replaced, irregular, ambiguous = F.col("_is_replaced"), F.col("_is_irregular"), F.col("_ambiguous") != 0
-    judged, observation = observed(
-        _judge_keys(_rows_in_reach(stored, staged, key), numbered, key, max(len(days), 1)),
+    settled, observation = observed(
+        _settle_keys(_rows_in_reach(stored, staged, key), numbered, key, max(len(days), 1)),
         staged_rows=total("staged_rows"),
         inserted_rows=total("inserted_rows"),
         replaced_rows=total(F.when(replaced, F.col("_copies"))),
@@ -84,23 +84,23 @@ def plan_merge(
         spans=F.collect_set(F.when(replaced, F.concat_ws("/", "oldest", "newest"))),
         sizes=F.array(*[broadcast_bytes(["_key"], which) for which in (replaced, irregular, ambiguous)]),
     )
-    special = judged.where(replaced | irregular).drop("staged_rows", "inserted_rows", "oldest", "newest")
-    verdicts, figures = materialize(special, folder), observation.get
+    special = settled.where(replaced | irregular).drop("staged_rows", "inserted_rows", "oldest", "newest")
+    fates, figures = materialize(special, folder), observation.get
     replaced_bytes, irregular_bytes, ambiguous_bytes = figures.pop("sizes")
     most_copies, rewritten_dates = figures.pop("most_copies"), _days_within(figures.pop("spans"))
 
     same_key = F.col(quoted(key)) == F.col("_key")
     rows, ambiguous_rows = staged, None
     if irregular_bytes:
-        keys = broadcast_if_small(verdicts.where(irregular).select("_key", "_kept", "_copies"), irregular_bytes)
+        keys = broadcast_if_small(fates.where(irregular).select("_key", "_kept", "_copies"), irregular_bytes)
         kept = numbered.join(keys, same_key, "left").where("_key IS NULL OR _delivery = _kept")
         rows = repeat_rows(kept.drop("_delivery", "_key", "_kept").fillna({"_copies": 1}), "_copies", most_copies)
     if replaced_bytes:
-        keys = broadcast_if_small(verdicts.where(replaced).select("_key"), replaced_bytes)
+        keys = broadcast_if_small(fates.where(replaced).select("_key"), replaced_bytes)
         staying = stored.where(F.col(RUN_DATE).isin(rewritten_dates)).join(keys, same_key, "left_anti")
         rows = staying.unionByName(rows)
     if ambiguous_bytes:
-        keys = broadcast_if_small(verdicts.where(ambiguous).select("_key", "_ambiguous"), ambiguous_bytes)
+        keys = broadcast_if_small(fates.where(ambiguous).select("_key", "_ambiguous"), ambiguous_bytes)
         set_aside = same_key & (F.bit_get("_ambiguous", "_delivery") == 1)
         ambiguous_rows = numbered.join(keys, set_aside, "left_semi").drop("_delivery")
     return MergePlan(MergeCounts(**figures), rewritten_dates, rows, ambiguous_rows)
@@ -114,7 +114,7 @@ def _rows_in_reach(stored: DataFrame | None, staged: DataFrame, key: str) -> Dat
     return narrow_to_keys(stored, keys, keys.agg(broadcast_bytes([key])).first()[0])
 
 
-def _judge_keys(stored: DataFrame, numbered: DataFrame, key: str, deliveries: int) -> DataFrame:
+def _settle_keys(stored: DataFrame, numbered: DataFrame, key: str, deliveries: int) -> DataFrame:
     """One row per ``_key``, with what the merge does to it.
 
     ``_kept`` numbers the delivery whose rows end up in the table, each ``_copies`` times, and is

@@ -94,6 +94,15 @@ def _cells_in_reach(at_home: DataFrame, cuts: Mapping[int, DataFrame], k: int) -
 def _search(probes: DataFrame, placed: DataFrame, k: int) -> DataFrame:
     """Give each probe the nearest points of its cell, as the arrays ``neighbor`` and ``distance``."""
 
+    def smallest(apart: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The columns and values of the ``k`` smallest entries in each row, the leftmost among equals."""
+        rows, columns, values = np.arange(len(apart)), [], []
+        for _ in range(k):
+            columns.append(apart.argmin(axis=1))
+            values.append(apart[rows, columns[-1]])
+            apart[rows, columns[-1]] = np.inf
+        return np.transpose(columns), np.transpose(values)
+
     def search_cell(asking: pd.DataFrame, present: pd.DataFrame) -> pd.DataFrame:
         if asking.empty or present.empty:
             return pd.DataFrame()
@@ -104,16 +113,12 @@ def _search(probes: DataFrame, placed: DataFrame, k: int) -> DataFrame:
             batch = asking.iloc[start : start + PROBES_AT_ONCE]
             axes = zip(np.stack(batch["vector"]).T, coordinates.T)
             apart = np.sqrt(sum(np.subtract.outer(ours, theirs) ** 2 for ours, theirs in axes))
-            each, itself = np.arange(len(batch)), ids.get_indexer(batch["id"])
-            apart[each[itself >= 0], itself[itself >= 0]] = np.inf
-            picks, lengths = np.empty((len(batch), k), dtype=int), np.empty((len(batch), k))
-            for rank in range(k):
-                picks[:, rank] = apart.argmin(axis=1)
-                lengths[:, rank] = apart[each, picks[:, rank]]
-                apart[each, picks[:, rank]] = np.inf
-            real = np.isfinite(lengths)
-            neighbors += [row[keep] for row, keep in zip(ids.to_numpy()[picks], real)]
-            distances += [row[keep] for row, keep in zip(lengths, real)]
+            is_itself = np.equal.outer(ids.get_indexer(batch["id"]), np.arange(len(ids)))
+            picks, lengths = smallest(np.where(is_itself, np.inf, apart))
+            # A cell may hold fewer than k other points.
+            exist = np.isfinite(lengths)
+            neighbors += [row[keep] for row, keep in zip(ids.to_numpy()[picks], exist)]
+            distances += [row[keep] for row, keep in zip(lengths, exist)]
         return asking.assign(neighbor=neighbors, distance=distances)
 
     by_cell = placed.selectExpr("cell AS cell", "id AS point", "vector AS coordinates").groupBy("cell")

@@ -1,4 +1,4 @@
-"""Upkeep of stored tables: emptying the quarantine, compacting, and handing over to a catalog."""
+"""Upkeep of stored tables: emptying the quarantine and compacting small files."""
 
 from collections import Counter
 from datetime import date
@@ -6,11 +6,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hooplake.errors import BadDefinition
 from hooplake.functions.dates import RUN_DATE
 from hooplake.operators.joins import lookup
 from hooplake.operators.merge import plan_merge
-from hooplake.operators.shapes import quoted
 from hooplake.plans.entities import GAME
 from hooplake.plans.layers import PROD
 from hooplake.plans.production import quarantine_of
@@ -66,19 +64,6 @@ def compact(table: Table) -> list[date]:
     return scattered
 
 
-def copy_to_catalog(table: Table, name: str, table_format: str = "parquet") -> None:
-    """Create or replace ``[catalog.]namespace.name`` with the table's rows, partitioned as it is.
-
-    This is the way to SQL clients and to table formats that the session has been set up for.
-    """
-    *namespace, _ = parts = [quoted(part) for part in name.split(".")]
-    if not namespace:
-        raise BadDefinition(f"{name!r} has no namespace")
-    version = table.require()
-    table.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {'.'.join(namespace)}")
-    table.read(version).write.saveAsTable(".".join(parts), table_format, "overwrite", version.partition_by)
-
-
 def quarantine_recovery(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Build the production game table, then apply the quarantined rows that were mere exact repeats."""
     staged = staged_history(GAME, spark, data_dir)

@@ -78,7 +78,7 @@ def merge_run_dates(
     """
     days = sorted(set(map(parse_run_date, run_dates)))
     base = target.current()
-    staged = _fit_to_table(source.where(F.col(RUN_DATE).isin(days)), key, base.schema if base else source.schema)
+    staged = fit_to_table(source.where(F.col(RUN_DATE).isin(days)), key, base.schema if base else source.schema)
     if base is None and len(days) == 1:
         rows, observation = observed(staged, staged_rows=F.count("*"), inserted_rows=F.count("*"))
         target.publish(target.prepare(None, add=rows, run_dates=days, origin=origin))
@@ -119,7 +119,7 @@ def undo_last_run(target: Table) -> list[date]:
     return current.run_dates
 
 
-def _fit_to_table(staged: DataFrame, key: str, schema: StructType) -> DataFrame:
+def fit_to_table(staged: DataFrame, key: str, schema: StructType) -> DataFrame:
     """Bind staged rows to the table's columns. A key of another type would match nothing, so it is refused."""
     key_types = [
         column.dataType.simpleString()

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from hooplake.functions.casts import as_count
 from hooplake.functions.dates import RUN_DATE
+from hooplake.operators.joins import lookup
 from hooplake.operators.shapes import union_all
-from hooplake.plans.current import by_side, current_games, current_lines
+from hooplake.plans.current import by_side, current_games, current_lines, results
 from hooplake.sources.history import read_tables
 
 
@@ -70,6 +71,23 @@ def score_differences(games: DataFrame, team_statistics: DataFrame, player_stati
     )
 
 
+def result_conflicts(player_statistics: DataFrame, games: DataFrame) -> DataFrame:
+    """Per result and team: how many current lines name a team that did not play, or have the wrong outcome."""
+    team, home_won = F.col("teamid"), F.col("homescore") > F.col("awayscore")
+    won = F.when(team == F.col("hometeamid"), home_won).when(team == F.col("awayteamid"), ~home_won)
+    problem = (
+        F.when(won.isNull(), "team_not_in_game")
+        .when(won & ~F.col("is_win"), "win_not_marked")
+        .when(~won & F.col("is_win"), "loss_marked_as_win")
+    )
+    return (
+        lookup(current_lines(player_statistics), results(games).drop(RUN_DATE), "gameid", "inner")
+        .where(problem.isNotNull())
+        .groupBy("gameid", "teamid", problem.alias("problem"))
+        .agg(F.count("*").alias("line_count"))
+    )
+
+
 def arrival_lags(player_statistics: DataFrame, games: DataFrame) -> DataFrame:
     """Lines counted by their first run date and the days by which they trailed their game's row."""
     arrivals = games.groupBy("gameid").agg(F.min(RUN_DATE).alias("game_arrival"))
@@ -92,6 +110,11 @@ def score_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_differences(*read_tables(spark, data_dir, "games", "team_statistics", "player_statistics"))
 
 
+def line_result_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the lines whose team or win flag contradicts their game's result, which distorts players' records."""
+    return result_conflicts(*read_tables(spark, data_dir, "player_statistics", "games"))
+
+
 def late_arriving_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how many days box-score lines arrive after, or before, the row of their game."""
     return arrival_lags(*read_tables(spark, data_dir, "player_statistics", "games"))

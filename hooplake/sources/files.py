@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from uuid import uuid4
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -14,18 +14,20 @@ class Location:
     It handles names and small notes only. Rows are always read and written by Spark.
     """
 
-    def __init__(self, file_system: JavaObject, path: JavaObject):
+    def __init__(self, file_system: JavaObject, path: JavaObject, path_class: JavaClass):
         self._file_system = file_system
         self._path = path
+        self._path_class = path_class
 
     @classmethod
     def of(cls, spark: SparkSession, uri: str) -> Location:
-        path = spark._jvm.org.apache.hadoop.fs.Path(str(uri))
+        path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        path = path_class(str(uri))
         file_system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-        return cls(file_system, file_system.makeQualified(path))
+        return cls(file_system, file_system.makeQualified(path), path_class)
 
     def __truediv__(self, child: str) -> Location:
-        return Location(self._file_system, self._path.suffix(f"/{child}"))
+        return Location(self._file_system, self._path_class(self._path, child), self._path_class)
 
     def __str__(self) -> str:
         return self._path.toString()
@@ -41,11 +43,13 @@ class Location:
         found = self._file_system.globStatus((self / pattern)._path) or []
         return sorted(status.getPath().getName() for status in found)
 
+    def size(self) -> int:
+        """The bytes in this file or folder; 0 if there is none."""
+        return self._file_system.getContentSummary(self._path).getLength() if self.exists() else 0
+
     def stamp(self) -> str:
         """Size and modification time, which change when a file is delivered again."""
-        size = self._file_system.getContentSummary(self._path).getLength()
-        modified = self._file_system.getFileStatus(self._path).getModificationTime()
-        return f"{size} bytes at {modified}"
+        return f"{self.size()} bytes at {self._file_system.getFileStatus(self._path).getModificationTime()}"
 
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._path)
@@ -59,7 +63,7 @@ class Location:
 
     def publish_text(self, text: str) -> None:
         """Create this file so that it appears whole or not at all; never replace one."""
-        draft = Location(self._file_system, self._path.suffix(f".{uuid4().hex}.draft"))
+        draft = self / f"../{uuid4().hex}.draft"
         stream = self._file_system.create(draft._path, False)
         try:
             stream.write(text.encode())
@@ -70,7 +74,7 @@ class Location:
     def move_to(self, target: Location) -> None:
         """Rename to a path that must not exist yet."""
         if target.exists() or not self._file_system.rename(self._path, target._path):
-            raise FileExistsError(str(target))
+            raise FileExistsError(str(target)) if target.exists() else OSError(f"{self} cannot be moved to {target}")
 
 
 class WorkFolder(Location):
@@ -82,7 +86,7 @@ class WorkFolder(Location):
 
     def __init__(self, parent: Location):
         fresh = parent / f"work-{uuid4().hex}"
-        super().__init__(fresh._file_system, fresh._path)
+        super().__init__(fresh._file_system, fresh._path, fresh._path_class)
         self.make_folder()
         self._file_system.deleteOnExit(self._path)
 

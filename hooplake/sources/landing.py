@@ -46,8 +46,8 @@ class Landing:
         return days
 
     def missing(self, run_date: date, names: Iterable[str]) -> list[str]:
-        """Those of the named exports that have not landed for the run date."""
-        return [name for name in names if not self.export(run_date, name).exists()]
+        """Those of the named exports that have not landed for the run date, or lack even a header."""
+        return [name for name in names if self.export(run_date, name).size() == 0]
 
     def require(self, run_date: date, names: Iterable[str]) -> None:
         """Refuse to go on unless all the named exports have landed."""

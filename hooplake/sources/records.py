@@ -2,6 +2,7 @@
 
 import csv
 from collections.abc import Mapping, Sequence
+from contextlib import suppress
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -81,9 +82,9 @@ def land_records(records: DataFrame, root: str | None = None) -> Landing:
         for day, day_folder in _partitions(incoming / "exports", RUN_DATE).items():
             run_date = date.fromisoformat(day)
             landing.folder(run_date).make_folder()
-            written = _partitions(day_folder, "table_name")
-            for name in landing.missing(run_date, written):
-                written[name].move_to(landing.export(run_date, name))
+            for name, written in _partitions(day_folder, "table_name").items():
+                with suppress(FileExistsError):
+                    written.move_to(landing.export(run_date, name))
     return landing
 
 

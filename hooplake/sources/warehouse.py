@@ -222,7 +222,8 @@ class Table:
         """
         kept = islice(self.lineage(), max(keep_versions, 1))
         needed = {folder for version in kept for folder in version.folders}
-        written = [folder for write in self._data.names(f"{WRITE_FOLDER}=*") for folder in self._folders_in(write)]
+        writes = self._data.names(f"{WRITE_FOLDER}=*")
+        written = [folder for write in writes for folder in self._partitions_of(write) or [write]]
         return [str(self._data / folder) for folder in written if folder not in needed]
 
     def _note(self, number: int) -> Location:
@@ -232,11 +233,10 @@ class Table:
         self.warehouse.create_namespace(self.namespace)
         write = f"{WRITE_FOLDER}=w{uuid4().hex}"
         rows.write.parquet(str(self._data / write), partitionBy=partition_by)
-        return [folder for folder in self._folders_in(write) if partition_by is None or folder != write]
+        return self._partitions_of(write) if partition_by else [write]
 
-    def _folders_in(self, write: str) -> list[str]:
-        """The partition folders of a write, or its own folder if it has none."""
-        return [f"{write}/{partition}" for partition in (self._data / write).names("*=*")] or [write]
+    def _partitions_of(self, write: str) -> list[str]:
+        return [f"{write}/{partition}" for partition in (self._data / write).names("*=*")]
 
 
 def _successor(

@@ -112,9 +112,10 @@ def chain(spark, length: int):
     return spark.createDataFrame([*rows, ("alone", None, False)], "name string, pair int, is_source boolean")
 
 
-def test_a_long_chain_is_one_component(spark):
+@pytest.mark.parametrize("last_step_links", [0, 100])
+def test_a_long_chain_is_one_component(spark, last_step_links):
     expected = [(f"{node:04}", "0000", 500) for node in range(500)] + [("alone", "alone", 1)]
-    assert_same_rows(connected_components(chain(spark, 500), "name", ["pair"]), expected)
+    assert_same_rows(connected_components(chain(spark, 500), "name", ["pair"], last_step_links), expected)
 
 
 def test_a_search_goes_on_beyond_the_levels_that_one_plan_holds(spark, monkeypatch):

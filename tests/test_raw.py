@@ -62,10 +62,10 @@ def test_a_load_replaces_the_table_and_overrides_a_run_date_in_the_file(tmp_path
     assert_same_rows(table.read(), [("007", day(2))])
 
 
-def test_one_missing_file_stops_the_whole_layer(tmp_path, landing, warehouse):
-    deliver(tmp_path, day(1), Games="gameId\n1\n")
-    with pytest.raises(MissingExport, match="Players"):
-        load_raw_layer(day(1), landing, warehouse, ["Games", "Players"])
+def test_a_missing_or_empty_file_stops_the_whole_layer(tmp_path, landing, warehouse):
+    deliver(tmp_path, day(1), Games="gameId\n1\n", TeamHistories="")
+    with pytest.raises(MissingExport, match="Players, TeamHistories"):
+        load_raw_layer(day(1), landing, warehouse, ["Games", "Players", "TeamHistories"])
     assert warehouse.namespaces() == []
 
 
