@@ -65,12 +65,19 @@ def player_versions(players: DataFrame) -> DataFrame:
 
 
 def box_score_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every box-score figure that a later export corrected, with its old and new value."""
+    """List every box-score figure that a later export corrected, with its old and new value.
+
+    Figures are compared as numbers, so a line that is only sent again or written another way gives no row.
+    """
     return corrected_figures(read_table(spark, data_dir, "player_statistics"))
 
 
 def player_version_history(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Store every version of each player with its period of validity."""
+    """Store every version of each player with its period of validity.
+
+    Production keeps only the last. A version lasts from ``valid_from`` until the day before ``valid_to``,
+    which is null for the present one.
+    """
     target = Warehouse(spark, warehouse).table(f"{PROD}.player_version")
     target.replace(player_versions(read_table(spark, data_dir, "players")), partition_by=None)
     return target.read()

@@ -62,12 +62,20 @@ def _for_each_entity(audit: Callable[[Entity, DataFrame], DataFrame], spark: Spa
 
 
 def merge_ambiguous_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the keys that would fail a strict merge: already stored, and staged several times."""
+    """List the keys that would fail a strict merge: already stored, and staged several times.
+
+    One row per entity, run date and key. A ``distinct_rows`` of 1 means a harmless exact repeat, and more a
+    real conflict.
+    """
     return _for_each_entity(repeated_keys, spark, data_dir).where(F.col(RUN_DATE) > F.col("first_date"))
 
 
 def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the keys that production holds more than once, because they first came repeated."""
+    """List the keys that production holds more than once, because they first came repeated.
+
+    Inserts keep repeats and later merges replace them one for one, so joins on these keys multiply rows for
+    good.
+    """
     return (
         _for_each_entity(repeated_keys, spark, data_dir)
         .where(F.col(RUN_DATE) == F.col("first_date"))
@@ -76,10 +84,17 @@ def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def surrogate_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List different natural keys that share a 32-bit key and so overwrite each other."""
+    """List different natural keys that share a 32-bit key and so overwrite each other.
+
+    One row per entity and natural key, null counting as one. ``sharing_keys`` is how many have that hash.
+    """
     return _for_each_entity(colliding_keys, spark, data_dir)
 
 
 def prod_stale_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the keys that production still holds although the latest export dropped them."""
+    """List the keys that production still holds although the latest export dropped them.
+
+    Merges never delete, so rows withdrawn at the source linger. ``days_stale`` counts from the last export
+    that had the key.
+    """
     return _for_each_entity(stale_keys, spark, data_dir)

@@ -82,11 +82,19 @@ def count_moves(ledger: DataFrame) -> DataFrame:
 
 
 def merge_action_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the keys that each daily merge inserts, changes, restamps, sets aside and leaves alone."""
+    """Count the keys that each daily merge inserts, changes, restamps, sets aside and leaves alone.
+
+    One row per entity and run date. The five counts add up to the keys stored afterwards, and a sudden
+    change in their mix is the first sign of a bad export.
+    """
     ledgers = [merge_ledger(entity, entity.history(spark, data_dir)) for entity in ENTITIES]
     return count_actions(union_all(ledgers))
 
 
 def merge_partition_moves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the box-score rows that each merge moves from one run-date partition to another."""
+    """Count the box-score rows that each merge moves from one run-date partition to another.
+
+    Each partition that loses a row is rewritten, so this shows what the merges cost. Inserts come from a
+    null date.
+    """
     return count_moves(merge_ledger(GAME_STAT, GAME_STAT.history(spark, data_dir)))

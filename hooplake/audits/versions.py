@@ -5,6 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hooplake.errors import BadDefinition
 from hooplake.functions.dates import RUN_DATE
 from hooplake.functions.keys import fingerprint
 from hooplake.operators.shapes import quoted
@@ -48,15 +49,13 @@ def differing_keys(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
 
 
 def changes_between(table: Table, older: Version | None, newer: Version, key: str) -> DataFrame:
-    """:func:`differing_keys` for two versions of a table. The run dates that both share are not read."""
-    moved = set(older.folders if older else []) ^ set(newer.folders)
-    partitions = {folder.partition("/")[2] for folder in moved}
-
-    def touched_rows(version: Version) -> DataFrame:
-        folders = [folder for folder in version.folders if folder.partition("/")[2] in partitions]
-        return table.read(replace(version, folders=folders))
-
-    return differing_keys(touched_rows(older or replace(newer, folders=[])), touched_rows(newer), key)
+    """:func:`differing_keys` for two versions of a table. Partitions that both share are not read."""
+    if newer.partition_by != RUN_DATE:
+        raise BadDefinition(f"table {table} is not partitioned by {RUN_DATE}")
+    older = older or replace(newer, folders=[])
+    days = {*older.stored_dates(), *newer.stored_dates()}
+    touched = F.col(RUN_DATE).isin([day for day in days if {*older.folders_of([day])} != {*newer.folders_of([day])}])
+    return differing_keys(table.read(older).where(touched), table.read(newer).where(touched), key)
 
 
 def prod_last_merge_changes(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:

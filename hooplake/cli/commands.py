@@ -12,9 +12,10 @@ from hooplake.functions.dates import RUN_DATE
 from hooplake.jobs import all_jobs, parameters, purpose
 from hooplake.plans.archive import archive_exports
 from hooplake.plans.catalog import copy_to_catalog, merge_into_catalog
+from hooplake.plans.current import Current
 from hooplake.plans.entities import ENTITIES
 from hooplake.plans.layers import RAW, STAGING
-from hooplake.plans.maintenance import compact, recover_quarantined
+from hooplake.plans.maintenance import compact, recover_quarantined, unused_folders
 from hooplake.plans.pipeline import Pipeline
 from hooplake.plans.production import before_last_run, merge_run_date, undo_last_run
 from hooplake.plans.raw import load_raw
@@ -103,6 +104,11 @@ def archive(args: Namespace) -> None:
         print(name, *days or ["is up to date"])
 
 
+def snapshot(args: Namespace) -> None:
+    """Store the current lines, games and players of a data folder, which speeds up its reports."""
+    print("stored", *Current(_spark(args), args.data).store() or ["nothing"])
+
+
 def land(args: Namespace) -> None:
     """Write the landing log of a data folder out as CSV files."""
     land_records(read_table(_spark(args), args.data, "landing_records"), args.landing)
@@ -149,7 +155,7 @@ def tidy(args: Namespace) -> None:
     """Compact a table's small files and list the folders that old versions alone need."""
     table = _table(args)
     compact(table)
-    for folder in table.unused_folders(args.keep):
+    for folder in unused_folders(table, args.keep):
         print(folder)
 
 

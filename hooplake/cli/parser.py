@@ -75,6 +75,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(commands.merge, "--run-date", "--source", "--target", "--key", "--warehouse", "--strict")
     add(commands.merge_catalog, "--run-date", "--source", "--target", "--key", "--format", "--warehouse")
     add(commands.archive, "--landing", "--data", "--standard-csv")
+    add(commands.snapshot, "--data")
     add(commands.land, "--data", "--landing")
 
     one_table = ("--table", "--warehouse")

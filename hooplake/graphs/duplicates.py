@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from hooplake.operators.graph import connected_components
 from hooplake.operators.joins import lookup
-from hooplake.plans.current import current_players
-from hooplake.sources.history import read_table
+from hooplake.plans.current import Current
 from hooplake.sources.scratch import materialize
 
 PATTERN = ("birth_date", "before", "after")
@@ -19,7 +18,7 @@ PATTERN = ("birth_date", "before", "after")
 def likely_duplicates(players: DataFrame) -> DataFrame:
     """Clusters of current players chained by the same birth date and a name at most one edit apart."""
     name = F.concat(F.lower(F.trim("first_name")), F.lit(" "), F.lower(F.trim("last_name")))
-    named = current_players(players).select("personid", "birth_date", name.alias("name")).dropna()
+    named = players.select("personid", "birth_date", name.alias("name")).dropna()
     suspects = materialize(_sharing_a_half(named))
 
     spellings = suspects.groupBy("birth_date", "name").agg(F.min("personid").alias("personid"))
@@ -65,5 +64,9 @@ def _gap_patterns(named: DataFrame) -> DataFrame:
 
 
 def duplicate_player_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find people registered under several player ids with slightly different spellings."""
-    return likely_duplicates(read_table(spark, data_dir, "players"))
+    """Find people registered under several player ids with slightly different spellings.
+
+    Their careers are split across those ids. One row per player in a cluster, which is named by its
+    smallest id.
+    """
+    return likely_duplicates(Current(spark, data_dir).players)

@@ -19,17 +19,16 @@ from pyspark.sql import functions as F
 
 from hooplake.functions.nulls import or_zero
 from hooplake.operators.joins import lookup
-from hooplake.plans.current import NOBODY, appearances
-from hooplake.sources.history import read_table
+from hooplake.plans.current import NOBODY, Current, appearances
 from hooplake.sources.scratch import materialize
 
 TOTALS = ("games_together", "wins_together", "points_together")
 
 
-def partnerships(player_statistics: DataFrame, sheet_lines: int = 1024) -> DataFrame:
+def partnerships(lines: DataFrame, sheet_lines: int = 1024) -> DataFrame:
     """The games, wins and joint points of each two players who appeared for the same side of a game."""
     lines = materialize(
-        appearances(player_statistics)
+        appearances(lines)
         .where(~F.col("personid").isin(*NOBODY) & F.col("teamid").isNotNull())
         .select("teamid", "gameid", "personid", "is_win", or_zero("points").alias("points"))
     )
@@ -71,5 +70,8 @@ def _multiply(tiles: DataFrame) -> DataFrame:
 
 
 def teammate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count how often each two players played and won together, and what they scored."""
-    return partnerships(read_table(spark, data_dir, "player_statistics"))
+    """Count how often each two players played and won together, and what they scored.
+
+    One row per two players who appeared for the same side at least once, the smaller id first.
+    """
+    return partnerships(Current(spark, data_dir).lines)

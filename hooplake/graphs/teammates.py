@@ -4,33 +4,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hooplake.operators.graph import connected_components, nearest_sources
-from hooplake.plans.current import NOBODY, current_lines
-from hooplake.sources.history import read_table
+from hooplake.plans.current import NOBODY, Current
 
 ROSTER = ("gameid", "teamid")
 STAR_POINTS = 50
 
 
-def _lines_of_persons(player_statistics: DataFrame) -> DataFrame:
-    return current_lines(player_statistics).where(~F.col("personid").isin(*NOBODY))
+def _lines_of_persons(lines: DataFrame) -> DataFrame:
+    return lines.where(~F.col("personid").isin(*NOBODY))
 
 
-def teammate_groups(player_statistics: DataFrame) -> DataFrame:
+def teammate_groups(lines: DataFrame) -> DataFrame:
     """Each player with the smallest id, and the number, of the players that chains of teammates reach."""
-    return connected_components(_lines_of_persons(player_statistics), "personid", ROSTER)
+    return connected_components(_lines_of_persons(lines), "personid", ROSTER)
 
 
-def distance_from_stars(player_statistics: DataFrame) -> DataFrame:
+def distance_from_stars(lines: DataFrame) -> DataFrame:
     """Each player's fewest teammate links to someone who has scored fifty points in a game."""
-    lines = _lines_of_persons(player_statistics).withColumn("is_star", F.col("points") >= STAR_POINTS)
+    lines = _lines_of_persons(lines).withColumn("is_star", F.col("points") >= STAR_POINTS)
     return nearest_sources(lines, "personid", ROSTER, "is_star").withColumnRenamed("source", "nearest_star")
 
 
 def teammate_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the players who are connected through chains of teammates, however long."""
-    return teammate_groups(read_table(spark, data_dir, "player_statistics"))
+    """Group the players who are connected through chains of teammates, however long.
+
+    A small component apart from the rest is usually a team or game whose id is misspelled.
+    """
+    return teammate_groups(Current(spark, data_dir).lines)
 
 
 def teammate_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each player's degrees of separation from the nearest fifty-point scorer."""
-    return distance_from_stars(read_table(spark, data_dir, "player_statistics"))
+    """Give each player's degrees of separation from the nearest fifty-point scorer.
+
+    Such a scorer is at distance 0. Among equally near ones the smallest id is named, and both are null
+    where none can be reached.
+    """
+    return distance_from_stars(Current(spark, data_dir).lines)

@@ -5,28 +5,23 @@ from pyspark.sql import functions as F
 
 from hooplake.marts.teams import latest_team_names
 from hooplake.operators.joins import lookup
-from hooplake.plans.current import current_games, current_lines, current_players
+from hooplake.plans.current import Current
 from hooplake.plans.layers import MART
-from hooplake.sources.history import read_tables
+from hooplake.sources.history import read_table
 from hooplake.sources.warehouse import Warehouse
 
 
-def wide_lines(
-    player_statistics: DataFrame, games: DataFrame, players: DataFrame, team_statistics: DataFrame
-) -> DataFrame:
+def wide_lines(lines: DataFrame, games: DataFrame, players: DataFrame, teams: DataFrame) -> DataFrame:
     """Each current line with its game, both teams and its player; what is missing is null.
 
     Team names are put on the games first, so that the many lines go through two joins, not four.
     """
-    teams = latest_team_names(team_statistics, games)
-    named = current_games(games).selectExpr(
-        "gameid", "season", "game_date", "gametype AS game_type", "hometeamid", "awayteamid"
-    )
+    named = games.selectExpr("gameid", "season", "game_date", "gametype AS game_type", "hometeamid", "awayteamid")
     for side in ("home", "away"):
         names = teams.selectExpr(f"team_number AS {side}teamid", f"team_name AS {side}_team_name")
         named = lookup(named, names, f"{side}teamid").drop(f"{side}teamid")
-    people = current_players(players).select("personid", "full_name", "home_country", "playing_positions")
-    return lookup(lookup(current_lines(player_statistics), named, "gameid"), people, "personid").select(
+    people = players.select("personid", "full_name", "home_country", "playing_positions")
+    return lookup(lookup(lines, named, "gameid"), people, "personid").select(
         "personid",
         *named.columns,
         *people.drop("personid").columns,
@@ -38,8 +33,12 @@ def wide_lines(
 
 
 def box_score_wide(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Store each box-score line with its game, player and both teams, partitioned by season."""
-    tables = read_tables(spark, data_dir, "player_statistics", "games", "players", "team_statistics")
+    """Store each box-score line with its game, player and both teams, partitioned by season.
+
+    It has exactly one row per current line, so analysts can sum it without fear of doubles.
+    """
+    current = Current(spark, data_dir)
+    teams = latest_team_names(read_table(spark, data_dir, "team_statistics"), current.games)
     target = Warehouse(spark, warehouse).table(f"{MART}.box_score")
-    target.replace(wide_lines(*tables), partition_by="season")
+    target.replace(wide_lines(current.lines, current.games, current.players, teams), partition_by="season")
     return target.read()

@@ -4,8 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hooplake.functions.nulls import total
-from hooplake.plans.current import by_side, current_lines, results
-from hooplake.sources.history import read_tables
+from hooplake.plans.current import Current, by_side, results
 
 # The share of free throws that end a possession, in the usual box-score estimate.
 POSSESSIONS_PER_FREE_THROW = 0.44
@@ -24,15 +23,14 @@ def _ratio(part: Column | str, whole: Column | str) -> Column:
     return F.when(F.sum(whole) > 0, F.sum(part) / F.sum(whole))
 
 
-def efficiency(player_statistics: DataFrame, games: DataFrame) -> DataFrame:
+def efficiency(lines: DataFrame, games: DataFrame) -> DataFrame:
     """Pace, points for and against per 100 possessions, and the four factors, per team and season.
 
     It uses the results that have lines for both teams. A game's possessions are the mean of the two
     teams' estimates: shots and turnovers, plus a share of free throws, less offensive rebounds.
     """
     boxes = (
-        current_lines(player_statistics)
-        .groupBy("gameid", "teamid")
+        lines.groupBy("gameid", "teamid")
         .agg(*[total(name).alias(name) for name in SUMMED_COUNTS])
     )
     shots, made, threes_made, free_throws, offensive, defensive, turnovers = map(F.col, SUMMED_COUNTS)
@@ -63,5 +61,10 @@ def efficiency(player_statistics: DataFrame, games: DataFrame) -> DataFrame:
 
 
 def team_season_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each team's pace, offensive and defensive rating and four factors per season."""
-    return efficiency(*read_tables(spark, data_dir, "player_statistics", "games"))
+    """Give each team's pace, offensive and defensive rating and four factors per season.
+
+    Ratings are points per 100 possessions. The four factors are shooting, turnovers, offensive rebounds and
+    free throws.
+    """
+    current = Current(spark, data_dir)
+    return efficiency(current.lines, current.games)

@@ -9,16 +9,15 @@ from pyspark.sql import functions as F
 
 from hooplake.functions.nulls import or_zero
 from hooplake.operators.sequences import running_sums
-from hooplake.plans.current import dated_appearances
-from hooplake.sources.history import read_tables
+from hooplake.plans.current import Current, dated_appearances
 
 FORM_GAMES = 10
 GAME_ORDER = ("game_date", "gameid")
 
 
-def rolling_form(player_statistics: DataFrame, games: DataFrame) -> DataFrame:
+def rolling_form(lines: DataFrame, games: DataFrame) -> DataFrame:
     """Each dated appearance with its number, the mean points of the last ten and the career points."""
-    played = dated_appearances(player_statistics, games).select("personid", *GAME_ORDER, "points")
+    played = dated_appearances(lines, games).select("personid", *GAME_ORDER, "points")
     summed = running_sums(
         played,
         ["personid"],
@@ -31,12 +30,12 @@ def rolling_form(player_statistics: DataFrame, games: DataFrame) -> DataFrame:
     return summed.select("personid", "gameid", "game_date", "game_no", "points", form_points, "career_points")
 
 
-def win_streaks(player_statistics: DataFrame, games: DataFrame) -> DataFrame:
+def win_streaks(lines: DataFrame, games: DataFrame) -> DataFrame:
     """Each player's number of winning streaks and the longest, the earliest if several tie.
 
     The wins of one streak are those that come after the same number of losses.
     """
-    played = dated_appearances(player_statistics, games).select("personid", *GAME_ORDER, "is_win")
+    played = dated_appearances(lines, games).select("personid", *GAME_ORDER, "is_win")
     won_on = F.when(F.col("is_win"), F.col("game_date"))
     streaks = (
         running_sums(played, ["personid"], GAME_ORDER, {"losses": (~F.col("is_win")).cast("int")})
@@ -53,10 +52,18 @@ def win_streaks(player_statistics: DataFrame, games: DataFrame) -> DataFrame:
 
 
 def player_rolling_form(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track each player's ten-game scoring form and running career points, game by game."""
-    return rolling_form(*read_tables(spark, data_dir, "player_statistics", "games"))
+    """Track each player's ten-game scoring form and running career points, game by game.
+
+    One row per dated appearance, in order of date and game id. A row depends on no later game.
+    """
+    current = Current(spark, data_dir)
+    return rolling_form(current.lines, current.games)
 
 
 def player_win_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each player's longest run of consecutive games won."""
-    return win_streaks(*read_tables(spark, data_dir, "player_statistics", "games"))
+    """Find each player's longest run of consecutive games won.
+
+    Streaks run across seasons, and a game that the player missed does not end one.
+    """
+    current = Current(spark, data_dir)
+    return win_streaks(current.lines, current.games)

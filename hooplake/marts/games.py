@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from hooplake.functions.casts import if_positive
 from hooplake.operators.shapes import literal_rows
-from hooplake.plans.current import by_side, current_games, results
-from hooplake.sources.history import read_table
+from hooplake.plans.current import Current, by_side, results
 
 LONGEST_REST_DAYS = 10
 
@@ -31,6 +30,7 @@ def rest_effect(games: DataFrame) -> DataFrame:
     rest = F.datediff("game_date", day_before)
     rested = days.withColumn("rest_days", F.when(rest > LONGEST_REST_DAYS, LONGEST_REST_DAYS).otherwise(rest))
 
+    # Each row is split into its opening game, which had the rest, and its other games, which had none.
     margin = F.col("opener.margin")
     opener = {"games": F.lit(1).cast("bigint"), "wins": (margin > 0).cast("bigint"), "margin": margin}
     shares = F.array(
@@ -69,8 +69,7 @@ def attendance_totals(games: DataFrame) -> DataFrame:
     # Spark's rollup of no rows has no grand total; a row that counts as no game brings it about.
     no_game = literal_rows(games.sparkSession, [(None,)], "gameid string")
     return (
-        current_games(games)
-        .unionByName(no_game, allowMissingColumns=True)
+        games.unionByName(no_game, allowMissingColumns=True)
         .rollup(*levels)
         .agg(grain.alias("grain"), *[figure.alias(name) for name, figure in figures.items()])
         .where("game_count > 0 OR grain = 'all'")
@@ -79,10 +78,18 @@ def attendance_totals(games: DataFrame) -> DataFrame:
 
 
 def rest_day_effect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how days of rest and playing at home bear on winning."""
-    return rest_effect(read_table(spark, data_dir, "games"))
+    """Show how days of rest and playing at home bear on winning.
+
+    One row per side and number of days since the team's previous game: 10 stands for more as well, and null
+    for the first game of a season.
+    """
+    return rest_effect(Current(spark, data_dir).games)
 
 
 def attendance_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total and average attendance by season, game type and home team, with subtotals."""
-    return attendance_totals(read_table(spark, data_dir, "games"))
+    """Total and average attendance by season, game type and home team, with subtotals.
+
+    ``grain`` tells a subtotal from a group whose value is null. Games without a positive attendance are
+    counted, but enter no total or average.
+    """
+    return attendance_totals(Current(spark, data_dir).games)

@@ -7,8 +7,7 @@ from hooplake.functions.casts import if_positive
 from hooplake.functions.dates import age_on
 from hooplake.functions.nulls import or_zero, total
 from hooplake.operators.joins import lookup
-from hooplake.plans.current import REGULAR_SEASON, appearances, current_games, current_players, dated_appearances
-from hooplake.sources.history import read_tables
+from hooplake.plans.current import REGULAR_SEASON, Current, appearances, dated_appearances
 
 STANDARD_MINUTES = 36
 DOUBLE_FIGURES = 10
@@ -16,9 +15,9 @@ QUALIFYING_GAMES = 10
 LEADING_PLACES = 10
 
 
-def per_36(count: str, minutes: str = "minutes") -> Column:
+def per_36(count: str) -> Column:
     """A group's summed count per 36 of its summed minutes; null without minutes."""
-    return F.try_divide(STANDARD_MINUTES * total(count).cast("double"), F.sum(minutes))
+    return F.try_divide(STANDARD_MINUTES * total(count).cast("double"), F.sum("minutes"))
 
 
 def _rebounds() -> Column:
@@ -32,10 +31,10 @@ def _accuracy(shots: str) -> Column:
     return F.when(attempts > 0, F.sum(F.when(attempted.isNotNull(), made)) / attempts)
 
 
-def season_totals(player_statistics: DataFrame, games: DataFrame) -> DataFrame:
+def season_totals(lines: DataFrame, games: DataFrame) -> DataFrame:
     """Each player's summed appearances per season, with shooting accuracy."""
     return (
-        dated_appearances(player_statistics, games)
+        dated_appearances(lines, games)
         .groupBy("personid", "season")
         .agg(
             F.count("*").alias("games_played"),
@@ -50,12 +49,12 @@ def season_totals(player_statistics: DataFrame, games: DataFrame) -> DataFrame:
     )
 
 
-def careers(players: DataFrame, player_statistics: DataFrame, games: DataFrame) -> DataFrame:
+def careers(players: DataFrame, lines: DataFrame, games: DataFrame) -> DataFrame:
     """A career line for each current player, including those who never played."""
     categories = [*map(or_zero, ("points", "assists", "blocks", "steals")), _rebounds()]
     doubles = sum((count >= DOUBLE_FIGURES).cast("int") for count in categories)
     totals = (
-        lookup(appearances(player_statistics), current_games(games).select("gameid", "game_date"), "gameid")
+        lookup(appearances(lines), games.select("gameid", "game_date"), "gameid")
         .groupBy("personid")
         .agg(
             F.count("*").alias("games_played"),
@@ -68,17 +67,16 @@ def careers(players: DataFrame, player_statistics: DataFrame, games: DataFrame)
         )
     )
     return (
-        current_players(players)
-        .select("personid", "full_name")
+        players.select("personid", "full_name")
         .join(totals, "personid", "left")
         .fillna(0, ["games_played", "points", "double_doubles", "triple_doubles"])
     )
 
 
-def scoring_leaders(player_statistics: DataFrame, games: DataFrame, players: DataFrame) -> DataFrame:
+def scoring_leaders(lines: DataFrame, games: DataFrame, players: DataFrame) -> DataFrame:
     """The ten best places in points per game of each regular season; all who tie for one stay."""
     qualified = (
-        dated_appearances(player_statistics, games)
+        dated_appearances(lines, games)
         .where((F.col("gametype") == REGULAR_SEASON) & F.col("points").isNotNull())
         .groupBy("season", "personid")
         .agg(F.count("*").alias("games_played"), F.avg("points").alias("points_per_game"))
@@ -87,21 +85,20 @@ def scoring_leaders(player_statistics: DataFrame, games: DataFrame, players: Dat
     # Spark keeps only each task's leading places before it shuffles, so a season never meets whole.
     place = F.rank().over(Window.partitionBy("season").orderBy(F.desc("points_per_game")))
     leaders = qualified.withColumn("place", place).where(F.col("place") <= LEADING_PLACES)
-    return lookup(leaders, current_players(players).select("personid", "full_name"), "personid").select(
+    return lookup(leaders, players.select("personid", "full_name"), "personid").select(
         "season", "personid", "full_name", "games_played", "points_per_game", "place"
     )
 
 
-def positions_by_country(players: DataFrame, player_statistics: DataFrame) -> DataFrame:
+def positions_by_country(players: DataFrame, lines: DataFrame) -> DataFrame:
     """Body size and output per 36 minutes for each list of positions and home country."""
     output = (
-        appearances(player_statistics)
+        appearances(lines)
         .groupBy("personid")
         .agg(*[F.sum(name).alias(name) for name in ("minutes", "points", "assists")])
     )
     return (
-        current_players(players)
-        .join(output, "personid", "left")
+        players.join(output, "personid", "left")
         .groupBy("playing_positions", "home_country")
         .agg(
             F.count("*").alias("player_count"),
@@ -114,11 +111,11 @@ def positions_by_country(players: DataFrame, player_statistics: DataFrame) -> Da
     )
 
 
-def age_curve(player_statistics: DataFrame, games: DataFrame, players: DataFrame) -> DataFrame:
+def age_curve(lines: DataFrame, games: DataFrame, players: DataFrame) -> DataFrame:
     """Minutes and scoring by a player's age in completed years on the day of the game."""
-    scored = dated_appearances(player_statistics, games).where(F.col("points").isNotNull())
+    scored = dated_appearances(lines, games).where(F.col("points").isNotNull())
     return (
-        lookup(scored, current_players(players).select("personid", "birth_date"), "personid", "inner")
+        lookup(scored, players.select("personid", "birth_date"), "personid", "inner")
         .where(F.col("birth_date") <= F.col("game_date"))
         .groupBy(age_on(F.col("game_date"), F.col("birth_date")).alias("age"))
         .agg(
@@ -131,25 +128,46 @@ def age_curve(player_statistics: DataFrame, games: DataFrame, players: DataFrame
 
 
 def player_season_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum each player's box scores per season, with shooting accuracy."""
-    return season_totals(*read_tables(spark, data_dir, "player_statistics", "games"))
+    """Sum each player's box scores per season, with shooting accuracy.
+
+    Only appearances in games with a date count, each in its corrected form. A missing count adds nothing.
+    """
+    current = Current(spark, data_dir)
+    return season_totals(current.lines, current.games)
 
 
 def player_career_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every registered player a career line with totals, best game and double-doubles."""
-    return careers(*read_tables(spark, data_dir, "players", "player_statistics", "games"))
+    """Give every registered player a career line with totals, best game and double-doubles.
+
+    A double-double is ten or more in two of points, assists, blocks, steals and rebounds; a triple-double
+    in three.
+    """
+    current = Current(spark, data_dir)
+    return careers(current.players, current.lines, current.games)
 
 
 def season_scoring_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name the ten best scorers per game of each regular season, among those with ten games."""
-    return scoring_leaders(*read_tables(spark, data_dir, "player_statistics", "games", "players"))
+    """Name the ten best scorers per game of each regular season, among those with ten games.
+
+    All leagues are ranked together. A scorer who is not registered still ranks, without a name.
+    """
+    current = Current(spark, data_dir)
+    return scoring_leaders(current.lines, current.games, current.players)
 
 
 def position_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare body size and output per 36 minutes across playing positions and home countries."""
-    return positions_by_country(*read_tables(spark, data_dir, "players", "player_statistics"))
+    """Compare body size and output per 36 minutes across playing positions and home countries.
+
+    Each player counts once in the mean sizes, and by minutes played in the rates.
+    """
+    current = Current(spark, data_dir)
+    return positions_by_country(current.players, current.lines)
 
 
 def scoring_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace how playing time and scoring change with a player's age."""
-    return age_curve(*read_tables(spark, data_dir, "player_statistics", "games", "players"))
+    """Trace how playing time and scoring change with a player's age.
+
+    One row per age on game day. Filler birth dates count as written and stand out as impossible ages.
+    """
+    current = Current(spark, data_dir)
+    return age_curve(current.lines, current.games, current.players)

@@ -3,17 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hooplake.plans.current import NOBODY, dated_appearances
-from hooplake.sources.history import read_tables
+from hooplake.plans.current import NOBODY, Current, dated_appearances
 
 
-def team_stints(player_statistics: DataFrame, games: DataFrame) -> DataFrame:
+def team_stints(lines: DataFrame, games: DataFrame) -> DataFrame:
     """Each unbroken run of a player's game days with one team. Coming back to a team starts a new one.
 
     A day counts for the team of its last game by id, so the calendar bounds each player's window.
     """
     days = (
-        dated_appearances(player_statistics, games)
+        dated_appearances(lines, games)
         .where(~F.col("personid").isin(*NOBODY) & F.isnotnull("teamid"))
         .groupBy("personid", "game_date")
         .agg(F.max_by("teamid", "gameid").alias("teamid"))
@@ -34,4 +33,5 @@ def team_stints(player_statistics: DataFrame, games: DataFrame) -> DataFrame:
 
 def player_team_stints(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each player's spells with one team after another, with their first and last game."""
-    return team_stints(*read_tables(spark, data_dir, "player_statistics", "games"))
+    current = Current(spark, data_dir)
+    return team_stints(current.lines, current.games)

@@ -9,9 +9,9 @@ from hooplake.functions.keys import surrogate_key
 from hooplake.functions.nulls import nulls_last
 from hooplake.operators.joins import lookup
 from hooplake.operators.sequences import with_place
-from hooplake.plans.current import REGULAR_SEASON, by_side, current_games, results
+from hooplake.plans.current import REGULAR_SEASON, Current, by_side, results
 from hooplake.plans.layers import MART
-from hooplake.sources.history import read_tables
+from hooplake.sources.history import read_table
 from hooplake.sources.warehouse import Warehouse
 
 
@@ -19,7 +19,7 @@ def latest_team_names(team_statistics: DataFrame, games: DataFrame) -> DataFrame
     """One row per team, named as in its most recent game, with how many names it has had."""
     rows = team_statistics.where(F.col("teamid").isNotNull())
     names = (
-        lookup(rows, current_games(games).select("gameid", "game_date"), "gameid")
+        lookup(rows, games.select("gameid", "game_date"), "gameid")
         .groupBy("teamid", "teamname", "teamcity")
         .agg(F.max(F.struct("game_date", RUN_DATE)).alias("last_use"))
         .select("teamid", "teamname", "teamcity", "last_use.*")
@@ -57,7 +57,7 @@ def names_at_games(games: DataFrame, team_histories: DataFrame) -> DataFrame:
 
     The era is settled once per team and season, so games never multiply with a team's eras.
     """
-    sides = by_side(current_games(games)).select("gameid", "side", "teamid", "season")
+    sides = by_side(games).select("gameid", "side", "teamid", "season")
     seasons = sides.select("teamid", "season").distinct()
     naming = ["team_name", "team_city", "league"]
     preference = nulls_last(-F.col("first_season").cast("bigint"), *naming)
@@ -93,17 +93,27 @@ def standings(games: DataFrame, team_histories: DataFrame) -> DataFrame:
 
 
 def team_current_name(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Store one row per team under its latest name: a team table whose key is never ambiguous."""
+    """Store one row per team under its latest name: a team table whose key is never ambiguous.
+
+    The name is the one used in the team's most recent game, not the one delivered last.
+    """
+    teams = latest_team_names(read_table(spark, data_dir, "team_statistics"), Current(spark, data_dir).games)
     target = Warehouse(spark, warehouse).table(f"{MART}.team")
-    target.replace(latest_team_names(*read_tables(spark, data_dir, "team_statistics", "games")), partition_by=None)
+    target.replace(teams, partition_by=None)
     return target.read()
 
 
 def team_name_at_game(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give both teams of every game the name, city and league that they had in that season."""
-    return names_at_games(*read_tables(spark, data_dir, "games", "team_histories"))
+    """Give both teams of every game the name, city and league that they had in that season.
+
+    Where eras overlap, the one that began last counts. Where none covers the season, the three are null.
+    """
+    return names_at_games(Current(spark, data_dir).games, read_table(spark, data_dir, "team_histories"))
 
 
 def team_standings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the teams of each league and season by their share of regular-season wins."""
-    return standings(*read_tables(spark, data_dir, "games", "team_histories"))
+    """Rank the teams of each league and season by their share of regular-season wins.
+
+    Teams with the same share have the same place, and those without a league are ranked together.
+    """
+    return standings(Current(spark, data_dir).games, read_table(spark, data_dir, "team_histories"))

@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 
 from hooplake.operators.sequences import running_sums
 from hooplake.operators.shapes import no_rows
-from hooplake.plans.current import by_side, results
-from hooplake.sources.history import read_table
+from hooplake.plans.current import Current, by_side, results
 from hooplake.sources.scratch import LoopStore, materialize, materialize_with
 
 START_RATING = 1500.0
@@ -105,5 +104,9 @@ def _handovers(played: DataFrame, block_size: int) -> DataFrame:
 
 
 def team_elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Carry an Elo rating for every team through all its results in order, starting from 1500."""
-    return elo_ratings(read_table(spark, data_dir, "games"))
+    """Carry an Elo rating for every team through all its results in order, starting from 1500.
+
+    The home team is given 100 points, at most 20 change hands in a game, and nothing is reset between
+    seasons.
+    """
+    return elo_ratings(Current(spark, data_dir).games)

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 from hooplake.functions.casts import clipped, if_positive
 from hooplake.models.features import earlier_days, hold_out_latest_season, shrunk_mean, with_features
 from hooplake.operators.joins import lookup
-from hooplake.plans.current import by_side, current_games, dated_appearances, results
-from hooplake.sources.history import read_table, read_tables
+from hooplake.plans.current import Current, by_side, dated_appearances, results
 from hooplake.sources.scratch import materialize
 
 # With fewer training rows than this, a regression is no better than the average that it starts from.
@@ -68,8 +67,7 @@ def attendance_estimates(games: DataFrame) -> DataFrame:
     is fitted in logs to what the ones before left over. The latest season borrows the last one's.
     """
     dated = hold_out_latest_season(
-        current_games(games)
-        .where(F.col("game_date").isNotNull())
+        games.where(F.col("game_date").isNotNull())
         .select(
             "gameid",
             "season",
@@ -98,13 +96,13 @@ def attendance_estimates(games: DataFrame) -> DataFrame:
     return wanted.select("gameid", "season", "attendance", F.exp("estimate").alias("predicted"))
 
 
-def points_forecasts(player_statistics: DataFrame, games: DataFrame) -> DataFrame:
+def points_forecasts(lines: DataFrame, games: DataFrame) -> DataFrame:
     """Forecast points for each appearance of the latest season, from games of earlier days only.
 
     A linear regression blends the player's career average with those of the last 25 and 5 game days.
     """
     scored = hold_out_latest_season(
-        dated_appearances(player_statistics, games)
+        dated_appearances(lines, games)
         .where(F.col("points").isNotNull())
         .select("personid", "gameid", "game_date", "points", "season")
     )
@@ -129,15 +127,26 @@ def points_forecasts(player_statistics: DataFrame, games: DataFrame) -> DataFram
 
 
 def home_win_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict before each game of the latest season how likely the home team is to win."""
-    return home_win_probabilities(read_table(spark, data_dir, "games"))
+    """Predict before each game of the latest season how likely the home team is to win.
+
+    The outcome stands beside each probability, so the model can be scored from its own output.
+    """
+    return home_win_probabilities(Current(spark, data_dir).games)
 
 
 def attendance_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate attendance where the figure is unusable, and for the latest season as a test."""
-    return attendance_estimates(read_table(spark, data_dir, "games"))
+    """Estimate attendance where the figure is unusable, and for the latest season as a test.
+
+    The latest season is not trained on, so its rows show how far the estimates can be trusted.
+    """
+    return attendance_estimates(Current(spark, data_dir).games)
 
 
 def points_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast each player's points in every game of the latest season from earlier games."""
-    return points_forecasts(*read_tables(spark, data_dir, "player_statistics", "games"))
+    """Forecast each player's points in every game of the latest season from earlier games.
+
+    The points scored stand beside each forecast. A player's first game is forecast from the average of all
+    players.
+    """
+    current = Current(spark, data_dir)
+    return points_forecasts(current.lines, current.games)

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 from hooplake.functions.casts import clipped
 from hooplake.models.features import shrunk_mean, with_features
 from hooplake.models.styles import STYLE_COUNTS
-from hooplake.plans.current import appearances, current_players
+from hooplake.plans.current import Current, appearances
 from hooplake.quality.rules import MOST_MINUTES
 from hooplake.sources.exports import POSITIONS
-from hooplake.sources.history import read_tables
 from hooplake.sources.scratch import materialize_with
 
 HOLD_OUT_ONE_IN = 5
@@ -20,10 +19,10 @@ HIGHEST_COUNT = 60
 PRIOR_MINUTES = 100
 
 
-def _examples(players: DataFrame, player_statistics: DataFrame) -> DataFrame:
+def _examples(players: DataFrame, lines: DataFrame) -> DataFrame:
     """The players with at most one position: its number as ``label``, their sizes and summed counts."""
     output = (
-        appearances(player_statistics)
+        appearances(lines)
         .where(F.col("minutes") <= MOST_MINUTES)
         .groupBy("personid")
         .agg(
@@ -35,14 +34,13 @@ def _examples(players: DataFrame, player_statistics: DataFrame) -> DataFrame:
     trains = (F.size(flagged) == 1) & (F.col("player_id") % HOLD_OUT_ONE_IN != 0)
     sizes = [F.when(F.col(name).between(*bounds), F.col(name)).alias(name) for name, bounds in CREDIBLE_SIZES.items()]
     return (
-        current_players(players)
-        .where(F.size(flagged) <= 1)
+        players.where(F.size(flagged) <= 1)
         .select("personid", F.get(flagged, 0).alias("label"), trains.alias("trains"), *sizes)
         .join(output, "personid", "left")
     )
 
 
-def proposed_positions(players: DataFrame, player_statistics: DataFrame) -> DataFrame:
+def proposed_positions(players: DataFrame, lines: DataFrame) -> DataFrame:
     """A position for each player who has none, and for a held-out fifth of those who have exactly one.
 
     The model is a multinomial logistic regression. A missing size is taken as the training players'
@@ -51,7 +49,7 @@ def proposed_positions(players: DataFrame, player_statistics: DataFrame) -> Data
     inputs = (*CREDIBLE_SIZES, *STYLE_COUNTS, "minutes", "label")
     trained = {name: F.when(F.col("trains"), F.col(name)) for name in inputs}
     examples, usual = materialize_with(
-        _examples(players, player_statistics),
+        _examples(players, lines),
         lowest_label=F.zeroifnull(F.min(trained["label"])),
         highest_label=F.zeroifnull(F.max(trained["label"])),
         **{name: F.zeroifnull(F.avg(trained[name])) for name in CREDIBLE_SIZES},
@@ -76,5 +74,10 @@ def proposed_positions(players: DataFrame, player_statistics: DataFrame) -> Data
 
 
 def position_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn playing positions from body size and box scores, and propose one for players without."""
-    return proposed_positions(*read_tables(spark, data_dir, "players", "player_statistics"))
+    """Learn playing positions from body size and box scores, and propose one for players without.
+
+    A fifth of the players with a position is kept out of training and listed with its ``label``, to show
+    how often the proposals are right.
+    """
+    current = Current(spark, data_dir)
+    return proposed_positions(current.players, current.lines)

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from hooplake.functions.nulls import total
 from hooplake.operators.joins import lookup
 from hooplake.operators.linear import Progress, conjugate_gradient
-from hooplake.plans.current import appearances, by_side, results
-from hooplake.sources.history import read_table, read_tables
+from hooplake.plans.current import Current, appearances, by_side, results
 from hooplake.sources.scratch import materialize
 
 AVERAGE_RATING = 100
@@ -48,13 +47,13 @@ def margin_ratings(games: DataFrame) -> DataFrame:
     return records.join(strengths.select(*team, (AVERAGE_RATING + F.col("solution")).alias("rating")), team)
 
 
-def impact_ratings(player_statistics: DataFrame, games: DataFrame) -> DataFrame:
+def impact_ratings(lines: DataFrame, games: DataFrame) -> DataFrame:
     """Each player's effect on the margin per 40 minutes, by a ridge regression over all results."""
     margin = F.col("homescore").cast("double") - F.col("awayscore")
     decided = results(games).select("gameid", "hometeamid", "awayteamid", margin.alias("margin"))
     sign = F.when(F.col("teamid") == F.col("hometeamid"), 1).when(F.col("teamid") == F.col("awayteamid"), -1)
     stints = materialize(
-        lookup(appearances(player_statistics), decided, "gameid", "inner")
+        lookup(appearances(lines), decided, "gameid", "inner")
         .where(sign.isNotNull())
         .select("gameid", "personid", "margin", (sign * F.col("minutes") / GAME_MINUTES).alias("share"))
     )
@@ -85,10 +84,17 @@ def impact_ratings(player_statistics: DataFrame, games: DataFrame) -> DataFrame:
 
 
 def team_margin_rating(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rate each team per season by its scoring margin, adjusted for its opponents; 100 is average."""
-    return margin_ratings(read_table(spark, data_dir, "games"))
+    """Rate each team per season by its scoring margin, adjusted for its opponents; 100 is average.
+
+    The difference between two teams' ratings is the margin to expect between them on neutral ground.
+    """
+    return margin_ratings(Current(spark, data_dir).games)
 
 
 def player_impact_rating(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each player's effect on the final margin, adjusted for teammates and opponents."""
-    return impact_ratings(*read_tables(spark, data_dir, "player_statistics", "games"))
+    """Estimate each player's effect on the final margin, adjusted for teammates and opponents.
+
+    It credits what box scores miss, such as defence. Players with few minutes are drawn toward zero.
+    """
+    current = Current(spark, data_dir)
+    return impact_ratings(current.lines, current.games)

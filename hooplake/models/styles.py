@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from hooplake.marts.players import QUALIFYING_GAMES, per_36
 from hooplake.operators.neighbors import nearest_neighbors
-from hooplake.plans.current import appearances
-from hooplake.sources.history import read_table
+from hooplake.plans.current import Current, appearances
 from hooplake.sources.scratch import materialize_with
 
 STYLE_COUNTS = (
@@ -24,10 +23,10 @@ ARCHETYPES = 6
 CLUSTERING_SEED = 7
 
 
-def style_profiles(player_statistics: DataFrame) -> DataFrame:
+def style_profiles(lines: DataFrame) -> DataFrame:
     """Each player with ten appearances, and a ``vector`` of standardized rates per 36 minutes."""
     rates, figures = materialize_with(
-        appearances(player_statistics)
+        appearances(lines)
         .groupBy("personid")
         .agg(F.count("*").alias("games_played"), *[per_36(name).alias(name) for name in STYLE_COUNTS])
         .where(F.col("games_played") >= QUALIFYING_GAMES),
@@ -65,10 +64,17 @@ def archetypes(profiles: DataFrame) -> DataFrame:
 
 
 def similar_players(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find for each player the five others with the most similar per-minute profile."""
-    return most_similar(style_profiles(read_table(spark, data_dir, "player_statistics")))
+    """Find for each player the five others with the most similar per-minute profile.
+
+    It suggests replacements and comparisons. Only players with ten appearances have a profile; the search
+    is exact.
+    """
+    return most_similar(style_profiles(Current(spark, data_dir).lines))
 
 
 def player_archetypes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cluster the players into six playing styles by their per-minute profile."""
-    return archetypes(style_profiles(read_table(spark, data_dir, "player_statistics")))
+    """Cluster the players into six playing styles by their per-minute profile.
+
+    The numbers of the styles mean nothing. A large ``distance`` marks a player who fits none well.
+    """
+    return archetypes(style_profiles(Current(spark, data_dir).lines))

@@ -1,10 +1,12 @@
 """The present state of lines, games and players, typed, for reports and models to build on.
 
-These match on the exact text of natural ids, so hash collisions cannot mix rows up. A row is
-*current* if it is the newest of its key. Spark reads and parses only the columns a caller uses.
+A row is *current* if it is the newest of its natural key. Ids match as exact text here, so hash
+collisions cannot mix rows up. Spark reads and parses only the columns that a caller uses.
 """
 
-from pyspark.sql import Column, DataFrame
+from functools import cached_property, partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hooplake.functions.casts import as_count, as_date, as_number, is_finite
@@ -12,7 +14,11 @@ from hooplake.functions.dates import RUN_DATE, season_of
 from hooplake.operators.joins import lookup
 from hooplake.operators.latest import latest_per_key
 from hooplake.plans.entities import PLAYER, is_win
+from hooplake.session import run_together
 from hooplake.sources.exports import BOX_SCORE_COUNTS
+from hooplake.sources.files import Location
+from hooplake.sources.history import read_table, table_path
+from hooplake.sources.warehouse import Table, Warehouse
 
 LINE_KEY = ("gameid", "personid")
 REGULAR_SEASON = "Regular Season"
@@ -25,9 +31,9 @@ def line_figures() -> dict[str, Column]:
     return {"minutes": as_number("numminutes"), **{name: as_count(name) for name in BOX_SCORE_COUNTS}}
 
 
-def current_lines(player_statistics: DataFrame) -> DataFrame:
+def current_lines(history: DataFrame) -> DataFrame:
     """The current box-score line of each player in each game, with ``minutes`` and the counts read."""
-    return latest_per_key(player_statistics, LINE_KEY).select(
+    return latest_per_key(history, LINE_KEY).select(
         "personid",
         "gameid",
         "teamid",
@@ -37,19 +43,9 @@ def current_lines(player_statistics: DataFrame) -> DataFrame:
     )
 
 
-def appearances(player_statistics: DataFrame) -> DataFrame:
-    """The current lines of players who did play: their minutes are finite and above zero."""
-    return current_lines(player_statistics).where((F.col("minutes") > 0) & is_finite("minutes"))
-
-
-def current_players(players: DataFrame) -> DataFrame:
-    """The current row of each player, staged, with its ``personid``."""
-    return PLAYER.stage(latest_per_key(players, ["personid"]), "personid")
-
-
-def current_games(games: DataFrame) -> DataFrame:
+def current_games(history: DataFrame) -> DataFrame:
     """The current row of each game, with its ``game_date``, ``season`` and counts read."""
-    return latest_per_key(games, ["gameid"]).select(
+    return latest_per_key(history, ["gameid"]).select(
         "gameid",
         as_date("gamedate").alias("game_date"),
         season_of(as_date("gamedate")).alias("season"),
@@ -61,9 +57,78 @@ def current_games(games: DataFrame) -> DataFrame:
     )
 
 
+def current_players(history: DataFrame) -> DataFrame:
+    """The current row of each player, staged, with its ``personid``."""
+    return PLAYER.stage(latest_per_key(history, ["personid"]), "personid")
+
+
+class Current:
+    """The current ``lines``, ``games`` and ``players`` of a data folder.
+
+    Picking them from the history is the largest cost of most reports. :meth:`store` pays it once for
+    all of them: a stored snapshot is read instead, for as long as its history table has not changed.
+    """
+
+    _PICKERS = {"player_statistics": current_lines, "games": current_games, "players": current_players}
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self._spark = spark
+        self._data_dir = data_dir
+
+    @cached_property
+    def lines(self) -> DataFrame:
+        return self._read("player_statistics")
+
+    @cached_property
+    def games(self) -> DataFrame:
+        return self._read("games")
+
+    @cached_property
+    def players(self) -> DataFrame:
+        return self._read("players")
+
+    def store(self) -> list[str]:
+        """Write the snapshots that are missing or out of date, and return the names of their history tables."""
+        outdated = [name for name in self._PICKERS if not self._is_stored(name)]
+        run_together(self._spark, [partial(self._store, name) for name in outdated])
+        return outdated
+
+    def _store(self, name: str) -> None:
+        # The stamp is taken first, so that rows added meanwhile leave the snapshot out of date.
+        stamp = self._stamp(name)
+        self._snapshot(name).replace(self._pick(name), partition_by=None, origin=stamp)
+
+    def _read(self, name: str) -> DataFrame:
+        return self._snapshot(name).read() if self._is_stored(name) else self._pick(name)
+
+    def _pick(self, name: str) -> DataFrame:
+        return self._PICKERS[name](read_table(self._spark, self._data_dir, name))
+
+    def _is_stored(self, name: str) -> bool:
+        snapshot = self._snapshot(name)
+        return snapshot.exists() and snapshot.came_from(self._stamp(name))
+
+    def _snapshot(self, name: str) -> Table:
+        return Warehouse(self._spark, self._data_dir).table(f"current.{name}")
+
+    def _stamp(self, name: str) -> str:
+        return Location.of(self._spark, table_path(self._data_dir, name)).stamp()
+
+
+def appearances(lines: DataFrame) -> DataFrame:
+    """Those current lines whose player did play: the minutes are finite and above zero."""
+    return lines.where((F.col("minutes") > 0) & is_finite("minutes"))
+
+
+def dated_appearances(lines: DataFrame, games: DataFrame) -> DataFrame:
+    """The appearances whose current game has a date, with that date, the season and the game type."""
+    calendar = games.where(F.col("game_date").isNotNull()).select("gameid", "game_date", "season", "gametype")
+    return lookup(appearances(lines), calendar, "gameid", "inner")
+
+
 def results(games: DataFrame) -> DataFrame:
-    """The current games that have a date, two different teams and a winner."""
-    return current_games(games).where(
+    """Those current games that have a date, two different teams and a winner."""
+    return games.where(
         F.col("game_date").isNotNull()
         & (F.col("hometeamid") != F.col("awayteamid"))
         & (F.col("homescore") != F.col("awayscore"))
@@ -85,10 +150,3 @@ def by_side(games: DataFrame) -> DataFrame:
     sides = F.inline(F.array(seen_by("home", "away"), seen_by("away", "home")))
     margin = F.col("scored").cast("bigint") - F.col("conceded")
     return games.select("gameid", "game_date", "season", "gametype", sides).withColumn("margin", margin)
-
-
-def dated_appearances(player_statistics: DataFrame, games: DataFrame) -> DataFrame:
-    """The appearances whose current game has a date, with that date, the season and the game type."""
-    dated = current_games(games).where(F.col("game_date").isNotNull())
-    calendar = dated.select("gameid", "game_date", "season", "gametype")
-    return lookup(appearances(player_statistics), calendar, "gameid", "inner")

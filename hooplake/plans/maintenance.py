@@ -1,7 +1,7 @@
-"""Upkeep of stored tables: emptying the quarantine and compacting small files."""
+"""Upkeep of stored tables: emptying the quarantine, compacting small files and finding old ones."""
 
-from collections import Counter
 from datetime import date
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,6 +16,8 @@ from hooplake.plans.rebuild import merge_history, staged_history
 from hooplake.sources.scratch import materialize, work_folder
 from hooplake.sources.warehouse import Table, Warehouse
 
+SMALL_FILE_BYTES = 16 * 1024 * 1024
+
 
 def recoverable_rows(quarantined: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """Per key, the latest quarantined row whose copies all agree and that no later run overtook."""
@@ -52,20 +54,35 @@ def recover_quarantined(target: Table, key: str) -> int:
 
 
 def compact(table: Table) -> list[date]:
-    """Rewrite, in files of even size, the run dates that several writes added to; return those dates."""
+    """Rewrite the run dates that lie in several small files as fewer, of even size; return those dates."""
     base = table.require()
-    if base.partition_by != RUN_DATE:
-        return []
-    writes = Counter(folder.rpartition("=")[2] for folder in base.folders)
-    scattered = sorted(date.fromisoformat(day) for day, count in writes.items() if count > 1 and day[0].isdigit())
-    if scattered:
-        rows = table.read(base).where(F.col(RUN_DATE).isin(scattered))
-        table.revise(base, add=rows.hint("rebalance", RUN_DATE), drop=scattered)
-    return scattered
+
+    def is_fragmented(day: date) -> bool:
+        folders = [table.data / folder for folder in base.folders_of([day])]
+        files = sum(folder.file_count() for folder in folders)
+        return files > 1 and sum(folder.size() for folder in folders) / files < SMALL_FILE_BYTES
+
+    if days := list(filter(is_fragmented, base.stored_dates())):
+        rows = table.read(base).where(F.col(RUN_DATE).isin(days))
+        table.revise(base, add=rows.hint("rebalance", RUN_DATE), drop=days)
+    return days
+
+
+def unused_folders(table: Table, keep_versions: int) -> list[str]:
+    """Data folders that none of the latest versions needs, for a retention policy to remove.
+
+    A write that is still running is among them, so ask while the table is at rest.
+    """
+    needed = {folder for version in islice(table.lineage(), max(keep_versions, 1)) for folder in version.folders}
+    return [str(table.data / folder) for folder in table.written_folders() if folder not in needed]
 
 
 def quarantine_recovery(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Build the production game table, then apply the quarantined rows that were mere exact repeats."""
+    """Build the production game table, then apply the quarantined rows that were mere exact repeats.
+
+    Returns the table as it stands afterwards. What is left in quarantine are the games sent with
+    conflicting values.
+    """
     staged = staged_history(GAME, spark, data_dir)
     target = Warehouse(spark, warehouse).table(f"{PROD}.{GAME.name}")
     merge_history(staged, target, GAME.key)

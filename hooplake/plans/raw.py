@@ -84,7 +84,10 @@ def summarize_columns(table: Table, run_date: date) -> DataFrame:
 
 
 def raw_load_player_statistics(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Load the latest landed box-score file as a raw table and return its known columns."""
+    """Load the latest landed box-score file as a raw table and return its known columns.
+
+    Every value stays text, so nothing is lost before staging has looked at it. The table is replaced whole.
+    """
     name = PLAYER_STATISTICS.name
     records = read_table(spark, data_dir, "landing_records")
     target = Warehouse(spark, warehouse).table(f"{RAW}.{name}")
@@ -94,7 +97,11 @@ def raw_load_player_statistics(spark: SparkSession, data_dir: str, warehouse: st
 
 
 def raw_load_all_tables(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Load the five files of the latest complete delivery and summarize every column they brought."""
+    """Load the five files of the latest complete delivery and summarize every column they brought.
+
+    The tables take whatever columns the headers name, new ones included. Each column's row says how many
+    rows fill it and with how many characters.
+    """
     records = read_table(spark, data_dir, "landing_records")
     latest = landed_dates(records)[-1:]
     if not latest:
@@ -104,7 +111,11 @@ def raw_load_all_tables(spark: SparkSession, data_dir: str, warehouse: str | Non
 
 
 def raw_load_multiline(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Reload the player files of all run dates with standard quoting, which keeps odd names whole."""
+    """Reload the player files of all run dates with standard quoting, which keeps odd names whole.
+
+    The daily load splits a name that holds a line break and leaves doubled quotes as they are. This table
+    has one row per record instead, each read by the header of its own file.
+    """
     records = read_table(spark, data_dir, "landing_records")
     players = export_records(records_named(records, PLAYERS.name))
     headers = headers_by_table(players).get(PLAYERS.name, [",".join(PLAYERS.columns)])

@@ -68,22 +68,37 @@ def _upserted(entity: Entity, spark: SparkSession, data_dir: str, warehouse: str
 
 
 def prod_upsert_teams(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Bring the production team table up to date by merging each run date on ``team_id``."""
+    """Bring the production team table up to date by merging each run date on ``team_id``.
+
+    A stored team that one date stages under two names is ambiguous: it stays as it was, and both rows go to
+    quarantine. Returns the table.
+    """
     return _upserted(TEAM, spark, data_dir, warehouse)
 
 
 def prod_upsert_games(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Bring the production game table up to date by merging each run date on ``game_id``."""
+    """Bring the production game table up to date by merging each run date on ``game_id``.
+
+    A corrected game replaces the stored one whole and moves to the partition of the correction. Returns the
+    table.
+    """
     return _upserted(GAME, spark, data_dir, warehouse)
 
 
 def prod_upsert_player_stats(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Bring the production box-score table up to date by merging each run date on ``id``."""
+    """Bring the production box-score table up to date by merging each run date on ``id``.
+
+    The key is the hash of player and game together, and all lines that lack either share one. Returns the
+    table.
+    """
     return _upserted(GAME_STAT, spark, data_dir, warehouse)
 
 
 def prod_upsert_players(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Bring the production player table up to date by merging each run date on ``player_id``."""
+    """Bring the production player table up to date by merging each run date on ``player_id``.
+
+    A player whom later exports no longer list stays, under the last run date that did. Returns the table.
+    """
     return _upserted(PLAYER, spark, data_dir, warehouse)
 
 
@@ -97,7 +112,11 @@ def upsert_nullable_key(spark: SparkSession, data_dir: str, warehouse: str | Non
 
 
 def prod_rollback_last_run(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Bring the production player table up to date, then undo the merge of the latest run date."""
+    """Bring the production player table up to date, then undo the merge of the latest run date.
+
+    This is the way back from a bad export. The earlier version's files are still there, so no raw row is
+    read again and readers switch to it all at once.
+    """
     staged = staged_history(PLAYER, spark, data_dir)
     target = Warehouse(spark, warehouse).table(f"{PROD}.{PLAYER.name}")
     merge_history(staged, target, PLAYER.key)
@@ -132,7 +151,11 @@ def prod_first_load(spark: SparkSession, data_dir: str, warehouse: str | None =
 
 
 def upsert_strict_refusal(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Build the four production tables all or nothing per run date, and report each outcome."""
+    """Build the four production tables all or nothing per run date, and report each outcome.
+
+    This is how SQL ``MERGE`` behaves: one ambiguous key and nothing of the date is stored. The report shows
+    how many dates that policy would cost.
+    """
     store = Warehouse(spark, warehouse)
 
     def outcomes(entity: Entity) -> DataFrame:
@@ -148,7 +171,11 @@ def upsert_strict_refusal(spark: SparkSession, data_dir: str, warehouse: str | N
 
 
 def upsert_latest_wins(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Keep one newest row per game, applying the run dates in the order in which they landed."""
+    """Keep one newest row per game, applying the run dates in the order in which they landed.
+
+    Unlike the daily merge it has no ambiguous keys, and an old export that lands late cannot overwrite a
+    newer one.
+    """
     staged = GAME.stage(GAME.history(spark, data_dir), "row_id")
     target = Warehouse(spark, warehouse).table(f"{PROD}.game_latest")
     first_rows = dict(staged.groupBy(RUN_DATE).agg(F.min("row_id")).collect())

@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from hooplake.functions.dates import RUN_DATE
 from hooplake.functions.keys import wide_key
 from hooplake.operators.latest import latest_per_key
+from hooplake.plans.current import LINE_KEY
 from hooplake.plans.entities import GAME_STAT
 from hooplake.plans.layers import PROD
 from hooplake.plans.production import quarantine_of
 from hooplake.session import run_together
+from hooplake.sources.history import run_dates
 from hooplake.sources.warehouse import Table, Warehouse
 
 
@@ -24,12 +26,11 @@ def rekey_lines(raw: DataFrame, target: Table, key_map: Table) -> None:
 
     Rows that lack an id cannot be given a key of their own and go to quarantine.
     """
-    lines = GAME_STAT.stage(latest_per_key(raw, ["gameid", "personid"]), *GAME_STAT.ids)
+    lines = GAME_STAT.stage(latest_per_key(raw, LINE_KEY), *GAME_STAT.ids)
     rekeyed = lines.withColumns({"id": wide_key(*GAME_STAT.ids), "old_id": F.col("id")})
     keyless = raw.where(F.col("personid").isNull() | F.col("gameid").isNull())
-    run_together(
-        raw.sparkSession, [partial(target.replace, rekeyed), partial(quarantine_of(target).replace, keyless)]
-    )
+    days, contents = run_dates(raw), {target: rekeyed, quarantine_of(target): keyless}
+    run_together(raw.sparkSession, [partial(table.replace, rows, run_dates=days) for table, rows in contents.items()])
 
     # Lines are distinct by now, so only true hash collisions share a window.
     was_shared = F.count("*").over(Window.partitionBy("old_id")) > 1
@@ -38,7 +39,11 @@ def rekey_lines(raw: DataFrame, target: Table, key_map: Table) -> None:
 
 
 def rekey_player_stats_64(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Rebuild the box-score table under 64-bit keys and mark the lines that shared a 32-bit one."""
+    """Rebuild the box-score table under 64-bit keys and mark the lines that shared a 32-bit one.
+
+    ``was_shared`` marks the lines that were overwriting each other. The stored key map lets tables that
+    refer to the old keys follow.
+    """
     store = Warehouse(spark, warehouse)
     target, key_map = store.table(f"{PROD}.game_stat_64"), store.table(f"{PROD}.game_stat_key_map")
     rekey_lines(GAME_STAT.history(spark, data_dir), target, key_map)

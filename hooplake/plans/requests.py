@@ -48,13 +48,22 @@ def carry_out(checked: DataFrame, pipeline: Pipeline, landing: Landing, warehous
 
 
 def validate_run_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say for each run request whether its date is well formed and its five files have landed."""
+    """Say for each run request whether its date is well formed and its five files have landed.
+
+    The ``status`` is ``missing_date``, ``bad_date``, ``no_files``, ``incomplete`` or ``ready``. A run
+    replaces raw and staging, so one started for any but the last would leave them empty or at different
+    dates.
+    """
     checked = check_requests(*read_tables(spark, data_dir, "run_requests", "landing_records"))
     return checked.select("request_id", "run_date", "files_found", "status")
 
 
 def replay_run_requests(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Carry out the run requests for games, in request order, and return the production table."""
+    """Carry out the run requests for games, in request order, and return the production table.
+
+    Requests that are not ready are refused. An old date that is asked for late overwrites newer values,
+    exactly as it would have when it was asked for.
+    """
     requests, records = read_tables(spark, data_dir, "run_requests", "landing_records")
     landing, store = land_records(records_named(records, GAME.export.name)), Warehouse(spark, warehouse)
     carry_out(check_requests(requests, records), Pipeline.only(GAME), landing, store)

@@ -58,7 +58,12 @@ def _land_first_and_last(
 
 
 def daily_run(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Run the earliest complete delivery, then the latest, and summarize what each layer holds."""
+    """Run the earliest complete delivery, then the latest, and summarize what each layer holds.
+
+    Both days are landed as CSV files and go through :meth:`Pipeline.run`. The summary has the rows and the
+    sum of their keys per layer, table and run date, which is enough to tell whether two loads stored the
+    same.
+    """
     days, landing = _land_first_and_last(spark, data_dir)
     store = Warehouse(spark, warehouse)
     for day in days:
@@ -67,7 +72,11 @@ def daily_run(spark: SparkSession, data_dir: str, warehouse: str | None = None)
 
 
 def backfill_run_dates(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Run every complete delivery, oldest first, and list each production key with its run date."""
+    """Run every complete delivery, oldest first, and list each production key with its run date.
+
+    This is how an empty warehouse is filled. A day that lacks a file is skipped whole, so the four tables
+    always stand at the same date. ``row_count`` is how often the key is stored.
+    """
     records = read_table(spark, data_dir, "landing_records")
     landing, store = land_records(records), Warehouse(spark, warehouse)
     if days := landing.run_dates():
@@ -84,7 +93,11 @@ def backfill_run_dates(spark: SparkSession, data_dir: str, warehouse: str | None
 
 
 def rerun_same_date(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Load the earliest box-score file, the latest and the latest again; the repeat changes no row."""
+    """Load the earliest box-score file, the latest and the latest again; the repeat changes no row.
+
+    Schedulers retry, so a repeat must be harmless. All three runs replace raw and staging and merge into
+    the stored production table, which is returned.
+    """
     pipeline, store = Pipeline.only(GAME_STAT), Warehouse(spark, warehouse)
     days, landing = _land_first_and_last(spark, data_dir, pipeline.exports)
     for day in days + days[-1:]:
@@ -93,7 +106,11 @@ def rerun_same_date(spark: SparkSession, data_dir: str, warehouse: str | None =
 
 
 def resume_stopped_run(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Rehearse recovery: stop the latest run after two of its merges, resume it and return the players."""
+    """Rehearse recovery: stop the latest run after two of its merges, resume it and return the players.
+
+    The earliest delivery is run in full first. The resumed run knows nothing but what is stored: it sees
+    from the tables which steps are done, and makes only the two merges that are not.
+    """
     days, landing = _land_first_and_last(spark, data_dir)
     pipeline, store = Pipeline(), Warehouse(spark, warehouse)
     if days:

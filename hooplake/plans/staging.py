@@ -59,27 +59,44 @@ def _stage_latest(entity: Entity, spark: SparkSession, data_dir: str, warehouse:
 
 
 def stage_teams(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Stage each distinct team, name and city among the latest run date's per-game team rows."""
+    """Stage each distinct team, name and city among the latest run date's per-game team rows.
+
+    A team that was renamed, moved or misspelled has several rows under one ``team_id``.
+    """
     return _stage_latest(TEAM, spark, data_dir, warehouse)
 
 
 def stage_games(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Stage the latest run date's games, with hashed game and team keys."""
+    """Stage the latest run date's games, with hashed game and team keys.
+
+    Every raw row stays, repeats included. A date or attendance that cannot be read becomes null.
+    """
     return _stage_latest(GAME, spark, data_dir, warehouse)
 
 
 def stage_player_stats(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Stage the latest run date's box-score lines, keyed by player and game together."""
+    """Stage the latest run date's box-score lines, keyed by player and game together.
+
+    Every raw row stays, repeats included. Figures that cannot be read become null, and only a ``win`` of
+    exactly ``1`` is a win.
+    """
     return _stage_latest(GAME_STAT, spark, data_dir, warehouse)
 
 
 def stage_players(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Stage the latest run date's players, with full names, metric sizes and position lists."""
+    """Stage the latest run date's players, with full names, metric sizes and position lists.
+
+    The ``is_`` flags accept any spelling of true, while ``playing_positions`` lists only those written
+    ``True``.
+    """
     return _stage_latest(PLAYER, spark, data_dir, warehouse)
 
 
 def stage_sql_template(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Stage the latest team histories, which no entity reads, through a SQL template."""
+    """Stage the latest team histories, which no entity reads, through a SQL template.
+
+    It is the worked example of :func:`stage_with_sql`, by which a new table needs no code.
+    """
     histories = read_table(spark, data_dir, TEAM_HISTORIES.history)
     days = run_dates(histories)
     if not days:

@@ -7,8 +7,8 @@ from hooplake.functions.casts import as_count
 from hooplake.functions.dates import RUN_DATE
 from hooplake.operators.joins import lookup
 from hooplake.operators.shapes import union_all
-from hooplake.plans.current import by_side, current_games, current_lines, results
-from hooplake.sources.history import read_tables
+from hooplake.plans.current import Current, by_side, current_games, results
+from hooplake.sources.history import read_table, read_tables
 
 
 def _line_deliveries(player_statistics: DataFrame) -> DataFrame:
@@ -49,19 +49,15 @@ def unknown_ids(
     return counted.join(delivered.select(key).distinct(), key, "left_anti")
 
 
-def score_differences(games: DataFrame, team_statistics: DataFrame, player_statistics: DataFrame) -> DataFrame:
+def score_differences(games: DataFrame, team_statistics: DataFrame, lines: DataFrame) -> DataFrame:
     """The sides of current games whose three accounts of the score are not all there and equal."""
     side = ["gameid", "teamid"]
     newest_highest = F.max(F.struct(RUN_DATE, as_count("teamscore").alias("score")))
     by_team = team_statistics.groupBy(side).agg(newest_highest["score"].alias("team_score"))
-    by_lines = (
-        current_lines(player_statistics)
-        .groupBy(side)
-        .agg(F.sum("points").alias("line_points"), F.count("*").alias("line_count"))
-    )
+    by_lines = lines.groupBy(side).agg(F.sum("points").alias("line_points"), F.count("*").alias("line_count"))
     agree = (F.col("game_score") == F.col("team_score")) & (F.col("game_score") == F.col("line_points"))
     return (
-        by_side(current_games(games))
+        by_side(games)
         .withColumnRenamed("scored", "game_score")
         .join(by_team, side, "left")
         .join(by_lines, side, "left")
@@ -71,7 +67,7 @@ def score_differences(games: DataFrame, team_statistics: DataFrame, player_stati
     )
 
 
-def result_conflicts(player_statistics: DataFrame, games: DataFrame) -> DataFrame:
+def result_conflicts(lines: DataFrame, games: DataFrame) -> DataFrame:
     """Per result and team: how many current lines name a team that did not play, or have the wrong outcome."""
     team, home_won = F.col("teamid"), F.col("homescore") > F.col("awayscore")
     won = F.when(team == F.col("hometeamid"), home_won).when(team == F.col("awayteamid"), ~home_won)
@@ -81,7 +77,7 @@ def result_conflicts(player_statistics: DataFrame, games: DataFrame) -> DataFram
         .when(~won & F.col("is_win"), "loss_marked_as_win")
     )
     return (
-        lookup(current_lines(player_statistics), results(games).drop(RUN_DATE), "gameid", "inner")
+        lookup(lines, results(games).drop(RUN_DATE), "gameid", "inner")
         .where(problem.isNotNull())
         .groupBy("gameid", "teamid", problem.alias("problem"))
         .agg(F.count("*").alias("line_count"))
@@ -100,21 +96,34 @@ def arrival_lags(player_statistics: DataFrame, games: DataFrame) -> DataFrame:
 
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the players, games and teams that are referred to but were never delivered."""
+    """List the players, games and teams that are referred to but were never delivered.
+
+    Inner joins drop such rows without a trace. One row per relation and missing id, with the current rows
+    that refer to it.
+    """
     tables = read_tables(spark, data_dir, "player_statistics", "games", "players", "team_statistics")
     return unknown_ids(*tables)
 
 
 def score_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the scores that differ between the game file, the team file and the players' lines."""
-    return score_differences(*read_tables(spark, data_dir, "games", "team_statistics", "player_statistics"))
+    """List the scores that differ between the game file, the team file and the players' lines.
+
+    One row per side of a game. A score that one of the three lacks counts as a difference.
+    """
+    current = Current(spark, data_dir)
+    return score_differences(current.games, read_table(spark, data_dir, "team_statistics"), current.lines)
 
 
 def line_result_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the lines whose team or win flag contradicts their game's result, which distorts players' records."""
-    return result_conflicts(*read_tables(spark, data_dir, "player_statistics", "games"))
+    current = Current(spark, data_dir)
+    return result_conflicts(current.lines, current.games)
 
 
 def late_arriving_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how many days box-score lines arrive after, or before, the row of their game."""
+    """Measure how many days box-score lines arrive after, or before, the row of their game.
+
+    It tells how long a report should wait for a game to be complete. ``lag_days`` is null where the game
+    never came.
+    """
     return arrival_lags(*read_tables(spark, data_dir, "player_statistics", "games"))

@@ -92,17 +92,29 @@ def _comma_count(text: str) -> Column:
 
 
 def landing_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show for every day which of the five files landed, and their size against the delivery before."""
+    """Show for every day which of the five files landed, and their size against the delivery before.
+
+    Days without any file are listed too. A gap or a file that has shrunk can be chased up before the load
+    runs.
+    """
     return delivery_calendar(read_table(spark, data_dir, "landing_records"))
 
 
 def landing_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the header changes between deliveries, which the raw load accepts without a word."""
+    """Report the header changes between deliveries, which the raw load accepts without a word.
+
+    One row per file and column that changed. A dropped column matters most, since staging turns it into
+    nulls.
+    """
     return header_changes(read_table(spark, data_dir, "landing_records"))
 
 
 def landing_malformed_records(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Put the landed records that are not well-formed CSV in quarantine, each with its problem."""
+    """Put the landed records that are not well-formed CSV in quarantine, each with its problem.
+
+    The problem is the first that applies of ``blank``, ``line_break``, ``inner_quote``, ``short`` and
+    ``long``.
+    """
     target = Warehouse(spark, warehouse).table(f"{QUARANTINE}.landing_record")
     target.replace(malformed_records(read_table(spark, data_dir, "landing_records")), partition_by=None)
     return target.read()

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from hooplake.functions.dates import RUN_DATE
 from hooplake.functions.keys import wide_key
-from hooplake.plans.current import dated_appearances
-from hooplake.sources.history import read_table, read_tables
+from hooplake.plans.current import Current, dated_appearances
+from hooplake.sources.history import read_table
 
 # Sketches are merged in this many lanes first, so that no task receives one from every map task.
 MERGE_LANES = 256
@@ -51,10 +51,10 @@ def estimate_distinct_keys(player_statistics: DataFrame) -> DataFrame:
     )
 
 
-def estimate_quantiles(player_statistics: DataFrame, games: DataFrame) -> DataFrame:
+def estimate_quantiles(lines: DataFrame, games: DataFrame) -> DataFrame:
     """The median and upper percentiles of minutes, points and assists in each season's appearances."""
     stats = ["minutes", "points", "assists"]
-    values = dated_appearances(player_statistics, games).unpivot("season", stats, "stat", "value")
+    values = dated_appearances(lines, games).unpivot("season", stats, "stat", "value")
     quantiles = F.percentile_approx("value", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
         values.where(F.col("value").isNotNull())
@@ -90,16 +90,27 @@ def estimate_hot_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate per run date how many distinct lines, players and games have been delivered."""
+    """Estimate per run date how many distinct lines, players and games have been delivered.
+
+    The rows are read once and only sketches are shuffled, so it can run after every load.
+    """
     return estimate_distinct_keys(read_table(spark, data_dir, "player_statistics"))
 
 
 def approx_stat_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median, 90th and 99th percentile of minutes, points and assists per season."""
-    return estimate_quantiles(*read_tables(spark, data_dir, "player_statistics", "games"))
+    """Estimate the median, 90th and 99th percentile of minutes, points and assists per season.
+
+    Each estimate is a value that occurs, within a thousandth of the rows of the true quantile.
+    """
+    current = Current(spark, data_dir)
+    return estimate_quantiles(current.lines, current.games)
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spot the ids that take an outsized share of the box-score rows, such as fillers."""
+    """Spot the ids that take an outsized share of the box-score rows, such as fillers.
+
+    These are the keys that unbalance joins. Any id with over 0.2% of the rows is listed, and none with
+    under 0.1%.
+    """
     lines = read_table(spark, data_dir, "player_statistics")
     return estimate_hot_values(lines, ["personid", "gameid", "teamid"])

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH checked AS (
     SELECT *, len(regexp_extract_all(',' || record_text, ',("[^"]*"|[^,]*)'))::INTEGER AS fields, CASE
         WHEN regexp_full_match(record_text, ' *') THEN 'blank'
         WHEN regexp_matches(record_text, '[\r\n]') THEN 'line_break'
@@ -9,4 +9,4 @@ WITH judged AS (
     FROM export_record
 )
 SELECT row_id, file_path, problem, if(problem IN ('short', 'long'), fields, NULL) AS field_count, record_text
-FROM judged WHERE problem IS NOT NULL
+FROM checked WHERE problem IS NOT NULL

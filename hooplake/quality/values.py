@@ -93,7 +93,10 @@ def _by_table(reports: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every text column of the five raw tables per run date, to spot a broken export."""
+    """Profile every text column of the five raw tables per run date, to spot a broken export.
+
+    All figures are exact. Among equally frequent values, the smallest is the ``top_value``.
+    """
     columns = {export.history: export.columns for export in EXPORTS}
     return _by_table(
         {name: profile_columns(read_table(spark, data_dir, name), columns[name]) for name in columns}
@@ -101,14 +104,20 @@ def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cast_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the raw values that staging turns into null or truncates, per column and run date."""
+    """Count the raw values that staging turns into null or truncates, per column and run date.
+
+    Staging never fails on a bad value, so this is where the loss shows. ``first_failed`` gives an example.
+    """
     return _by_table(
         {name: cast_failures(read_table(spark, data_dir, name), READERS[name]) for name in READERS}
     )
 
 
 def flag_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the wins and positions that staging loses because true is spelled another way."""
+    """List the wins and positions that staging loses because true is spelled another way.
+
+    One row per raw cell, such as a ``win`` of ``1.0`` or a ``guard`` of ``true``.
+    """
     return _by_table(
         {name: missed_flags(read_table(spark, data_dir, name), *EXACT_FLAGS[name]) for name in EXACT_FLAGS}
     )

@@ -47,6 +47,9 @@ class Location:
         """The bytes in this file or folder; 0 if there is none."""
         return self._file_system.getContentSummary(self._path).getLength() if self.exists() else 0
 
+    def file_count(self) -> int:
+        return self._file_system.getContentSummary(self._path).getFileCount()
+
     def stamp(self) -> str:
         """Size and modification time, which change when a file is delivered again."""
         return f"{self.size()} bytes at {self._file_system.getFileStatus(self._path).getModificationTime()}"

@@ -18,7 +18,6 @@ from bisect import bisect_left
 from collections.abc import Collection, Iterator, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
-from itertools import islice
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +30,8 @@ from hooplake.sources.files import Location
 from hooplake.sources.scratch import work_folder
 
 WRITE_FOLDER = "_write"
+# A task writes a file for each run date that it holds. Beyond this many, rows are gathered by date first.
+MOST_FILES_PER_TASK = 8
 
 
 @dataclass(frozen=True)
@@ -61,9 +62,13 @@ class Version:
     def schema(self) -> StructType:
         return StructType.fromJson(json.loads(self.schema_json))
 
-    def folders_of(self, partitions: Collection[date]) -> list[str]:
-        """The folders that hold the given partitions."""
-        endings = tuple(f"/{self.partition_by}={value}" for value in partitions)
+    def stored_dates(self) -> list[date]:
+        """The run dates that have a partition, oldest first."""
+        return sorted(map(date.fromisoformat, set(re.findall(rf"/{RUN_DATE}=([\d-]+)", " ".join(self.folders)))))
+
+    def folders_of(self, days: Collection[date]) -> list[str]:
+        """The folders that hold the given run dates."""
+        endings = tuple(f"/{RUN_DATE}={day}" for day in days)
         return [folder for folder in self.folders if folder.endswith(endings)]
 
 
@@ -102,7 +107,7 @@ class Table:
         self.spark = warehouse.spark
         self.namespace = namespace
         self.name = name
-        self._data = warehouse.root / f"{namespace}/{name}/data"
+        self.data = warehouse.root / f"{namespace}/{name}/data"
         self._notes = warehouse.root / f"{namespace}/{name}/versions"
 
     def __str__(self) -> str:
@@ -151,7 +156,7 @@ class Table:
         version = version or self.require()
         if not version.folders:
             return no_rows(self.spark, version.schema)
-        data = str(self._data)
+        data = str(self.data)
         reader = self.spark.read.schema(version.schema).option("basePath", data)
         rows = reader.parquet(*[f"{data}/{folder}" for folder in version.folders])
         return rows.selectExpr(*map(quoted, version.schema.names))
@@ -170,7 +175,7 @@ class Table:
     ) -> None:
         """Create the table or replace it whole, schema included."""
         version = _successor(self.current(), rows.schema, partition_by, run_dates, origin)
-        self.publish(replace(version, folders=self._write(rows, partition_by)))
+        self.publish(replace(version, folders=self._write(rows, partition_by, run_dates)))
 
     def prepare(
         self,
@@ -192,7 +197,7 @@ class Table:
         if add is not None:
             known = {column.name.lower() for column in columns}
             columns += [column for column in add.schema if column.name.lower() not in known]
-            folders += self._write(add, RUN_DATE)
+            folders += self._write(add, RUN_DATE, {*drop, *run_dates})
         return replace(_successor(base, StructType(columns), RUN_DATE, run_dates, origin), folders=folders)
 
     def publish(self, version: Version) -> None:
@@ -215,28 +220,24 @@ class Table:
         earlier = earlier or Version(0, base.schema_json, base.partition_by, [])
         self.publish(replace(earlier, number=base.number + 1))
 
-    def unused_folders(self, keep_versions: int) -> list[str]:
-        """Data folders that none of the latest versions needs, for a retention policy to remove.
-
-        A write that is still running is among them, so ask while the table is at rest.
-        """
-        kept = islice(self.lineage(), max(keep_versions, 1))
-        needed = {folder for version in kept for folder in version.folders}
-        writes = self._data.names(f"{WRITE_FOLDER}=*")
-        written = [folder for write in writes for folder in self._partitions_of(write) or [write]]
-        return [str(self._data / folder) for folder in written if folder not in needed]
+    def written_folders(self) -> list[str]:
+        """Every folder under ``data``, named as in a version, whether or not one lists it."""
+        writes = self.data.names(f"{WRITE_FOLDER}=*")
+        return [folder for write in writes for folder in self._partitions_of(write) or [write]]
 
     def _note(self, number: int) -> Location:
         return self._notes / f"{number}.json"
 
-    def _write(self, rows: DataFrame, partition_by: str | None) -> list[str]:
+    def _write(self, rows: DataFrame, partition_by: str | None, days: Collection[date]) -> list[str]:
         self.warehouse.create_namespace(self.namespace)
+        if partition_by == RUN_DATE and len(days) > MOST_FILES_PER_TASK:
+            rows = rows.hint("rebalance", RUN_DATE)
         write = f"{WRITE_FOLDER}=w{uuid4().hex}"
-        rows.write.parquet(str(self._data / write), partitionBy=partition_by)
+        rows.write.parquet(str(self.data / write), partitionBy=partition_by)
         return self._partitions_of(write) if partition_by else [write]
 
     def _partitions_of(self, write: str) -> list[str]:
-        return [f"{write}/{partition}" for partition in (self._data / write).names("*=*")]
+        return [f"{write}/{partition}" for partition in (self.data / write).names("*=*")]
 
 
 def _successor(

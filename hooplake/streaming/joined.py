@@ -84,7 +84,10 @@ def _changed_pairs(line_side: Revision, game_side: Revision) -> DataFrame:
 def stream_lines_with_games(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, pace: Pace = UNTIL_CAUGHT_UP
 ) -> DataFrame:
-    """Join the streams of lines and games, whichever arrives first or is corrected later."""
+    """Join the streams of lines and games, whichever arrives first or is corrected later.
+
+    The table has one row per current line whose game has come, with the run date of either side.
+    """
     joined = Warehouse(spark, warehouse).table(f"{LIVE}.line_with_game")
     streams = [stream_table(spark, data_dir, name, pace.files_per_batch) for name in ("player_statistics", "games")]
     follow_lines_with_games(*streams, joined, pace)

@@ -72,7 +72,11 @@ def follow_newest(entity: Entity, raw: DataFrame, target: Table, pace: Pace = UN
 def stream_landing_to_raw(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, pace: Pace = UNTIL_CAUGHT_UP
 ) -> DataFrame:
-    """Load landed records into the five raw tables, and count rows and filled fields per run date."""
+    """Load landed records into the five raw tables, and count rows and filled fields per run date.
+
+    Unlike the daily load it keeps all run dates and does not wait for a delivery to be complete. Each
+    record is parsed by its own header and stored exactly once.
+    """
     store = Warehouse(spark, warehouse)
     follow_landing(stream_table(spark, data_dir, "landing_records", pace.files_per_batch), store, pace)
 
@@ -91,7 +95,10 @@ def stream_landing_to_raw(
 def stream_distinct_teams(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, pace: Pace = UNTIL_CAUGHT_UP
 ) -> DataFrame:
-    """Stage each team row once per run date from the stream of per-game team rows."""
+    """Stage each team row once per run date from the stream of per-game team rows.
+
+    For any one date the table holds what the daily staging step gives.
+    """
     staged = TEAM.project(stream_table(spark, data_dir, TEAM.export.history, pace.files_per_batch))
     target = Warehouse(spark, warehouse).table(f"{LIVE_STAGING}.{TEAM.name}")
     follow_distinct(staged, target, pace)
@@ -101,7 +108,11 @@ def stream_distinct_teams(
 def stream_upsert_player_stats(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, pace: Pace = UNTIL_CAUGHT_UP
 ) -> DataFrame:
-    """Stage box-score lines as they arrive and keep the newest of each in the production table."""
+    """Stage box-score lines as they arrive and keep the newest of each in the production table.
+
+    An older row that arrives late replaces nothing, so the table does not depend on how rows are cut into
+    batches.
+    """
     lines = stream_table(spark, data_dir, GAME_STAT.export.history, pace.files_per_batch)
     target = Warehouse(spark, warehouse).table(f"{LIVE}.{GAME_STAT.name}")
     follow_newest(GAME_STAT, lines, target, pace)

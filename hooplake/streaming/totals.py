@@ -87,7 +87,10 @@ def follow_weekly_attendance(games: DataFrame, totals: Table, pace: Pace = UNTIL
 def stream_player_totals(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, pace: Pace = UNTIL_CAUGHT_UP
 ) -> DataFrame:
-    """Keep live career totals per player, in which a corrected line replaces what it corrects."""
+    """Keep live career totals per player, in which a corrected line replaces what it corrects.
+
+    A line that is sent again adds nothing, and a correction can lower a total.
+    """
     totals = Warehouse(spark, warehouse).table(f"{LIVE}.player_total")
     follow_player_totals(stream_table(spark, data_dir, "player_statistics", pace.files_per_batch), totals, pace)
     return totals.read_or_empty(PLAYER_TOTALS_SCHEMA).withColumnRenamed("row_count", "line_count")
@@ -96,7 +99,10 @@ def stream_player_totals(
 def stream_weekly_attendance(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, pace: Pace = UNTIL_CAUGHT_UP
 ) -> DataFrame:
-    """Keep weekly game counts and attendance while games arrive late or move to another week."""
+    """Keep weekly game counts and attendance while games arrive late or move to another week.
+
+    Weeks start on Monday and go by the date of the game, not of its delivery.
+    """
     totals = Warehouse(spark, warehouse).table(f"{LIVE}.weekly_attendance")
     follow_weekly_attendance(stream_table(spark, data_dir, "games", pace.files_per_batch), totals, pace)
     return (

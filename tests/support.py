@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from hooplake.crosscheck import standalone
 from hooplake.sources.history import SCHEMAS
-from hooplake.sources.warehouse import Table, Version
+from hooplake.sources.warehouse import Table, Version, Warehouse
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -86,6 +86,12 @@ def in_order(rows: DataFrame | Iterable[Sequence]) -> list[tuple]:
     return sorted(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=sort_key)
 
 
+def contents(warehouse: Warehouse) -> dict[str, list[tuple]]:
+    """The rows of every table, by its name."""
+    tables = [table for namespace in warehouse.namespaces() for table in warehouse.tables(namespace)]
+    return {str(table): in_order(table.read()) for table in tables}
+
+
 def assert_same_rows(
     actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence], tolerance: float = 1e-9
 ) -> None:

@@ -14,9 +14,13 @@ from hooplake.sources.records import land_records, landed_dates
 ROOT = Path(__file__).parent.parent
 
 
-def test_every_job_is_listed_with_its_purpose():
-    listed = dict(re.findall(r"^\| \[`(\w+)`\]\S+ \| (.+\.) \|$", (ROOT / "docs/jobs.md").read_text(), re.M))
-    assert listed == {name: purpose(job).replace("``", "`") for name, job in all_jobs().items()}
+def test_every_job_is_listed_with_its_purpose_and_columns(start_job):
+    started = {name: start_job(name, "empty") for name in all_jobs()}
+    listed = re.findall(r"^\| \[`(\w+)`\]\S+ \| (.+) \| (.+) \|$", (ROOT / "docs/jobs.md").read_text(), re.M)
+    assert sorted(listed) == sorted(
+        (name, purpose(job).replace("``", "`"), ", ".join(column for column, _ in started[name].result().columns))
+        for name, job in all_jobs().items()
+    )
 
 
 def test_the_commands_of_the_readme_are_understood():

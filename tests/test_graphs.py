@@ -12,7 +12,7 @@ from hooplake.graphs.duplicates import likely_duplicates
 from hooplake.graphs.partnerships import partnerships
 from hooplake.operators import graph
 from hooplake.operators.graph import connected_components, nearest_sources
-from hooplake.sources.history import read_table
+from hooplake.plans.current import Current, current_players
 from tests.support import ask, assert_same_rows, connect, frame
 
 KINDS = ["small", "awkward"]
@@ -103,7 +103,7 @@ def test_every_kind_of_edit_links_names_of_any_length(spark):
 
     players = [(str(number), f"2000-01-{draw.randint(1, 9):02}", name(), name()) for number in range(300)]
     rows = [dict(zip(("personid", "birthdate", "firstname", "lastname"), player)) for player in players]
-    assert_same_rows(likely_duplicates(frame(spark, "players", rows)), clusters_of(players))
+    assert_same_rows(likely_duplicates(current_players(frame(spark, "players", rows))), clusters_of(players))
 
 
 def chain(spark, length: int):
@@ -125,5 +125,5 @@ def test_a_search_goes_on_beyond_the_levels_that_one_plan_holds(spark, monkeypat
 
 
 def test_partnerships_are_whole_when_teams_and_rosters_are_cut(spark, folders):
-    found = partnerships(read_table(spark, folders["awkward"], "player_statistics"), sheet_lines=3)
+    found = partnerships(Current(spark, folders["awkward"]).lines, sheet_lines=3)
     assert_same_rows(found, connect(folders["awkward"]).execute(statement("teammate_pairs")).fetchall())

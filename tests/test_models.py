@@ -7,13 +7,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hooplake.functions.casts import as_count, as_date
-from hooplake.functions.dates import season_of
 from hooplake.models.anomalies import rank_new_lines
 from hooplake.models.forecasts import attendance_estimates, home_win_probabilities, points_forecasts
 from hooplake.models.positions import proposed_positions
+from hooplake.plans.current import Current, current_games
 from hooplake.sources.exports import BOX_SCORE_COUNTS, POSITIONS
-from hooplake.sources.history import read_table, read_tables
 from tests.support import ask, assert_same_rows, day, frame
 
 KINDS = ["small", "awkward"]
@@ -73,9 +71,9 @@ def test_points_are_forecast_better_than_by_their_mean(job_rows, folders):
 def test_a_win_probability_ignores_scores_of_its_own_day_and_later(spark, job_rows, folders):
     honest = job_rows("home_win_model", "small")
     cut = sorted(row.game_date for row in honest)[len(honest) // 2]
-    is_later = as_date("gamedate") >= cut
+    is_later = F.col("game_date") >= cut
     swaps = {"homescore": "awayscore", "awayscore": "homescore"}
-    games = read_table(spark, folders["small"], "games").withColumns(
+    games = Current(spark, folders["small"]).games.withColumns(
         {own: F.when(is_later, F.col(other)).otherwise(F.col(own)) for own, other in swaps.items()}
     )
     tampered = home_win_probabilities(games).collect()
@@ -86,17 +84,17 @@ def test_a_points_forecast_ignores_points_of_its_own_day_and_later(spark, job_ro
     honest = job_rows("points_forecast", "small")
     cut = sorted(row.game_date for row in honest)[len(honest) // 2]
     is_later = F.col("gameid").isin([row.gameid for row in honest if row.game_date >= cut])
-    lines, games = read_tables(spark, folders["small"], "player_statistics", "games")
-    lines = lines.withColumn("points", (as_count("points") + 9 * is_later.cast("int")).cast("string"))
-    tampered = points_forecasts(lines, games).collect()
+    current = Current(spark, folders["small"])
+    lines = current.lines.withColumn("points", F.col("points") + 9 * is_later.cast("int"))
+    tampered = points_forecasts(lines, current.games).collect()
     assert_same_rows(*[[(*row[:2], row[-1]) for row in rows if row.game_date <= cut] for rows in (tampered, honest)])
 
 
 def test_an_attendance_estimate_ignores_the_latest_season(spark, job_rows, folders):
     honest = job_rows("attendance_model", "small")
-    is_latest = season_of(as_date("gamedate")) == max(row.season for row in honest)
-    games = read_table(spark, folders["small"], "games")
-    tampered = attendance_estimates(games.withColumn("attendance", F.when(is_latest, "5").otherwise(games.attendance)))
+    is_latest = F.col("season") == max(row.season for row in honest)
+    games = Current(spark, folders["small"]).games
+    tampered = attendance_estimates(games.withColumn("attendance", F.when(is_latest, 5).otherwise(games.attendance)))
     assert_same_rows(tampered.select("gameid", "predicted"), [(row.gameid, row.predicted) for row in honest])
 
 
@@ -117,10 +115,10 @@ def test_positions_are_told_far_better_than_by_the_commonest(job_rows, folders):
 
 
 def test_held_out_positions_do_not_affect_a_proposal(spark, job_rows, folders):
-    players, lines = read_tables(spark, folders["small"], "players", "player_statistics")
-    held_out, swaps = F.hash("personid") % 5 == 0, {"guard": "center", "center": "guard"}
+    current = Current(spark, folders["small"])
+    held_out, swaps = F.hash("personid") % 5 == 0, {"is_guard": "is_center", "is_center": "is_guard"}
     swapped = {own: F.when(held_out, F.col(other)).otherwise(F.col(own)) for own, other in swaps.items()}
-    tampered = proposed_positions(players.withColumns(swapped), lines).drop("label")
+    tampered = proposed_positions(current.players.withColumns(swapped), current.lines).drop("label")
     assert_same_rows(tampered, [(row.personid, row.predicted) for row in job_rows("position_classifier", "small")])
 
 
@@ -169,7 +167,7 @@ def test_two_swapped_lines_rank_first_among_the_new(spark):
     impossible = [line("passer", 32, "fieldgoalsmade", 2)]
     lines = frame(spark, "player_statistics", old + sent_again + new + swapped + impossible)
 
-    ranked = rank_new_lines(lines, frame(spark, "games", [])).orderBy("anomaly_rank").collect()
+    ranked = rank_new_lines(lines, current_games(frame(spark, "games", []))).orderBy("anomaly_rank").collect()
     assert [(row.anomaly_rank, row.gameid) for row in ranked] == list(enumerate(["31", "31", "30", "30", "30"], 1))
     assert Counter(row.is_suspect for row in ranked) == {True: 2, False: 3}
     assert {row.personid: row.oddest_figure for row in ranked[:2]} == dict(zip(styles, reversed(styles.values())))

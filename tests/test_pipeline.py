@@ -10,7 +10,7 @@ from hooplake.plans.templates import SqlEntity
 from hooplake.sources.landing import Landing
 from hooplake.sources.warehouse import Warehouse
 from tests.awkward import COLLIDING_IDS
-from tests.support import Stopped, day, deliver, in_order, stopping_at
+from tests.support import Stopped, contents, day, deliver, stopping_at
 
 GAME_TYPE = SqlEntity("game_type", "name", "SELECT DISTINCT gametype AS name, dwh_date FROM {schema}.games")
 PIPELINE = Pipeline(("Games", "Players"), (GAME, PLAYER, GAME_TYPE))
@@ -27,11 +27,6 @@ def landing(spark, tmp_path_factory) -> Landing:
     return Landing(spark, str(root))
 
 
-def contents(warehouse: Warehouse) -> dict[str, list[tuple]]:
-    tables = [table for namespace in warehouse.namespaces() for table in warehouse.tables(namespace)]
-    return {str(table): in_order(table.read()) for table in tables}
-
-
 @pytest.fixture(scope="module")
 def unbroken(spark, landing) -> dict[int, dict]:
     """All tables after each of the complete days, run one by one."""

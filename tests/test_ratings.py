@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from hooplake.models.elo import elo_ratings
-from hooplake.sources.history import read_table
+from hooplake.plans.current import Current
 from tests.support import ask, assert_same_rows
 
 KINDS = ["small", "awkward"]
@@ -31,7 +31,7 @@ def test_elo_ratings(job_rows, folders, kind):
 
 
 def test_elo_ratings_do_not_depend_on_where_blocks_are_cut(spark, folders):
-    ratings = elo_ratings(read_table(spark, folders["awkward"], "games"), block_size=7)
+    ratings = elo_ratings(Current(spark, folders["awkward"]).games, block_size=7)
     assert_same_rows(ratings, elo_game_by_game(folders["awkward"]), tolerance=1e-12)
 
 

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from hooplake.errors import BadDefinition, ConcurrentWrite, MissingTable, Refusal
 from hooplake.operators.shapes import literal_rows
+from hooplake.plans.maintenance import unused_folders
+from hooplake.sources.files import Location
 from hooplake.sources.scratch import SHARED_FOLDER_SETTING, LoopStore, work_folder
 from tests.support import assert_same_rows, day, plan_of
 
@@ -48,7 +50,7 @@ def test_an_unfinished_write_is_never_read_and_is_listed_as_unused(spark, wareho
     unfinished = table.prepare(table.current(), add=dated(spark, 2))
     table.append(dated(spark, 3))
     assert_same_rows(table.read(), dated(spark, 1, 3))
-    (unused,) = table.unused_folders(keep_versions=5)
+    (unused,) = unused_folders(table, keep_versions=5)
     assert unused.endswith(unfinished.folders[-1])
 
 
@@ -82,6 +84,17 @@ def test_a_run_date_filter_prunes_partitions(spark, warehouse):
     assert "PartitionFilters: [isnotnull(dwh_date" in plan_of(table.read().where(F.col("dwh_date") == day(2)))
 
 
+def test_a_write_of_many_run_dates_does_not_scatter_them(spark, warehouse):
+    table, days = warehouse.table("prod.game"), range(1, 11)
+    rows = dated(spark, *days, *days, *days, *days).repartition(4)
+    table.replace(rows, run_dates=list(map(day, days)))
+    assert len(table.read().inputFiles()) == len(days)
+
+
+def test_a_path_below_a_root_keeps_its_scheme(spark):
+    assert str(Location.of(spark, "file:///") / "landing") == "file:/landing"
+
+
 def test_tables_are_found_by_their_exact_name(spark, warehouse):
     assert warehouse.namespaces() == []
     warehouse.table("raw.Games").replace(dated(spark, 1))
