@@ -34,15 +34,15 @@ def margin_ratings(games: DataFrame) -> DataFrame:
     records = meetings.groupBy(team).agg(F.sum("games").alias("games_played"), F.sum("margin").alias("margin_sum"))
 
     def multiply(strengths: DataFrame) -> DataFrame:
-        own = strengths.selectExpr(*team, "diagonal * value AS product")
         met = lookup(meetings, strengths, team, "inner")
-        return own.unionByName(met.selectExpr("season", "opponent AS teamid", "-games * value AS product"))
+        return met.selectExpr("season", "opponent AS teamid", "-games * value AS product")
 
     def is_close(progress: Progress) -> bool:
         # The diagonal outweighs the rest of each row by the prior games, which bounds every error.
         return progress.largest_residual / PRIOR_GAMES <= RATING_TOLERANCE
 
-    system = records.withColumns({"target": F.col("margin_sum"), "diagonal": F.col("games_played") + PRIOR_GAMES})
+    weight = F.col("games_played") + PRIOR_GAMES
+    system = records.withColumns({"target": F.col("margin_sum"), "shift": weight, "diagonal": weight})
     strengths = conjugate_gradient(system, team, multiply, is_close)
     return records.join(strengths.select(*team, (AVERAGE_RATING + F.col("solution")).alias("rating")), team)
 
@@ -61,6 +61,7 @@ def impact_ratings(lines: DataFrame, games: DataFrame) -> DataFrame:
     system = stints.groupBy("personid").agg(
         F.count("*").alias("games_played"),
         F.sum(share * F.col("margin")).alias("target"),
+        F.lit(IMPACT_PENALTY).alias("shift"),
         (F.sum(share * share) + IMPACT_PENALTY).alias("diagonal"),
     )
     unfitted_loss = stints.select("gameid", "margin").distinct().agg(total(F.col("margin") ** 2)).first()[0]
@@ -71,8 +72,7 @@ def impact_ratings(lines: DataFrame, games: DataFrame) -> DataFrame:
             .groupBy("gameid")
             .agg(F.sum(share * F.col("value")).alias("fitted"))
         )
-        credited = lookup(stints, fitted, "gameid", "inner").selectExpr("personid", "share * fitted AS product")
-        return credited.unionByName(impacts.select("personid", (IMPACT_PENALTY * F.col("value")).alias("product")))
+        return lookup(stints, fitted, "gameid", "inner").selectExpr("personid", "share * fitted AS product")
 
     def is_close(progress: Progress) -> bool:
         # No eigenvalue is below the penalty, which bounds how much the loss can still fall.

@@ -30,24 +30,23 @@ def conjugate_gradient(
 ) -> DataFrame:
     """Solve ``A x = b`` for a symmetric positive definite ``A``; return the key and ``solution``.
 
-    ``system`` has one row per unknown: its key, its ``target`` in ``b`` and its ``diagonal`` entry
-    of ``A``. ``multiply`` is given a vector as key, ``diagonal`` and ``value``, and returns rows of
-    key and ``product`` that add up, per key, to ``A`` times that vector.
+    ``A`` is a diagonal matrix plus a sparse one. ``system`` has one row per unknown: its key, its
+    ``target`` in ``b``, its ``shift`` in that diagonal matrix and its whole ``diagonal`` entry of ``A``.
+    ``multiply`` is given a vector as key and ``value``, and returns rows of key and ``product`` that
+    add up, per key, to the sparse matrix times that vector.
 
     This is the diagonally preconditioned method in the form of Chronopoulos and Gear (1989), whose
     inner products all fall at one point of a step. A step is therefore a single Spark query. The
     vectors stay distributed, and only five numbers come back from it.
     """
-    zero = F.lit(0.0)
     state = system.select(
         *key,
-        F.col("target").cast("double"),
-        F.col("diagonal").cast("double"),
+        *[F.col(name).cast("double") for name in ("target", "shift", "diagonal")],
         F.col("target").cast("double").alias("residual"),
-        *[zero.alias(name) for name in ("solution", "direction", "direction_product")],
+        *[F.lit(0.0).alias(name) for name in ("solution", "direction", "direction_product")],
     )
     residual, scaled = F.col("residual"), F.col("residual") / F.col("diagonal")
-    vectors = [total(name).alias(name) for name in [*state.columns, "product"] if name not in key]
+    vectors = [F.sum(name).alias(name) for name in [*state.columns, "product"] if name not in key]
     inner_products = {
         "energy": total(residual * scaled),
         "curvature": total(F.col("product") * scaled),
@@ -57,9 +56,10 @@ def conjugate_gradient(
     }
     store, step, energy_before = LoopStore(), None, None
     while True:
-        terms = multiply(state.select(*key, "diagonal", scaled.alias("value")))
-        with_product = state.unionByName(terms, allowMissingColumns=True).groupBy(*key).agg(*vectors)
-        state, sums = store.advance(with_product, **inner_products)
+        terms = state.withColumn("product", F.col("shift") * scaled).unionByName(
+            multiply(state.select(*key, scaled.alias("value"))), allowMissingColumns=True
+        )
+        state, sums = store.advance(terms.groupBy(*key).agg(*vectors), **inner_products)
         energy, curvature = sums.pop("energy"), sums.pop("curvature")
         if energy == 0 or is_close(Progress(**sums)):
             return state.select(*key, "solution")
@@ -79,4 +79,4 @@ def conjugate_gradient(
                 "solution": F.col("solution") + step * direction,
                 "residual": residual - step * direction_product,
             }
-        ).drop("product")
+        )

@@ -1,8 +1,9 @@
 """The Spark session, the data folders and the job results that the tests share."""
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache, partial
 from pathlib import Path
 
 import pytest
@@ -17,6 +18,11 @@ from tests.awkward import awkward_tables
 from tests.support import Result, plan_of, session_with, write_table
 
 
+def pytest_collection_modifyitems(items):
+    """Tests that wait for job results go last, so that the jobs can run in the background meanwhile."""
+    items.sort(key=lambda item: bool({"job_rows", "job_result"} & set(item.fixturenames)))
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
@@ -69,27 +75,37 @@ def folders(tmp_path_factory) -> dict[str, str]:
 
 
 @pytest.fixture(scope="session")
-def start_job(spark, folders):
-    """Start a named job on a kind of data, once. On tables this small jobs mostly wait, so several run at a time."""
+def job_result(request, spark, folders) -> Iterator[Callable[[str, str], Result]]:
+    """The result of a named job on a kind of data. Each is computed once, and several at a time."""
 
     def run(name: str, kind: str) -> Result:
         rows = all_jobs()[name](spark, folders[kind])
         return Result(rows.dtypes, rows.collect(), plan_of(rows))
 
-    def start(name: str, kind: str):
-        if (name, kind) not in started:
-            started[name, kind] = pool.submit(run, name, kind)
-        return started[name, kind]
-
-    started, pool = {}, ThreadPoolExecutor(6)
-    yield start
+    pool = ThreadPoolExecutor(5)
+    start = cache(partial(pool.submit, run))
+    for name, kind in _job_cases(request):
+        start(name, kind)
+    yield lambda name, kind: start(name, kind).result()
     pool.shutdown(cancel_futures=True)
 
 
+def _job_cases(request) -> list[tuple[str, str]]:
+    """The ``job`` and ``kind`` of each selected test that has both as parameters."""
+    cases = [item.callspec.params for item in request.session.items if hasattr(item, "callspec")]
+    return [(case["job"], case["kind"]) for case in cases if {"job", "kind"} <= case.keys()]
+
+
+@pytest.fixture(scope="session", autouse=True)
+def jobs_started_early(request):
+    if _job_cases(request):
+        request.getfixturevalue("job_result")
+
+
 @pytest.fixture(scope="session")
-def job_rows(start_job) -> Callable[[str, str], list]:
+def job_rows(job_result) -> Callable[[str, str], list]:
     """The rows of a named job on a kind of data."""
-    return lambda name, kind: start_job(name, kind).result().rows
+    return lambda name, kind: job_result(name, kind).rows
 
 
 @pytest.fixture

@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from hooplake.crosscheck import standalone
+from hooplake.crosscheck import standalone, statement_files
 from hooplake.sources.history import SCHEMAS
 from hooplake.sources.warehouse import Table, Version, Warehouse
 
@@ -67,13 +67,19 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for path in Path(data_dir).glob("*.parquet"):
         if path.stem in SCHEMAS:
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
     return connection
 
 
 def ask(data_dir: str, sql: str) -> list[tuple]:
     """Run DuckDB SQL that may use the shared macros and views."""
-    return connect(data_dir).execute(standalone(sql)).fetchall()
+    with connect(data_dir) as connection:
+        return connection.execute(standalone(sql)).fetchall()
+
+
+def expected_rows(data_dir: str, name: str) -> list[tuple]:
+    """The rows of one of the library's statements."""
+    return ask(data_dir, statement_files()[name].read_text())
 
 
 def in_order(rows: DataFrame | Iterable[Sequence]) -> list[tuple]:
@@ -127,12 +133,12 @@ class Stopped(Exception):
 
 
 @contextmanager
-def stopping_at(*table_names: str) -> Iterator[None]:
+def stopping_at(*tables: Table) -> Iterator[None]:
     """Crash whenever a change to one of the tables is written and about to become visible."""
-    publish = Table.publish
+    publish, folders = Table.publish, {str(table.data) for table in tables}
 
     def publish_or_stop(table: Table, version: Version) -> None:
-        if str(table) in table_names:
+        if str(table.data) in folders:
             raise Stopped(f"stopped at {table}")
         publish(table, version)
 

@@ -14,11 +14,10 @@ from hooplake.sources.records import land_records, landed_dates
 ROOT = Path(__file__).parent.parent
 
 
-def test_every_job_is_listed_with_its_purpose_and_columns(start_job):
-    started = {name: start_job(name, "empty") for name in all_jobs()}
+def test_every_job_is_listed_with_its_purpose_and_columns(job_result):
     listed = re.findall(r"^\| \[`(\w+)`\]\S+ \| (.+) \| (.+) \|$", (ROOT / "docs/jobs.md").read_text(), re.M)
     assert sorted(listed) == sorted(
-        (name, purpose(job).replace("``", "`"), ", ".join(column for column, _ in started[name].result().columns))
+        (name, purpose(job).replace("``", "`"), ", ".join(column for column, _ in job_result(name, "empty").columns))
         for name, job in all_jobs().items()
     )
 

@@ -7,13 +7,12 @@ from itertools import combinations
 
 import pytest
 
-from hooplake.crosscheck import statement
 from hooplake.graphs.duplicates import likely_duplicates
 from hooplake.graphs.partnerships import partnerships
 from hooplake.operators import graph
 from hooplake.operators.graph import connected_components, nearest_sources
 from hooplake.plans.current import Current, current_players
-from tests.support import ask, assert_same_rows, connect, frame
+from tests.support import ask, assert_same_rows, expected_rows, frame
 
 KINDS = ["small", "awkward"]
 
@@ -126,4 +125,4 @@ def test_a_search_goes_on_beyond_the_levels_that_one_plan_holds(spark, monkeypat
 
 def test_partnerships_are_whole_when_teams_and_rosters_are_cut(spark, folders):
     found = partnerships(Current(spark, folders["awkward"]).lines, sheet_lines=3)
-    assert_same_rows(found, connect(folders["awkward"]).execute(statement("teammate_pairs")).fetchall())
+    assert_same_rows(found, expected_rows(folders["awkward"], "teammate_pairs"))

@@ -4,7 +4,7 @@ import pytest
 
 from hooplake.crosscheck import statement, statement_files
 from hooplake.jobs import all_jobs
-from tests.support import assert_same_rows, connect
+from tests.support import assert_same_rows, connect, expected_rows
 
 SPARK_TYPES = {
     "VARCHAR": "string",
@@ -16,23 +16,17 @@ SPARK_TYPES = {
 }
 
 
-@pytest.fixture(scope="module")
-def results(request, start_job):
-    """Start the jobs of all selected cases at once."""
-    cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
-    return {(case["name"], case["kind"]): start_job(**case) for case in cases}
-
-
 @pytest.mark.parametrize("kind", ["small", "awkward", "empty"])
-@pytest.mark.parametrize("name", all_jobs())
-def test_job(results, folders, name, kind):
-    columns, rows, plan = results[name, kind].result()
+@pytest.mark.parametrize("job", all_jobs())
+def test_job(job_result, folders, job, kind):
+    columns, rows, plan = job_result(job, kind)
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
     assert "BatchEvalPython" not in plan
-    if name in statement_files():
-        expected = connect(folders[kind]).execute(statement(name))
-        assert columns == [(column, SPARK_TYPES[str(sql_type)]) for column, sql_type, *_ in expected.description]
-        assert_same_rows(rows, expected.fetchall())
+    if job in statement_files():
+        with connect(folders[kind]) as connection:
+            expected = connection.execute(statement(job))
+            assert columns == [(name, SPARK_TYPES[str(sql_type)]) for name, sql_type, *_ in expected.description]
+            assert_same_rows(rows, expected.fetchall())
     elif kind == "empty":
         assert rows == []
 
@@ -41,6 +35,6 @@ def test_job(results, folders, name, kind):
 def test_rekeyed_lines_get_distinct_keys(job_rows, folders, kind):
     rows = [row.asDict() for row in job_rows("rekey_player_stats_64", kind)]
     new_ids = {row.pop("new_id") for row in rows}
-    expected = connect(folders[kind]).execute(statement("lines_with_old_keys")).fetchall()
+    expected = expected_rows(folders[kind], "lines_with_old_keys")
     assert_same_rows([row.values() for row in rows], expected)
     assert len(new_ids - {None}) == len(expected)

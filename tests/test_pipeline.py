@@ -57,7 +57,7 @@ def test_a_run_is_refused_before_any_write(landing, warehouse, run_date, refusal
 @pytest.mark.parametrize("stop", ["raw.Players", "staging.game", "quarantine.prod_game", "prod.game"])
 def test_a_stopped_run_resumes_to_the_tables_of_an_unbroken_one(landing, warehouse, unbroken, stop):
     PIPELINE.run(day(1), landing, warehouse)
-    with stopping_at(stop), pytest.raises(Stopped):
+    with stopping_at(warehouse.table(stop)), pytest.raises(Stopped):
         PIPELINE.run(day(2), landing, warehouse)
     assert all(rows in (unbroken[1].get(name), unbroken[2][name]) for name, rows in contents(warehouse).items())
 

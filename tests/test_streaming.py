@@ -6,14 +6,13 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from hooplake.crosscheck import statement
 from hooplake.jobs import all_jobs
 from hooplake.sources.warehouse import Warehouse
 from hooplake.streaming.joined import stream_lines_with_games
 from hooplake.streaming.runner import Pace
 from hooplake.streaming.totals import stream_weekly_attendance
 from tests.awkward import awkward_tables
-from tests.support import ask, assert_same_rows, connect, day, stopping_at, write_table
+from tests.support import ask, assert_same_rows, day, expected_rows, stopping_at, write_table
 
 # For each stream the table that a batch changes last, or beside others: a stop there leaves it half applied.
 STOPS = {
@@ -34,7 +33,7 @@ def add_file(data: Path, name: str, rows: list[dict]) -> None:
 @pytest.fixture(scope="module")
 def interrupted(spark, tmp_path_factory):
     """Feed every stream a quarter of the awkward rows, crash it on the second, then let it take the rest."""
-    data, root = tmp_path_factory.mktemp("data"), str(tmp_path_factory.mktemp("warehouse"))
+    data, warehouse = tmp_path_factory.mktemp("data"), Warehouse(spark)
 
     def feed(*quarters: int) -> dict:
         for name, rows in awkward_tables().items():
@@ -43,12 +42,12 @@ def interrupted(spark, tmp_path_factory):
                 add_file(data, name, numbered[quarter::4])
         with ThreadPoolExecutor() as pool:
             pace = Pace(files_per_batch=1)
-            return {name: pool.submit(all_jobs()[name], spark, str(data), root, pace) for name in STOPS}
+            return {name: pool.submit(all_jobs()[name], spark, str(data), str(warehouse.root), pace) for name in STOPS}
 
     feed(2)
-    with stopping_at(*STOPS.values()):
+    with stopping_at(*map(warehouse.table, STOPS.values())):
         stopped = feed(0)
-    return str(data), Warehouse(spark, root), stopped, feed(3, 1)
+    return str(data), warehouse, stopped, feed(3, 1)
 
 
 @pytest.mark.parametrize("name", STOPS)
@@ -56,7 +55,7 @@ def test_a_stream_resumes_without_losing_or_doubling_a_row(interrupted, name):
     data, _, stopped, resumed = interrupted
     with pytest.raises(StreamingQueryException, match=f"stopped at {STOPS[name]}"):
         stopped[name].result()
-    assert_same_rows(resumed[name].result(), connect(data).execute(statement(name)).fetchall())
+    assert_same_rows(resumed[name].result(), expected_rows(data, name))
 
 
 def test_records_of_stray_paths_are_set_aside_once(interrupted):
