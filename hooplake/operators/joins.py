@@ -7,11 +7,15 @@ from pyspark.sql import functions as F
 
 from hooplake.functions.nulls import total
 from hooplake.operators.shapes import quoted
+from hooplake.session import splits_skewed_joins
+from hooplake.sources.scratch import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.hooplake.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 # What a key and a few numbers take in a broadcast hash table, beside the key's own bytes.
 ENTRY_OVERHEAD_BYTES = 56
+# A salted key gets a lane for every so many of its rows.
+ROWS_PER_LANE = 5_000_000
 
 
 def lookup(
@@ -20,20 +24,33 @@ def lookup(
     on: str | Sequence[str],
     how: str = "left",
     match_nulls: bool = False,
+    measured_bytes: int | None = None,
 ) -> DataFrame:
     """Join many ``rows`` per key to ``details``, which has one row per key, or a few.
 
-    Adaptive execution splits an oversized partition of a join only if both sides come
-    straight from a shuffle and no later step relies on the join's partitioning. A plain
-    join to a side that was just grouped or deduplicated by the key meets neither condition,
-    so its hot key would go to one task. Null-safe equality partitions on derived values,
-    which gives the join shuffles of its own. Spark still broadcasts a side it finds small.
+    The rows of a hot key are spread over tasks in the first of three ways that applies:
+
+    1. ``details`` is broadcast, if its ``measured_bytes`` are given and within the limit.
+    2. Adaptive execution splits the key's partition, if the session lets it. It does so only for
+       a join with shuffles of its own, which a plain join to a side that was just grouped by the
+       key does not have. Null-safe equality partitions on derived values, so it always has them.
+    3. The key is salted, at the price of a pass to find it.
     """
-    keys = [on] if isinstance(on, str) else list(on)
+    keys, spark = [on] if isinstance(on, str) else list(on), rows.sparkSession
     if not match_nulls:
-        details = details.dropna(subset=keys)
-    aliases = {key: f"_lookup_{key}" for key in keys}
-    same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+        details = details.where(" AND ".join(f"{quoted(key)} IS NOT NULL" for key in keys))
+    if measured_bytes is not None:
+        if _fits(spark, measured_bytes):
+            return null_safe_join(rows, F.broadcast(details), keys, how)
+        details = details.hint("merge")
+    join = null_safe_join if splits_skewed_joins(spark) else _salted_join
+    return join(rows, details, keys, how)
+
+
+def null_safe_join(rows: DataFrame, details: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join on columns of the same names, with null equal to null."""
+    aliases = {key: f"_lookup_{position}" for position, key in enumerate(keys)}
+    same_key = F.expr(" AND ".join(f"{quoted(key)} <=> {alias}" for key, alias in aliases.items()))
     return rows.join(details.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
@@ -44,21 +61,33 @@ def broadcast_bytes(key: Sequence[str], where: Column | None = None) -> Column:
     return total(size if where is None else F.when(where, size))
 
 
-def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:
-    """Ask for a broadcast where the measured size allows it, and for a shuffle join beyond."""
-    return F.broadcast(rows) if _fits(rows.sparkSession, measured_bytes) else rows.hint("merge")
-
-
-def narrow_to_keys(stored: DataFrame, keys: DataFrame, measured_bytes: int) -> DataFrame:
+def narrow_to_keys(stored: DataFrame, keys: DataFrame, measured_bytes: int | None = None) -> DataFrame:
     """The stored rows that could match one of ``keys``, ahead of an exact comparison.
 
-    If the keys measure small enough to broadcast, the other rows are dropped as they are read
-    and never reach a shuffle. If not, all rows are returned.
+    If the keys are small enough to broadcast, the other rows are dropped as they are read and never
+    reach a shuffle. If not, all rows are returned. The keys are measured unless that has been done.
     """
+    if measured_bytes is None:
+        measured_bytes = keys.agg(broadcast_bytes(keys.columns)).first()[0]
     if not _fits(stored.sparkSession, measured_bytes):
         return stored
-    return stored.join(F.broadcast(keys), keys.columns, "left_semi").select(*map(quoted, stored.columns))
+    return lookup(stored, keys, keys.columns, "left_semi", measured_bytes=measured_bytes)
 
 
 def _fits(spark: SparkSession, measured_bytes: int) -> bool:
     return measured_bytes <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
+def _salted_join(rows: DataFrame, details: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Deal the rows of each hot key into lanes, and give every lane a copy of the key's details."""
+    sizes = rows.groupBy(*map(quoted, keys)).agg(F.ceil(F.count("*") / ROWS_PER_LANE).alias("_lanes"))
+    # Even a trillion rows have no more than 200,000 such keys.
+    hot_keys = F.broadcast(materialize(sizes.where("_lanes > 1")))
+    lanes = F.coalesce("_lanes", F.lit(1))
+
+    def in_lanes(side: DataFrame, lane: Column) -> DataFrame:
+        return null_safe_join(side, hot_keys, keys, "left").withColumn("_lane", lane).drop("_lanes")
+
+    dealt = in_lanes(rows, F.spark_partition_id() % lanes)
+    copied = in_lanes(details, F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return null_safe_join(dealt, copied, [*keys, "_lane"], how).drop("_lane")

@@ -22,12 +22,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hooplake.functions.dates import RUN_DATE, days_between
 from hooplake.functions.nulls import total
-from hooplake.operators.joins import broadcast_bytes, broadcast_if_small, narrow_to_keys
+from hooplake.operators.joins import broadcast_bytes, lookup, narrow_to_keys
 from hooplake.operators.shapes import quoted, repeat_rows
 from hooplake.sources.files import WorkFolder
 from hooplake.sources.scratch import materialize, observed
@@ -72,10 +72,11 @@ def plan_merge(
         raise ValueError(f"one merge takes at most {MOST_DELIVERIES} run dates")
     position = F.array_position(F.lit(list(days)), F.col(RUN_DATE)) - 1 if len(days) > 1 else F.lit(0)
     numbered = staged.withColumn("_delivery", position.cast("int"))
+    in_reach = staged.limit(0) if stored is None else narrow_to_keys(stored, staged.select(quoted(key)))
 
     replaced, irregular, ambiguous = F.col("_is_replaced"), F.col("_is_irregular"), F.col("_ambiguous") != 0
     settled, observation = observed(
-        _settle_keys(_rows_in_reach(stored, staged, key), numbered, key, max(len(days), 1)),
+        _settle_keys(in_reach, numbered, key, max(len(days), 1)),
         staged_rows=total("staged_rows"),
         inserted_rows=total("inserted_rows"),
         replaced_rows=total(F.when(replaced, F.col("_copies"))),
@@ -89,31 +90,24 @@ def plan_merge(
     replaced_bytes, irregular_bytes, ambiguous_bytes = figures.pop("sizes")
     most_copies, rewritten_dates = figures.pop("most_copies"), _days_within(figures.pop("spans"))
 
-    same_key = F.col(quoted(key)) == F.col("_key")
+    def join_fates(rows: DataFrame, how: str, which: Column, size: int, *columns: str) -> DataFrame:
+        keys = fates.where(which).select(F.col("_key").alias(key), *columns)
+        return lookup(rows, keys, key, how, measured_bytes=size)
+
     rows, ambiguous_rows = staged, None
     if irregular_bytes:
-        keys = broadcast_if_small(fates.where(irregular).select("_key", "_kept", "_copies"), irregular_bytes)
-        kept = numbered.join(keys, same_key, "left").where("_key IS NULL OR _delivery = _kept")
-        rows = repeat_rows(kept.drop("_delivery", "_key", "_kept").fillna({"_copies": 1}), "_copies", most_copies)
+        marked = join_fates(numbered, "left", irregular, irregular_bytes, "_kept", "_copies")
+        kept = marked.where("_copies IS NULL OR _delivery = _kept").drop("_delivery", "_kept")
+        rows = repeat_rows(kept.fillna({"_copies": 1}), "_copies", most_copies)
     if replaced_bytes:
-        keys = broadcast_if_small(fates.where(replaced).select("_key"), replaced_bytes)
-        staying = stored.where(F.col(RUN_DATE).isin(rewritten_dates)).join(keys, same_key, "left_anti")
-        rows = staying.unionByName(rows)
+        touched = stored.where(F.col(RUN_DATE).isin(rewritten_dates))
+        rows = join_fates(touched, "left_anti", replaced, replaced_bytes).unionByName(rows)
     if ambiguous_bytes:
-        keys = broadcast_if_small(fates.where(ambiguous).select("_key", "_ambiguous"), ambiguous_bytes)
-        set_aside = same_key & (F.bit_get("_ambiguous", "_delivery") == 1)
-        ambiguous_rows = numbered.join(keys, set_aside, "left_semi").drop("_delivery")
+        marked = join_fates(numbered, "inner", ambiguous, ambiguous_bytes, "_ambiguous")
+        ambiguous_rows = marked.where("bit_get(_ambiguous, _delivery) = 1").drop("_delivery", "_ambiguous")
     return MergePlan(MergeCounts(**figures), rewritten_dates, rows, ambiguous_rows)
 
 
-def _rows_in_reach(stored: DataFrame | None, staged: DataFrame, key: str) -> DataFrame:
-    """The stored rows whose keys must be counted."""
-    if stored is None:
-        return staged.limit(0)
-    keys = staged.select(quoted(key))
-    return narrow_to_keys(stored, keys, keys.agg(broadcast_bytes([key])).first()[0])
-
-
 def _settle_keys(stored: DataFrame, numbered: DataFrame, key: str, deliveries: int) -> DataFrame:
     """One row per ``_key``, with what the merge does to it.
 

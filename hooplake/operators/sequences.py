@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hooplake.operators.joins import lookup
+from hooplake.operators.joins import lookup, null_safe_join
 from hooplake.sources.scratch import materialize
 
 
@@ -53,7 +53,7 @@ def running_sums(
         still_in_span = F.slice(f"_carried_{name}", 1, F.greatest(span - F.col("_place"), F.lit(0)))
         return F.aggregate(still_in_span, F.lit(0).cast("bigint"), lambda summed, value: summed + value)
 
-    return lookup(blocks, carried, ["_block", *key], match_nulls=True).select(
+    return null_safe_join(blocks, carried, ["_block", *key], "left").select(
         *rows.columns,
         *[(F.col(name) + F.zeroifnull(carried_sum(name))).alias(name) for name in [*so_far, *recent]],
     )
@@ -75,6 +75,7 @@ def _carried_over(
             *[last_values(name).alias(name) for name in recent],
         )
     )
+    # This window holds one row per block.
     by_block = Window.partitionBy(*key).orderBy("_block")
     all_before = by_block.rowsBetween(Window.unboundedPreceding, -1)
     just_before = by_block.rowsBetween(-span, -1)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hooplake.functions.dates import RUN_DATE
-from hooplake.operators.joins import broadcast_bytes, broadcast_if_small, narrow_to_keys
+from hooplake.operators.joins import broadcast_bytes, lookup, narrow_to_keys
 from hooplake.operators.latest import PREVIOUS, RECENCY, latest_per_key, newer_rows
 from hooplake.operators.shapes import bind_by_name
 from hooplake.sources.files import WorkFolder
@@ -63,8 +63,8 @@ def prepare_newest(
     )
     added, superseded = changes.drop(PREVIOUS), changes.where(F.isnotnull(PREVIOUS)).select(f"{PREVIOUS}.*")
     rewritten_dates = [date.fromisoformat(day) for day in taken["days"]]
-    leaving = broadcast_if_small(superseded.select(*key), taken["size"])
-    staying = stored.where(F.col(RUN_DATE).isin(rewritten_dates)).join(leaving, list(key), "left_anti")
+    touched = stored.where(F.col(RUN_DATE).isin(rewritten_dates))
+    staying = lookup(touched, superseded.select(*key), key, "left_anti", measured_bytes=taken["size"])
     version = target.prepare(base, add=added.unionByName(staying), drop=rewritten_dates, origin=origin)
     return Revision(target, version, added, superseded)
 

@@ -11,6 +11,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Without this, a shuffle of many partitions reports averaged sizes, in which no hot key shows.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Daily runs repeat the same plans, more of them than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression triples the time to build a plan.
@@ -18,6 +20,8 @@ DEFAULT_SETTINGS = {
     # Scheduled jobs run unattended and need no open web port.
     "spark.ui.enabled": "false",
 }
+# Spark's own limit for reporting the exact size of each shuffle partition.
+MOST_PARTITIONS_MEASURED_EXACTLY = 2000
 
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -25,6 +29,16 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     return SparkSession.builder.appName(name).config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def splits_skewed_joins(spark: SparkSession) -> bool:
+    """Whether adaptive execution would notice an oversized partition of a join, and split it."""
+    setting = spark.conf.get
+    switches = [setting("spark.sql.adaptive.enabled"), setting("spark.sql.adaptive.skewJoin.enabled")]
+    at_first = setting("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    are_few = int(at_first or setting("spark.sql.shuffle.partitions")) <= MOST_PARTITIONS_MEASURED_EXACTLY
+    reports_skew = float(setting("spark.shuffle.accurateBlockSkewedFactor", "-1")) > 0
+    return all(switch.lower() == "true" for switch in switches) and (are_few or reports_skew)
+
+
 def run_together[T](spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent steps as concurrent Spark jobs and return their results in order.
 

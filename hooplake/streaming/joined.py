@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hooplake.functions.casts import as_count, as_date
 from hooplake.functions.dates import RUN_DATE
-from hooplake.operators.joins import broadcast_bytes, lookup, narrow_to_keys
+from hooplake.operators.joins import lookup, narrow_to_keys
 from hooplake.operators.latest import RECENCY
 from hooplake.plans.current import LINE_KEY
 from hooplake.plans.layers import LIVE
@@ -73,8 +73,7 @@ def _changed_pairs(line_side: Revision, game_side: Revision) -> DataFrame:
     """The joined rows of the new lines and of the new games."""
 
     def partners(side: Revision, changed: DataFrame) -> DataFrame:
-        ids = changed.select("gameid").distinct()
-        return narrow_to_keys(side.rows(), ids, ids.agg(broadcast_bytes(ids.columns)).first()[0])
+        return narrow_to_keys(side.rows(), changed.select("gameid").distinct())
 
     of_lines = _pair(line_side.added, partners(game_side, line_side.added))
     of_games = _pair(partners(line_side, game_side.added), game_side.added)

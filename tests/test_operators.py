@@ -1,16 +1,20 @@
 """The general operators against plain versions of themselves, with one key holding a third of the rows or more."""
 
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from hooplake.operators import joins
 from hooplake.operators.joins import lookup
 from hooplake.operators.latest import latest_per_key
 from hooplake.operators.neighbors import nearest_neighbors
 from hooplake.operators.sequences import running_sums, with_place
 from hooplake.operators.shapes import literal_rows, repeat_rows
-from tests.support import assert_same_rows, plan_of
+from hooplake.session import splits_skewed_joins
+from tests.support import assert_same_rows, plan_of, session_with
 
 
 def crowded(spark, count: int):
@@ -20,27 +24,48 @@ def crowded(spark, count: int):
 
 
 def largest_task(rows) -> int:
-    return max(count for _, count in rows.groupBy(F.spark_partition_id()).count().collect())
+    return rows.withColumn("task", F.spark_partition_id()).toPandas()["task"].value_counts().max()
+
+
+@pytest.fixture(params=["adaptive", "salted"])
+def joining(request, spark, at_scale, monkeypatch):
+    """A session for each way in which a lookup deals with hot keys that it cannot broadcast to."""
+    if request.param == "adaptive":
+        return at_scale
+    monkeypatch.setattr(joins, "ROWS_PER_LANE", 20)
+    settings = {"adaptive.enabled": "false", "autoBroadcastJoinThreshold": "-1", "shuffle.partitions": "32"}
+    return session_with(spark, {f"spark.sql.{name}": value for name, value in settings.items()})
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
-def test_lookup_gives_the_rows_of_a_plain_join(at_scale, how):
-    rows = crowded(at_scale, 300)
+def test_lookup_gives_the_rows_of_a_plain_join(joining, how):
+    rows = crowded(joining, 300)
     details = rows.where("value > 3").groupBy("key").count()
     found = lookup(rows, details, "key", how)
     assert_same_rows(found, rows.join(details, "key", how).select(*found.columns))
 
 
-def test_lookup_splits_a_hot_key_where_a_plain_join_cannot(at_scale):
-    rows = crowded(at_scale, 40_000).withColumn("padding", F.md5(F.col("id").cast("string")))
+def test_lookup_splits_a_hot_key_where_a_plain_join_cannot(joining):
+    rows = crowded(joining, 40_000).withColumn("padding", F.md5(F.col("id").cast("string")))
     details = rows.groupBy("key").count()
-
-    def largest(joined) -> int:
-        sizes = joined.withColumn("task", F.spark_partition_id()).toPandas()["task"].value_counts()
-        return sizes.max()
-
-    assert largest(rows.join(details, "key", "left")) >= 20_000
-    assert largest(lookup(rows, details, "key")) < 6_000
+    assert largest_task(rows.join(details, "key", "left")) >= 20_000
+    assert largest_task(lookup(rows, details, "key")) < 6_000
+
+
+@pytest.mark.parametrize(
+    "settings, splits",
+    [
+        ({}, True),
+        ({"spark.sql.adaptive.skewJoin.enabled": "False"}, False),
+        ({"spark.sql.shuffle.partitions": "5000"}, False),
+        ({"spark.sql.shuffle.partitions": "5000", "spark.shuffle.accurateBlockSkewedFactor": "5"}, True),
+    ],
+)
+def test_adaptive_execution_is_trusted_only_where_it_can_see_skew(spark, settings, splits):
+    def setting(name: str, *default):
+        return {"spark.shuffle.accurateBlockSkewedFactor": "-1", **settings}.get(name, spark.conf.get(name, *default))
+
+    assert splits_skewed_joins(Mock(**{"conf.get": setting})) == splits
 
 
 def test_the_newest_row_is_chosen_before_the_shuffle_too(spark):
