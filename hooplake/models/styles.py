@@ -49,10 +49,14 @@ def most_similar(profiles: DataFrame, how_many: int = 5) -> DataFrame:
 def archetypes(profiles: DataFrame) -> DataFrame:
     """Each profile's k-means cluster and its distance from the mean of that cluster's members."""
     points = profiles.withColumn("features", array_to_vector("vector"))
-    if profiles.isEmpty():
-        assigned = points.withColumn("archetype", F.lit(0))
+    # MLlib fails if it starts with fewer centres than asked for. So ask for no more than there are different
+    # profiles, and allow a step for each: where outliers dominate, a step may find only one.
+    styles = profiles.select("vector").distinct().limit(ARCHETYPES).count()
+    if styles > 1:
+        k_means = KMeans(k=styles, initSteps=styles, seed=CLUSTERING_SEED, predictionCol="archetype")
+        assigned = k_means.fit(points).transform(points)
     else:
-        assigned = KMeans(k=ARCHETYPES, seed=CLUSTERING_SEED, predictionCol="archetype").fit(points).transform(points)
+        assigned = points.withColumn("archetype", F.lit(0))
     axes = range(len(STYLE_COUNTS))
     mean_profile = F.array(*[F.avg(F.col("vector")[axis]) for axis in axes])
     centres = assigned.groupBy("archetype").agg(mean_profile.alias("centre"))

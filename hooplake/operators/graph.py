@@ -15,7 +15,8 @@ from hooplake.operators.joins import lookup
 from hooplake.operators.shapes import union_all
 from hooplake.sources.scratch import materialize, materialize_counted
 
-MOST_LEVELS_IN_PLAN = 32
+# After this many levels a search stores them as one, and drops their nodes from the graph.
+MOST_LEVELS_IN_PLAN = 10
 
 
 def connected_components(
@@ -45,9 +46,7 @@ def connected_components(
         # Composed from the last and smallest step backwards, so each is joined only once.
         overall = reduce(lambda later, earlier: _rename(earlier, "new", later), reversed(merges))
         labelled = materialize(_rename(labelled, "label", overall))
-    components = labelled.groupBy("label").agg(
-        F.min("node").alias("component"), F.count("*").alias("component_size")
-    )
+    components = labelled.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("component_size"))
     return lookup(labelled, components, "label").select(F.col("node").alias(node), "component", "component_size")
 
 
@@ -66,7 +65,7 @@ def _merge_into_neighbors(links: DataFrame, seed: int) -> DataFrame:
 
 
 def _merge_remaining(links: DataFrame) -> DataFrame:
-    """Map each ``old`` node of a graph that is known to be small to one ``new`` node per component."""
+    """Map each ``old`` node of a graph that is known to be small to a ``new`` one: the smallest in its component."""
 
     def unite(remaining: pa.Table) -> pa.Table:
         parent = {}
@@ -77,7 +76,8 @@ def _merge_remaining(links: DataFrame) -> DataFrame:
             return node
 
         for link in remaining.to_pylist():
-            parent[root(link["node"])] = root(link["other"])
+            smaller, larger = sorted(map(root, link.values()))
+            parent[larger] = smaller
         mapping = {"old": list(parent), "new": [root(node) for node in parent]}
         return pa.table({name: pa.array(nodes, remaining["node"].type) for name, nodes in mapping.items()})
 
@@ -106,7 +106,8 @@ def nearest_sources(memberships: DataFrame, node: str, group: Sequence[str], is_
         if not found:
             break
         if len(levels) == MOST_LEVELS_IN_PLAN:
-            levels = [materialize(union_all(levels))]
+            passed = materialize(union_all(levels[:-1]))
+            levels, members = [passed, levels[-1]], materialize(lookup(members, passed, node, "left_anti"))
         nearest = F.min("source").alias("source")
         groups = lookup(members, frontier, node, "inner").groupBy(*group).agg(nearest)
         reached = lookup(members, groups, group, "inner").groupBy(node).agg(nearest)

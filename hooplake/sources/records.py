@@ -93,9 +93,9 @@ def _partitions(folder: Location, column: str) -> dict[str, Location]:
 
 
 def headers_by_table(records: DataFrame) -> dict[str | None, list[str]]:
-    """The header lines that occur per ``table_name``: a few values, one per revision of a file."""
-    headers = records.groupBy("table_name").agg(F.sort_array(F.collect_set("header_line")))
-    return dict(headers.collect())
+    """The header lines that occur per ``table_name``: one per revision of an export, none for strays."""
+    header = F.when(F.isnotnull("table_name"), F.col("header_line"))
+    return dict(records.groupBy("table_name").agg(F.sort_array(F.collect_set(header))).collect())
 
 
 def _column_names(header: str) -> list[str]:

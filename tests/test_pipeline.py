@@ -10,7 +10,8 @@ from hooplake.plans.templates import SqlEntity
 from hooplake.sources.landing import Landing
 from hooplake.sources.warehouse import Warehouse
 from tests.awkward import COLLIDING_IDS
-from tests.support import Stopped, contents, day, deliver, stopping_at
+from tests.crashes import Stopped, stopping_at
+from tests.support import contents, day, deliver
 
 GAME_TYPE = SqlEntity("game_type", "name", "SELECT DISTINCT gametype AS name, dwh_date FROM {schema}.games")
 PIPELINE = Pipeline(("Games", "Players"), (GAME, PLAYER, GAME_TYPE))

@@ -12,7 +12,8 @@ from hooplake.streaming.joined import stream_lines_with_games
 from hooplake.streaming.runner import Pace
 from hooplake.streaming.totals import stream_weekly_attendance
 from tests.awkward import awkward_tables
-from tests.support import ask, assert_same_rows, day, expected_rows, stopping_at, write_table
+from tests.crashes import stopping_at
+from tests.support import ask, assert_same_rows, day, expected_rows, write_table
 
 # For each stream the table that a batch changes last, or beside others: a stop there leaves it half applied.
 STOPS = {
