@@ -12,6 +12,7 @@ from hooplake.operators.joins import lookup
 from hooplake.operators.shapes import union_all
 from hooplake.plans.entities import ENTITIES, Entity
 from hooplake.session import run_together
+from hooplake.sources.history import latest_run_date
 from hooplake.sources.scratch import materialize
 
 
@@ -50,8 +51,7 @@ def stale_keys(entity: Entity, raw: DataFrame) -> DataFrame:
         F.max(RUN_DATE).alias("last_seen"),
         F.count_distinct(RUN_DATE).alias("dates_seen"),
     )
-    latest = raw.agg(F.max(RUN_DATE)).scalar()
-    return seen.withColumn("days_stale", F.datediff(latest, "last_seen")).where("days_stale > 0")
+    return seen.withColumn("days_stale", F.datediff(latest_run_date(raw), "last_seen")).where("days_stale > 0")
 
 
 def _for_each_entity(audit: Callable[[Entity, DataFrame], DataFrame], spark: SparkSession, data_dir: str) -> DataFrame:

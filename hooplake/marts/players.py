@@ -85,7 +85,7 @@ def scoring_leaders(lines: DataFrame, games: DataFrame, players: DataFrame) -> D
     # Spark keeps only each task's leading places before it shuffles, so a season never meets whole.
     place = F.rank().over(Window.partitionBy("season").orderBy(F.desc("points_per_game")))
     leaders = qualified.withColumn("place", place).where(F.col("place") <= LEADING_PLACES)
-    return lookup(leaders, players.select("personid", "full_name"), "personid").select(
+    return leaders.join(players.select("personid", "full_name"), "personid", "left").select(
         "season", "personid", "full_name", "games_played", "points_per_game", "place"
     )
 

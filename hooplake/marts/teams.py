@@ -86,7 +86,7 @@ def standings(games: DataFrame, team_histories: DataFrame) -> DataFrame:
         F.min_by("league", nulls_last(-F.unix_date(RUN_DATE), "league")).alias("league")
     )
     win_share = F.col("wins") / (F.col("wins") + F.col("losses"))
-    table = lookup(records, leagues, "teamid").select(
+    table = records.join(leagues, "teamid", "left").select(
         "season", "teamid", "league", "wins", "losses", "points_for", "points_against", win_share.alias("win_share")
     )
     return with_place(table, ["season", "league"], "win_share")

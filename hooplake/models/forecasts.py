@@ -13,8 +13,21 @@ from hooplake.sources.scratch import materialize
 # With fewer training rows than this, a regression is no better than the average that it starts from.
 FEWEST_TRAINING_ROWS = 30
 RIDGE_PENALTY = 0.01
+
 WIDEST_MARGIN = 40
+# A team's form is its mean margin over all earlier game days and over the last 25, after 10 imagined ties.
+FORM_HORIZONS = (None, 25)
+FORM_PRIOR_GAMES = 10
+
+SATURDAY = 5
+# The columns of each attendance factor, with the number of games at which it is believed by half.
+CROWD_FACTORS = {("kind", "is_weekend"): 5, ("hometeamid",): 0.5, ("hometeamid", "known_season"): 15}
+
 MOST_POINTS = 60
+# Recent scoring averages by the game days that they cover. Each starts from the career's, as that does from all.
+RECENT_AVERAGES = {"last_25": 25, "last_5": 5}
+CAREER_PRIOR_GAMES = 1
+RECENT_PRIOR_GAMES = 2
 
 
 def _earlier_mean(value: str, who: str, last: int | None, prior: Column | float, prior_games: int) -> Column:
@@ -29,18 +42,13 @@ def home_win_probabilities(games: DataFrame) -> DataFrame:
     A logistic regression weighs the gap between the two teams in long-run and in recent margin.
     """
     decided = hold_out_latest_season(results(games))
+    margin = clipped(F.col("margin"), -WIDEST_MARGIN, WIDEST_MARGIN)
+    means = [_earlier_mean("margin", "teamid", last, 0.0, FORM_PRIOR_GAMES) for last in FORM_HORIZONS]
     form = (
         by_side(decided)
         .groupBy("teamid", "game_date")
-        .agg(
-            F.count("*").alias("games"),
-            F.sum(clipped(F.col("margin"), -WIDEST_MARGIN, WIDEST_MARGIN)).alias("margin"),
-        )
-        .select(
-            "teamid",
-            "game_date",
-            F.array(*[_earlier_mean("margin", "teamid", last, 0.0, 10) for last in (None, 25)]).alias("form"),
-        )
+        .agg(F.count("*").alias("games"), F.sum(margin).alias("margin"))
+        .select("teamid", "game_date", F.array(*means).alias("form"))
     )
     for side in ("home", "away"):
         own_form = form.withColumnsRenamed({"teamid": f"{side}teamid", "form": f"{side}_form"})
@@ -48,7 +56,7 @@ def home_win_probabilities(games: DataFrame) -> DataFrame:
     home_won = F.col("homescore") > F.col("awayscore")
     examples = with_features(
         materialize(decided.withColumns({"home_won": home_won, "label": home_won.cast("double")})),
-        [F.col("home_form")[horizon] - F.col("away_form")[horizon] for horizon in (0, 1)],
+        [F.col("home_form")[horizon] - F.col("away_form")[horizon] for horizon in range(len(FORM_HORIZONS))],
     )
     training, trial = examples.where("NOT held_out"), examples.where("held_out")
     count, wins = training.agg(F.count("*"), F.count_if("home_won")).first()
@@ -67,14 +75,13 @@ def attendance_estimates(games: DataFrame) -> DataFrame:
     is fitted in logs to what the ones before left over. The latest season borrows the last one's.
     """
     dated = hold_out_latest_season(
-        games.where(F.col("game_date").isNotNull())
-        .select(
+        games.where(F.col("game_date").isNotNull()).select(
             "gameid",
             "season",
             if_positive("attendance").alias("attendance"),
             "hometeamid",
             F.lower(F.trim("gametype")).alias("kind"),
-            (F.weekday("game_date") >= 5).alias("is_weekend"),
+            (F.weekday("game_date") >= SATURDAY).alias("is_weekend"),
         )
     )
     log_crowd = F.when(~F.col("held_out"), F.log("attendance"))
@@ -83,8 +90,7 @@ def attendance_estimates(games: DataFrame) -> DataFrame:
         {"estimate": F.lit(typical), "known_season": F.col("season") - F.col("held_out").cast("int")}
     )
     left_over = log_crowd - F.col("estimate")
-    factors = {("kind", "is_weekend"): 5, ("hometeamid",): 0.5, ("hometeamid", "known_season"): 15}
-    for factor, prior_games in factors.items():
+    for factor, prior_games in CROWD_FACTORS.items():
         effect = shrunk_mean(F.sum(left_over), F.count(left_over), 0.0, prior_games)
         effects = materialize(fitted.groupBy(*factor).agg(effect.alias("effect")))
         fitted = (
@@ -108,14 +114,18 @@ def points_forecasts(lines: DataFrame, games: DataFrame) -> DataFrame:
     )
     points = clipped(F.col("points"), 0, MOST_POINTS)
     count, typical = scored.where("NOT held_out").agg(F.count("*"), F.zeroifnull(F.avg(points))).first()
+    recent = {
+        name: _earlier_mean("scored", "personid", last, F.col("career"), RECENT_PRIOR_GAMES)
+        for name, last in RECENT_AVERAGES.items()
+    }
     # A player's games of one day have the same inputs, so they are one example with their weight.
     days = (
         scored.groupBy("personid", "game_date", "held_out")
         .agg(F.count("*").alias("games"), F.sum(points).alias("scored"), F.avg(points).alias("label"))
-        .withColumn("career", _earlier_mean("scored", "personid", None, typical, 1))
-        .withColumns({f"last_{n}": _earlier_mean("scored", "personid", n, F.col("career"), 2) for n in (25, 5)})
+        .withColumn("career", _earlier_mean("scored", "personid", None, typical, CAREER_PRIOR_GAMES))
+        .withColumns(recent)
     )
-    examples = with_features(materialize(days), ["career", "last_25", "last_5"])
+    examples = with_features(materialize(days), ["career", *recent])
     trial = examples.where("held_out")
     if count >= FEWEST_TRAINING_ROWS:
         regression = LinearRegression(solver="normal", regParam=RIDGE_PENALTY, weightCol="games")

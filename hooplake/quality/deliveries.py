@@ -9,6 +9,7 @@ from hooplake.plans.layers import QUARANTINE
 from hooplake.sources.exports import EXPORT_NAMES
 from hooplake.sources.history import read_table
 from hooplake.sources.records import export_files, export_records
+from hooplake.sources.scratch import materialize
 from hooplake.sources.warehouse import Warehouse
 
 # A whole field in double quotes, with no quote inside.
@@ -17,7 +18,7 @@ QUOTED_FIELD = r'(?<![^,])"[^"]*"(?![^,])'
 
 def delivery_calendar(records: DataFrame) -> DataFrame:
     """One row per expected file and day, from the first delivery to the last, with its size."""
-    files = export_files(records)
+    files = materialize(export_files(records))
     expected = (
         files.agg(F.sequence(F.min(RUN_DATE), F.max(RUN_DATE)).alias("days"))
         .select(F.explode("days").alias(RUN_DATE))

@@ -5,7 +5,8 @@ Each table is ``<data_dir>/<name>.parquet``: one file, a folder of files or a fo
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hooplake.functions.dates import RUN_DATE
 from hooplake.sources.exports import EXPORTS, Export
@@ -49,6 +50,11 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     return reader.parquet(table_path(data_dir, name))
 
 
+def latest_run_date(rows: DataFrame) -> Column:
+    """The latest run date of the rows as a constant, null if there are none."""
+    return F.lit(rows.agg(F.max(RUN_DATE)).first()[0]).cast("date")
+
+
 def run_dates(rows: DataFrame) -> list[date]:
     """The run dates that occur in the rows, oldest first: at most one value per calendar day."""
     return sorted(row[RUN_DATE] for row in rows.select(RUN_DATE).distinct().collect())

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from hooplake.functions.casts import as_date
 from hooplake.functions.dates import RUN_DATE
+from hooplake.operators.shapes import with_columns_once
 from hooplake.sources.exports import EXPORT_NAMES
 from hooplake.sources.files import Location, WorkFolder
 from hooplake.sources.landing import HEADER_FOLDER, LENIENT_CSV, Landing
@@ -23,9 +24,10 @@ NOT_BLANK = r"[^\x00-\x20]"
 def with_export(records: DataFrame) -> DataFrame:
     """Add the ``table_name`` and run date that ``file_path`` names; null for a stray path."""
     path = F.col("file_path")
+    # In an export's path, yyyymmdd starts at the ninth character.
     day = F.concat_ws("-", path.substr(9, 4), path.substr(13, 2), path.substr(15, 2))
     name = F.substring_index(F.substring_index(path, "/", -1), ".", 1)
-    dated = records.withColumn(RUN_DATE, F.when(path.rlike(EXPORT_PATH), as_date(day)))
+    dated = with_columns_once(records, **{RUN_DATE: F.when(path.rlike(EXPORT_PATH), as_date(day))})
     return dated.withColumn("table_name", F.when(F.col(RUN_DATE).isNotNull(), name))
 
 

@@ -17,6 +17,7 @@ def call(spark, tmp_path, capsys):
     deliver(tmp_path, day(3), Games="gameId,gameType\n1,Playoffs\n2,Final\n2,Final\n3,Cup")
 
     def run(line: str, status: int = 0) -> str:
+        capsys.readouterr()
         arguments = shlex.split(line.replace("--landing", f"--landing {tmp_path}"))
         assert main([*arguments, "--warehouse", str(tmp_path / "warehouse")]) == status
         return "".join(capsys.readouterr())
