@@ -76,8 +76,8 @@ def stage(args: Namespace) -> None:
     """Stage one built-in entity, by default from its raw table into its staging table."""
     entity = replace(next(entity for entity in ENTITIES if entity.name == args.entity), key_bits=args.key_bits)
     warehouse = _warehouse(args)
-    source = warehouse.table(args.source or f"{RAW}.{entity.export.name}")
-    stage_entity(entity, args.run_date, source.read(), warehouse.table(args.target or f"{STAGING}.{entity.name}"))
+    source = warehouse.table(args.source or f"{RAW}.{entity.export.name}").read_run(args.run_date)
+    stage_entity(entity, args.run_date, source, warehouse.table(args.target or f"{STAGING}.{entity.name}"))
 
 
 def stage_sql(args: Namespace) -> None:
@@ -88,13 +88,13 @@ def stage_sql(args: Namespace) -> None:
 def merge(args: Namespace) -> None:
     """Merge one staging table into a production table by key."""
     warehouse = _warehouse(args)
-    source, target = warehouse.table(args.source).read(), warehouse.table(args.target)
+    source, target = warehouse.table(args.source).read_run(args.run_date), warehouse.table(args.target)
     print(merge_run_date(args.run_date, source, target, args.key, args.strict))
 
 
 def merge_catalog(args: Namespace) -> None:
     """Merge one staging table into a table of a Spark catalog whose format supports MERGE."""
-    source = _warehouse(args).table(args.source).read()
+    source = _warehouse(args).table(args.source).read_run(args.run_date)
     print(merge_into_catalog(args.run_date, source, args.target, args.key, args.format))
 
 

@@ -99,9 +99,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     try:
-        # Checked here as well, so that a mistyped date does not cost the start of a cluster.
+        # Dates are read first, so that a mistyped one does not cost the start of a cluster.
         for name in {"run_date", "first", "last"} & vars(args).keys():
-            parse_run_date(getattr(args, name))
+            setattr(args, name, parse_run_date(getattr(args, name)))
         args.action(args)
     except Refusal as refusal:
         print(f"refused: {refusal}", file=sys.stderr)

@@ -18,7 +18,7 @@ class MissingExport(Refusal):
 
 
 class MissingTable(Refusal):
-    """A table that must be read has never been written."""
+    """A table that must be read has never been written, or not for the run date at hand."""
 
 
 class MissingColumns(Refusal):

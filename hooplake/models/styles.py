@@ -51,7 +51,7 @@ def archetypes(profiles: DataFrame) -> DataFrame:
     points = profiles.withColumn("features", array_to_vector("vector"))
     # MLlib fails if it starts with fewer centres than asked for. So ask for no more than there are different
     # profiles, and allow a step for each: where outliers dominate, a step may find only one.
-    styles = profiles.select("vector").distinct().limit(ARCHETYPES).count()
+    styles = min(ARCHETYPES, profiles.select("vector").distinct().count())
     if styles > 1:
         k_means = KMeans(k=styles, initSteps=styles, seed=CLUSTERING_SEED, predictionCol="archetype")
         assigned = k_means.fit(points).transform(points)

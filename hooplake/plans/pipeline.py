@@ -137,7 +137,7 @@ class Pipeline:
         target = warehouse.table(f"{STAGING}.{entity.name}")
         origin = " ".join([*(source.state() for source in sources.values()), entity.recipe])
         if not (resume and target.came_from(origin)):
-            staged = entity.stage_day(day, {name: source.read() for name, source in sources.items()})
+            staged = entity.stage_day(day, {name: source.read_run(day) for name, source in sources.items()})
             target.replace(staged, run_dates=[day], origin=origin)
 
     def _merge_one(self, entity: AnyEntity, day: date, warehouse: Warehouse, resume: bool) -> MergeReport | None:
@@ -146,7 +146,7 @@ class Pipeline:
         origin = source.state()
         if resume and target.came_from(origin):
             return None
-        report = merge_run_date(day, source.read(), target, entity.key, self.strict, origin)
+        report = merge_run_date(day, source.read_run(day), target, entity.key, self.strict, origin)
         log.info("%s", report)
         return report
 

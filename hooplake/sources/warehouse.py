@@ -12,11 +12,11 @@ write is never listed, and an earlier state is still there to go back to.
 
 from __future__ import annotations
 
+import dataclasses
 import json
 import re
 from bisect import bisect_left
 from collections.abc import Collection, Iterator, Sequence
-from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from uuid import uuid4
 
@@ -34,7 +34,7 @@ WRITE_FOLDER = "_write"
 MOST_FILES_PER_TASK = 8
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class Version:
     """One state of a table.
 
@@ -46,7 +46,7 @@ class Version:
     schema_json: str
     partition_by: str | None
     folders: list[str]
-    run_dates: list[date] = field(default_factory=list)
+    run_dates: list[date] = dataclasses.field(default_factory=list)
     origin: str | None = None
     parent: int | None = None
 
@@ -56,7 +56,7 @@ class Version:
         return cls(**{**note, "run_dates": [date.fromisoformat(day) for day in note["run_dates"]]})
 
     def to_json(self) -> str:
-        return json.dumps(asdict(self), indent=1, default=date.isoformat)
+        return json.dumps(dataclasses.asdict(self), indent=1, default=date.isoformat)
 
     @property
     def schema(self) -> StructType:
@@ -161,6 +161,16 @@ class Table:
         rows = reader.parquet(*[f"{data}/{folder}" for folder in version.folders])
         return rows.selectExpr(*map(quoted, version.schema.names))
 
+    def read_run(self, day: date) -> DataFrame:
+        """The rows of a table that must have been loaded for this run date, even if that brought no rows.
+
+        Without the check, a step given the wrong date would find nothing and replace its own table with nothing.
+        """
+        version = self.require()
+        if day not in [*version.run_dates, *version.stored_dates()]:
+            raise MissingTable(f"table {self} has not been loaded for {day}")
+        return self.read(version)
+
     def read_or_empty(self, schema: StructType | str) -> DataFrame:
         """The rows of the table, or none of the given schema if it does not exist yet."""
         return self.read() if self.exists() else no_rows(self.spark, schema)
@@ -175,7 +185,7 @@ class Table:
     ) -> None:
         """Create the table or replace it whole, schema included."""
         version = _successor(self.current(), rows.schema, partition_by, run_dates, origin)
-        self.publish(replace(version, folders=self._write(rows, partition_by, run_dates)))
+        self.publish(dataclasses.replace(version, folders=self._write(rows, partition_by, run_dates)))
 
     def prepare(
         self,
@@ -198,7 +208,7 @@ class Table:
             known = {column.name.lower() for column in columns}
             columns += [column for column in add.schema if column.name.lower() not in known]
             folders += self._write(add, RUN_DATE, {*drop, *run_dates})
-        return replace(_successor(base, StructType(columns), RUN_DATE, run_dates, origin), folders=folders)
+        return dataclasses.replace(_successor(base, StructType(columns), RUN_DATE, run_dates, origin), folders=folders)
 
     def publish(self, version: Version) -> None:
         """Make a prepared version the current one, unless the table has moved on from its base."""
@@ -218,7 +228,7 @@ class Table:
     def restore(self, base: Version, earlier: Version | None) -> None:
         """Follow ``base`` with the rows of an earlier version, or with none. No data is copied."""
         earlier = earlier or Version(0, base.schema_json, base.partition_by, [])
-        self.publish(replace(earlier, number=base.number + 1))
+        self.publish(dataclasses.replace(earlier, number=base.number + 1))
 
     def written_folders(self) -> list[str]:
         """Every folder under ``data``, named as in a version, whether or not one lists it."""

@@ -7,7 +7,8 @@ import pytest
 from hooplake.cli.parser import main
 from hooplake.jobs import all_jobs
 from hooplake.operators.shapes import literal_rows
-from tests.support import assert_same_rows, day, deliver
+from hooplake.plans.current import Current
+from tests.support import ask, assert_same_rows, day, deliver
 
 
 @pytest.fixture
@@ -48,6 +49,8 @@ def test_the_layers_are_run_one_table_at_a_time(call, spark, warehouse):
     call("stage-sql --run-date 2025-03-01 --target staging.own --query 'SELECT * FROM {schema}.Games'")
     assert_same_rows(warehouse.table("staging.own").read(), warehouse.table("raw.Games").read())
 
+    call("merge-catalog --run-date 2025-03-01 --source staging.game --target league.game --key game_id")
+    assert_same_rows(spark.table("league.game"), warehouse.table("staging.game").read())
     for _ in range(2):
         call("publish --table prod.game --target league.game")
     assert_same_rows(spark.table("league.game"), warehouse.table("prod.game").read())
@@ -64,6 +67,17 @@ def test_tidying_compacts_and_removes_nothing(call, spark, warehouse):
     assert_same_rows(table.read(table.version(3)), rows)
 
 
+def test_logged_records_become_a_history_and_a_snapshot(spark, tmp_path, folders, capsys):
+    landing, history = str(tmp_path / "landing"), str(tmp_path / "history")
+    assert main(["land", "--data", folders["small"], "--landing", landing]) == 0
+    for _ in range(2):
+        assert main(["archive", "--landing", landing, "--data", history]) == 0
+        assert main(["snapshot", "--data", history]) == 0
+    assert capsys.readouterr().out.endswith("player_statistics is up to date\nstored nothing\n")
+    landed_games = ask(folders["small"], "SELECT DISTINCT gameid FROM landed_game WHERE gameid IS NOT NULL")
+    assert_same_rows(Current(spark, history).games.select("gameid"), landed_games)
+
+
 def test_a_named_job_stores_its_result(call, warehouse, folders, job_rows):
     call(f"job stream_distinct_teams --data {folders['small']} --target mart.teams")
     assert_same_rows(warehouse.table("mart.teams").read(), job_rows("stream_distinct_teams", "small"))

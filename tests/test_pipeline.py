@@ -2,7 +2,7 @@
 
 import pytest
 
-from hooplake.errors import BadDefinition, BadRunDate, MissingExport
+from hooplake.errors import BadDefinition, BadRunDate, MissingExport, MissingTable
 from hooplake.plans.entities import GAME, PLAYER
 from hooplake.plans.pipeline import Pipeline
 from hooplake.plans.production import AmbiguousMerge
@@ -55,6 +55,14 @@ def test_a_run_is_refused_before_any_write(landing, warehouse, run_date, refusal
     assert warehouse.namespaces() == []
 
 
+def test_a_layer_refuses_a_date_that_the_one_before_does_not_hold(landing, warehouse, unbroken):
+    PIPELINE.run(day(1), landing, warehouse)
+    for layer in (PIPELINE.stage, PIPELINE.merge):
+        with pytest.raises(MissingTable, match="2025-03-02"):
+            layer(day(2), warehouse)
+    assert contents(warehouse) == unbroken[1]
+
+
 @pytest.mark.parametrize("stop", ["raw.Players", "staging.game", "quarantine.prod_game", "prod.game"])
 def test_a_stopped_run_resumes_to_the_tables_of_an_unbroken_one(landing, warehouse, unbroken, stop):
     PIPELINE.run(day(1), landing, warehouse)
