@@ -10,7 +10,7 @@ from hooplake.audits.versions import changes_between
 from hooplake.errors import BadDefinition
 from hooplake.functions.dates import RUN_DATE
 from hooplake.jobs import all_jobs, parameters, purpose
-from hooplake.plans.archive import archive_exports
+from hooplake.plans.archive import archive_exports, log_exports
 from hooplake.plans.catalog import copy_to_catalog, merge_into_catalog
 from hooplake.plans.current import Current
 from hooplake.plans.entities import ENTITIES
@@ -99,8 +99,10 @@ def merge_catalog(args: Namespace) -> None:
 
 
 def archive(args: Namespace) -> None:
-    """Add the landed files to the history tables of a data folder."""
-    for name, days in archive_exports(_landing(args), args.data).items():
+    """Add the landed files to the history tables and the landing log of a data folder."""
+    landing = _landing(args)
+    added = {"landing_records": log_exports(landing, args.data), **archive_exports(landing, args.data)}
+    for name, days in added.items():
         print(name, *days or ["is up to date"])
 
 

@@ -30,7 +30,7 @@ def as_flag(text: Column | str) -> Column:
 
 def is_finite(number: Column | str) -> Column:
     """Neither infinite nor NaN, which Spark orders above infinity."""
-    return F.abs(number) < float("inf")
+    return F.abs(_column(number).cast("double")) < float("inf")
 
 
 def if_positive(number: Column | str) -> Column:

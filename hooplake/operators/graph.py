@@ -97,6 +97,7 @@ def nearest_sources(memberships: DataFrame, node: str, group: Sequence[str], is_
     source can be reached. The search goes out from all sources at once, until it finds nothing new.
     """
     members = materialize(memberships.select(node, *group, is_source))
+    all_nodes = members.select(node).distinct()
     sources = members.where(is_source).select(node, F.col(node).alias("source")).distinct()
     frontier, found = materialize_counted(sources)
 
@@ -115,4 +116,4 @@ def nearest_sources(memberships: DataFrame, node: str, group: Sequence[str], is_
         unseen = reached.join(frontier.unionByName(behind), node, "left_anti")
         behind, distance = frontier, distance + 1
         frontier, found = materialize_counted(unseen)
-    return members.select(node).distinct().join(union_all(levels), node, "left").select(node, "distance", "source")
+    return all_nodes.join(union_all(levels), node, "left").select(node, "distance", "source")

@@ -1,10 +1,13 @@
-"""Keeping every delivery. The raw layer holds only the last, so audits and reports read a history."""
+"""Keeping every delivery. The raw layer holds only the last, so audits and reports read a history.
+
+What is added is written aside and moved into place when it is whole. Nothing is changed after
+that, and repeating a call that was cut short adds what is left.
+"""
 
-from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hooplake.errors import BadDefinition
@@ -13,69 +16,102 @@ from hooplake.operators.joins import lookup
 from hooplake.operators.sequences import running_sums
 from hooplake.operators.shapes import text_columns, union_all
 from hooplake.session import run_together
-from hooplake.sources.exports import EXPORTS, Export
+from hooplake.sources.exports import EXPORT_NAMES, EXPORTS, Export
 from hooplake.sources.files import Location, WorkFolder
 from hooplake.sources.history import read_table, table_path
 from hooplake.sources.landing import Landing
-from hooplake.sources.records import land_records
+from hooplake.sources.records import export_files, land_records
 from hooplake.sources.scratch import materialize
 from hooplake.sources.warehouse import Warehouse
 
 
 def archive_exports(landing: Landing, history_dir: str) -> dict[str, list[date]]:
-    """Add to a data folder the landed exports that it does not have yet; return their dates by table.
-
-    Each run date becomes a partition, which is moved into place when it is whole and is never
-    changed after that. Repeating a call that was cut short adds what is left.
-    """
+    """Add to the history tables the landed run dates that they do not have yet; return those by table."""
     steps = [partial(_archive_export, export, landing, history_dir) for export in EXPORTS]
     return {export.history: days for export, days in zip(EXPORTS, run_together(landing.spark, steps))}
 
 
+def log_exports(landing: Landing, history_dir: str) -> list[date]:
+    """Add to the landing log, unparsed, the exports that it does not have yet; return their run dates.
+
+    Every line after a header becomes a record, as the daily load would take it.
+    """
+    spark, table = landing.spark, _growing_table(landing.spark, history_dir, "landing_records")
+    log = read_table(spark, history_dir, "landing_records")
+    logged = set(export_files(log).select(RUN_DATE, "table_name").collect())
+    new = {(day, name) for name in EXPORT_NAMES for day in landing.dates_with(name)} - logged
+    if not new:
+        return []
+
+    with WorkFolder(Location.of(spark, history_dir)) as folder:
+        text = spark.read.text([str(landing.export(day, name)) for day, name in new], recursiveFileLookup=True)
+        lines = materialize(text.select("value", F.col("_metadata.file_path").alias("part"), *_positions()), folder)
+        place = F.struct("_split", "_count", "value")
+        openings = lines.where("_split.file_block_start = 0")
+        headers = materialize(openings.groupBy("part").agg(F.min(place).alias("header")), folder)
+        records = _number_rows(lookup(lines, headers, "part").where(place != F.col("header")), log).select(
+            "row_id",
+            F.regexp_replace("part", r".*/([0-9]{8}/\w+\.csv).*", "landing/$1").alias("file_path"),
+            F.col("header.value").alias("header_line"),
+            F.col("value").alias("record_text"),
+        )
+        records.write.parquet(str(folder / "records"))
+        (folder / "records").move_to(table / f"delivery-{len(table.names()) + 1}")
+    return sorted({day for day, _ in new})
+
+
 def _archive_export(export: Export, landing: Landing, history_dir: str) -> list[date]:
-    spark = landing.spark
-    table = Location.of(spark, table_path(history_dir, export.history))
-    if table.is_file() or table.names("*.parquet"):
-        raise BadDefinition(f"{table} is not partitioned by {RUN_DATE}, so nothing can be added to it")
-    table.make_folder()
-    landed = [day for day in landing.run_dates() if not landing.missing(day, [export.name])]
-    days = [day for day in landed if not (table / f"{RUN_DATE}={day}").exists()]
+    spark, table = landing.spark, _growing_table(landing.spark, history_dir, export.history)
+    days = [day for day in landing.dates_with(export.name) if not (table / f"{RUN_DATE}={day}").exists()]
     if not days:
         return []
 
+    def read(day: date) -> DataFrame:
+        delivered = landing.read(day, export.name, *_positions())
+        return text_columns(delivered, [*export.columns, "_split", "_count"]).withColumn(RUN_DATE, F.lit(day))
+
     with WorkFolder(Location.of(spark, history_dir)) as folder:
-        rows = _read_with_positions(export, days, landing)
+        rows = union_all(map(read, days))
         if export.numbered:
-            last = read_table(spark, history_dir, export.history).agg(F.zeroifnull(F.max("row_id"))).first()[0]
-            rows = _number_rows(materialize(rows, folder), after=last)
+            rows = _number_rows(materialize(rows, folder), read_table(spark, history_dir, export.history))
         rows.drop("_split", "_count").write.parquet(str(folder / "rows"), partitionBy=RUN_DATE)
         for day in days:
-            (folder / f"rows/{RUN_DATE}={day}").make_folder()
-            (folder / f"rows/{RUN_DATE}={day}").move_to(table / f"{RUN_DATE}={day}")
+            # A file without rows gets an empty partition, so that it is not read again.
+            partition = folder / f"rows/{RUN_DATE}={day}"
+            partition.make_folder()
+            partition.move_to(table / f"{RUN_DATE}={day}")
     return days
 
 
-def _read_with_positions(export: Export, days: Sequence[date], landing: Landing) -> DataFrame:
-    """The known columns, with the ``_split`` of a file that each row is in and a ``_count`` that rises by 1 there."""
+def _growing_table(spark: SparkSession, history_dir: str, name: str) -> Location:
+    """The folder of a table that subfolders can be added to, made if need be."""
+    table = Location.of(spark, table_path(history_dir, name))
+    if table.is_file() or table.names("*.parquet"):
+        raise BadDefinition(f"{table} is not kept in subfolders, so nothing can be added to it")
+    table.make_folder()
+    return table
 
-    def read(day: date) -> DataFrame:
-        split = F.struct("_metadata.file_path", "_metadata.file_block_start").alias("_split")
-        rows = landing.read(day, export.name, split, F.monotonically_increasing_id().alias("_count"))
-        return text_columns(rows, [*export.columns, "_split", "_count"]).withColumn(RUN_DATE, F.lit(day))
 
-    return union_all(map(read, days))
+def _positions() -> list[Column]:
+    """The ``_split`` of a file that a row is read from, and a ``_count`` that rises by 1 within it."""
+    split = F.struct("_metadata.file_path", "_metadata.file_block_start")
+    return [split.alias("_split"), F.monotonically_increasing_id().alias("_count")]
 
 
-def _number_rows(rows: DataFrame, after: int) -> DataFrame:
-    """Add a ``row_id`` that counts on from ``after`` in file order. Only one row per split is sorted for it."""
+def _number_rows(rows: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Add a ``row_id`` that counts on from the earlier rows, in file order. Only one row per split is sorted."""
+    last_id = earlier.agg(F.zeroifnull(F.max("row_id"))).first()[0]
     splits = rows.groupBy("_split").agg(F.count("*").alias("size"), F.max("_count").alias("last_count"))
     ends = running_sums(splits, [], ["_split"], {"end": F.col("size")})
-    offsets = ends.select("_split", (F.col("end") - F.col("last_count") + after).alias("_offset"))
+    offsets = ends.select("_split", (last_id + F.col("end") - F.col("last_count")).alias("_offset"))
     return lookup(rows, offsets, "_split").select((F.col("_count") + F.col("_offset")).alias("row_id"), *rows.columns)
 
 
 def archive_landed_exports(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Build history tables from all landed files, and show the rows and row ids of each run date."""
+    """Build history tables from all landed files, and show the rows and row ids of each run date.
+
+    This rebuilds the input of the audits and reports from the landing log alone, under ``_history``.
+    """
     history_dir = str(Warehouse(spark, warehouse).root / "_history")
     archive_exports(land_records(read_table(spark, data_dir, "landing_records")), history_dir)
     rows = union_all(

@@ -31,9 +31,14 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def _layout(name: str) -> dict[str, bool]:
+    """Subfolders are partitions in a table that has run dates, and mere containers in the others."""
+    return {"recursiveFileLookup": RUN_DATE not in SCHEMAS[name]}
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table with its declared schema, so that no file is opened to plan a query."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spark.read.schema(SCHEMAS[name]).options(**_layout(name)).parquet(table_path(data_dir, name))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -43,7 +48,7 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """Read one table as a stream that picks up the files added to it."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(SCHEMAS[name]).options(maxFilesPerTrigger=files_per_batch, **_layout(name))
     if Location.of(spark, table_path(data_dir, name)).is_file():
         # A file stream takes a folder or a glob, so a single file is named by a glob.
         return reader.parquet(f"{data_dir}/{name}[.]parquet")

@@ -45,6 +45,10 @@ class Landing:
                 days.append(date(int(name[:4]), int(name[4:6]), int(name[6:])))
         return days
 
+    def dates_with(self, name: str) -> list[date]:
+        """The days on which the named export has landed, oldest first."""
+        return [day for day in self.run_dates() if not self.missing(day, [name])]
+
     def missing(self, run_date: date, names: Iterable[str]) -> list[str]:
         """Those of the named exports that have not landed for the run date, or lack even a header."""
         return [name for name in names if self.export(run_date, name).size() == 0]

@@ -4,11 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from hooplake.errors import BadDefinition, MissingExport
-from hooplake.plans.archive import archive_exports
+from hooplake.plans.archive import archive_exports, log_exports
 from hooplake.plans.raw import load_raw, load_raw_layer
 from hooplake.sources.history import read_table
 from hooplake.sources.landing import LENIENT_CSV, STANDARD_CSV, Landing
 from hooplake.sources.records import export_records, land_records, parse_records
+from hooplake.streaming.loads import stream_landing_to_raw
 from tests.support import assert_same_rows, day, deliver, frame, session_with
 
 # Records under the header a,b,c, each with its rows under the lenient and under the standard rules.
@@ -109,6 +110,23 @@ def test_the_archive_numbers_rows_in_order_of_landing(spark, tmp_path):
     assert games.where(F.col("dwh_date") == day(2)).count() == 50
 
 
+def test_the_log_holds_every_line_once_under_its_header(spark, tmp_path):
+    session = session_with(spark, {"spark.sql.files.maxPartitionBytes": "100"})
+    landing, history = Landing(session, str(tmp_path)), str(tmp_path / "history")
+    games = ["a,b", "", '"open', *[f"{number},x" for number in range(80)]]
+    deliver(tmp_path, day(2), Games="\r\n".join(["a,b", *games]), Schedule="not\nan export")
+    assert log_exports(landing, history) == [day(2)]
+    deliver(tmp_path, day(1), Players="c\n7")
+    assert log_exports(landing, history) == [day(1)]
+    assert log_exports(landing, history) == []
+
+    expected = [("landing/20250302/Games.csv", "a,b", text) for text in games]
+    expected.append(("landing/20250301/Players.csv", "c", "7"))
+    numbered = [(row_id, *record) for row_id, record in enumerate(expected, 1)]
+    assert_same_rows(read_table(spark, history, "landing_records"), numbered)
+    assert_same_rows(stream_landing_to_raw(spark, history), [("Games", day(2), 82, 163), ("Players", day(1), 1, 1)])
+
+
 def test_the_archive_refuses_tables_that_are_not_partitioned(landing, folders):
     with pytest.raises(BadDefinition):
         archive_exports(landing, folders["empty"])

@@ -90,14 +90,20 @@ def test_a_week_disappears_when_its_only_game_is_moved(spark, tmp_path):
 def test_with_an_interval_a_stream_runs_until_it_is_stopped(spark, tmp_path, warehouse):
     session, totals = spark.newSession(), warehouse.table("live.weekly_attendance")
     (tmp_path / "games.parquet").mkdir()
+
+    def add_game_and_wait(number: int) -> None:
+        write_table(draft := tmp_path / "draft", "games", [{"gameid": str(number), "gamedate": "2025-03-04"}])
+        draft.rename(tmp_path / f"games.parquet/{number}.parquet")
+        while len(list(totals.lineage())) < number and not running.done():
+            time.sleep(0.2)
+
     with ThreadPoolExecutor() as pool:
         running = pool.submit(stream_weekly_attendance, session, str(tmp_path), str(warehouse.root), Pace("1 second"))
-        for number in (1, 2):
-            write_table(draft := tmp_path / "draft", "games", [{"gameid": str(number), "gamedate": "2025-03-04"}])
-            draft.rename(tmp_path / f"games.parquet/{number}.parquet")
-            while len(list(totals.lineage())) < number and not running.done():
-                time.sleep(0.2)
-        for query in session.streams.active:
-            query.processAllAvailable()
-            query.stop()
+        try:
+            add_game_and_wait(1)
+            add_game_and_wait(2)
+        finally:
+            for query in session.streams.active:
+                query.processAllAvailable()
+                query.stop()
     assert_same_rows(running.result(), [(day(3), None, 2, 0)])
