@@ -228,6 +228,8 @@ class Table:
     def restore(self, base: Version, earlier: Version | None) -> None:
         """Follow ``base`` with the rows of an earlier version, or with none. No data is copied."""
         earlier = earlier or Version(0, base.schema_json, base.partition_by, [])
+        if not all((self.data / folder).exists() for folder in earlier.folders):
+            raise MissingTable(f"the files of version {earlier.number} of {self} have been expired")
         self.publish(dataclasses.replace(earlier, number=base.number + 1))
 
     def written_folders(self) -> list[str]:

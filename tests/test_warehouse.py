@@ -1,5 +1,6 @@
 """Stored tables and scratch folders."""
 
+import dataclasses
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -63,6 +64,15 @@ def test_of_two_writers_from_one_base_the_second_is_refused(spark, warehouse):
     assert_same_rows(table.read(), [(1, day(1))])
 
 
+def test_a_version_whose_files_are_gone_is_not_restored(spark, warehouse):
+    table = warehouse.table("prod.game")
+    table.replace(dated(spark, 1))
+    expired = dataclasses.replace(table.require(), folders=["_write=gone/dwh_date=2025-03-01"])
+    with pytest.raises(MissingTable, match="expired"):
+        table.restore(table.require(), expired)
+    assert_same_rows(table.read(), [(1, day(1))])
+
+
 def test_the_latest_of_many_versions_is_found(spark, warehouse):
     table = warehouse.table("prod.game")
     table.replace(dated(spark, 1))
