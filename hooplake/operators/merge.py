@@ -109,7 +109,7 @@ def plan_merge(
 
 
 def _settle_keys(stored: DataFrame, numbered: DataFrame, key: str, deliveries: int) -> DataFrame:
-    """One row per ``_key``, with what the merge does to it.
+    """One row per staged ``_key``, with what the merge does to it.
 
     ``_kept`` numbers the delivery whose rows end up in the table, each ``_copies`` times, and is
     null if the stored rows stay. ``_ambiguous`` has a bit set for each delivery that is set aside.
@@ -131,9 +131,9 @@ def _settle_keys(stored: DataFrame, numbered: DataFrame, key: str, deliveries: i
     sent = {number: F.col(f"sent_{number}") for number in range(deliveries)}
     is_new = F.col("stored_rows") == 0
     first_sent = F.coalesce(*[F.when(count > 0, number) for number, count in sent.items()])
-    traced = counted.withColumns(
+    staged_keys = counted.withColumn("staged_rows", sum(sent.values())).where("staged_rows > 0")
+    traced = staged_keys.withColumns(
         {
-            "staged_rows": sum(sent.values()),
             "inserted_rows": F.when(is_new, F.coalesce(*map(F.nullifzero, sent.values()))),
             "inserted_by": F.when(is_new, first_sent),
             "last_single": F.coalesce(*[F.when(count == 1, number) for number, count in reversed(sent.items())]),

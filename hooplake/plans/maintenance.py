@@ -49,7 +49,8 @@ def recover_quarantined(target: Table, key: str) -> int:
         if plan.counts.staged_rows:
             # In this order a stop in between loses nothing: the rows are recovered once more.
             target.revise(base, add=plan.rows, drop=plan.rewritten_dates)
-            quarantine.replace(lookup(quarantined, recovered.select(key, RUN_DATE), [key, RUN_DATE], "left_anti"))
+            unsettled = lookup(quarantined, recovered.select(key, RUN_DATE), [key, RUN_DATE], "left_anti")
+            quarantine.replace(unsettled, origin=target.state())
     return plan.counts.staged_rows
 
 

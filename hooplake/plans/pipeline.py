@@ -108,7 +108,8 @@ class Pipeline:
         """Load every day from ``first`` to ``last`` whose delivery is complete, oldest first.
 
         The tables end up as after a run of each day. But raw and staging keep only the last, so the
-        earlier days go straight from their files to production, a month's worth in each merge.
+        earlier days go straight from their files to production, a month's worth in each merge. A strict
+        pipeline runs each day by itself, so that a refusal leaves all the days before it loaded.
         """
         report, landed = BackfillReport(), set(landing.run_dates())
         for day in days_between(parse_run_date(first), parse_run_date(last)):
@@ -121,11 +122,12 @@ class Pipeline:
         for day, reason in report.skipped.items():
             log.warning("skipped %s: %s", day, reason)
 
-        for days in batched(report.loaded[:-1], MOST_DELIVERIES):
+        caught_up = [] if self.strict else report.loaded[:-1]
+        for days in batched(caught_up, MOST_DELIVERIES):
             steps = [partial(self._catch_up, entity, days, landing, warehouse) for entity in self.entities]
             run_together(warehouse.spark, steps)
-        if report.loaded:
-            self.run(report.loaded[-1], landing, warehouse)
+        for day in report.loaded[len(caught_up) :]:
+            self.run(day, landing, warehouse)
         return report
 
     def _exports_of(self, entity: AnyEntity) -> dict[str, str | None]:
@@ -158,4 +160,4 @@ class Pipeline:
         )
         target = warehouse.table(f"{PROD}.{entity.name}")
         with work_folder(warehouse.spark) as folder:
-            log.info("%s", merge_run_dates(days, materialize(staged, folder), target, entity.key, self.strict))
+            log.info("%s", merge_run_dates(days, materialize(staged, folder), target, entity.key))

@@ -75,6 +75,7 @@ def merge_run_dates(
     """Catch up on as much as a month of run dates, with one rewrite of the table instead of one each.
 
     The target and its quarantine end up as after :func:`merge_run_date` for each date, oldest first.
+    It is one merge, though: if ``strict`` refuses it, none of the dates is stored.
     """
     days = sorted(set(map(parse_run_date, run_dates)))
     base = target.current()
@@ -90,7 +91,7 @@ def merge_run_dates(
             raise AmbiguousMerge(MergeReport(str(target), days, "refused", plan.counts))
         writes = [
             partial(target.prepare, base, add=plan.rows, drop=plan.rewritten_dates, run_dates=days, origin=origin),
-            partial(_prepare_quarantine, target, days, plan.ambiguous_rows),
+            partial(_prepare_quarantine, target, base.number + 1 if base else 1, days, plan.ambiguous_rows),
         ]
         merged, set_aside = run_together(target.spark, writes)
     if set_aside:
@@ -105,20 +106,32 @@ def before_last_run(target: Table) -> Version | None:
     return next((version for version in target.lineage() if version.run_dates != latest), None)
 
 
-def undo_last_run(target: Table) -> list[date]:
-    """Put a table back to how it was before its latest merge, and return the run dates undone.
+def undo_last_run(target: Table, several_dates: bool = False) -> list[date]:
+    """Put a table and its quarantine back to before the table's latest merge, and return the run dates undone.
 
-    Repeats of that merge are undone with it, and the rows it set aside are released. Nothing is
-    read or copied. Calling this again goes one more merge back, until the table is empty.
+    Repeats of that merge are undone with it, and so is a recovery made since. A merge that caught up on
+    several run dates is undone only if ``several_dates`` allows it. Nothing is read or copied. Calling
+    this again goes one more merge back, until the table is empty.
     """
     current = target.require()
+    if len(current.run_dates) > 1 and not several_dates:
+        raise Refusal(f"{target} took {', '.join(map(str, current.run_dates))} in one merge; undo all or none of them")
     if current.run_dates:
-        target.restore(current, before_last_run(target))
-        if released := _prepare_quarantine(target, current.run_dates, None):
-            quarantine_of(target).publish(released)
+        earlier, quarantine = before_last_run(target), quarantine_of(target)
+        restored = target.prepare_restore(current, earlier)
+        # The quarantine goes first: after a stop in between, another call finishes this same undo.
+        if held := quarantine.current():
+            matching = (then for then in quarantine.lineage() if earlier and _made_with(then) <= earlier.number)
+            quarantine.publish(quarantine.prepare_restore(held, next(matching, None)))
+        target.publish(restored)
     return current.run_dates
 
 
+def _made_with(quarantine_version: Version) -> int:
+    """The version of its table that a state of a quarantine goes with, which it notes as its origin."""
+    return int((quarantine_version.origin or "@0").rpartition("@")[2])
+
+
 def fit_to_table(staged: DataFrame, key: str, schema: StructType) -> DataFrame:
     """Bind staged rows to the table's columns. A key of another type would match nothing, so it is refused."""
     key_types = [
@@ -133,10 +146,10 @@ def fit_to_table(staged: DataFrame, key: str, schema: StructType) -> DataFrame:
     return bind_by_name(staged, schema)
 
 
-def _prepare_quarantine(target: Table, days: Sequence[date], rows: DataFrame | None) -> Version | None:
+def _prepare_quarantine(target: Table, merged_as: int, days: Sequence[date], rows: DataFrame | None) -> Version | None:
     """Make these the only quarantined rows of the days, so that a repeated run doubles nothing."""
     quarantine = quarantine_of(target)
     base = quarantine.current()
     if rows is None and not (base and base.folders_of(days)):
         return None
-    return quarantine.prepare(base, add=rows, drop=days, run_dates=days)
+    return quarantine.prepare(base, add=rows, drop=days, run_dates=days, origin=f"{target}@{merged_as}")

@@ -2,11 +2,12 @@
 
 from datetime import date
 from functools import partial
-from itertools import batched
+from itertools import batched, groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hooplake.errors import Refusal
 from hooplake.functions.dates import RUN_DATE
 from hooplake.operators.merge import MOST_DELIVERIES
 from hooplake.operators.shapes import literal_rows, union_all
@@ -30,10 +31,24 @@ def staged_history(entity: Entity, spark: SparkSession, data_dir: str) -> DataFr
     return materialize(staged) if entity.distinct else staged
 
 
-def pending_dates(staged: DataFrame, target: Table) -> list[date]:
-    """The run dates of the staged rows that have not been merged into the table, oldest first."""
-    merged = {day for version in target.lineage() for day in version.run_dates}
-    return [day for day in run_dates(staged) if day not in merged]
+def rewind_for_pending(staged: DataFrame, target: Table) -> list[date]:
+    """The run dates of the staged rows that are to be merged next, oldest first.
+
+    A date that landed late would overwrite newer values, so the merges of later dates are undone and
+    those dates are pending again. That is refused unless the staged rows have all of them.
+    """
+    days, merges = run_dates(staged), [version.run_dates for version in target.lineage()]
+    pending = set(days).difference(*merges)
+    first = min(pending, default=date.max)
+    overtaking = [number for number, merged in enumerate(merges) if any(day > first for day in merged)]
+    if not overtaking:
+        return sorted(pending)
+    undone, kept = merges[: overtaking[-1] + 1], merges[overtaking[-1] + 1 :]
+    if lacking := set().union(*undone).difference(days):
+        raise Refusal(f"{first} is late for {target}, and {min(lacking)} is not there to be merged again")
+    for _ in groupby(undone):
+        undo_last_run(target, several_dates=True)
+    return sorted(set(days).difference(*kept))
 
 
 def merge_history(staged: DataFrame, target: Table, key: str) -> DataFrame:
@@ -42,7 +57,7 @@ def merge_history(staged: DataFrame, target: Table, key: str) -> DataFrame:
     The latest date gets a merge of its own, so that it can be undone alone. Those before it are
     caught up on a month's worth at a time.
     """
-    days = pending_dates(staged, target)
+    days = rewind_for_pending(staged, target)
     for earlier in batched(days[:-1], MOST_DELIVERIES):
         merge_run_dates(earlier, staged, target, key)
     if days:
@@ -59,7 +74,7 @@ def merge_history_strictly(staged: DataFrame, target: Table, key: str) -> list[M
         except AmbiguousMerge as refusal:
             return refusal.report
 
-    return [attempt(day) for day in pending_dates(staged, target)]
+    return [attempt(day) for day in rewind_for_pending(staged, target)]
 
 
 def _upserted(entity: Entity, spark: SparkSession, data_dir: str, warehouse: str | None) -> DataFrame:

@@ -20,7 +20,8 @@ from collections.abc import Collection, Iterator, Sequence
 from datetime import date
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hooplake.errors import BadDefinition, ConcurrentWrite, MissingTable
@@ -195,20 +196,24 @@ class Table:
         drop: Collection[date] = (),
         run_dates: Sequence[date] = (),
         origin: str | None = None,
+        partition_by: str | None = RUN_DATE,
+        bucket: Column | None = None,
     ) -> Version:
         """Write the version that drops whole run dates from ``base`` and adds rows; nobody sees it yet.
 
         ``base`` is None for a new table. Its other files stay in place, and new columns widen it.
+        Each value of ``bucket`` gets folders of its own, which can later be replaced alone.
         """
-        if base and base.partition_by != RUN_DATE:
-            raise BadDefinition(f"table {self} is not partitioned by {RUN_DATE}")
+        if base and base.partition_by != partition_by:
+            raise BadDefinition(f"table {self} is not partitioned by {partition_by}")
         columns = base.schema.fields if base else []
         folders = sorted(set(base.folders) - set(base.folders_of(drop))) if base else []
         if add is not None:
             known = {column.name.lower() for column in columns}
             columns += [column for column in add.schema if column.name.lower() not in known]
-            folders += self._write(add, RUN_DATE, {*drop, *run_dates})
-        return dataclasses.replace(_successor(base, StructType(columns), RUN_DATE, run_dates, origin), folders=folders)
+            folders += self._write(add, partition_by, {*drop, *run_dates}, bucket)
+        version = _successor(base, StructType(columns), partition_by, run_dates, origin)
+        return dataclasses.replace(version, folders=folders)
 
     def publish(self, version: Version) -> None:
         """Make a prepared version the current one, unless the table has moved on from its base."""
@@ -225,26 +230,34 @@ class Table:
         """Change rows or files as upkeep: the new version still counts as the run that made ``base``."""
         self.publish(self.prepare(base, add=add, drop=drop, run_dates=base.run_dates, origin=base.origin))
 
-    def restore(self, base: Version, earlier: Version | None) -> None:
-        """Follow ``base`` with the rows of an earlier version, or with none. No data is copied."""
+    def prepare_restore(self, base: Version, earlier: Version | None) -> Version:
+        """The version that follows ``base`` with the rows of an earlier one, or with none. No data is copied."""
         earlier = earlier or Version(0, base.schema_json, base.partition_by, [])
         if not all((self.data / folder).exists() for folder in earlier.folders):
             raise MissingTable(f"the files of version {earlier.number} of {self} have been expired")
-        self.publish(dataclasses.replace(earlier, number=base.number + 1))
+        return dataclasses.replace(earlier, number=base.number + 1)
 
-    def written_folders(self) -> list[str]:
+    def written_folders(self, write_id: str = "*") -> list[str]:
         """Every folder under ``data``, named as in a version, whether or not one lists it."""
-        writes = self.data.names(f"{WRITE_FOLDER}=*")
+        writes = self.data.names(f"{WRITE_FOLDER}={write_id}")
         return [folder for write in writes for folder in self._partitions_of(write) or [write]]
 
     def _note(self, number: int) -> Location:
         return self._notes / f"{number}.json"
 
-    def _write(self, rows: DataFrame, partition_by: str | None, days: Collection[date]) -> list[str]:
+    def _write(
+        self, rows: DataFrame, partition_by: str | None, days: Collection[date], bucket: Column | None = None
+    ) -> list[str]:
         self.warehouse.create_namespace(self.namespace)
+        write_id = f"w{uuid4().hex}"
+        if bucket is not None:
+            levels = [WRITE_FOLDER, partition_by] if partition_by else [WRITE_FOLDER]
+            bucketed = rows.withColumn(WRITE_FOLDER, F.concat_ws("-", F.lit(write_id), bucket))
+            bucketed.hint("rebalance", *levels).write.parquet(str(self.data), "append", levels)
+            return self.written_folders(f"{write_id}-*")
         if partition_by == RUN_DATE and len(days) > MOST_FILES_PER_TASK:
             rows = rows.hint("rebalance", RUN_DATE)
-        write = f"{WRITE_FOLDER}=w{uuid4().hex}"
+        write = f"{WRITE_FOLDER}={write_id}"
         rows.write.parquet(str(self.data / write), partitionBy=partition_by)
         return self._partitions_of(write) if partition_by else [write]
 
@@ -252,6 +265,11 @@ class Table:
         return [f"{write}/{partition}" for partition in (self.data / write).names("*=*")]
 
 
+def folder_of(file_name: Column) -> Column:
+    """The folder of a table's file, named as in a version."""
+    return F.regexp_extract(file_name, f".*/({WRITE_FOLDER}=.*)/", 1)
+
+
 def _successor(
     base: Version | None, schema: StructType, partition_by: str | None, run_dates: Sequence[date], origin: str | None
 ) -> Version:

@@ -103,6 +103,14 @@ def test_a_strict_pipeline_fails_on_ambiguous_keys(landing, warehouse):
     assert warehouse.table("prod.game").require().run_dates == [day(1)]
 
 
+def test_a_strict_backfill_keeps_the_days_before_the_refusal(spark, tmp_path, warehouse):
+    for number, ids in enumerate(["1", "2", "1\n1", "4"], 1):
+        deliver(tmp_path, day(number), Games=f"gameId\n{ids}")
+    with pytest.raises(AmbiguousMerge, match="2025-03-03"):
+        Pipeline(GAME.sources, (GAME,), strict=True).backfill(day(1), day(4), Landing(spark, str(tmp_path)), warehouse)
+    assert sorted(row.dwh_date for row in warehouse.table("prod.game").read().collect()) == [day(1), day(2)]
+
+
 def test_wide_keys_keep_apart_players_whose_short_keys_collide(landing, warehouse, unbroken):
     wide = Pipeline.from_settings({"exports": ["Players"], "entities": ["player"], "key_bits": 64})
     wide.backfill(day(1), day(2), landing, warehouse)

@@ -69,7 +69,7 @@ def test_a_version_whose_files_are_gone_is_not_restored(spark, warehouse):
     table.replace(dated(spark, 1))
     expired = dataclasses.replace(table.require(), folders=["_write=gone/dwh_date=2025-03-01"])
     with pytest.raises(MissingTable, match="expired"):
-        table.restore(table.require(), expired)
+        table.prepare_restore(table.require(), expired)
     assert_same_rows(table.read(), [(1, day(1))])
 
 
