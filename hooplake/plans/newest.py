@@ -1,8 +1,14 @@
-"""Newest-wins tables, which hold exactly one row per key whatever order the rows arrive in."""
+"""Tables that keep the newest row per key, whatever order the rows arrive in, at the cost of what changes.
+
+A table that people read has exactly one row per key. Its rows are written in buckets by key, and a change
+rewrites only the folders that lose a row. A table that only a job reads is a *log*: newer rows are
+appended, and the job picks the newest of the keys that it needs.
+
+If few keys arrive, stored rows are filtered where they lie and none is shuffled.
+"""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from datetime import date
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,61 +18,41 @@ from hooplake.operators.joins import broadcast_bytes, lookup, narrow_to_keys
 from hooplake.operators.latest import PREVIOUS, RECENCY, latest_per_key, newer_rows
 from hooplake.operators.shapes import bind_by_name
 from hooplake.sources.files import WorkFolder
-from hooplake.sources.scratch import materialize_with, work_folder
-from hooplake.sources.warehouse import Table, Version
+from hooplake.sources.scratch import materialize, materialize_with, work_folder
+from hooplake.sources.warehouse import Table, Version, folder_of
+
+KEY_BUCKETS_SETTING = "spark.hooplake.keyBuckets"
+DEFAULT_KEY_BUCKETS = 16
 
 
 @dataclass(frozen=True)
 class Revision:
-    """A change to a table that is written but not yet published: the rows that enter and those they oust."""
+    """A change to a log that is written but not yet published: the rows that enter and those they outdate."""
 
     table: Table
+    key: Sequence[str]
     version: Version
     added: DataFrame
     superseded: DataFrame
 
-    def rows(self) -> DataFrame:
-        """All rows of the table as it will be."""
-        return self.table.read(self.version)
+    def newest(self, wanted: DataFrame) -> DataFrame:
+        """The newest rows after the change, at least of the keys that match ``wanted`` in its columns."""
+        return latest_per_key(narrow_to_keys(self.table.read(self.version), wanted), self.key)
 
     def publish(self) -> None:
         self.table.publish(self.version)
 
 
-def prepare_newest(
-    arriving: DataFrame,
-    target: Table,
-    key: Sequence[str],
-    folder: WorkFolder,
-    recency: Sequence[str] = RECENCY,
-    origin: str | None = None,
-) -> Revision:
-    """The first half of :func:`merge_newest`, for callers that derive other tables from the change.
-
-    If few keys arrive, stored rows are filtered where they lie and none is shuffled. Only the
-    partitions that lose a row are rewritten.
-    """
-    base = target.current()
+def prepare_log(arriving: DataFrame, log: Table, key: Sequence[str], folder: WorkFolder, origin: str) -> Revision:
+    """Append to a log the arriving rows that are the newest of their key so far. No stored row is rewritten."""
+    base = log.current()
     if base is None:
-        version = target.prepare(None, add=latest_per_key(arriving, key, recency), origin=origin)
-        added = target.read(version)
-        return Revision(target, version, added, added.limit(0))
-
-    stored = target.read(base)
-    candidates = latest_per_key(bind_by_name(arriving, base.schema), key, recency)
-    candidates, offered = materialize_with(candidates, folder, size=broadcast_bytes(key))
-    changes, taken = materialize_with(
-        newer_rows(narrow_to_keys(stored, candidates.select(*key), offered["size"]), candidates, key, recency),
-        folder,
-        size=broadcast_bytes(key, F.isnotnull(PREVIOUS)),
-        days=F.collect_set(F.col(PREVIOUS)[RUN_DATE].cast("string")),
-    )
+        version = log.prepare(None, add=latest_per_key(arriving, key), origin=origin)
+        added = log.read(version)
+        return Revision(log, key, version, added, added.limit(0))
+    changes = materialize(_changes(arriving, log.read(base), key, RECENCY, folder), folder)
     added, superseded = changes.drop(PREVIOUS), changes.where(F.isnotnull(PREVIOUS)).select(f"{PREVIOUS}.*")
-    rewritten_dates = [date.fromisoformat(day) for day in taken["days"]]
-    touched = stored.where(F.col(RUN_DATE).isin(rewritten_dates))
-    staying = lookup(touched, superseded.select(*key), key, "left_anti", measured_bytes=taken["size"])
-    version = target.prepare(base, add=added.unionByName(staying), drop=rewritten_dates, origin=origin)
-    return Revision(target, version, added, superseded)
+    return Revision(log, key, log.prepare(base, add=added, origin=origin), added, superseded)
 
 
 def merge_newest(
@@ -82,4 +68,38 @@ def merge_newest(
     batches and any number of times, and the table ends up the same.
     """
     with work_folder(target.spark) as folder:
-        prepare_newest(arriving, target, key, folder, recency, origin).publish()
+        if target.exists():
+            newer = _changes(arriving, target.read(), key, recency, folder).drop(PREVIOUS)
+        else:
+            newer = latest_per_key(arriving, key, recency)
+        put_rows(newer, target, key, origin)
+
+
+def put_rows(
+    rows: DataFrame, target: Table, key: Sequence[str], origin: str | None, partition_by: str | None = RUN_DATE
+) -> None:
+    """Store rows of distinct keys in place of the stored ones of those keys. Null equals null in a key."""
+    base, buckets = target.current(), int(target.spark.conf.get(KEY_BUCKETS_SETTING, str(DEFAULT_KEY_BUCKETS)))
+    with work_folder(target.spark) as folder:
+        if base:
+            rows, measured = materialize_with(rows, folder, bytes=broadcast_bytes(key))
+
+            def by_keys(stored: DataFrame, how: str) -> DataFrame:
+                return lookup(stored, rows.select(*key), key, how, match_nulls=True, measured_bytes=measured["bytes"])
+
+            ousted = by_keys(target.read(base).select(*key, F.input_file_name().alias("_file")), "left_semi")
+            touched = {name for (name,) in ousted.select(folder_of(F.col("_file"))).distinct().collect()}
+            rows = rows.unionByName(by_keys(target.read(replace(base, folders=sorted(touched))), "left_anti"))
+            base = replace(base, folders=[name for name in base.folders if name not in touched])
+        bucket = F.pmod(F.xxhash64(*key), F.lit(buckets))
+        target.publish(target.prepare(base, add=rows, origin=origin, partition_by=partition_by, bucket=bucket))
+
+
+def _changes(
+    arriving: DataFrame, stored: DataFrame, key: Sequence[str], recency: Sequence[str], folder: WorkFolder
+) -> DataFrame:
+    """The :func:`newer_rows` of a batch."""
+    candidates = latest_per_key(bind_by_name(arriving, stored.schema), key, recency)
+    candidates, offered = materialize_with(candidates, folder, bytes=broadcast_bytes(key))
+    rivals = narrow_to_keys(stored, candidates.select(*key), offered["bytes"])
+    return newer_rows(latest_per_key(rivals, key, recency), candidates, key, recency)

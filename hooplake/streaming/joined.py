@@ -1,7 +1,7 @@
 """A live join of lines to games that follows corrections on both sides.
 
 A stream-stream join can only append, so it could not take back a row whose game was corrected.
-Here each side keeps its current rows in a table, and what a batch changes on one side is joined
+Here each side keeps a log of its rows, and what a batch changes on one side is joined
 to the other.
 """
 
@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from hooplake.functions.casts import as_count, as_date
 from hooplake.functions.dates import RUN_DATE
-from hooplake.operators.joins import lookup, narrow_to_keys
+from hooplake.operators.joins import lookup
 from hooplake.operators.latest import RECENCY
 from hooplake.plans.current import LINE_KEY
 from hooplake.plans.layers import LIVE
-from hooplake.plans.newest import Revision, merge_newest, prepare_newest
+from hooplake.plans.newest import Revision, merge_newest, prepare_log, put_rows
 from hooplake.session import run_together
 from hooplake.sources.history import stream_table
 from hooplake.sources.scratch import work_folder
@@ -45,15 +45,15 @@ def follow_lines_with_games(
         new_games = batch.where("NOT is_line").select(*game_rows.columns)
         with work_folder(joined.spark) as folder:
             updates = [
-                partial(prepare_newest, new_lines, held_lines, LINE_KEY, folder, origin=label),
-                partial(prepare_newest, new_games, held_games, ["gameid"], folder, origin=label),
+                partial(prepare_log, new_lines, held_lines, LINE_KEY, folder, origin=label),
+                partial(prepare_log, new_games, held_games, ["gameid"], folder, origin=label),
             ]
             line_side, game_side = run_together(joined.spark, updates)
             if joined.exists():
                 recency = [*RECENCY, *GAME_RECENCY.values()]
                 merge_newest(_changed_pairs(line_side, game_side), joined, LINE_KEY, recency, label)
             else:
-                joined.append(_pair(line_side.added, game_side.added), label)
+                put_rows(_pair(line_side.added, game_side.added), joined, LINE_KEY, label)
         # The sides go last: once they are stored, a repeated batch would find no change to pass on.
         line_side.publish()
         game_side.publish()
@@ -73,7 +73,7 @@ def _changed_pairs(line_side: Revision, game_side: Revision) -> DataFrame:
     """The joined rows of the new lines and of the new games."""
 
     def partners(side: Revision, changed: DataFrame) -> DataFrame:
-        return narrow_to_keys(side.rows(), changed.select("gameid").distinct())
+        return side.newest(changed.select("gameid").distinct())
 
     of_lines = _pair(line_side.added, partners(game_side, line_side.added))
     of_games = _pair(partners(line_side, game_side.added), game_side.added)

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from hooplake.functions.casts import as_count, as_date, if_positive
 from hooplake.functions.dates import RUN_DATE, week_start
 from hooplake.functions.nulls import or_zero
+from hooplake.operators.joins import broadcast_bytes, lookup
 from hooplake.operators.latest import RECENCY
-from hooplake.operators.shapes import union_all
 from hooplake.plans.current import LINE_KEY
 from hooplake.plans.entities import is_win
 from hooplake.plans.layers import LIVE
-from hooplake.plans.newest import prepare_newest
+from hooplake.plans.newest import prepare_log, put_rows
 from hooplake.sources.history import stream_table
-from hooplake.sources.scratch import work_folder
+from hooplake.sources.scratch import materialize_with, work_folder
 from hooplake.sources.warehouse import Table, Warehouse
 from hooplake.streaming.runner import UNTIL_CAUGHT_UP, Pace, follow
 
@@ -35,10 +35,11 @@ def follow_totals(
 ) -> None:
     """Keep per ``group`` the ``row_count``, summed ``amounts`` and ``last_update`` of each key's newest row.
 
-    A companion table holds those newest rows. Each batch adds the rows that are newer and takes
-    off the ones they supersede, so the totals are never recomputed. A group left empty goes.
+    A log holds those rows. Each batch adds the rows that are newer and takes off the ones they
+    supersede, and writes only the groups that this changes. A group left empty has a ``row_count`` of 0.
     """
-    newest = totals.warehouse.table(f"{totals}_rows")
+    log = totals.warehouse.table(f"{totals}_rows")
+    sums = [F.sum(name).alias(name) for name in ("row_count", *amounts)] + [F.max("last_update").alias("last_update")]
 
     def signed(changed: DataFrame, sign: int) -> DataFrame:
         return changed.select(
@@ -50,19 +51,15 @@ def follow_totals(
 
     def apply_batch(batch: DataFrame, label: str) -> None:
         with work_folder(totals.spark) as folder:
-            revision = prepare_newest(batch, newest, key, folder, origin=label)
+            revision = prepare_log(batch, log, key, folder, origin=label)
             # The totals go first: once the rows are stored, a repeated batch would find no change.
             if not totals.came_from(label):
-                parts = [signed(revision.added, 1), signed(revision.superseded, -1)]
-                summed = (
-                    union_all([*parts, totals.read_or_empty(parts[0].schema)])
-                    .groupBy(*group)
-                    .agg(
-                        *[F.sum(name).alias(name) for name in ("row_count", *amounts)],
-                        F.max("last_update").alias("last_update"),
-                    )
-                )
-                totals.replace(summed.where("row_count > 0"), partition_by=None, origin=label)
+                changed = signed(revision.added, 1).union(signed(revision.superseded, -1)).groupBy(*group).agg(*sums)
+                if totals.exists():
+                    changes, measured = materialize_with(changed, folder, bytes=broadcast_bytes(group))
+                    so_far = lookup(totals.read(), changes.select(*group), group, "left_semi", True, measured["bytes"])
+                    changed = changes.unionByName(so_far).groupBy(*group).agg(*sums)
+                put_rows(changed, totals, group, label, partition_by=None)
         revision.publish()
 
     columns = dict.fromkeys([*key, *group, *amounts, *RECENCY])
@@ -107,6 +104,6 @@ def stream_weekly_attendance(
     follow_weekly_attendance(stream_table(spark, data_dir, "games", pace.files_per_batch), totals, pace)
     return (
         totals.read_or_empty(WEEKLY_ATTENDANCE_SCHEMA)
-        .where(F.col("week_start").isNotNull())
+        .where("week_start IS NOT NULL AND row_count > 0")
         .selectExpr("week_start", "gametype", "row_count AS game_count", "attendance AS total_attendance")
     )

@@ -1,7 +1,9 @@
 """Streams that get their rows out of order, in several batches, and are stopped in the middle of one."""
 
 import time
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -67,6 +69,21 @@ def test_records_of_stray_paths_are_set_aside_once(interrupted):
     assert_same_rows(warehouse.table("quarantine.stray_record").read().select("row_id"), strays)
 
 
+@pytest.mark.parametrize("name", ["stream_upsert_player_stats", "stream_player_totals", "stream_lines_with_games"])
+def test_one_corrected_row_rewrites_a_small_share_of_each_table(spark, tmp_path, warehouse, name):
+    lines = [{"personid": str(number), "gameid": str(number // 10), "points": "1"} for number in range(4_000)]
+    add_file(tmp_path, "games", [{"gameid": str(number)} for number in range(400)])
+    for batch in (lines, [{**lines[7], "row_id": 4_000, "points": "9", "dwh_date": day(2)}]):
+        add_file(tmp_path, "player_statistics", batch)
+        rows = all_jobs()[name](spark, str(tmp_path), str(warehouse.root))
+    assert Counter(row.points for row in rows.collect()) == {1: 3_999, 9: 1}
+
+    for table in warehouse.tables("live"):
+        second, first = table.lineage()
+        written = table.read(replace(second, folders=list({*second.folders} - {*first.folders}))).count()
+        assert written <= (1 if table.name.endswith(("_rows", "_lines", "_games")) else 4_000 / 12)
+
+
 def test_a_line_waits_for_its_game_and_follows_its_correction(at_scale, tmp_path):
     def joined_types() -> list[str]:
         rows = stream_lines_with_games(at_scale, str(tmp_path), str(tmp_path / "warehouse"))
