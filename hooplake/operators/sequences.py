@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hooplake.operators.joins import lookup, null_safe_join
+from hooplake.operators.shapes import quoted
 from hooplake.sources.scratch import materialize
 
 
@@ -54,7 +55,7 @@ def running_sums(
         return F.aggregate(still_in_span, F.lit(0).cast("bigint"), lambda summed, value: summed + value)
 
     return null_safe_join(blocks, carried, ["_block", *key], "left").select(
-        *rows.columns,
+        *map(quoted, rows.columns),
         *[(F.col(name) + F.zeroifnull(carried_sum(name))).alias(name) for name in [*so_far, *recent]],
     )
 

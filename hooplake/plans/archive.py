@@ -1,9 +1,11 @@
 """Keeping every delivery. The raw layer holds only the last, so audits and reports read a history.
 
-What is added is written aside and moved into place when it is whole. Nothing is changed after
-that, and repeating a call that was cut short adds what is left.
+Each call adds one batch to a table: it is written aside, together with a note of what it was made from,
+and moved into place when it is whole. Nothing is changed after that, and repeating a call that was cut short adds
+what is left. Columns beyond the known ones are stored too; read a table with ``mergeSchema`` to see them.
 """
 
+import json
 from datetime import date
 from functools import partial
 
@@ -18,102 +20,152 @@ from hooplake.operators.shapes import text_columns, union_all
 from hooplake.session import run_together
 from hooplake.sources.exports import EXPORT_NAMES, EXPORTS, Export
 from hooplake.sources.files import Location, WorkFolder
-from hooplake.sources.history import read_table, table_path
+from hooplake.sources.history import BATCH_FOLDER, read_table, table_path
 from hooplake.sources.landing import Landing
-from hooplake.sources.records import export_files, land_records
-from hooplake.sources.scratch import materialize
+from hooplake.sources.records import export_records, parse_records, records_named
+from hooplake.sources.scratch import materialize, work_folder
 from hooplake.sources.warehouse import Warehouse
 
+NOTE = "_sources.json"
+LOGGED_UP_TO = "landing log up to row "
+
+
+class _GrowingTable:
+    """A table of the data folder that grows by batches."""
+
+    def __init__(self, spark: SparkSession, history_dir: str, name: str):
+        self._spark, self._history_dir, self._name = spark, history_dir, name
+        self._folder = Location.of(spark, table_path(history_dir, name))
+        self._batches = self._folder.names(f"{BATCH_FOLDER}=*")
+        if self._folder.is_file() or self._folder.names("[!_.]*"):
+            raise BadDefinition(f"{self._folder} is not kept in batches, so nothing can be added to it")
+        self._folder.make_folder()
+
+    def sources(self) -> set[str]:
+        """What the batches were made from."""
+        return {source for batch in self._batches for source in json.loads((self._folder / batch / NOTE).read_text())}
+
+    def last_row_id(self) -> int:
+        return read_table(self._spark, self._history_dir, self._name).agg(F.zeroifnull(F.max("row_id"))).first()[0]
+
+    def add(self, rows: DataFrame, sources: list[str]) -> None:
+        with WorkFolder(Location.of(self._spark, self._history_dir)) as folder:
+            rows.write.parquet(str(folder / "batch"), partitionBy=RUN_DATE if RUN_DATE in rows.columns else None)
+            (folder / "batch" / NOTE).publish_text(json.dumps(sources))
+            (folder / "batch").move_to(self._folder / f"{BATCH_FOLDER}={len(self._batches) + 1}")
+
 
 def archive_exports(landing: Landing, history_dir: str) -> dict[str, list[date]]:
-    """Add to the history tables the landed run dates that they do not have yet; return those by table."""
-    steps = [partial(_archive_export, export, landing, history_dir) for export in EXPORTS]
+    """Add to the history tables the landed files that they do not have yet; return the run dates by table.
+
+    Files are numbered by the time that they landed, and the parts of one by name. A file that has been
+    delivered again or has grown is added whole once more, so that its rows supersede the earlier ones.
+    """
+    steps = [partial(_archive_files, export, landing, history_dir) for export in EXPORTS]
     return {export.history: days for export, days in zip(EXPORTS, run_together(landing.spark, steps))}
 
 
+def archive_records(records: DataFrame, history_dir: str) -> None:
+    """Add to the history tables the records of a landing log that they do not have yet, in the log's order."""
+    last_id = records.agg(F.max("row_id")).first()[0]
+    steps = [partial(_archive_records, export, records, last_id, history_dir) for export in EXPORTS]
+    run_together(records.sparkSession, steps)
+
+
 def log_exports(landing: Landing, history_dir: str) -> list[date]:
-    """Add to the landing log, unparsed, the exports that it does not have yet; return their run dates.
+    """Add to the landing log, unparsed, the files that it does not have yet; return their run dates.
 
     Every line after a header becomes a record, as the daily load would take it.
     """
-    spark, table = landing.spark, _growing_table(landing.spark, history_dir, "landing_records")
-    log = read_table(spark, history_dir, "landing_records")
-    logged = set(export_files(log).select(RUN_DATE, "table_name").collect())
-    new = {(day, name) for name in EXPORT_NAMES for day in landing.dates_with(name)} - logged
-    if not new:
+    spark, table = landing.spark, _GrowingTable(landing.spark, history_dir, "landing_records")
+    if not (new := _new_files(landing, EXPORT_NAMES, table)):
         return []
 
-    with WorkFolder(Location.of(spark, history_dir)) as folder:
-        text = spark.read.text([str(landing.export(day, name)) for day, name in new], recursiveFileLookup=True)
-        lines = materialize(text.select("value", F.col("_metadata.file_path").alias("part"), *_positions()), folder)
+    def read(turn: int, day: date, name: str) -> DataFrame:
+        text = spark.read.text(str(landing.export(day, name)), recursiveFileLookup=True)
+        path = F.lit(f"landing/{day:%Y%m%d}/{name}.csv").alias("file_path")
+        return text.select("value", path, F.col("_metadata.file_path").alias("part"), *_positions(turn))
+
+    with work_folder(spark) as folder:
+        lines = materialize(union_all(read(turn, *file) for turn, file in enumerate(new.values())), folder)
         place = F.struct("_split", "_count", "value")
         openings = lines.where("_split.file_block_start = 0")
         headers = materialize(openings.groupBy("part").agg(F.min(place).alias("header")), folder)
-        records = _number_rows(lookup(lines, headers, "part").where(place != F.col("header")), log).select(
-            "row_id",
-            F.regexp_replace("part", r".*/([0-9]{8}/\w+\.csv).*", "landing/$1").alias("file_path"),
-            F.col("header.value").alias("header_line"),
-            F.col("value").alias("record_text"),
-        )
-        records.write.parquet(str(folder / "records"))
-        (folder / "records").move_to(table / f"delivery-{len(table.names()) + 1}")
-    return sorted({day for day, _ in new})
-
-
-def _archive_export(export: Export, landing: Landing, history_dir: str) -> list[date]:
-    spark, table = landing.spark, _growing_table(landing.spark, history_dir, export.history)
-    days = [day for day in landing.dates_with(export.name) if not (table / f"{RUN_DATE}={day}").exists()]
-    if not days:
-        return []
+        records = _number_rows(lookup(lines, headers, "part").where(place != F.col("header")), table.last_row_id())
+        columns = ["row_id", "file_path", "header.value AS header_line", "value AS record_text"]
+        table.add(records.selectExpr(*columns), list(new))
+    return sorted({day for day, _ in new.values()})
+
+
+def _new_files(landing: Landing, names: tuple[str, ...], table: _GrowingTable) -> dict[str, tuple[date, str]]:
+    """The run date and name of each export that the table lacks, by its stamp, in order of landing."""
+    files = {(day, name): landing.export(day, name) for name in names for day in landing.dates_with(name)}
+    in_order = sorted(files, key=lambda file: (files[file].modified(), file))
+    stamped = {f"{day} {name} {files[day, name].stamp()}": (day, name) for day, name in in_order}
+    known = table.sources()
+    return {stamp: file for stamp, file in stamped.items() if stamp not in known}
 
-    def read(day: date) -> DataFrame:
-        delivered = landing.read(day, export.name, *_positions())
-        return text_columns(delivered, [*export.columns, "_split", "_count"]).withColumn(RUN_DATE, F.lit(day))
 
-    with WorkFolder(Location.of(spark, history_dir)) as folder:
-        rows = union_all(map(read, days))
+def _archive_files(export: Export, landing: Landing, history_dir: str) -> list[date]:
+    table = _GrowingTable(landing.spark, history_dir, export.history)
+    if not (new := _new_files(landing, (export.name,), table)):
+        return []
+    rows = union_all(
+        _with_known_columns(landing.read(day, name, *_positions(turn)).withColumn(RUN_DATE, F.lit(day)), export)
+        for turn, (day, name) in enumerate(new.values())
+    )
+    with work_folder(landing.spark) as folder:
         if export.numbered:
-            rows = _number_rows(materialize(rows, folder), read_table(spark, history_dir, export.history))
-        rows.drop("_split", "_count").write.parquet(str(folder / "rows"), partitionBy=RUN_DATE)
-        for day in days:
-            # A file without rows gets an empty partition, so that it is not read again.
-            partition = folder / f"rows/{RUN_DATE}={day}"
-            partition.make_folder()
-            partition.move_to(table / f"{RUN_DATE}={day}")
-    return days
-
-
-def _growing_table(spark: SparkSession, history_dir: str, name: str) -> Location:
-    """The folder of a table that subfolders can be added to, made if need be."""
-    table = Location.of(spark, table_path(history_dir, name))
-    if table.is_file() or table.names("*.parquet"):
-        raise BadDefinition(f"{table} is not kept in subfolders, so nothing can be added to it")
-    table.make_folder()
-    return table
-
-
-def _positions() -> list[Column]:
-    """The ``_split`` of a file that a row is read from, and a ``_count`` that rises by 1 within it."""
-    split = F.struct("_metadata.file_path", "_metadata.file_block_start")
+            rows = _number_rows(materialize(rows, folder), table.last_row_id())
+        table.add(rows.drop("_split", "_count"), list(new))
+    return sorted(day for day, _ in new.values())
+
+
+def _archive_records(export: Export, records: DataFrame, last_id: int | None, history_dir: str) -> None:
+    table = _GrowingTable(records.sparkSession, history_dir, export.history)
+    if not all(source.startswith(LOGGED_UP_TO) for source in table.sources()):
+        raise BadDefinition(f"{export.history} is built from landed files, and the log would repeat their rows")
+    done = max((int(source.removeprefix(LOGGED_UP_TO)) for source in table.sources()), default=None)
+    if last_id in (None, done):
+        return
+    new = records.where((F.col("row_id") <= last_id) & (done is None or F.col("row_id") > done))
+    with work_folder(records.sparkSession) as folder:
+        parsed = parse_records(export_records(records_named(new, export.name)), folder, place="_landed")
+        rows = _with_known_columns(parsed, export)
+        if export.numbered:
+            rows = running_sums(materialize(rows, folder), [], ["_landed"], {"row_id": F.lit(1)})
+            rows = rows.withColumn("row_id", F.col("row_id") + table.last_row_id())
+        table.add(rows.drop("_landed"), [f"{LOGGED_UP_TO}{last_id}"])
+
+
+def _with_known_columns(rows: DataFrame, export: Export) -> DataFrame:
+    """The export's known columns and then all others, in lower case. A delivered ``row_id`` makes way for ours."""
+    rows = rows.withColumnRenamed("row_id", "delivered_row_id")
+    return text_columns(rows, list(dict.fromkeys([*export.columns, *map(str.lower, rows.columns)])))
+
+
+def _positions(turn: int) -> list[Column]:
+    """The ``_split`` that a row is read from, of the file whose ``turn`` it is, and a ``_count`` within it."""
+    split = F.struct(F.lit(turn).alias("turn"), "_metadata.file_path", "_metadata.file_block_start")
     return [split.alias("_split"), F.monotonically_increasing_id().alias("_count")]
 
 
-def _number_rows(rows: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Add a ``row_id`` that counts on from the earlier rows, in file order. Only one row per split is sorted."""
-    last_id = earlier.agg(F.zeroifnull(F.max("row_id"))).first()[0]
+def _number_rows(rows: DataFrame, last_id: int) -> DataFrame:
+    """Add a ``row_id`` that counts on from ``last_id``, in file order. Only one row per split is sorted."""
     splits = rows.groupBy("_split").agg(F.count("*").alias("size"), F.max("_count").alias("last_count"))
     ends = running_sums(splits, [], ["_split"], {"end": F.col("size")})
     offsets = ends.select("_split", (last_id + F.col("end") - F.col("last_count")).alias("_offset"))
-    return lookup(rows, offsets, "_split").select((F.col("_count") + F.col("_offset")).alias("row_id"), *rows.columns)
+    return lookup(rows, offsets, "_split").withColumn("row_id", F.col("_count") + F.col("_offset")).drop("_offset")
 
 
 def archive_landed_exports(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Build history tables from all landed files, and show the rows and row ids of each run date.
 
     This rebuilds the input of the audits and reports from the landing log alone, under ``_history``.
+    Row ids follow the log, so an export that landed late has higher ones than a later date's.
     """
     history_dir = str(Warehouse(spark, warehouse).root / "_history")
-    archive_exports(land_records(read_table(spark, data_dir, "landing_records")), history_dir)
+    archive_records(read_table(spark, data_dir, "landing_records"), history_dir)
     rows = union_all(
         read_table(spark, history_dir, export.history).withColumn("table_name", F.lit(export.history))
         for export in EXPORTS

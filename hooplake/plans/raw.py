@@ -17,13 +17,13 @@ from hooplake.sources.history import read_table
 from hooplake.sources.landing import STANDARD_CSV, Landing
 from hooplake.sources.records import (
     export_records,
-    headers_by_table,
     land_records,
     landed_dates,
     parse_records,
     records_named,
     records_of,
 )
+from hooplake.sources.scratch import work_folder
 from hooplake.sources.warehouse import Table, Warehouse
 
 COLUMN_SUMMARY_SCHEMA = (
@@ -118,7 +118,8 @@ def raw_load_multiline(spark: SparkSession, data_dir: str, warehouse: str | None
     """
     records = read_table(spark, data_dir, "landing_records")
     players = export_records(records_named(records, PLAYERS.name))
-    headers = headers_by_table(players).get(PLAYERS.name, [",".join(PLAYERS.columns)])
     target = Warehouse(spark, warehouse).table(f"{RAW}.PlayersReloaded")
-    target.replace(parse_records(players, headers, STANDARD_CSV))
+    with work_folder(spark) as folder:
+        parsed = parse_records(players, folder, STANDARD_CSV)
+        target.replace(text_columns(parsed, list(dict.fromkeys([*PLAYERS.columns, *parsed.columns]))))
     return text_columns(target.read(), [*PLAYERS.columns, RUN_DATE])

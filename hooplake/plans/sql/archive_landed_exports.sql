@@ -1,11 +1,10 @@
 -- Only three of the history tables number their rows.
-WITH sizes AS (
-    SELECT lower(regexp_replace(table_name, '(.)([A-Z])', '\1_\2')) AS table_name, dwh_date, count(*) AS row_count
-    FROM landed_row GROUP BY ALL
-),
-ends AS (
-    SELECT *, if(table_name LIKE 'team%', NULL, sum(row_count) OVER (PARTITION BY table_name ORDER BY dwh_date))::BIGINT
-        AS last_row_id
-    FROM sizes
+WITH lines AS (
+    SELECT table_name, dwh_date, row_number() OVER (PARTITION BY table_name ORDER BY row_id) AS place
+    FROM (SELECT *, unnest(regexp_split_to_array(record_text, '[\r\n]')) AS line FROM export_record)
+    WHERE regexp_matches(line, '\S')
 )
-SELECT table_name, dwh_date, row_count, last_row_id - row_count + 1 AS first_row_id, last_row_id FROM ends
+SELECT lower(regexp_replace(table_name, '(.)([A-Z])', '\1_\2')) AS table_name, dwh_date, count(*) AS row_count,
+    min(place) FILTER (lines.table_name NOT LIKE 'Team%') AS first_row_id,
+    max(place) FILTER (lines.table_name NOT LIKE 'Team%') AS last_row_id
+FROM lines GROUP BY lines.table_name, dwh_date

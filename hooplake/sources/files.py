@@ -50,9 +50,13 @@ class Location:
     def file_count(self) -> int:
         return self._file_system.getContentSummary(self._path).getFileCount()
 
+    def modified(self) -> int:
+        """When this was last changed, in milliseconds since 1970."""
+        return self._file_system.getFileStatus(self._path).getModificationTime()
+
     def stamp(self) -> str:
         """Size and modification time, which change when a file is delivered again."""
-        return f"{self.size()} bytes at {self._file_system.getFileStatus(self._path).getModificationTime()}"
+        return f"{self.size()} bytes at {self.modified()}"
 
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._path)

@@ -12,6 +12,9 @@ from hooplake.functions.dates import RUN_DATE
 from hooplake.sources.exports import EXPORTS, Export
 from hooplake.sources.files import Location
 
+# What the archive calls the subfolders in which it adds to a table.
+BATCH_FOLDER = "_batch"
+
 
 def _history_schema(export: Export) -> str:
     fields = ["row_id bigint"] if export.numbered else []
@@ -38,7 +41,8 @@ def _layout(name: str) -> dict[str, bool]:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table with its declared schema, so that no file is opened to plan a query."""
-    return spark.read.schema(SCHEMAS[name]).options(**_layout(name)).parquet(table_path(data_dir, name))
+    reader = spark.read.schema(SCHEMAS[name]).options(**_layout(name))
+    return reader.parquet(table_path(data_dir, name)).drop(BATCH_FOLDER)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -52,7 +56,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     if Location.of(spark, table_path(data_dir, name)).is_file():
         # A file stream takes a folder or a glob, so a single file is named by a glob.
         return reader.parquet(f"{data_dir}/{name}[.]parquet")
-    return reader.parquet(table_path(data_dir, name))
+    return reader.parquet(table_path(data_dir, name)).drop(BATCH_FOLDER)
 
 
 def latest_run_date(rows: DataFrame) -> Column:

@@ -1,22 +1,25 @@
 """The landing log: one row per CSV record received, with its file's path and header."""
 
-import csv
 from collections.abc import Mapping, Sequence
 from contextlib import suppress
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hooplake.errors import Refusal
 from hooplake.functions.casts import as_date
 from hooplake.functions.dates import RUN_DATE
+from hooplake.operators.joins import broadcast_bytes, lookup
 from hooplake.operators.shapes import with_columns_once
 from hooplake.sources.exports import EXPORT_NAMES
 from hooplake.sources.files import Location, WorkFolder
 from hooplake.sources.landing import HEADER_FOLDER, LENIENT_CSV, Landing
-from hooplake.sources.scratch import work_folder
+from hooplake.sources.scratch import materialize_with, work_folder
 
 EXPORT_PATH = rf"\Alanding/(?!0000)[0-9]{{8}}/({'|'.join(EXPORT_NAMES)})\.csv\z"
+HEADER_FIELD = r',("(?:""|[^"])*+"|[^,]*)'
+MOST_COLUMNS = 1_000
 LINE_BREAK = r"[\r\n]"
 NOT_BLANK = r"[^\x00-\x20]"
 
@@ -94,49 +97,50 @@ def _partitions(folder: Location, column: str) -> dict[str, Location]:
     return {name.removeprefix(f"{column}="): folder / name for name in folder.names(f"{column}=*")}
 
 
-def headers_by_table(records: DataFrame) -> dict[str | None, list[str]]:
-    """The header lines that occur per ``table_name``: one per revision of an export, none for strays."""
-    header = F.when(F.isnotnull("table_name"), F.col("header_line"))
-    return dict(records.groupBy("table_name").agg(F.sort_array(F.collect_set(header))).collect())
+def _column_names(header: Column) -> Column:
+    """A header's names in lower case. As in Spark's CSV reader, empty and repeated ones get their position."""
+    fields = F.regexp_extract_all(F.concat(F.lit(","), F.lower(header)), F.lit(HEADER_FIELD), 1)
+    names = F.transform(fields, lambda field: F.replace(F.regexp_replace(field, '^"|"$', ""), F.lit('""'), F.lit('"')))
 
+    def made_unique(name: Column, position: Column) -> Column:
+        is_repeated = F.size(names) - F.size(F.array_remove(names, name)) > 1
+        numbered = F.concat(F.when(name == "", "_c").otherwise(name), position)
+        return F.when(is_repeated | (name == ""), numbered).otherwise(name)
 
-def _column_names(header: str) -> list[str]:
-    """A header's names in lower case. As in Spark's CSV reader, empty and repeated ones get their position."""
-    names = next(csv.reader([header.lower()]), None) or [""]
-    return [
-        name if name and names.count(name) == 1 else f"{name or '_c'}{position}" for position, name in enumerate(names)
-    ]
+    return F.transform(names, made_unique)
 
 
 def parse_records(
-    records: DataFrame, headers: Sequence[str], csv_options: Mapping[str, str] = LENIENT_CSV
+    records: DataFrame, folder: WorkFolder, csv_options: Mapping[str, str] = LENIENT_CSV, place: str | None = None
 ) -> DataFrame:
     """Split export records into text columns, each record by its own header line.
 
-    ``headers`` lists the header lines that occur. The result has their names in lower case,
-    then the run date. Records are parsed where they lie, in one pass and without a shuffle.
+    The result has the headers' names in lower case, then the run date, and can be read for as long as ``folder``
+    exists. A column called ``place`` sorts the rows in order of landing. Headers may be any number, since they
+    are joined to the records, but more than 1,000 different column names are refused.
     """
-    layouts = [_column_names(header) for header in headers]
-    names = dict.fromkeys(name for layout in layouts for name in layout if name != RUN_DATE)
-    width = max(map(len, layouts), default=1)
-    by_position = ", ".join(f"_{position} string" for position in range(width))
+    layouts, found = materialize_with(
+        records.select("header_line").distinct().withColumn("names", _column_names(F.col("header_line"))),
+        folder,
+        width=F.max(F.size("names")),
+        bytes=broadcast_bytes(["header_line", "names"]),
+    )
+    mentions = layouts.select("header_line", F.posexplode("names").alias("position", "name"))
+    firsts = mentions.where(F.col("name") != RUN_DATE).groupBy("name").agg(F.min("position").alias("first"))
+    names = [row.name for row in firsts.orderBy("first", "name").take(MOST_COLUMNS + 1)]
+    if len(names) > MOST_COLUMNS:
+        raise Refusal(f"the headers name more than {MOST_COLUMNS} different columns")
 
     whole = csv_options.get("multiLine") == "true"
-    line = F.col("record_text") if whole else F.explode(F.split("record_text", LINE_BREAK))
-    known_headers = F.lit(list(headers)).cast("array<string>")
-    layout_no = F.array_position(known_headers, F.col("header_line"))
+    lines = F.array("record_text") if whole else F.split("record_text", LINE_BREAK)
+    positions = F.array(*[F.array_position("names", name) - 1 for name in names]).cast("array<int>").alias("positions")
+    by_position = ", ".join(f"_{position} string" for position in range(found["width"] or 1))
     parsed = (
-        records.select(RUN_DATE, layout_no.alias("layout_no"), line.alias("line"))
+        lookup(records, layouts.select("header_line", positions), "header_line", measured_bytes=found["bytes"])
+        .select(RUN_DATE, "row_id", "positions", F.posexplode(lines).alias("line_no", "line"))
         .where(F.col("line").rlike(NOT_BLANK))
         .withColumn("fields", F.from_csv("line", by_position, dict(csv_options)))
+        .withColumn("fields", F.array("fields.*"))
     )
-
-    def field(name: str) -> str:
-        choices = [
-            f"WHEN {number} THEN fields._{layout.index(name)}"
-            for number, layout in enumerate(layouts, 1)
-            if name in layout
-        ]
-        return f"CASE layout_no {' '.join(choices)} END"
-
-    return parsed.select(*[F.expr(field(name)).alias(name) for name in names], RUN_DATE)
+    values = [F.get("fields", F.col("positions")[number]).alias(name) for number, name in enumerate(names)]
+    return parsed.select(*values, RUN_DATE, *([F.struct("row_id", "line_no").alias(place)] if place else []))

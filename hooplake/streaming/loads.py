@@ -14,7 +14,7 @@ from hooplake.plans.newest import merge_newest
 from hooplake.session import run_together
 from hooplake.sources.exports import EXPORT_NAMES
 from hooplake.sources.history import run_dates, stream_table
-from hooplake.sources.records import headers_by_table, parse_records, with_export
+from hooplake.sources.records import parse_records, with_export
 from hooplake.sources.scratch import materialize, work_folder
 from hooplake.sources.warehouse import Table, Warehouse
 from hooplake.streaming.runner import UNTIL_CAUGHT_UP, Pace, follow
@@ -23,18 +23,18 @@ from hooplake.streaming.runner import UNTIL_CAUGHT_UP, Pace, follow
 def follow_landing(records: DataFrame, warehouse: Warehouse, pace: Pace = UNTIL_CAUGHT_UP) -> None:
     """Append each landed record to the raw table of its file; those of stray paths go to quarantine."""
 
-    def append(batch: DataFrame, name: str | None, headers: list[str], label: str) -> None:
+    def append(batch: DataFrame, name: str | None, label: str) -> None:
         table = warehouse.table(f"{LIVE_RAW}.{name}" if name else f"{QUARANTINE}.stray_record")
         if not table.came_from(label):
             own = batch.where(F.col("table_name").eqNullSafe(name))
-            rows = parse_records(own, headers) if name else own.drop("table_name")
-            table.append(rows, label)
+            with work_folder(warehouse.spark) as folder:
+                table.append(parse_records(own, folder) if name else own.drop("table_name"), label)
 
     def apply_batch(batch: DataFrame, label: str) -> None:
         batch.persist()
         try:
-            present = headers_by_table(batch)
-            run_together(warehouse.spark, [partial(append, batch, name, present[name], label) for name in present])
+            present = batch.select("table_name").distinct().collect()
+            run_together(warehouse.spark, [partial(append, batch, name, label) for (name,) in present])
         finally:
             batch.unpersist()
 

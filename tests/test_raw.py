@@ -1,16 +1,21 @@
 """Reading landed CSV. The names and broken records are made up for the tests."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
-from hooplake.errors import BadDefinition, MissingExport
-from hooplake.plans.archive import archive_exports, log_exports
+from hooplake.errors import BadDefinition, MissingExport, Refusal
+from hooplake.plans.archive import archive_exports, archive_landed_exports, log_exports
+from hooplake.plans.current import Current
 from hooplake.plans.raw import load_raw, load_raw_layer
 from hooplake.sources.history import read_table
 from hooplake.sources.landing import LENIENT_CSV, STANDARD_CSV, Landing
 from hooplake.sources.records import export_records, land_records, parse_records
+from hooplake.sources.scratch import work_folder
 from hooplake.streaming.loads import stream_landing_to_raw
-from tests.support import assert_same_rows, day, deliver, frame, session_with
+from hooplake.streaming.totals import stream_weekly_attendance
+from tests.support import assert_same_rows, day, deliver, frame, session_with, write_table
 
 # Records under the header a,b,c, each with its rows under the lenient and under the standard rules.
 RECORDS = {
@@ -41,7 +46,7 @@ def test_files_and_logged_records_are_read_alike(spark, tmp_path, rules, options
     expected = [row for outcomes in RECORDS.values() for row in outcomes[rules]]
     deliver(tmp_path, day(1), Games="\n".join(["a,b,c", *filter(str.strip, RECORDS), ""]))
     assert_same_rows(Landing(spark, str(tmp_path), options).read(day(1), "Games"), expected)
-    parsed = parse_records(export_records(logged(spark, RECORDS)), ["a,b,c"], options)
+    parsed = parse_records(export_records(logged(spark, RECORDS)), work_folder(spark), options)
     assert_same_rows(parsed.drop("dwh_date"), expected)
 
 
@@ -49,7 +54,7 @@ def test_unnamed_and_repeated_columns_are_kept(spark, tmp_path, landing, warehou
     header = ',id,"a,b",ID,x.y'
     deliver(tmp_path, day(1), Games=f"{header}\r\n0,1,2,3,4\r\n")
     stored = load_raw(day(1), "Games", landing, warehouse.table("raw.Games")).read()
-    parsed = parse_records(export_records(logged(spark, ["0,1,2,3,4"], header)), [header])
+    parsed = parse_records(export_records(logged(spark, ["0,1,2,3,4"], header)), work_folder(spark))
     assert [name.lower() for name in stored.columns] == parsed.columns
     assert stored.collect() == parsed.collect() == [("0", "1", "2", "3", "4", day(1))]
 
@@ -130,3 +135,52 @@ def test_the_log_holds_every_line_once_under_its_header(spark, tmp_path):
 def test_the_archive_refuses_tables_that_are_not_partitioned(landing, folders):
     with pytest.raises(BadDefinition):
         archive_exports(landing, folders["empty"])
+
+
+def test_the_archive_takes_a_late_file_a_new_column_and_a_file_delivered_again(spark, tmp_path, landing):
+    history = str(tmp_path / "history")
+    deliver(tmp_path, day(1), Games="gameId,Arena,row_id\n1,Dome,x")
+    deliver(tmp_path, day(2), Games="gameId,gameType\n2,Cup")
+    os.utime(tmp_path / "20250302/Games.csv", (1, 1))
+    assert archive_exports(landing, history)["games"] == log_exports(landing, history) == [day(1), day(2)]
+    deliver(tmp_path, day(2), Games="gameId,gameType,gameDate\n2,Playoffs,2025-03-04")
+    assert archive_exports(landing, history)["games"] == log_exports(landing, history) == [day(2)]
+
+    stored = spark.read.parquet(f"{history}/games.parquet", mergeSchema=True)
+    expected = [(1, "2", None, None), (2, "1", "Dome", "x"), (3, "2", None, None)]
+    assert_same_rows(stored.select("row_id", "gameid", "arena", "delivered_row_id"), expected)
+    assert_same_rows(stream_weekly_attendance(spark, history), [(day(3), "Playoffs", 1, 0)])
+
+
+def test_a_history_follows_its_log_through_many_files_headers_and_calls(spark, tmp_path, warehouse):
+    def log(row_id: int, number: int, header: str, text: str) -> None:
+        record = {"file_path": f"landing/2025030{number}/Games.csv", "header_line": header, "record_text": text}
+        path = tmp_path / f"landing_records.parquet/{row_id}.parquet"
+        write_table(path, "landing_records", [{"row_id": row_id, **record}])
+
+    for version in range(1, 13):
+        layouts = [("gameId,attendance", f"7,{version}"), ("ATTENDANCE,gameId", f"{version},7")]
+        log(10 * version, 5, *layouts[version % 2])
+    archive_landed_exports(spark, str(tmp_path), str(warehouse.root))
+    log(200, 4, "gameId,arena", "8,Dome\n9,Hall")
+    summary = archive_landed_exports(spark, str(tmp_path), str(warehouse.root))
+    assert_same_rows(summary, [("games", day(5), 12, 1, 12), ("games", day(4), 2, 13, 14)])
+
+    history = str(warehouse.root / "_history")
+    stored = spark.read.parquet(f"{history}/games.parquet", mergeSchema=True)
+    expected = [(number, str(number), None) for number in range(1, 13)] + [(13, None, "Dome"), (14, None, "Hall")]
+    assert_same_rows(stored.select("row_id", "attendance", "arena"), expected)
+    assert Current(spark, history).games.where("gameid = '7'").first().attendance == 12
+
+
+def test_headers_may_be_many_but_their_names_may_not(spark):
+    def records(header):
+        rows = [{"file_path": "landing/20250301/Games.csv", "header_line": header(n)} for n in range(1_024)]
+        return export_records(frame(spark, "landing_records", [{**row, "record_text": "x"} for row in rows]))
+
+    def recased(number: int) -> str:
+        return "".join(letter.upper() if number >> bit & 1 else letter for bit, letter in enumerate("attendance"))
+
+    assert parse_records(records(recased), work_folder(spark)).where("attendance = 'x'").count() == 1_024
+    with pytest.raises(Refusal, match="different columns"):
+        parse_records(records(str), work_folder(spark))
