@@ -7,17 +7,19 @@ from pyspark.sql import functions as F
 from hooplake.functions.casts import clipped, if_positive
 from hooplake.models.features import earlier_days, hold_out_latest_season, shrunk_mean, with_features
 from hooplake.operators.joins import lookup
+from hooplake.operators.shapes import literal_rows
 from hooplake.plans.current import Current, by_side, dated_appearances, results
 from hooplake.sources.scratch import materialize
 
-# With fewer training rows than this, a regression is no better than the average that it starts from.
-FEWEST_TRAINING_ROWS = 30
 RIDGE_PENALTY = 0.01
 
 WIDEST_MARGIN = 40
 # A team's form is its mean margin over all earlier game days and over the last 25, after 10 imagined ties.
 FORM_HORIZONS = (None, 25)
 FORM_PRIOR_GAMES = 10
+# Imagined results that the regression starts from, as lead in form, share of wins and number of games.
+# With them it has a fit however short the history is, and real results soon outweigh them.
+PRIOR_RESULTS = [(5.0, 0.7, 15.0), (-5.0, 0.3, 15.0)]
 
 SATURDAY = 5
 # The columns of each attendance factor, with the number of games at which it is believed by half.
@@ -36,13 +38,14 @@ def _earlier_mean(value: str, who: str, last: int | None, prior: Column | float,
     return shrunk_mean(F.sum(value).over(window), F.sum("games").over(window), prior, prior_games)
 
 
-def home_win_probabilities(games: DataFrame) -> DataFrame:
+def home_win_probabilities(games: DataFrame, widest_margin: int = WIDEST_MARGIN) -> DataFrame:
     """The chance of a home win in each result of the latest season, as it looked the day before.
 
     A logistic regression weighs the gap between the two teams in long-run and in recent margin.
+    A margin counts for at most ``widest_margin``, so that one mistyped score cannot outweigh a season.
     """
     decided = hold_out_latest_season(results(games))
-    margin = clipped(F.col("margin"), -WIDEST_MARGIN, WIDEST_MARGIN)
+    margin = clipped(F.col("margin"), -widest_margin, widest_margin)
     means = [_earlier_mean("margin", "teamid", last, 0.0, FORM_PRIOR_GAMES) for last in FORM_HORIZONS]
     form = (
         by_side(decided)
@@ -58,12 +61,11 @@ def home_win_probabilities(games: DataFrame) -> DataFrame:
         materialize(decided.withColumns({"home_won": home_won, "label": home_won.cast("double")})),
         [F.col("home_form")[horizon] - F.col("away_form")[horizon] for horizon in range(len(FORM_HORIZONS))],
     )
-    training, trial = examples.where("NOT held_out"), examples.where("held_out")
-    count, wins = training.agg(F.count("*"), F.count_if("home_won")).first()
-    if count >= FEWEST_TRAINING_ROWS and 0 < wins < count:
-        trial = GeneralizedLinearRegression(family="binomial", regParam=RIDGE_PENALTY).fit(training).transform(trial)
-    else:
-        trial = trial.withColumn("prediction", F.lit((wins + 1) / (count + 2)))
+    imagined = literal_rows(games.sparkSession, PRIOR_RESULTS, "lead double, label double, games double")
+    training = with_features(imagined, ["lead"] * len(FORM_HORIZONS)).drop("lead")
+    training = training.unionByName(examples.where("NOT held_out").selectExpr("features", "label", "1D AS games"))
+    regression = GeneralizedLinearRegression(family="binomial", regParam=RIDGE_PENALTY, weightCol="games")
+    trial = regression.fit(training).transform(examples.where("held_out"))
     return trial.select("gameid", "game_date", "home_won", F.col("prediction").alias("home_win_probability"))
 
 
@@ -102,17 +104,19 @@ def attendance_estimates(games: DataFrame) -> DataFrame:
     return wanted.select("gameid", "season", "attendance", F.exp("estimate").alias("predicted"))
 
 
-def points_forecasts(lines: DataFrame, games: DataFrame) -> DataFrame:
+def points_forecasts(lines: DataFrame, games: DataFrame, most_points: int = MOST_POINTS) -> DataFrame:
     """Forecast points for each appearance of the latest season, from games of earlier days only.
 
-    A linear regression blends the player's career average with those of the last 25 and 5 game days.
+    A linear regression blends the player's career average with those of the last 25 and 5 game days. Only
+    where no earlier season exists to fit it on is the career average itself the forecast. In averages and
+    in training a game counts for 0 to ``most_points``, so that one mistyped figure cannot outweigh the rest.
     """
     scored = hold_out_latest_season(
         dated_appearances(lines, games)
         .where(F.col("points").isNotNull())
         .select("personid", "gameid", "game_date", "points", "season")
     )
-    points = clipped(F.col("points"), 0, MOST_POINTS)
+    points = clipped(F.col("points"), 0, most_points)
     count, typical = scored.where("NOT held_out").agg(F.count("*"), F.zeroifnull(F.avg(points))).first()
     recent = {
         name: _earlier_mean("scored", "personid", last, F.col("career"), RECENT_PRIOR_GAMES)
@@ -127,7 +131,7 @@ def points_forecasts(lines: DataFrame, games: DataFrame) -> DataFrame:
     )
     examples = with_features(materialize(days), ["career", *recent])
     trial = examples.where("held_out")
-    if count >= FEWEST_TRAINING_ROWS:
+    if count:
         regression = LinearRegression(solver="normal", regParam=RIDGE_PENALTY, weightCol="games")
         trial = regression.fit(examples.where("NOT held_out")).transform(trial)
     else:

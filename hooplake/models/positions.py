@@ -1,5 +1,7 @@
 """Proposing a playing position from a player's build and box scores."""
 
+from collections.abc import Mapping
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,26 +15,28 @@ from hooplake.sources.exports import POSITIONS
 from hooplake.sources.scratch import materialize_with
 
 HOLD_OUT_ONE_IN = 5
-# Sizes outside these bounds are slips of the keyboard and count as missing.
 CREDIBLE_SIZES = {"height_inches": (48, 100), "weight_pound": (80, 450)}
 HIGHEST_COUNT = 60
 PRIOR_MINUTES = 100
 
+Bounds = Mapping[str, tuple[float, float]]
+
 
-def _examples(players: DataFrame, lines: DataFrame) -> DataFrame:
+def _examples(
+    players: DataFrame, lines: DataFrame, credible_sizes: Bounds, most_minutes: float, highest_count: int
+) -> DataFrame:
     """The players with at most one position: its number as ``label``, their sizes and summed counts."""
     output = (
         appearances(lines)
-        .where(F.col("minutes") <= MOST_MINUTES)
         .groupBy("personid")
         .agg(
-            F.sum("minutes").alias("minutes"),
-            *[F.sum(clipped(F.col(name), 0, HIGHEST_COUNT)).alias(name) for name in STYLE_COUNTS],
+            F.sum(clipped(F.col("minutes"), 0, most_minutes)).alias("minutes"),
+            *[F.sum(clipped(F.col(name), 0, highest_count)).alias(name) for name in STYLE_COUNTS],
         )
     )
     flagged = F.array_compact(F.array(*[F.when(F.col(f"is_{name}"), number) for number, name in enumerate(POSITIONS)]))
     trains = (F.size(flagged) == 1) & (F.col("player_id") % HOLD_OUT_ONE_IN != 0)
-    sizes = [F.when(F.col(name).between(*bounds), F.col(name)).alias(name) for name, bounds in CREDIBLE_SIZES.items()]
+    sizes = [F.when(F.col(name).between(*bounds), F.col(name)).alias(name) for name, bounds in credible_sizes.items()]
     return (
         players.where(F.size(flagged) <= 1)
         .select("personid", F.get(flagged, 0).alias("label"), trains.alias("trains"), *sizes)
@@ -40,16 +44,25 @@ def _examples(players: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def proposed_positions(players: DataFrame, lines: DataFrame) -> DataFrame:
+def proposed_positions(
+    players: DataFrame,
+    lines: DataFrame,
+    credible_sizes: Bounds = CREDIBLE_SIZES,
+    most_minutes: float = MOST_MINUTES,
+    highest_count: int = HIGHEST_COUNT,
+) -> DataFrame:
     """A position for each player who has none, and for a held-out fifth of those who have exactly one.
 
     The model is a multinomial logistic regression. A missing size is taken as the training players'
     mean, and rates per minute are drawn toward theirs for players with few minutes.
+
+    Every appearance is used. So that slips of the keyboard do not steer the model, one counts for at most
+    ``most_minutes`` and ``highest_count``, and a height or weight outside ``credible_sizes`` is missing.
     """
     inputs = (*CREDIBLE_SIZES, *STYLE_COUNTS, "minutes", "label")
     trained = {name: F.when(F.col("trains"), F.col(name)) for name in inputs}
     examples, usual = materialize_with(
-        _examples(players, lines),
+        _examples(players, lines, credible_sizes, most_minutes, highest_count),
         lowest_label=F.zeroifnull(F.min(trained["label"])),
         highest_label=F.zeroifnull(F.max(trained["label"])),
         **{name: F.zeroifnull(F.avg(trained[name])) for name in CREDIBLE_SIZES},

@@ -8,25 +8,26 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hooplake.functions.casts import as_count, clipped
+from hooplake.functions.casts import as_count
 from hooplake.functions.dates import RUN_DATE
 from hooplake.quality.values import value_counts
 from hooplake.sources.exports import BOX_SCORE_COUNTS
 from hooplake.sources.history import read_table
 
-# Figures are compared as whole numbers. Those beyond these bounds share a bin, as do unreadable ones.
-LOWEST_BIN, HIGHEST_BIN = -1, 100
 
-
-def distribution_drift(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
+def distribution_drift(raw: DataFrame, columns: Sequence[str], digits: int = 2) -> DataFrame:
     """How far each column's figures on each run date are from those of all earlier dates.
 
     ``drift`` is the total variation distance: the share of the date's rows that would have to
-    take another value for the two histograms to be the same.
+    take another value for the two histograms to be the same. Figures are compared as whole numbers, by
+    their sign, their length and their first ``digits`` digits. Unreadable ones have a bin of their own.
     """
+    figure = as_count("text").cast("bigint")
+    written = F.abs(figure).cast("string")
+    leading = F.struct(F.sign(figure), F.length(written), F.substring(written, 1, digits))
     bins = (
         value_counts(raw, columns)
-        .groupBy("column_name", RUN_DATE, clipped(as_count("text"), LOWEST_BIN, HIGHEST_BIN).alias("bin"))
+        .groupBy("column_name", RUN_DATE, leading.alias("bin"))
         .agg(F.sum("rows").alias("rows"))
     )
     # These windows hold one row per run date and bin.

@@ -4,7 +4,8 @@ WITH cells AS (
     UNPIVOT INCLUDE NULLS (written FOR column_name IN (COLUMNS(* EXCLUDE (dwh_date))))
 ),
 bins AS (
-    SELECT column_name, d.dwh_date, CASE WHEN figure < -1 THEN -1 WHEN figure > 100 THEN 100 ELSE figure END AS bin,
+    SELECT column_name, d.dwh_date,
+        rpad(regexp_extract(figure::VARCHAR, '-?\d\d?'), length(figure::VARCHAR)::INT, '0') AS bin,
         count(*) FILTER (cells.dwh_date = d.dwh_date) AS now, count(*) - now AS before
     FROM (SELECT DISTINCT dwh_date FROM player_statistics) AS d JOIN cells ON cells.dwh_date <= d.dwh_date
     GROUP BY 1, 2, 3
