@@ -2,22 +2,26 @@
 
 A rating depends on all earlier games of the team, of its opponents, of theirs and so on, and
 leagues that meet in cups cannot be rated apart. So each team's games are listed in order, team
-after team, as numbered *slots*, and the list is cut into blocks of a fixed size. All blocks are
-played at once. What a block needs from another, an opponent's rating before a game or a team's
-rating where its list was cut, it takes from the sweep before.
+after team, as numbered *slots*, and the list is cut into blocks, one per core or more. All blocks
+are played at once. What a block needs from another, an opponent's rating before a game or a team's
+rating where its list was cut, it takes from the sweep before. Blocks stay where they are, only those
+ratings travel, and a block is played again only if one of its own has moved.
 
 Each sweep makes at least the earliest wrong value right, and one game passes on less than 3% of
 an error. The number of sweeps therefore follows the games per team, not the number of teams.
 """
 
-import pandas as pd
+import math
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hooplake.operators.joins import pinned
 from hooplake.operators.sequences import running_sums
-from hooplake.operators.shapes import no_rows
 from hooplake.plans.current import Current, by_side, results
-from hooplake.sources.scratch import LoopStore, materialize, materialize_with
+from hooplake.sources.scratch import LoopStore, materialize, materialize_counted
 
 START_RATING = 1500.0
 HOME_ADVANTAGE = 100
@@ -26,69 +30,86 @@ RATING_SCALE = 400
 POINTS_AT_STAKE = 20
 # Sweeps end when no rating that is handed over moves by more than this.
 SETTLED = 1e-10
-
-
-def elo_ratings(games: DataFrame, block_size: int = 100_000) -> DataFrame:
-    """Each team's number of results, last rating and highest rating."""
-    schedule, extent = materialize_with(_schedule(games, block_size), last_block=F.max("block"))
-    heard = no_rows(games.sparkSession, "block bigint, slot bigint, rating double")
-    store, settled = LoopStore(), not extent["last_block"]
-    while not settled:
-        told = _handovers(_sweep(schedule, heard), block_size)
-        compared = told.join(heard.selectExpr("block", "slot", "rating AS assumed"), ["block", "slot"], "left")
-        move = F.abs(F.col("rating") - F.coalesce("assumed", F.lit(START_RATING)))
-        heard, moves = store.advance(compared, largest=F.zeroifnull(F.max(move)))
-        settled = moves["largest"] <= SETTLED
-    return (
-        _sweep(schedule, heard)
-        .groupBy("teamid")
-        .agg(
-            F.count("*").alias("games_played"),
-            F.max_by("after", "slot").alias("rating"),
-            F.greatest(F.max("after"), F.lit(START_RATING)).alias("peak_rating"),
+# The slots of a block: enough to be worth a task, and few enough for its memory.
+SMALLEST_BLOCK, LARGEST_BLOCK = 1_000, 100_000
+
+
+def elo_ratings(games: DataFrame, block_size: int | None = None) -> DataFrame:
+    """Each team's number of results, last rating and highest rating. They do not depend on ``block_size``."""
+    edge = F.when(F.col("side") == "home", HOME_ADVANTAGE).otherwise(-HOME_ADVANTAGE).alias("edge")
+    won = (F.col("margin") > 0).alias("won")
+    sides, count = materialize_counted(by_side(results(games)).select("teamid", "game_date", "gameid", edge, won))
+    per_core = math.ceil(count / games.sparkSession.sparkContext.defaultParallelism)
+    block_size = block_size or min(max(per_core, SMALLEST_BLOCK), LARGEST_BLOCK)
+    schedule = materialize(_schedule(sides, block_size))
+
+    # No game has slot 0. It gives every block a row, and so a first sweep.
+    heard = schedule.selectExpr("block", "0L AS slot", f"{START_RATING}D AS rating", "true AS moved")
+    store, is_moving = LoopStore(), True
+    with pinned(schedule, ["block"]) as with_games:
+        while is_moving:
+            told = _handovers(_play(with_games(_by_block(heard).where("moved"))), block_size)
+            heard, found = store.advance(_updated(heard, told), moving=F.count_if("moved"))
+            is_moving = found["moving"] > 0
+        by_team = _play(with_games(_by_block(heard))).groupBy("teamid")
+        return materialize(
+            by_team.agg(
+                F.count("*").alias("games_played"),
+                F.max_by("after", "slot").alias("rating"),
+                F.greatest(F.max("after"), F.lit(START_RATING)).alias("peak_rating"),
+            )
         )
-    )
 
 
 def _block_of(slot: Column, block_size: int) -> Column:
     return F.floor(slot / block_size)
 
 
-def _schedule(games: DataFrame, block_size: int) -> DataFrame:
-    """Both sides of each result, with their own ``slot``, the one ``facing`` it and their ``turn`` in the block."""
-    order = ["teamid", "game_date", "gameid"]
-    edge = F.when(F.col("side") == "home", HOME_ADVANTAGE).otherwise(-HOME_ADVANTAGE)
-    sides = materialize(by_side(results(games)).select(*order, edge.alias("edge"), (F.col("margin") > 0).alias("won")))
+def _schedule(sides: DataFrame, block_size: int) -> DataFrame:
+    """The ``games`` of each block in the order played: sides with their own ``slot`` and the one ``facing`` it."""
     # An empty slot before each team keeps the last rating of one from becoming the first of the next.
     spaced = sides.unionByName(sides.select("teamid").distinct(), allowMissingColumns=True)
-    slot = F.col("slot")
+    slot, side = F.col("slot"), F.struct("teamid", "slot", "facing", "edge", "won").alias("side")
     return (
-        running_sums(spaced, [], order, {"slot": F.lit(1)})
+        running_sums(spaced, [], ["teamid", "game_date", "gameid"], {"slot": F.lit(1)})
         .where(F.col("gameid").isNotNull())
         .withColumn("facing", F.sum(slot).over(Window.partitionBy("gameid")) - slot)
-        .withColumn("block", _block_of(slot, block_size))
-        .withColumn("turn", F.row_number().over(Window.partitionBy("block").orderBy("game_date", "gameid")))
-        .drop("game_date", "gameid")
+        .groupBy(_block_of(slot, block_size).alias("block"))
+        .agg(F.sort_array(F.collect_list(F.struct("game_date", "gameid", side)))["side"].alias("games"))
     )
 
 
-def _sweep(schedule: DataFrame, heard: DataFrame) -> DataFrame:
-    """Play all blocks once, each with what it has ``heard``: the rating ``before`` and ``after`` every slot."""
+def _by_block(heard: DataFrame) -> DataFrame:
+    """The ``ratings`` that each block has been handed, and whether any has ``moved`` since it was played."""
+    ratings = F.collect_list(F.struct("slot", "rating")).alias("ratings")
+    return heard.groupBy("block").agg(ratings, F.bool_or("moved").alias("moved"))
+
+
+def _updated(heard: DataFrame, told: DataFrame) -> DataFrame:
+    both = heard.withColumnRenamed("rating", "assumed").join(told, ["block", "slot"], "full")
+    move = F.zeroifnull(F.abs(F.col("rating") - F.coalesce("assumed", F.lit(START_RATING))))
+    return both.withColumns({"moved": move > SETTLED, "rating": F.coalesce("rating", "assumed")}).drop("assumed")
+
+
+def _play(blocks: DataFrame) -> DataFrame:
+    """Play the ``games`` of each block from its ``ratings``: the rating ``before`` and ``after`` every slot."""
 
-    def play(block: pd.DataFrame, handed_over: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values("turn")
-        rating_at = dict(zip(handed_over["slot"].tolist(), handed_over["rating"].tolist()))
-        before, after = [], []
-        for slot, facing, edge, won in zip(*(block[name].tolist() for name in ("slot", "facing", "edge", "won"))):
-            own, other = rating_at.get(slot, START_RATING), rating_at.get(facing, START_RATING)
-            expected = 1 / (1 + 10 ** ((other - own - edge) / RATING_SCALE))
-            rating_at[slot + 1] = own + POINTS_AT_STAKE * (won - expected)
-            before.append(own)
-            after.append(rating_at[slot + 1])
-        return block[["teamid", "slot", "facing"]].assign(before=before, after=after)
+    def play(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for games, ratings in (block for batch in batches for block in zip(batch["games"], batch["ratings"])):
+            sides, before, after = pa.RecordBatch.from_struct_array(games.values), [], []
+            rating_at = dict(zip(*[column.to_pylist() for column in ratings.values.flatten()]))
+            for slot, facing, edge, won in zip(*sides.drop_columns("teamid").to_pydict().values()):
+                own, other = rating_at.get(slot, START_RATING), rating_at.get(facing, START_RATING)
+                expected = 1 / (1 + 10 ** ((other - own - edge) / RATING_SCALE))
+                rating_at[slot + 1] = own + POINTS_AT_STAKE * (won - expected)
+                before.append(own)
+                after.append(rating_at[slot + 1])
+            kept = {name: sides[name] for name in ("teamid", "slot", "facing")}
+            yield pa.record_batch({**kept, "before": before, "after": after})
 
+    # Arrow cuts batches by their bytes too, so a task holds only a few blocks at a time.
     schema = "teamid string, slot bigint, facing bigint, before double, after double"
-    return schedule.groupBy("block").cogroup(heard.groupBy("block")).applyInPandas(play, schema)
+    return blocks.select("games", "ratings").mapInArrow(play, schema)
 
 
 def _handovers(played: DataFrame, block_size: int) -> DataFrame:

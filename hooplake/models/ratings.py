@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hooplake.functions.nulls import total
-from hooplake.operators.joins import lookup
+from hooplake.operators.joins import lookup, pinned
 from hooplake.operators.linear import Progress, conjugate_gradient
 from hooplake.plans.current import Current, appearances, by_side, results
 from hooplake.sources.scratch import materialize
@@ -34,8 +34,7 @@ def margin_ratings(games: DataFrame) -> DataFrame:
     records = meetings.groupBy(team).agg(F.sum("games").alias("games_played"), F.sum("margin").alias("margin_sum"))
 
     def multiply(strengths: DataFrame) -> DataFrame:
-        met = lookup(meetings, strengths, team, "inner")
-        return met.selectExpr("season", "opponent AS teamid", "-games * value AS product")
+        return meetings_of(strengths).selectExpr("season", "opponent AS teamid", "-games * value AS product")
 
     def is_close(progress: Progress) -> bool:
         # The diagonal outweighs the rest of each row by the prior games, which bounds every error.
@@ -43,7 +42,8 @@ def margin_ratings(games: DataFrame) -> DataFrame:
 
     weight = F.col("games_played") + PRIOR_GAMES
     system = records.withColumns({"target": F.col("margin_sum"), "shift": weight, "diagonal": weight})
-    strengths = conjugate_gradient(system, team, multiply, is_close)
+    with pinned(meetings, team) as meetings_of:
+        strengths = conjugate_gradient(system, team, multiply, is_close)
     return records.join(strengths.select(*team, (AVERAGE_RATING + F.col("solution")).alias("rating")), team)
 
 
@@ -67,19 +67,17 @@ def impact_ratings(lines: DataFrame, games: DataFrame) -> DataFrame:
     unfitted_loss = stints.select("gameid", "margin").distinct().agg(total(F.col("margin") ** 2)).first()[0]
 
     def multiply(impacts: DataFrame) -> DataFrame:
-        fitted = (
-            lookup(stints, impacts, "personid", "inner")
-            .groupBy("gameid")
-            .agg(F.sum(share * F.col("value")).alias("fitted"))
-        )
-        return lookup(stints, fitted, "gameid", "inner").selectExpr("personid", "share * fitted AS product")
+        fitted = of_players(impacts).groupBy("gameid").agg(F.sum(share * F.col("value")).alias("fitted"))
+        return of_games(fitted).selectExpr("personid", "share * fitted AS product")
 
     def is_close(progress: Progress) -> bool:
         # No eigenvalue is below the penalty, which bounds how much the loss can still fall.
         excess = progress.squared_residual / IMPACT_PENALTY
         return excess <= LOSS_TOLERANCE * (unfitted_loss - progress.gain - excess)
 
-    impacts = conjugate_gradient(system, ["personid"], multiply, is_close).withColumnRenamed("solution", "impact")
+    shares = stints.drop("margin")
+    with pinned(shares, ["personid"]) as of_players, pinned(shares, ["gameid"]) as of_games:
+        impacts = conjugate_gradient(system, ["personid"], multiply, is_close).withColumnRenamed("solution", "impact")
     return system.select("personid", "games_played").join(impacts, "personid")
 
 

@@ -11,11 +11,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hooplake.operators.joins import lookup
+from hooplake.operators.joins import lookup, pinned
 from hooplake.operators.shapes import union_all
 from hooplake.sources.scratch import materialize, materialize_counted
 
-# After this many levels a search stores them as one, and drops their nodes from the graph.
+# After this many levels a search stores them as one.
 MOST_LEVELS_IN_PLAN = 10
 
 
@@ -100,20 +100,24 @@ def nearest_sources(memberships: DataFrame, node: str, group: Sequence[str], is_
     all_nodes = members.select(node).distinct()
     sources = members.where(is_source).select(node, F.col(node).alias("source")).distinct()
     frontier, found = materialize_counted(sources)
-
-    levels, behind, distance = [], frontier.limit(0), 0
-    while True:
-        levels.append(frontier.withColumn("distance", F.lit(distance)))
-        if not found:
-            break
-        if len(levels) == MOST_LEVELS_IN_PLAN:
-            passed = materialize(union_all(levels[:-1]))
-            levels, members = [passed, levels[-1]], materialize(lookup(members, passed, node, "left_anti"))
-        nearest = F.min("source").alias("source")
-        groups = lookup(members, frontier, node, "inner").groupBy(*group).agg(nearest)
-        reached = lookup(members, groups, group, "inner").groupBy(node).agg(nearest)
-        # Links go both ways, so a neighbor that was seen before is in one of the last two levels.
-        unseen = reached.join(frontier.unionByName(behind), node, "left_anti")
-        behind, distance = frontier, distance + 1
-        frontier, found = materialize_counted(unseen)
+    links, nearest = materialize(_distinct_groups(members, node, group)), F.min("source").alias("source")
+
+    levels, behind, distance = [frontier.withColumn("distance", F.lit(0))], frontier.limit(0), 0
+    with pinned(links, [node]) as groups_of, pinned(links, ["group"]) as members_of:
+        while found:
+            if len(levels) == MOST_LEVELS_IN_PLAN:
+                levels = [materialize(union_all(levels))]
+            reached = members_of(groups_of(frontier).groupBy("group").agg(nearest)).groupBy(node).agg(nearest)
+            # Links go both ways, so a neighbor that was seen before is in one of the last two levels.
+            unseen = reached.join(frontier.unionByName(behind), node, "left_anti")
+            behind, distance = frontier, distance + 1
+            frontier, found = materialize_counted(unseen)
+            levels.append(frontier.withColumn("distance", F.lit(distance)))
     return all_nodes.join(union_all(levels), node, "left").select(node, "distance", "source")
+
+
+def _distinct_groups(members: DataFrame, node: str, group: Sequence[str]) -> DataFrame:
+    """Each node of each ``group`` of two or more, which is named by a checksum so that equal groups are one."""
+    checksum = F.sum_distinct(F.xxhash64(node).cast("decimal(20)")).alias("group")
+    groups = members.groupBy(*group).agg(checksum, F.count("*").alias("size")).where("size > 1")
+    return lookup(members, groups, group, "inner").select(node, "group").distinct()

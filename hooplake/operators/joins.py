@@ -1,6 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from hooplake.functions.nulls import total
 from hooplake.operators.shapes import quoted
 from hooplake.session import splits_skewed_joins
-from hooplake.sources.scratch import materialize
+from hooplake.sources.scratch import materialize_counted
 
 BROADCAST_LIMIT_SETTING = "spark.hooplake.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
@@ -78,16 +79,47 @@ def _fits(spark: SparkSession, measured_bytes: int) -> bool:
     return measured_bytes <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
+@contextmanager
+def pinned(rows: DataFrame, keys: Sequence[str]) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Partition stored rows once for a loop, which gets a function that inner-joins them to details by key.
+
+    Each call then shuffles only the details. Hot keys are salted. The partitions are cached until the
+    block ends, and one that is lost with its executor is made again from the stored rows.
+    """
+    hot_keys = _hot_keys(rows, keys)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = _in_lanes(rows, hot_keys, keys, lambda lanes: F.pmod(F.xxhash64(*rows.columns), lanes))
+    placed = dealt.repartition(partitions, *keys, "_lane").sortWithinPartitions(*keys, "_lane").persist()
+
+    def join(details: DataFrame) -> DataFrame:
+        copied = _in_lanes(details, hot_keys, keys, _every_lane)
+        return placed.join(copied.hint("merge"), [*keys, "_lane"]).drop("_lane")
+
+    try:
+        yield join
+    finally:
+        placed.unpersist()
+
+
 def _salted_join(rows: DataFrame, details: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Deal the rows of each hot key into lanes, and give every lane a copy of the key's details."""
+    hot_keys = _hot_keys(rows, keys)
+    dealt = _in_lanes(rows, hot_keys, keys, lambda lanes: F.spark_partition_id() % lanes)
+    copied = _in_lanes(details, hot_keys, keys, _every_lane)
+    return null_safe_join(dealt, copied, [*keys, "_lane"], how).drop("_lane")
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that need several ``_lanes``. Even a trillion rows have no more than 200,000 of them."""
     sizes = rows.groupBy(*map(quoted, keys)).agg(F.ceil(F.count("*") / ROWS_PER_LANE).alias("_lanes"))
-    # Even a trillion rows have no more than 200,000 such keys.
-    hot_keys = F.broadcast(materialize(sizes.where("_lanes > 1")))
-    lanes = F.coalesce("_lanes", F.lit(1))
+    hot_keys, count = materialize_counted(sizes.where("_lanes > 1"))
+    return F.broadcast(hot_keys) if count else hot_keys.limit(0)
 
-    def in_lanes(side: DataFrame, lane: Column) -> DataFrame:
-        return null_safe_join(side, hot_keys, keys, "left").withColumn("_lane", lane).drop("_lanes")
 
-    dealt = in_lanes(rows, F.spark_partition_id() % lanes)
-    copied = in_lanes(details, F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return null_safe_join(dealt, copied, [*keys, "_lane"], how).drop("_lane")
+def _in_lanes(side: DataFrame, hot_keys: DataFrame, keys: Sequence[str], lane: Callable[[Column], Column]) -> DataFrame:
+    marked = null_safe_join(side, hot_keys, keys, "left")
+    return marked.withColumn("_lane", lane(F.coalesce("_lanes", F.lit(1)))).drop("_lanes")
+
+
+def _every_lane(lanes: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), lanes - 1))

@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from hooplake.operators import joins
-from hooplake.operators.joins import lookup
+from hooplake.operators.joins import lookup, pinned
 from hooplake.operators.latest import latest_per_key
 from hooplake.operators.neighbors import nearest_neighbors
 from hooplake.operators.sequences import running_sums, with_place
@@ -52,6 +52,17 @@ def test_lookup_splits_a_hot_key_where_a_plain_join_cannot(joining):
     assert largest_task(lookup(rows, details, "key")) < 6_000
 
 
+def test_pinned_rows_are_joined_without_being_shuffled_again(at_scale, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_LANE", 50)
+    rows, details = crowded(at_scale, 4_000), at_scale.range(30).selectExpr("int(id) AS key", "-id AS detail")
+    with pinned(rows, ["key"]) as join:
+        found = join(details)
+        assert_same_rows(found, rows.join(details, "key"))
+        assert largest_task(found) < 1_000
+        above_the_pinned_rows = plan_of(found).partition("InMemoryTableScan")[0]
+        assert "SortMergeJoin" in above_the_pinned_rows and "Exchange" not in above_the_pinned_rows
+
+
 @pytest.mark.parametrize(
     "settings, splits",
     [
