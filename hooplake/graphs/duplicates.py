@@ -4,7 +4,7 @@ No two names are ever compared. Each is turned into patterns that only matching
 a filler birth date or a very common name costs no more than its number of rows.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hooplake.operators.graph import connected_components
@@ -22,8 +22,8 @@ def likely_duplicates(players: DataFrame) -> DataFrame:
     suspects = materialize(_sharing_a_half(named))
 
     spellings = suspects.groupBy("birth_date", "name").agg(F.min("personid").alias("personid"))
-    # A gap at the very end ties everyone to the one who stands for their spelling.
-    namesakes = suspects.withColumns({"before": F.xxhash64("name"), "after": F.xxhash64(F.lit(""))})
+    # The whole name as a pattern ties everyone to the one who stands for their spelling.
+    namesakes = suspects.select("personid", "birth_date", F.xxhash64("name").alias("before"), F.lit(0).alias("after"))
     return (
         connected_components(_gap_patterns(spellings).unionByName(namesakes), "personid", PATTERN)
         .where("component_size > 1")
@@ -50,17 +50,24 @@ def _gap_patterns(named: DataFrame) -> DataFrame:
     """Every way to open a gap of one character or none in ``name``, as hashes ``before`` and ``after`` it.
 
     Two names are within one insertion, deletion or replacement exactly if they have such a pattern
-    in common.
+    in common. Each character is hashed with its distance from the start and from the end, and the hashes
+    of all beginnings and endings are running combinations of those, so the cost follows the name's length.
     """
-    name, start = F.col("name"), F.col("gap_start")
-    length, resume = F.length(name), start + F.col("gap_width")
-    return (
-        named.withColumn("gap_width", F.explode(F.lit([0, 1])))
-        .withColumn("gap_start", F.explode(F.sequence(F.lit(0), length)))
-        .where(resume <= length)
-        .withColumns({"before": F.xxhash64(F.left(name, start)), "after": F.xxhash64(F.substr(name, resume + 1))})
-        .drop("gap_start", "gap_width")
+    # The empty text after the last character stands for the end of the name.
+    characters = F.array_append(F.regexp_extract_all("name", F.lit("(?s)."), 0), "")
+    sized = named.select("personid", "birth_date", F.length("name").alias("length"), characters.alias("characters"))
+    spelled = sized.select("personid", "birth_date", "length", F.posexplode("characters").alias("place", "character"))
+
+    from_start, from_end = F.xxhash64("character", "place"), F.xxhash64("character", F.col("length") - F.col("place"))
+    passed = Window.partitionBy("personid").rowsBetween(Window.unboundedPreceding, -1)
+    hashed = spelled.withColumns(
+        {
+            "before": F.zeroifnull(F.bit_xor(from_start).over(passed.orderBy("place"))),
+            "beyond": F.bit_xor(from_end).over(passed.orderBy(F.desc("place"))),
+        }
     )
+    endings = F.array("beyond", F.zeroifnull("beyond").bitwiseXOR(from_end))
+    return hashed.select("personid", "birth_date", "before", F.explode(endings).alias("after")).dropna()
 
 
 def duplicate_player_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,72 +1,45 @@
 """How often each two players were on court for the same side.
 
-Rosters are not joined to themselves. With a matrix of who played in which of a team's games, the
-totals of all partnerships are its product with its own transpose, and only the cells that are not
-zero leave the task.
-
-No task gets a whole team, however large. Its lines are cut by game into *sheets*. A sheet that is
-still too large, because one roster is, is cut by player into *bands*, and each *tile* of the product
-then takes two of those bands.
+Each roster is joined to itself. No task gets a whole roster, however large: one of more than a
+band's size is cut by player into *bands*, and each two bands meet under a join key of their own.
 """
 
-from collections.abc import Sequence
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hooplake.functions.nulls import or_zero
+from hooplake.graphs.teammates import ROSTER
 from hooplake.operators.joins import lookup
 from hooplake.plans.current import NOBODY, Current, appearances
 from hooplake.sources.scratch import materialize
 
-TOTALS = ("games_together", "wins_together", "points_together")
-
 
-def partnerships(lines: DataFrame, sheet_lines: int = 1024) -> DataFrame:
+def partnerships(lines: DataFrame, band_size: int = 1024) -> DataFrame:
     """The games, wins and joint points of each two players who appeared for the same side of a game."""
     lines = materialize(
         appearances(lines)
         .where(~F.col("personid").isin(*NOBODY) & F.col("teamid").isNotNull())
-        .select("teamid", "gameid", "personid", "is_win", or_zero("points").alias("points"))
+        .select(*ROSTER, "personid", "is_win", or_zero("points").alias("points"))
     )
-    sheets = _cut(lines, ["teamid"], "gameid", sheet_lines, "sheet")
-    bands = _cut(sheets, ["teamid", "sheet"], "personid", 2 * sheet_lines, "band")
-    tiles = bands.withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("band_count") - 1))).withColumns(
-        {"low": F.least("band", "facing"), "high": F.greatest("band", "facing")}
+    sizes = lines.groupBy(*ROSTER).agg(F.ceil(F.count("*") / band_size).alias("bands"))
+    banded = (
+        lookup(lines, materialize(sizes.where("bands > 1")), ROSTER)
+        .fillna({"bands": 1})
+        .withColumn("own", F.pmod(F.xxhash64("personid"), F.col("bands")))
+        .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("bands") - 1)))
+    )
+    one = banded.withColumnsRenamed({"own": "band_a", "facing": "band_b"}).alias("a")
+    other = banded.withColumnsRenamed({"own": "band_b", "facing": "band_a"}).alias("b")
+    return (
+        one.join(other, [*ROSTER, "band_a", "band_b"])
+        .where("a.personid < b.personid")
+        .groupBy(F.col("a.personid").alias("person_a"), F.col("b.personid").alias("person_b"))
+        .agg(
+            F.count("*").alias("games_together"),
+            F.count_if(F.col("a.is_win") & F.col("b.is_win")).alias("wins_together"),
+            F.sum(F.col("a.points") + F.col("b.points")).alias("points_together"),
+        )
     )
-    return _multiply(tiles).groupBy("person_a", "person_b").agg(*[F.sum(name).alias(name) for name in TOTALS])
-
-
-def _cut(lines: DataFrame, group: Sequence[str], by: str, size: int, piece: str) -> DataFrame:
-    """Number the pieces of about ``size`` lines in each group; equal values of ``by`` stay together."""
-    count = f"{piece}_count"
-    sizes = lines.groupBy(*group).agg(F.ceil(F.count("*") / size).alias(count))
-    counted = lookup(lines, materialize(sizes.where(F.col(count) > 1)), group).fillna({count: 1})
-    return counted.withColumn(piece, F.pmod(F.xxhash64(by), F.col(count)))
-
-
-def _multiply(tiles: DataFrame) -> DataFrame:
-    """The totals within each tile, for the players who met there and whose bands face each other."""
-
-    def multiply(tile: pa.Table) -> pa.Table:
-        people, games = pc.unique(tile["personid"]).sort(), pc.unique(tile["gameid"])
-        row, column = pc.index_in(tile["personid"], people).to_numpy(), pc.index_in(tile["gameid"], games).to_numpy()
-        played, won, scored = np.zeros((3, len(people), len(games)))
-        played[row, column] = 1
-        won[row, column], scored[row, column] = tile["is_win"].to_numpy(), tile["points"].to_numpy()
-        band, facing = np.zeros((2, len(people)))
-        band[row], facing[row] = tile["band"].to_numpy(), tile["facing"].to_numpy()
-
-        together, wins, points = played @ played.T, won @ won.T, scored @ played.T
-        a, b = np.nonzero(np.triu(together > 0, 1) & np.equal.outer(facing, band))
-        totals = np.array([together[a, b], wins[a, b], points[a, b] + points[b, a]], dtype=np.int64)
-        return pa.table({"person_a": people.take(a), "person_b": people.take(b), **dict(zip(TOTALS, totals))})
-
-    schema = ", ".join(["person_a string", "person_b string", *[f"{name} bigint" for name in TOTALS]])
-    return tiles.groupBy("teamid", "sheet", "low", "high").applyInArrow(multiply, schema)
 
 
 def teammate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Components, distances, duplicates and partnerships against brute force."""
 
 import random
+import re
 from collections import defaultdict
 from collections.abc import Iterable
 from itertools import combinations
@@ -12,7 +13,7 @@ from hooplake.graphs.partnerships import partnerships
 from hooplake.operators import graph
 from hooplake.operators.graph import connected_components, nearest_sources
 from hooplake.plans.current import Current, current_players
-from tests.support import ask, assert_same_rows, expected_rows, frame
+from tests.support import ask, assert_same_rows, expected_rows, frame, plan_of
 
 KINDS = ["small", "awkward"]
 
@@ -105,6 +106,14 @@ def test_every_kind_of_edit_links_names_of_any_length(spark):
     assert_same_rows(likely_duplicates(current_players(frame(spark, "players", rows))), clusters_of(players))
 
 
+def test_very_long_names_are_compared_whole(spark):
+    # Made-up names, too long for any method whose cost grows with the square of their length.
+    name = "é" * 100_000
+    spellings = [f"{name}ab", f"{name}b", f"{name}xy"]
+    rows = [{"personid": str(n), "birthdate": "2000", "firstname": "A", "lastname": s} for n, s in enumerate(spellings)]
+    assert_same_rows(likely_duplicates(current_players(frame(spark, "players", rows))), [("0", "0", 2), ("1", "0", 2)])
+
+
 def chain(spark, length: int):
     """Memberships that link nodes in a row, of which the first is a source, and one node without a group."""
     rows = [(f"{node:04}", node + side, node == 0) for node in range(length) for side in (0, 1)]
@@ -123,6 +132,7 @@ def test_a_search_goes_on_beyond_the_levels_that_one_plan_holds(spark, monkeypat
     assert_same_rows(nearest_sources(chain(spark, 7), "name", ["pair"], "is_source"), expected)
 
 
-def test_partnerships_are_whole_when_teams_and_rosters_are_cut(spark, folders):
-    found = partnerships(Current(spark, folders["awkward"]).lines, sheet_lines=3)
+def test_partnerships_are_whole_when_rosters_are_cut(spark, folders):
+    found = partnerships(Current(spark, folders["awkward"]).lines, band_size=3)
+    assert not re.search("Python|Arrow|Pandas", plan_of(found))
     assert_same_rows(found, expected_rows(folders["awkward"], "teammate_pairs"))
