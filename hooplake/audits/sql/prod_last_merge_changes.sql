@@ -10,7 +10,9 @@ cells AS (
     ) UNPIVOT INCLUDE NULLS (content FOR name IN (COLUMNS(* EXCLUDE (player_id, old_date, new_date))))
 ),
 compared AS (
-    SELECT player_id, name, count(DISTINCT [content]) > 1 AS differs,
+    SELECT player_id, name,
+        list(content ORDER BY content) FILTER (cells.old_date IS NOT NULL)
+            IS DISTINCT FROM list(content ORDER BY content) FILTER (cells.new_date IS NOT NULL) AS differs,
         max(old_date) AS old_date, max(new_date) AS new_date,
         list_position([
             'player_number', 'first_name', 'last_name', 'full_name', 'birth_date', 'home_country',

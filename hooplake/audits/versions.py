@@ -2,7 +2,7 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hooplake.errors import BadDefinition
@@ -19,11 +19,14 @@ from hooplake.sources.warehouse import Table, Version, Warehouse
 def differing_keys(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
     """The non-null keys that were ``inserted``, ``deleted`` or ``changed``; a new run date alone is no change.
 
-    ``changed_columns`` names the columns in which the old and new rows of a changed key do not all agree.
+    ``changed_columns`` names the columns whose values in the key's old rows are not those in its new ones.
     """
     values = [name for name in after.columns if name.lower() not in (key.lower(), RUN_DATE)]
-    digests = {name: fingerprint(quoted(name)) for name in values}
-    differing = [F.when(F.min(digest) != F.max(digest), name) for name, digest in digests.items()]
+
+    def checksum(name: str, side: str) -> Column:
+        return F.sum(F.when(F.isnotnull(side), fingerprint(quoted(name)).cast("decimal(20)")))
+
+    differing = [F.when(checksum(name, "old_date") != checksum(name, "new_date"), name) for name in values]
     compared = (
         before.withColumnRenamed(RUN_DATE, "old_date")
         .unionByName(after.withColumnRenamed(RUN_DATE, "new_date"), allowMissingColumns=True)

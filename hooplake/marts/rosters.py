@@ -3,17 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hooplake.plans.current import NOBODY, Current, dated_appearances
+from hooplake.operators.joins import lookup
+from hooplake.plans.current import NOBODY, Current, appearances, by_side
 
 
 def team_stints(lines: DataFrame, games: DataFrame) -> DataFrame:
     """Each unbroken run of a player's game days with one team. Coming back to a team starts a new one.
 
     A day counts for the team of its last game by id, so the calendar bounds each player's window.
+    A line counts only if its team played in that game, so a misspelled team id is no transfer.
     """
+    sides = by_side(games).where(F.isnotnull("game_date")).select("gameid", "teamid", "game_date")
     days = (
-        dated_appearances(lines, games)
-        .where(~F.col("personid").isin(*NOBODY) & F.isnotnull("teamid"))
+        lookup(appearances(lines), sides, ["gameid", "teamid"], "inner")
+        .where(~F.col("personid").isin(*NOBODY))
         .groupBy("personid", "game_date")
         .agg(F.max_by("teamid", "gameid").alias("teamid"))
     )

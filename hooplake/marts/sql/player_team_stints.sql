@@ -1,6 +1,7 @@
 WITH days AS (
     SELECT personid, game_date, arg_max(teamid, gameid) AS teamid
-    FROM dated_appearance WHERE personid NOT IN ('0', '') AND teamid IS NOT NULL GROUP BY personid, game_date
+    FROM dated_appearance SEMI JOIN game_side USING (gameid, teamid)
+    WHERE personid NOT IN ('0', '') GROUP BY personid, game_date
 ),
 islands AS (
     SELECT *, row_number() OVER (PARTITION BY personid ORDER BY game_date)
