@@ -10,11 +10,12 @@ from hooplake.audits.versions import changes_between
 from hooplake.errors import BadDefinition
 from hooplake.functions.dates import RUN_DATE
 from hooplake.jobs import all_jobs, parameters, purpose
+from hooplake.plans import catalog_layers
 from hooplake.plans.archive import archive_exports, log_exports
 from hooplake.plans.catalog import copy_to_catalog, merge_into_catalog
 from hooplake.plans.current import Current
 from hooplake.plans.entities import ENTITIES
-from hooplake.plans.layers import RAW, STAGING
+from hooplake.plans.layers import PROD, RAW, STAGING
 from hooplake.plans.maintenance import compact, recover_quarantined, unused_folders
 from hooplake.plans.pipeline import Pipeline
 from hooplake.plans.production import before_last_run, merge_run_date, undo_last_run
@@ -59,6 +60,16 @@ def run(args: Namespace) -> None:
         print(report)
 
 
+def run_catalog(args: Namespace) -> None:
+    """Take one run date through raw, staging and production tables of the Spark catalog."""
+    spark, pipeline = _spark(args), _pipeline(args)
+    raw_layer, staging, production = (args.prefix + layer for layer in (RAW, STAGING, PROD))
+    catalog_layers.load_raw_tables(args.run_date, _landing(args), raw_layer, pipeline.exports)
+    catalog_layers.stage_tables(spark, args.run_date, raw_layer, staging, pipeline.entities)
+    reports = catalog_layers.merge_tables(spark, args.run_date, staging, production, pipeline.entities, pipeline.strict)
+    print(*reports, sep="\n")
+
+
 def backfill(args: Namespace) -> None:
     """Load every complete day of a range, oldest first."""
     report = _pipeline(args).backfill(args.first, args.last, _landing(args), _warehouse(args))
@@ -81,8 +92,12 @@ def stage(args: Namespace) -> None:
 
 
 def stage_sql(args: Namespace) -> None:
-    """Stage any raw tables with a SQL template."""
-    stage_with_sql(args.query, args.run_date, args.source_namespace, _warehouse(args).table(args.target))
+    """Stage any raw tables with a SQL template: those of a --warehouse, or else of the Spark catalog."""
+    source, lenient = args.source_namespace, args.lenient_casts
+    if args.warehouse:
+        stage_with_sql(args.query, args.run_date, source, _warehouse(args).table(args.target), lenient)
+    else:
+        catalog_layers.stage_table_with_sql(_spark(args), args.query, args.run_date, source, args.target, lenient)
 
 
 def merge(args: Namespace) -> None:
@@ -145,7 +160,7 @@ def changes(args: Namespace) -> None:
 
 def undo(args: Namespace) -> None:
     """Put a table back to how it was before its latest merge."""
-    print("undid", *undo_last_run(_table(args)) or ["nothing"])
+    print("undid", *undo_last_run(_table(args), args.several_dates) or ["nothing"])
 
 
 def recover(args: Namespace) -> None:

@@ -48,6 +48,9 @@ OPTIONS = {
     "--standard-csv": {"default": False, "action": "store_true", "help": "let quotes span lines"},
     "--strict": {"default": False, "action": "store_true", "help": "refuse a merge with ambiguous keys"},
     "--resume": {"default": False, "action": "store_true", "help": "skip tables that are up to date"},
+    "--lenient-casts": {"default": False, "action": "store_true", "help": "let a plain cast give null, not fail"},
+    "--prefix": {"default": "", "help": "goes before the namespaces raw, staging and prod, as in 'lake.' or 'test_'"},
+    "--several-dates": {"default": False, "action": "store_true", "help": "undo a merge of many run dates too"},
     "--conf": {"default": [], "action": "append", "type": setting, "help": "a Spark setting, as name=value"},
 }
 
@@ -68,10 +71,12 @@ def build_parser() -> argparse.ArgumentParser:
 
     whole_run = ("--landing", "--warehouse", "--pipeline", "--standard-csv", "--strict")
     add(commands.run, "--run-date", *whole_run, "--resume")
+    add(commands.run_catalog, "--run-date", "--landing", "--prefix", "--pipeline", "--standard-csv", "--strict")
     add(commands.backfill, "--first", "--last", *whole_run)
     add(commands.raw, "--run-date", "--export", "--landing", "--warehouse", "--standard-csv", optional=["--target"])
     add(commands.stage, "--run-date", "--entity", "--warehouse", "--key-bits", optional=["--source", "--target"])
-    add(commands.stage_sql, "--run-date", "--query", "--source-namespace", "--target", "--warehouse")
+    by_template = ("--query", "--source-namespace", "--target", "--lenient-casts")
+    add(commands.stage_sql, "--run-date", *by_template, optional=["--warehouse"])
     add(commands.merge, "--run-date", "--source", "--target", "--key", "--warehouse", "--strict")
     add(commands.merge_catalog, "--run-date", "--source", "--target", "--key", "--format", "--warehouse")
     add(commands.archive, "--landing", "--data", "--standard-csv")
@@ -83,7 +88,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(commands.versions, *one_table)
     add(commands.show, *one_table, "--version")
     add(commands.changes, *one_table, "--key")
-    add(commands.undo, *one_table)
+    add(commands.undo, *one_table, "--several-dates")
     add(commands.recover, *one_table, "--key")
     add(commands.tidy, *one_table, "--keep")
     add(commands.publish, *one_table, "--target", "--format")

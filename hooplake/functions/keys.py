@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 KEY_SEPARATOR = ":"
+NULL_KEY = 42
 
 # Makes a key from the id columns that it is given by name.
 KeyMaker = Callable[..., Column]
@@ -25,9 +26,12 @@ def surrogate_key(*ids: str) -> Column:
 
 
 def wide_key(*ids: str) -> Column:
-    """A 64-bit key. Each id is hashed apart, with its length, so that none can pass for another."""
+    """A 64-bit key. Each id is hashed apart, with its length, so that none can pass for another.
+
+    As with :func:`surrogate_key`, every key with a null in it becomes 42.
+    """
     texts = [F.col(name).cast("string") for name in ids]
-    return F.xxhash64(*texts, *[F.coalesce(F.octet_length(text), F.lit(-1)) for text in texts])
+    return F.when(natural_key(*ids).isNull(), NULL_KEY).otherwise(F.xxhash64(*texts, *map(F.octet_length, texts)))
 
 
 # By width in bits. Among n different ids, about n * n / 2 ** (bits + 1) pairs share a key.

@@ -20,7 +20,7 @@ from hooplake.sources.warehouse import Table
 
 def copy_to_catalog(table: Table, name: str, table_format: str = "parquet") -> None:
     """Create or replace a catalog table with the rows of a warehouse table, partitioned as they are."""
-    version, target = table.require(), _in_namespace(table.spark, name)
+    version, target = table.require(), in_namespace(table.spark, name)
     table.read(version).write.saveAsTable(target, table_format, "overwrite", version.partition_by)
 
 
@@ -31,7 +31,7 @@ def merge_into_catalog(run_date: date | str, source: DataFrame, name: str, key:
     Ambiguous keys are found beforehand and refuse the whole merge.
     """
     day, spark = parse_run_date(run_date), source.sparkSession
-    target = _in_namespace(spark, name)
+    target = in_namespace(spark, name)
     stored = spark.table(target) if spark.catalog.tableExists(target) else None
     staged = fit_to_table(source.where(F.col(RUN_DATE) == day), key, (source if stored is None else stored).schema)
     with work_folder(spark) as folder:
@@ -51,10 +51,15 @@ def merge_into_catalog(run_date: date | str, source: DataFrame, name: str, key:
     return MergeReport(name, [day], "merged", counts)
 
 
-def _in_namespace(spark: SparkSession, name: str) -> str:
+def sql_name(name: str) -> str:
+    """A dotted name as SQL."""
+    return ".".join(map(quoted, name.split(".")))
+
+
+def in_namespace(spark: SparkSession, name: str) -> str:
     """Create the table's namespace unless it exists, and return the table's name as SQL."""
-    *namespace, _ = parts = [quoted(part) for part in name.split(".")]
+    namespace = name.rpartition(".")[0]
     if not namespace:
         raise BadDefinition(f"{name!r} has no namespace")
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {'.'.join(namespace)}")
-    return ".".join(parts)
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {sql_name(namespace)}")
+    return sql_name(name)

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hooplake.functions.dates import RUN_DATE
-from hooplake.operators.shapes import no_rows, union_all
+from hooplake.functions.keys import wide_key
+from hooplake.operators.shapes import no_rows, text_columns, union_all
 from hooplake.plans.entities import ENTITIES, GAME, GAME_STAT, PLAYER, TEAM, Entity
 from hooplake.plans.layers import PROD, RAW, STAGING
 from hooplake.plans.pipeline import Pipeline
@@ -47,11 +48,8 @@ def summarize_layers(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _land_first_and_last(
-    spark: SparkSession, data_dir: str, names: Sequence[str] = EXPORT_NAMES
-) -> tuple[list[date], Landing]:
+def land_first_and_last(records: DataFrame, names: Sequence[str] = EXPORT_NAMES) -> tuple[list[date], Landing]:
     """Land the earliest and the latest delivery that have the named exports; they may be the same."""
-    records = read_table(spark, data_dir, "landing_records")
     days = landed_dates(records, names)
     ends = days[:1] + days[-1:]
     return ends, land_records(records_of(records, ends, names))
@@ -64,7 +62,7 @@ def daily_run(spark: SparkSession, data_dir: str, warehouse: str | None = None)
     sum of their keys per layer, table and run date, which is enough to tell whether two loads stored the
     same.
     """
-    days, landing = _land_first_and_last(spark, data_dir)
+    days, landing = land_first_and_last(read_table(spark, data_dir, "landing_records"))
     store = Warehouse(spark, warehouse)
     for day in days:
         Pipeline().run(day, landing, store)
@@ -92,6 +90,35 @@ def backfill_run_dates(spark: SparkSession, data_dir: str, warehouse: str | None
     )
 
 
+def backfill_wide_keys(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Run every complete delivery with 64-bit keys, and list each natural key with the key that stands for it.
+
+    No two ids overwrite each other, as they do under 32-bit keys. Most production tables keep no ids, so
+    these are read from the landed files. Rows that lack an id share one key, listed without ids.
+    """
+    landing, store = land_records(read_table(spark, data_dir, "landing_records")), Warehouse(spark, warehouse)
+    pipeline, days = Pipeline.from_settings({"key_bits": 64}), landing.run_dates()
+    loaded = pipeline.backfill(days[0], days[-1], landing, store).loaded if days else []
+
+    def listed(entity: Entity) -> DataFrame:
+        delivered = [text_columns(landing.read(day, entity.export.name), entity.ids) for day in loaded]
+        ids = union_all([no_rows(spark, "teamid string, gameid string, personid string"), *delivered])
+        ids = ids.dropna(subset=entity.ids).distinct().withColumn("key_value", wide_key(*entity.ids))
+        referring = {"player_key": "player_id", "game_key": "game_id"} if entity.name == GAME_STAT.name else {}
+        stored = stored_entity(store, entity).groupBy(F.col(entity.key).alias("key_value"))
+        keys = stored.agg(
+            F.count("*").alias("row_count"),
+            F.max(RUN_DATE).alias(RUN_DATE),
+            *[F.max(column).alias(name) for name, column in referring.items()],
+        )
+        where_known = {name: F.when(F.isnotnull(entity.ids[0]), F.col(name)) for name in referring}
+        return keys.join(ids, "key_value", "left").withColumns({"entity": F.lit(entity.name), **where_known})
+
+    return union_all(map(listed, pipeline.entities)).select(
+        "entity", "teamid", "gameid", "personid", "key_value", "player_key", "game_key", "row_count", RUN_DATE
+    )
+
+
 def rerun_same_date(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Load the earliest box-score file, the latest and the latest again; the repeat changes no row.
 
@@ -99,7 +126,7 @@ def rerun_same_date(spark: SparkSession, data_dir: str, warehouse: str | None =
     the stored production table, which is returned.
     """
     pipeline, store = Pipeline.only(GAME_STAT), Warehouse(spark, warehouse)
-    days, landing = _land_first_and_last(spark, data_dir, pipeline.exports)
+    days, landing = land_first_and_last(read_table(spark, data_dir, "landing_records"), pipeline.exports)
     for day in days + days[-1:]:
         pipeline.run(day, landing, store)
     return stored_entity(store, GAME_STAT)
@@ -111,7 +138,7 @@ def resume_stopped_run(spark: SparkSession, data_dir: str, warehouse: str | None
     The earliest delivery is run in full first. The resumed run knows nothing but what is stored: it sees
     from the tables which steps are done, and makes only the two merges that are not.
     """
-    days, landing = _land_first_and_last(spark, data_dir)
+    days, landing = land_first_and_last(read_table(spark, data_dir, "landing_records"))
     pipeline, store = Pipeline(), Warehouse(spark, warehouse)
     if days:
         first, last = days

@@ -9,6 +9,7 @@ from hooplake.functions.dates import RUN_DATE, parse_run_date
 from hooplake.plans.entities import GAME, GAME_STAT, PLAYER, TEAM, Entity
 from hooplake.plans.layers import RAW, STAGING
 from hooplake.plans.templates import find_name, run_template, template_sources
+from hooplake.session import with_lenient_casts
 from hooplake.sources.exports import TEAM_HISTORIES
 from hooplake.sources.history import read_table, run_dates
 from hooplake.sources.warehouse import Table, Warehouse
@@ -34,15 +35,21 @@ def stage_entity(entity: Entity, run_date: date | str, source: DataFrame, target
     target.replace(entity.stage_day(day, {entity.export.name: source}), run_dates=[day])
 
 
-def stage_with_sql(template: str, run_date: date | str, source_namespace: str, target: Table) -> None:
+def stage_with_sql(
+    template: str, run_date: date | str, source_namespace: str, target: Table, lenient_casts: bool = False
+) -> None:
     """Replace ``target`` with the result of a template over the tables of a namespace.
 
-    See :mod:`hooplake.plans.templates` for what a template may hold.
+    See :mod:`hooplake.plans.templates` for what a template may hold. Every table that it reads must
+    have been loaded for the run date. With ``lenient_casts`` a plain cast gives null for text that it
+    cannot read, whatever the session's settings.
     """
     day, warehouse = parse_run_date(run_date), target.warehouse
+    if lenient_casts:
+        warehouse = Warehouse(with_lenient_casts(warehouse.spark), str(warehouse.root))
     stored = [table.name for table in warehouse.tables(source_namespace)]
     sources = {
-        name: warehouse.table(f"{source_namespace}.{find_name(name, stored) or name}").read()
+        name: warehouse.table(f"{source_namespace}.{find_name(name, stored) or name}").read_run(day)
         for name in template_sources(template)
     }
     target.replace(run_template(template, day, sources), run_dates=[day])

@@ -29,6 +29,16 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     return SparkSession.builder.appName(name).config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def with_lenient_casts(spark: SparkSession) -> SparkSession:
+    """Another session with the same catalogs and settings, in which a cast of unreadable text gives null."""
+    lenient = spark.newSession()
+    for name, value in spark.conf.getAll.items() - lenient.conf.getAll.items():
+        lenient.conf.set(name, value)
+    lenient.conf.set("spark.sql.ansi.enabled", "false")
+    lenient.catalog.setCurrentCatalog(spark.catalog.currentCatalog())
+    return lenient
+
+
 def splits_skewed_joins(spark: SparkSession) -> bool:
     """Whether adaptive execution would notice an oversized partition of a join, and split it."""
     setting = spark.conf.get

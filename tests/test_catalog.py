@@ -1,12 +1,21 @@
-"""Handing rows to a catalog. Spark ships no format that can merge, so a merge is followed up to that point."""
+"""Tables of the session's catalog. Spark ships no format that can MERGE, so that is followed up to the statement."""
+
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from hooplake.errors import BadDefinition
+from hooplake.cli.parser import main
+from hooplake.errors import BadDefinition, BadRunDate, MissingExport, MissingTable
 from hooplake.operators.shapes import literal_rows
 from hooplake.plans.catalog import merge_into_catalog
+from hooplake.plans.catalog_layers import load_raw_tables, merge_tables, stage_table_with_sql, stage_tables
+from hooplake.plans.entities import GAME
 from hooplake.plans.production import AmbiguousMerge
-from tests.support import assert_same_rows, day
+from hooplake.plans.staging import stage_with_sql
+from hooplake.sources.landing import Landing
+from tests.crashes import Stopped
+from tests.support import assert_same_rows, day, deliver, session_with
 
 ROWS = [(1, "a", day(1)), (1, "b", day(2)), (1, "c", day(2)), (1, "d", day(3))]
 
@@ -24,3 +33,56 @@ def test_a_catalog_table_is_created_and_then_guarded(spark):
         merge(3)
     assert_same_rows(spark.table("shared.thing"), ROWS[:1])
     assert spark.sql("SHOW PARTITIONS shared.thing").collect() == [("dwh_date=2025-03-01",)]
+
+
+def test_a_merge_that_stops_half_way_is_finished_by_the_next(spark, tmp_path):
+    deliver(tmp_path, day(1), Games="gameId,gameType\n1,Cup\n2,Cup")
+    deliver(tmp_path, day(2), Games="gameId,gameType\n1,Final\n2,A\n2,B\n3,New")
+    (settings := tmp_path / "pipeline.toml").write_text('exports = ["Games"]\nentities = ["game"]')
+
+    def run(number: int, *options: str) -> int:
+        places = ["--landing", str(tmp_path), "--pipeline", str(settings), "--prefix", "cup_"]
+        return main(["run-catalog", "--run-date", str(day(number)), *places, *options])
+
+    def save_or_stop(writer: DataFrameWriter, name: str, *options, save=DataFrameWriter.saveAsTable) -> None:
+        if name == "`cup_prod`.`game`":
+            raise Stopped
+        save(writer, name, *options)
+
+    assert (run(1), run(2, "--strict")) == (0, 1)
+    with patch.object(DataFrameWriter, "saveAsTable", save_or_stop), pytest.raises(Stopped):
+        run(2)
+    merge_tables(spark, day(2), "cup_staging", "cup_prod", [GAME])
+    stored, set_aside = [spark.table(f"cup_prod{end}.game")["game_type", "dwh_date"] for end in ("", "_quarantine")]
+    assert_same_rows(stored, [("Final", day(2)), ("Cup", day(1)), ("New", day(2))])
+    assert_same_rows(set_aside, [("A", day(2)), ("B", day(2))])
+    assert [table.name for table in spark.catalog.listTables("cup_prod", "game*")] == ["game"]
+    with pytest.raises(MissingTable, match="2025-03-01"):
+        stage_tables(spark, day(1), "cup_raw", "cup_staging", [GAME])
+
+
+@pytest.mark.parametrize("run_date, refusal", [("1 March", BadRunDate), (day(1), MissingExport)])
+def test_a_load_is_refused_before_any_write(spark, tmp_path, run_date, refusal):
+    deliver(tmp_path, day(1), Games="gameId\n1")
+    with pytest.raises(refusal):
+        load_raw_tables(run_date, Landing(spark, str(tmp_path)), "never_made")
+    assert not spark.catalog.databaseExists("never_made")
+
+
+def test_plain_casts_are_lenient_on_request_and_only_for_that_call(spark, warehouse):
+    session = session_with(spark, {"spark.sql.ansi.enabled": "true", "spark.sql.session.timeZone": "Asia/Tokyo"})
+    dirty = literal_rows(session, [("n/a", day(1)), ("1", day(1))], "text string, dwh_date date")
+    dirty.write.saveAsTable("default.dirty")
+    warehouse.table("raw.dirty").replace(dirty)
+    casts = ", ".join(f"CAST(text AS {kind}) AS as_{kind}" for kind in ("double", "int", "date", "boolean"))
+    template = f"SELECT {casts}, current_timezone() AS zone, dwh_date FROM {{schema}}.dirty"
+    settings = session.conf.getAll
+
+    with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
+        stage_with_sql(template, day(1), "raw", warehouse.table("staging.typed"))
+    stage_with_sql(template, day(1), "raw", warehouse.table("staging.typed"), lenient_casts=True)
+    stage_table_with_sql(session, template, day(1), "default", "own_staging.typed", lenient_casts=True)
+    typed = session.table("own_staging.typed")
+    assert_same_rows(typed, [(*[None] * 4, "Asia/Tokyo", day(1)), (1.0, 1, None, True, "Asia/Tokyo", day(1))])
+    assert_same_rows(warehouse.table("staging.typed").read().drop("zone"), typed.drop("zone"))
+    assert session.conf.getAll == settings

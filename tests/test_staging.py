@@ -108,3 +108,10 @@ class TestTemplates:
             with pytest.raises(BadDefinition):
                 stage_with_sql(template, day(1), "raw", target)
         assert not target.exists()
+
+    def test_a_date_that_raw_does_not_hold_leaves_the_target_alone(self, target):
+        template = "SELECT * FROM {schema}.Teams WHERE dwh_date = '{dwh_date}'"
+        stage_with_sql(template, day(1), "raw", target)
+        with pytest.raises(MissingTable, match="2025-03-03"):
+            stage_with_sql(template, day(3), "raw", target)
+        assert_same_rows(target.read(), [("7", day(1))])
