@@ -70,6 +70,12 @@ def names_at_games(games: DataFrame, team_histories: DataFrame) -> DataFrame:
     return lookup(sides, eras, ["teamid", "season"]).select(*sides.columns, "era.*")
 
 
+def latest_leagues(team_histories: DataFrame) -> DataFrame:
+    """The ``league`` of each team on the last run date that had the team; the smallest, if there are several."""
+    preference = nulls_last(-F.unix_date(RUN_DATE), "league")
+    return team_histories.groupBy("teamid").agg(F.min_by("league", preference).alias("league"))
+
+
 def standings(games: DataFrame, team_histories: DataFrame) -> DataFrame:
     """Each team's regular-season record and its place within its league, per season."""
     records = (
@@ -82,11 +88,8 @@ def standings(games: DataFrame, team_histories: DataFrame) -> DataFrame:
             F.sum("conceded").alias("points_against"),
         )
     )
-    leagues = team_histories.groupBy("teamid").agg(
-        F.min_by("league", nulls_last(-F.unix_date(RUN_DATE), "league")).alias("league")
-    )
     win_share = F.col("wins") / (F.col("wins") + F.col("losses"))
-    table = records.join(leagues, "teamid", "left").select(
+    table = records.join(latest_leagues(team_histories), "teamid", "left").select(
         "season", "teamid", "league", "wins", "losses", "points_for", "points_against", win_share.alias("win_share")
     )
     return with_place(table, ["season", "league"], "win_share")

@@ -7,7 +7,7 @@ import pytest
 
 from hooplake.models.elo import elo_ratings
 from hooplake.plans.current import Current
-from tests.support import ask, assert_same_rows
+from tests.support import ask, assert_same_rows, expected_rows
 
 KINDS = ["small", "awkward"]
 RESULTS = """
@@ -71,3 +71,35 @@ def test_impacts_come_within_a_percent_of_the_least_loss(job_rows, folders, kind
 
     best = np.linalg.solve(shares.T @ shares + 20 * np.eye(len(people)), shares.T @ margins)
     assert loss(np.array([row.impact for row in rated])) <= 1.01 * loss(best)
+
+
+@pytest.mark.parametrize("kind", KINDS)
+def test_playoff_odds_agree_with_a_longer_simulation(job_rows, folders, kind):
+    standings = expected_rows(folders[kind], "team_standings")
+    season = max(row[0] for row in standings)
+    leagues = {team: league for year, team, league, *_ in standings if year == season}
+    games = ask(
+        folders[kind],
+        f"""
+        SELECT if(homescore > awayscore, [hometeamid, awayteamid], [awayteamid, hometeamid]), year(game_date) = season
+        FROM game_result WHERE gametype = 'Regular Season' AND season = {season}
+        """,
+    )
+    wins, losses = [Counter(teams[side] for teams, is_played in games if is_played) for side in (0, 1)]
+    expected, left, draw = Counter(wins), Counter(), np.random.default_rng(1)
+    final = {team: np.full(100_000, wins[team]) for team in leagues}
+    for teams in (teams for teams, is_played in games if not is_played):
+        strengths = np.array([(wins[team] + 1) / (losses[team] + 1) for team in teams])
+        winners = draw.choice(2, 100_000, p=strengths / strengths.sum())
+        for side, team in enumerate(teams):
+            final[team] += winners == side
+            expected[team] += strengths[side] / strengths.sum()
+            left[team] += 1
+    shares = {team: final[team] / (wins[team] + losses[team] + left[team]) for team in leagues}
+
+    found = job_rows("playoff_odds", kind)
+    records = [(season, team, leagues[team], wins[team], losses[team], left[team], expected[team]) for team in leagues]
+    assert_same_rows([row[:7] for row in found], [(*record[:6], float(record[6])) for record in records])
+    for row in found:
+        ahead = sum(shares[team] > shares[row.teamid] for team in leagues if leagues[team] == row.league)
+        assert row[7:] == pytest.approx((np.mean(ahead == 0), np.mean(ahead < 4)), abs=0.02)
