@@ -5,9 +5,10 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache, partial
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from hooplake.jobs import all_jobs
 from hooplake.operators.joins import BROADCAST_LIMIT_SETTING
@@ -15,7 +16,7 @@ from hooplake.session import build_session
 from hooplake.sources.history import SCHEMAS
 from hooplake.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
-from tests.support import Result, plan_of, session_with, write_table
+from tests.support import Result, assert_scalable, plan_of, session_with, write_table
 
 
 def pytest_collection_modifyitems(items):
@@ -45,6 +46,19 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session", autouse=True)
+def plans_checked_at_every_write() -> Iterator[None]:
+    """Most of a job's work ends in a stored table or an intermediate result, not in the rows that it returns."""
+    write = DataFrameWriter.parquet
+
+    def checked_write(writer: DataFrameWriter, *arguments, **options) -> None:
+        assert_scalable(writer._df._jdf.queryExecution().sparkPlan().toString())
+        write(writer, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", checked_write):
+        yield
+
+
 @pytest.fixture(scope="session")
 def at_scale(spark) -> SparkSession:
     """A session that plans small tables as it would huge ones: no broadcasts, and skew is split."""
@@ -64,6 +78,8 @@ def at_scale(spark) -> SparkSession:
 @pytest.fixture(scope="session")
 def folders(tmp_path_factory) -> dict[str, str]:
     """Data folders by kind: two sizes of ordinary data, awkward rows, and no rows at all."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     given = Path(os.environ["TEST_DATA_DIR"])
     awkward, empty = tmp_path_factory.mktemp("awkward"), tmp_path_factory.mktemp("empty")
     tables = awkward_tables()

@@ -1,6 +1,7 @@
 """Helpers for building rows and comparing results."""
 
 import math
+import re
 from collections.abc import Iterable, Sequence
 from datetime import date
 from pathlib import Path
@@ -118,6 +119,11 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def assert_scalable(plan: str) -> None:
+    """No join of every row with every other, and no Python call per row."""
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan), plan
+
+
 def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
     """Another session of the same application, with settings of its own."""
     session = spark.newSession()

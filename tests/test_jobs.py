@@ -4,7 +4,7 @@ import pytest
 
 from hooplake.crosscheck import statement, statement_files
 from hooplake.jobs import all_jobs
-from tests.support import assert_same_rows, connect, expected_rows
+from tests.support import assert_same_rows, assert_scalable, connect, expected_rows
 
 SPARK_TYPES = {
     "VARCHAR": "string",
@@ -20,8 +20,7 @@ SPARK_TYPES = {
 @pytest.mark.parametrize("job", all_jobs())
 def test_job(job_result, folders, job, kind):
     columns, rows, plan = job_result(job, kind)
-    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
-    assert "BatchEvalPython" not in plan
+    assert_scalable(plan)
     if job in statement_files():
         with connect(folders[kind]) as connection:
             expected = connection.execute(statement(job))
@@ -38,3 +37,17 @@ def test_rekeyed_lines_get_distinct_keys(job_rows, folders, kind):
     expected = expected_rows(folders[kind], "lines_with_old_keys")
     assert_same_rows([row.values() for row in rows], expected)
     assert len(new_ids - {None}) == len(expected)
+
+
+@pytest.mark.parametrize("kind", ["small", "awkward"])
+def test_a_wide_backfill_keeps_every_natural_key_apart(job_rows, folders, kind):
+    rows = job_rows("backfill_wide_keys", kind)
+    assert_same_rows([(*row[:4], *row[-2:]) for row in rows], expected_rows(folders[kind], "backfilled_natural_keys"))
+    assert len({(row.entity, row.key_value) for row in rows if row.key_value is not None}) == len(rows)
+    keys = {(row.entity, row.gameid, row.personid): row.key_value for row in rows}
+    for row in rows:
+        if row.entity == "game_stat" and row.gameid is not None:
+            assert row.player_key == keys.get(("player", None, row.personid), row.player_key) is not None
+            assert row.game_key == keys.get(("game", row.gameid, None), row.game_key) is not None
+        else:
+            assert row.player_key is row.game_key is None
