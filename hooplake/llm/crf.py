@@ -62,7 +62,8 @@ class LanguageCrf:
     def gradients(self, words: Words, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Of the labels' log-likelihood, by weights and by transitions: observed counts less expected ones."""
         features, language_count = list(self._features(words.spellings)), len(self.languages)
-        expected, expected_steps = forward_backward(self._scores(features)[words.codes], words.offsets, self.transitions)
+        scores = self._scores(features)[words.codes]
+        expected, expected_steps = forward_backward(scores, words.offsets, self.transitions)
         observed = np.eye(language_count)[labels]
         errors = np.zeros((len(words.spellings), language_count))
         np.add.at(errors, words.codes, observed - expected)

@@ -4,13 +4,12 @@
 2. A document that holds too many shingles that nobody else has can match nothing, and is set aside.
 3. The other sets are put in one global order, rarest shingle first. Two similar sets then share a shingle in
    their short prefixes. Each such shingle names a leader, and a set joins the group of each leader that it names.
-4. Groups are cut into tiles of bounded size, and each tile is joined in a :class:`SetTrie`.
+4. Groups are cut into tiles of bounded size, and each tile is joined in a :class:`~hooplake.llm.set_trie.SetTrie`.
 
 No step limits the partners of a document. Shingles are compared by 64-bit hashes and whole sets by 128-bit ones.
 """
 
-import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 from functools import cached_property
 
@@ -21,19 +20,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hooplake.errors import BadDefinition
-from hooplake.llm.arrays import pack_bytes, pack_lists, row_numbers, small_batches, unpack_bytes, unpack_lists
+from hooplake.functions.nulls import total
+from hooplake.llm.arrays import pack_lists, small_batches
 from hooplake.llm.corpus import read_corpus, texts_of
-from hooplake.llm.set_trie import SetTrie
+from hooplake.llm.jaccard_tiles import linked_pairs, linked_roots
 from hooplake.llm.shingles import fingerprints, shingle_sets
+from hooplake.llm.unshared import unshared_counts
 from hooplake.operators.graph import connected_components
 from hooplake.operators.joins import broadcast_bytes, lookup
 from hooplake.sources.scratch import materialize, materialize_counted, materialize_with, work_folder
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
-# Shingles are counted in lots of about this many, and in enough lots to share the work out.
-SHINGLES_PER_LOT = 4_000_000
-FEWEST_LOTS = 32
+# The screen counts this multiple of the share of unshared shingles that rules a document out. It then
+# sets aside the documents that are over a third their own. Those that it misses are only joined in vain.
+SCREEN_MARGIN = 3
 # One side of a tile holds about this many shingles. A set weighs at least SET_WEIGHT, which bounds their number.
 TILE_SHINGLES = 100_000
 SET_WEIGHT = 400
@@ -69,10 +70,8 @@ class JaccardJoin:
 
     def links(self) -> DataFrame:
         """Every linked pair of representatives, ``doc_id`` below ``other_id``, with its ``similarity``."""
-        threshold = self._threshold
-        tiles = self._with_sets(self._crossed_tiles(self._groups))
-        pairs = tiles.applyInArrow(lambda tile: _pairs(tile, threshold), "doc_id long, other_id long, similarity double")
-        return pairs.distinct()
+        tiles = self._crossed_tiles(self._groups)
+        return self._join_tiles(tiles, linked_pairs, "doc_id long, other_id long, similarity double").distinct()
 
     def components(self) -> DataFrame:
         """Each ``doc_id`` with ``n_shingles`` and ``component_id``: the smallest id that links lead to.
@@ -104,29 +103,12 @@ class JaccardJoin:
         by_id = rows.groupBy("doc_id").agg(largest, (F.count("*") > 1).alias("is_repeated"))
         return materialize(by_id.select("doc_id", "set.*", "is_repeated"))
 
-    def _unshared_counts(self) -> DataFrame:
-        """For each ``doc_id``, a number of its shingles that surely occur in no other row.
-
-        A lower bound is all that the screen needs. So only part of the hash range is counted, enough to rule out
-        a document that is mostly its own, and by shortened hashes, whose collisions can only lower the count.
-        """
-        words, share = self._words, min(1.0, 3 * float(1 - self._threshold))
-        total = self._profiles.agg(F.sum("n_shingles")).first()[0] or 0
-        lots = max(FEWEST_LOTS, math.ceil(total * share / SHINGLES_PER_LOT))
-
-        def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in small_batches(batches):
-                yield _by_lot(batch["doc_id"].to_numpy(), *shingle_sets(batch["text"], words), share, lots)
-
-        parcels = self._texts.mapInArrow(scatter, "lot long, keys binary, holders array<long>, runs array<int>")
-        counts = parcels.groupBy("lot").applyInArrow(_count_unshared, "doc_id long, unshared long")
-        return counts.groupBy("doc_id").agg(F.sum("unshared").alias("unshared"))
-
     def _candidate_sets(self) -> DataFrame:
         """The ``shingles`` of each representative that shares enough of them to have a partner."""
-        words = self._words
+        words, share = self._words, min(1.0, SCREEN_MARGIN * float(1 - self._threshold))
+        unshared = unshared_counts(self._texts, words, share, self._profiles.agg(total("n_shingles")).first()[0])
         representatives = self._profiles.join(self.members.where("doc_id = representative"), "doc_id", "left_semi")
-        screened = representatives.where("n_shingles > 0").join(self._unshared_counts(), "doc_id", "left")
+        screened = representatives.where("n_shingles > 0").join(unshared, "doc_id", "left")
         shares_enough = F.col("n_shingles") - F.zeroifnull("unshared") >= self._least_overlap()
         candidates, measured = materialize_with(
             screened.where(shares_enough | F.col("is_repeated")).select("doc_id", "fingerprint", "is_repeated"),
@@ -218,13 +200,12 @@ class JaccardJoin:
         largest = sizes.groupBy("leader").agg(F.max(F.struct("count", "component"))["component"].alias("component"))
         return lookup(members, largest, ["leader", "component"], "left_anti")
 
-    def _with_sets(self, tiles: DataFrame):
-        sets = self._ordered_sets.select("doc_id", "n_shingles", "shingles", "frequencies")
-        return tiles.join(sets, "doc_id").groupBy("tile")
+    def _join_tiles(self, tiles: DataFrame, join: Callable[[pa.Table, Fraction], pa.Table], schema: str) -> DataFrame:
+        sets, threshold = self._ordered_sets.select("doc_id", "n_shingles", "shingles", "frequencies"), self._threshold
+        return tiles.join(sets, "doc_id").groupBy("tile").applyInArrow(lambda tile: join(tile, threshold), schema)
 
     def _forest(self, tiles: DataFrame) -> DataFrame:
-        threshold = self._threshold
-        return self._with_sets(tiles).applyInArrow(lambda tile: _roots(tile, threshold), "doc_id long, root long")
+        return self._join_tiles(tiles, linked_roots, "doc_id long, root long")
 
 
 def _chunk(chunks: str, seed: int = 0) -> Column:
@@ -235,74 +216,6 @@ def _labels(forest: DataFrame) -> DataFrame:
     return connected_components(forest, "doc_id", ["root"]).drop("component_size")
 
 
-def _by_lot(doc_ids: np.ndarray, hashes: np.ndarray, offsets: np.ndarray, share: float, lots: int) -> pa.RecordBatch:
-    """One row per lot with a batch's distinct shingles, in ``runs`` per holder. Null holds those of several."""
-    is_counted = (hashes >> 32) < share * 2**32
-    owners, hashes = row_numbers(offsets)[is_counted], hashes[is_counted]
-    hashes, firsts, holder_counts = np.unique(hashes, return_index=True, return_counts=True)
-    nobody = len(doc_ids)
-    places = ((hashes >> 32) % lots).astype(np.int64) * (nobody + 1) + np.where(holder_counts > 1, nobody, owners[firsts])
-    order = np.argsort(places)
-    places, run_starts, runs = np.unique(places[order], return_index=True, return_counts=True)
-    lot_of_run, holders = np.divmod(places, nobody + 1)
-    filled_lots, first_runs = np.unique(lot_of_run, return_index=True)
-    run_offsets = np.append(first_runs, len(runs))
-    return pa.record_batch(
-        {
-            "lot": filled_lots,
-            "keys": pack_bytes(hashes[order].astype("<u4"), np.append(run_starts[first_runs], len(hashes))),
-            "holders": pack_lists(pa.array(np.append(doc_ids, 0)[holders], mask=holders == nobody), run_offsets),
-            "runs": pack_lists(runs.astype(np.int32), run_offsets),
-        }
-    )
-
-
-def _count_unshared(lot: pa.Table) -> pa.Table:
-    keys = unpack_bytes(lot["keys"].combine_chunks())[0].view("<u4")
-    holders, runs = pc.list_flatten(lot["holders"]), pc.list_flatten(lot["runs"]).to_numpy()
-    # The key in the high half and the number of its run in the low half, so that one plain sort does.
-    entries = np.sort(keys.astype(np.uint64) << 32 | np.repeat(np.arange(len(runs), dtype=np.uint32), runs))
-    differs = np.ones(len(entries) + 1, bool)
-    differs[1:-1] = (entries[1:] ^ entries[:-1]) >= 2**32
-    alone = np.bincount(entries[differs[:-1] & differs[1:]].astype(np.uint32), minlength=len(runs))
-    counts = pa.table({"doc_id": holders, "alone": alone}).drop_null().group_by("doc_id", use_threads=False)
-    return counts.aggregate([("alone", "sum")]).rename_columns({"alone_sum": "unshared"})
-
-
-def _matches(tile: pa.Table, threshold: Fraction) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """:meth:`SetTrie.similar` for a tile, with sets named by their row."""
-    shingles, offsets = unpack_lists(tile["shingles"].combine_chunks())
-    frequencies, _ = unpack_lists(tile["frequencies"].combine_chunks())
-    _, firsts, numbers = np.unique(shingles, return_index=True, return_inverse=True)
-    ranks = np.argsort(np.argsort(frequencies[firsts], kind="stable"))
-    paths, sizes = np.split(ranks[numbers], offsets[1:-1]), tile["n_shingles"].to_numpy()
-    stored, probes = np.flatnonzero(tile["is_stored"]), np.flatnonzero(tile["is_probe"])
-    if len(stored) and len(probes):
-        trie = SetTrie([paths[row] for row in stored], sizes[stored])
-        for found, partners, overlaps in trie.similar([paths[row] for row in probes], sizes[probes], threshold):
-            yield stored[found], probes[partners], overlaps
-
-
-def _roots(tile: pa.Table, threshold: Fraction) -> pa.Table:
-    """The linked documents of a tile, each with one ``root`` that its component shares, instead of all pairs."""
-    doc_ids = tile["doc_id"].to_numpy()
-    roots = doc_ids.copy()
-    for row, partners, _ in _matches(tile, threshold):
-        for root in set(roots[partners].tolist()) - {roots[row]}:
-            roots[roots == root] = roots[row]
-    is_linked = np.isin(roots, roots[roots != doc_ids])
-    return pa.table({"doc_id": doc_ids[is_linked], "root": roots[is_linked]})
-
-
-def _pairs(tile: pa.Table, threshold: Fraction) -> pa.Table:
-    doc_ids, sizes = tile["doc_id"].to_numpy(), tile["n_shingles"].to_numpy()
-    similarities = np.zeros((len(tile), len(tile)))
-    for row, partners, overlaps in _matches(tile, threshold):
-        similarities[row, partners] = overlaps / (sizes[row] + sizes[partners] - overlaps)
-    ones, others = np.nonzero(similarities * (doc_ids[:, None] < doc_ids))
-    return pa.table({"doc_id": doc_ids[ones], "other_id": doc_ids[others], "similarity": similarities[ones, others]})
-
-
 def keep_one_of_each(docs: DataFrame, words: int = SHINGLE_WORDS, threshold: float = THRESHOLD) -> DataFrame:
     """The rows with the smallest id of their component, and those with a null id, with all their columns."""
     components = JaccardJoin(docs, words, threshold).components()

@@ -139,7 +139,8 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
     index = spark.read.parquet(str(source / "index"))
     tasks = max(1, index.select("file").distinct().count())
-    return index.repartitionByRange(tasks, "start").mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
+    blocks = index.repartitionByRange(tasks, "start")
+    return blocks.mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
 
 
 def pack_block(doc_ids: pa.Array, lengths: np.ndarray, ranks: np.ndarray) -> bytes:

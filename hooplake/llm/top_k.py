@@ -55,8 +55,8 @@ def top_k(
     """
     if k < 1:
         raise BadDefinition("k must be at least 1")
-    is_whole = all(isinstance(rows.schema["embedding"].dataType.elementType, IntegralType) for rows in (queries, vectors))
-    number = "bigint" if is_whole else "double"
+    components = [rows.schema["embedding"].dataType.elementType for rows in (queries, vectors)]
+    number = "bigint" if all(isinstance(component, IntegralType) for component in components) else "double"
 
     distinct_queries = queries.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
     asked, query_count = materialize_counted(_measured(distinct_queries, number))
@@ -68,12 +68,14 @@ def top_k(
     def search(floored_queries: DataFrame, first_slab: int, last_slab: int) -> DataFrame:
         query_tiles = floored_queries.withColumn("slab", _each_of(first_slab, last_slab)).groupBy("block", "slab")
         wanted = slabs.where(F.col("slab").between(first_slab, last_slab))
-        return query_tiles.cogroup(wanted.withColumn("block", _each_of(0, blocks - 1)).groupBy("block", "slab")).applyInArrow(
+        vector_tiles = wanted.withColumn("block", _each_of(0, blocks - 1)).groupBy("block", "slab")
+        return query_tiles.cogroup(vector_tiles).applyInArrow(
             lambda block, slab: _search_tile(block, slab, k, skip_own), f"query_id long, vec_id long, score {number}"
         )
 
     found = materialize(search(asked.withColumn("floor", F.lit(-math.inf)), 0, 0))
-    floors = found.groupBy(F.col("query_id").alias("vec_id")).agg(F.when(F.count("*") == k, F.min("score")).alias("floor"))
+    kth_score = F.when(F.count("*") == k, F.min("score"))
+    floors = found.groupBy(F.col("query_id").alias("vec_id")).agg(kth_score.alias("floor"))
     floor = F.coalesce(F.col("floor").cast("double"), F.lit(-math.inf))
     floored, needed = materialize_with(
         asked.join(floors, "vec_id", "left").withColumn("floor", floor),
@@ -156,7 +158,8 @@ def _verified(
 
     if len(askers := np.flatnonzero(reaches & is_narrow)):
         directions = vectors / np.where(lengths > 0, lengths, 1)[:, None]
-        feasible = _feasible(queries[askers] / query_lengths[askers, None], least_lengths[askers] / lengths[0], directions)
+        cosines = least_lengths[askers] / lengths[0]
+        feasible = _feasible(queries[askers] / query_lengths[askers, None], cosines, directions)
         feasible &= lengths >= least_lengths[askers, None]
         for row in np.flatnonzero(feasible.any(axis=0)):
             hopeful = askers[feasible[:, row]]
