@@ -19,12 +19,13 @@ from hooplake.llm.bin_completion import Pattern, complete_bins
 from hooplake.llm.corpus import read_corpus, texts_of, tokenizer_file
 from hooplake.llm.tokens import ENCODING_SLICE_BYTES, shared_encoder
 from hooplake.operators.sequences import running_sums
-from hooplake.sources.scratch import materialize, work_folder
+from hooplake.sources.scratch import materialize
 
 SEQUENCE_TOKENS = 1024
 TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
 SEARCH_STEPS = 4_000
+ORDER = ["length", "doc_id", "piece"]
 
 
 def cut_pieces(docs: DataFrame, tokenizer: str | Path, end_id: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -65,17 +66,17 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, search_steps: int =
     pieces; ``search_steps`` bounds only the effort to do better. Equal lengths take their slots in order of id,
     repeated rows get a slot each, and no pieces give no rows. A length outside 1 to ``capacity`` is refused.
     """
-    spark = pieces.sparkSession
-    rows = pieces.drop("sequence_id", "offset").select("length", "doc_id", "piece", F.struct("*").alias("whole"))
-    with work_folder(spark) as folder:
-        rows = materialize(rows, folder)
-        patterns = complete_bins(_histogram(rows, capacity), search_steps)
-        ranked = running_sums(rows, [], ["length", "doc_id", "piece"], {"rank": F.lit(1)})
+    whole, row = F.struct("*").alias("whole"), F.monotonically_increasing_id().alias("row")
+    rows = materialize(pieces.drop("sequence_id", "offset").select(*ORDER, whole, row))
+    patterns = complete_bins(_histogram(rows, capacity), search_steps)
     # The patterns grow with the capacity and the search steps, not with the corpus.
-    slots = F.broadcast(spark.createDataFrame(_slots(patterns)))
+    slots = F.broadcast(pieces.sparkSession.createDataFrame(_slots(patterns)))
+
+    ranked = running_sums(rows.drop("whole"), [], [*ORDER, "row"], {"rank": F.lit(1)})
     nth = F.col("rank") - F.col("first_rank")
     placed = ranked.join(slots, (F.col("length") == F.col("slot_length")) & (nth >= 0) & (nth < F.col("copies")))
-    return placed.select("whole.*", (F.col("first_sequence") + nth).alias("sequence_id"), "offset")
+    places = placed.select("row", (F.col("first_sequence") + nth).alias("sequence_id"), "offset")
+    return rows.join(places, "row").select("whole.*", "sequence_id", "offset")
 
 
 def _histogram(pieces: DataFrame, capacity: int) -> np.ndarray:
@@ -112,12 +113,13 @@ def assemble(placed: DataFrame) -> DataFrame:
     )
 
 
-def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of the documents goes, with a checksum in place of its ids."""
-    pieces = cut_pieces(docs, tokenizer_file(TOKENIZER, tokenizer_dir), END_ID)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None, with_ids: bool = True) -> DataFrame:
+    """Where each piece of the documents goes, with a checksum of its ids and, last, the ``ids`` themselves."""
+    pieces = cut_pieces(docs, tokenizer_file(TOKENIZER, tokenizer_dir), END_ID).withColumn("ids_crc32", F.crc32("ids"))
+    placed = pack(pieces if with_ids else pieces.drop("ids"))
+    return placed.select(*placed.drop("ids").columns, "ids") if with_ids else placed
 
 
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack all documents into sequences of at most 1024 tokens."""
-    return packing_plan(read_corpus(spark, data_dir), tokenizer_dir)
+    return packing_plan(read_corpus(spark, data_dir), tokenizer_dir, with_ids=False)

@@ -94,6 +94,7 @@ def test_stored_documents_are_cut_and_packed(spark, folders):
 def test_odd_documents_are_packed_whole(spark, rows):
     placed = packing_plan(documents(spark, rows)).collect()
     assert_same_rows([row[:5] for row in placed], pieces_of(rows))
+    assert all(zlib.crc32(row.ids) == row.ids_crc32 for row in placed)
     assert_gapless(placed, 1024)
 
 
