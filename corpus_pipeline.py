@@ -33,7 +33,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every document in a sequence of at most 1024 tokens."""
+    """Give the token ids of every piece of every document, and its place in a sequence of at most 1024."""
     return packing.packing_plan(docs)
 
 
