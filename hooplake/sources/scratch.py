@@ -1,6 +1,7 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder."""
 
 import tempfile
+from pathlib import Path
 from typing import Any
 from uuid import uuid4
 
@@ -20,8 +21,7 @@ def work_folder(spark: SparkSession) -> WorkFolder:
     if not shared:
         if not context.master.startswith("local"):
             raise Refusal(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        shared = tempfile.mkdtemp(prefix="hooplake-")
-        context.setCheckpointDir(shared)
+        shared = Path(tempfile.gettempdir()).as_uri()
     return WorkFolder(Location.of(spark, shared))
 
 
