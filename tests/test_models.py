@@ -56,6 +56,16 @@ def test_home_wins_are_predicted_better_than_by_their_share(job_rows, folders):
     assert np.mean((chance - won) ** 2) < np.mean((share - won) ** 2)
 
 
+@pytest.mark.parametrize("count", [2, 29])
+def test_home_wins_beat_their_share_on_a_short_history_too(spark, folders, count):
+    earlier = f"SELECT gameid, homescore > awayscore FROM game_result QUALIFY NOT {LATEST} ORDER BY game_date, gameid"
+    outcomes = ask(folders["medium"], earlier)
+    games = Current(spark, folders["medium"]).games.where(~F.col("gameid").isin(*dict(outcomes[count:])))
+    won, chance = actual_and_predicted(home_win_probabilities(games).collect())
+    share = np.mean([home_won for _, home_won in outcomes[:count]])
+    assert len(won) >= 200 and np.mean((chance - won) ** 2) < np.mean((share - won) ** 2)
+
+
 def test_attendance_is_estimated_far_better_than_by_its_mean(job_rows, folders):
     crowd, estimate = actual_and_predicted(job_rows("attendance_model", "medium"))
     mean = training_mean(folders["medium"], "crowd", CROWDS)
