@@ -60,7 +60,9 @@ def write_tokens(
     id_type = np.dtype("<u2" if id_count <= 2**16 else "<u4")
 
     with work_folder(spark) as scratch:
-        encoded = _encoded(docs, tokenizer, end_id, id_type)
+        # The tie-break orders rows of one id, and lets them span files if they are very many.
+        tie_break = F.struct(F.xxhash64("ids"), F.monotonically_increasing_id())
+        encoded = _encoded(docs, tokenizer, end_id, id_type).withColumn("tie_break", tie_break)
         encoded.write.parquet(str(scratch / "ids"), compression="zstd")
         encoded = spark.read.schema(encoded.schema).parquet(str(scratch / "ids"))
 
@@ -70,7 +72,7 @@ def write_tokens(
         spark.createDataFrame(ranks).coalesce(1).write.parquet(str(target / "ranks"))
 
         files = max(math.ceil(counts.sum() / file_tokens), int(spark.conf.get("spark.sql.shuffle.partitions")))
-        in_order = encoded.repartitionByRange(files, "doc_id").sortWithinPartitions("doc_id", "ids")
+        in_order = encoded.repartitionByRange(files, "doc_id", "tie_break").sortWithinPartitions("doc_id", "tie_break")
         blocks = materialize(_write_blocks(in_order, str(target), np.argsort(by_rank).astype("<u4"), id_type), scratch)
         index = running_sums(blocks, [], ["file", "position"], {"end": F.col("n_tokens")})
         index.withColumn("start", F.expr("end - n_tokens")).drop("end").write.parquet(str(target / "index"))
