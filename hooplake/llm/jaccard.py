@@ -1,6 +1,6 @@
 """The exact Jaccard self-join of documents on word shingles, by prefix trees.
 
-1. Documents with equal sets are replaced by one representative.
+1. Documents with equal sets are replaced by one representative, that with the smallest id.
 2. A document that holds too many shingles that nobody else has can match nothing, and is set aside.
 3. The other sets are put in one global order, rarest shingle first. Two similar sets then share a shingle in
    their short prefixes. Each such shingle names a leader, and a set joins the group of each leader that it names.
@@ -28,6 +28,7 @@ from hooplake.llm.shingles import fingerprints, shingle_sets
 from hooplake.llm.unshared import unshared_counts
 from hooplake.operators.graph import connected_components
 from hooplake.operators.joins import broadcast_bytes, lookup
+from hooplake.operators.latest import latest_per_key
 from hooplake.sources.scratch import materialize, materialize_counted, materialize_with, work_folder
 
 SHINGLE_WORDS = 5
@@ -63,10 +64,11 @@ class JaccardJoin:
 
     @cached_property
     def members(self) -> DataFrame:
-        """Each ``doc_id`` with ``n_shingles`` and its ``representative``: the smallest id with the same set."""
+        """Each ``doc_id``, whether it ``is_repeated``, its ``n_shingles`` and the ``representative`` of its set."""
         firsts = self._profiles.where("n_shingles > 0").groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
         representative = F.coalesce("first", "doc_id").alias("representative")
-        return materialize(lookup(self._profiles, firsts, "fingerprint").select("doc_id", "n_shingles", representative))
+        named = lookup(self._profiles, firsts, "fingerprint")
+        return materialize(named.select("doc_id", "is_repeated", "n_shingles", representative))
 
     def links(self) -> DataFrame:
         """Every linked pair of representatives, ``doc_id`` below ``other_id``, with its ``similarity``."""
@@ -217,13 +219,23 @@ def _labels(forest: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame, words: int = SHINGLE_WORDS, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows with the smallest id of their component, and those with a null id, with all their columns."""
-    components = JaccardJoin(docs, words, threshold).components()
-    copies, measured = materialize_with(
-        components.where("doc_id != component_id").select("doc_id"), bytes=broadcast_bytes(["doc_id"])
+    """One row of each component, with all its columns: that with the smallest id, and then the longest text.
+
+    Rows with a null id belong to no component, and all stay.
+    """
+    join = JaccardJoin(docs, words, threshold)
+    is_copy = (F.col("doc_id") != F.col("component_id")).alias("is_copy")
+    fates = join.components().select("doc_id", is_copy).join(join.members, "doc_id").where("is_copy OR is_repeated")
+    surplus, found = materialize_with(
+        fates.select("doc_id", "is_copy"), bytes=broadcast_bytes(["doc_id"]), repeated=F.count_if(~F.col("is_copy"))
     )
     rows = docs.select("doc_id", F.struct("*").alias("whole"))
-    return lookup(rows, copies, "doc_id", "left_anti", measured_bytes=measured["bytes"]).select("whole.*")
+    kept = lookup(rows, surplus, "doc_id", "left_anti", measured_bytes=found["bytes"])
+    if found["repeated"]:
+        repeats = lookup(rows, surplus.where("NOT is_copy"), "doc_id", "left_semi", measured_bytes=found["bytes"])
+        ranked = repeats.withColumns({"length": F.length("whole.text"), "draw": F.xxhash64("whole.text")})
+        kept = kept.union(latest_per_key(ranked, ["doc_id"], ["length", "draw"]).select(kept.columns))
+    return kept.select("whole.*")
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:

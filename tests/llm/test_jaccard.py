@@ -96,8 +96,9 @@ def test_odd_rows_and_a_similarity_on_the_threshold(spark):
 
 def test_one_document_of_each_group_stays_with_its_columns(spark):
     text = prose(100, seed=1)
-    docs = documents(spark, [(7, text), (3, f"{text} more"), (9, text), (5, None), (6, None), (None, text)])
-    assert_same_rows(keep_one_of_each(docs), docs.where("doc_id IN (3, 5, 6) OR doc_id IS NULL"))
+    staying = [(3, f"{text} more"), (5, None), (6, None), (None, text)]
+    surplus = [(7, text), (9, text), (9, text), (3, "shorter"), *staying[:2]]
+    assert_same_rows(keep_one_of_each(documents(spark, surplus + staying)), documents(spark, staying))
     assert keep_one_of_each(documents(spark, [])).isEmpty()
 
 
