@@ -89,10 +89,14 @@ def test_a_numeric_id_is_hashed_as_its_text(spark):
 def test_wide_keys_separate_what_surrogate_keys_mix_up(spark):
     colliding = [(text, "") for text in COLLIDING_IDS]
     assert len(set(keys_of(spark, surrogate_key("a"), colliding))) == 1
-    pairs = [*colliding, ("1:2", "3"), ("1", "2:3"), ("7", None), (None, "7"), ("7", "")]
+    pairs = [*colliding, ("1:2", "3"), ("1", "2:3"), ("7", None), ("", "7"), ("7", "")]
     assert len(set(keys_of(spark, wide_key("a", "b"), pairs))) == len(pairs)
 
 
+def test_rows_that_lack_an_id_share_one_wide_key(spark):
+    assert keys_of(spark, wide_key("a", "b"), [("7", None), (None, "7"), (None, None)]) == [42, 42, 42]
+
+
 def test_a_fingerprint_notices_which_value_is_null(spark):
     first, second, first_again = keys_of(spark, fingerprint("a", "b"), [("7", None), (None, "7"), ("7", None)])
     assert first == first_again != second
