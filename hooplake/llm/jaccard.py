@@ -175,9 +175,13 @@ class JaccardJoin:
         return members.groupBy("leader").agg(chunks.alias(name))
 
     def _random_tiles(self) -> DataFrame:
-        """Each member in two random chunks of its group, so that chunks of near copies overlap and connect."""
-        chunk = F.explode(F.array_distinct(F.array(_chunk("chunks", seed=1), _chunk("chunks", seed=2))))
-        placed = self._groups.withColumn("chunk", chunk)
+        """Each member in two random chunks of its group, so that chunks of near copies overlap and connect.
+
+        The leader is in all chunks. It is the likeliest original of copies that resemble it but not each other.
+        """
+        two = F.array_distinct(F.array(_chunk("chunks", seed=1), _chunk("chunks", seed=2)))
+        chunks = F.when(F.col("doc_id") == F.col("leader"), F.sequence(F.lit(0), F.col("chunks") - 1)).otherwise(two)
+        placed = self._groups.withColumn("chunk", F.explode(chunks))
         tile = F.struct("leader", "chunk").alias("tile")
         return placed.select(tile, "doc_id", F.lit(True).alias("is_probe"), F.lit(True).alias("is_stored"))
 

@@ -85,6 +85,18 @@ def test_rare_links_inside_a_large_group_are_not_lost_between_tiles(spark):
     assert_same_rows(found, all_pairs(texts, 4, 0.85)[1])
 
 
+def test_many_copies_that_resemble_only_their_original_are_not_all_compared(spark, monkeypatch):
+    draw, original = random.Random(9), prose(100, seed=9).split()
+
+    def copy(number: int) -> str:
+        places = draw.sample(range(5, 95, 5), 2)
+        return " ".join(f"own{number}" if place in places else word for place, word in enumerate(original))
+
+    monkeypatch.delattr(JaccardJoin, "_crossed_tiles")
+    docs = documents(spark, enumerate([*map(copy, range(600)), " ".join(original)]))
+    assert {row.component_id for row in JaccardJoin(docs, tile_shingles=10_000).components().collect()} == {0}
+
+
 def test_odd_rows_and_a_similarity_on_the_threshold(spark):
     words, long_text = [f"w{number}" for number in range(24)], ODD_ROWS[9][1]
     extra = ["ONE", "one\ttwo", " one  two", "é", "É", " ".join(words), " ".join(words[:20]), " ".join(words[5:])]
