@@ -41,11 +41,11 @@ COLUMN_SCHEMA = (
 PLAIN_CAST_TEMPLATE = """
 SELECT
     hash(gameid) AS game_id,
-    gamedate::date AS game_date,
+    CAST(gamedate AS DATE) AS game_date,
     hash(hometeamid) AS home_team_id,
     hash(awayteamid) AS away_team_id,
     gametype AS game_type,
-    attendance::double::int AS attendance,
+    CAST(CAST(attendance AS DOUBLE) AS INT) AS attendance,
     dwh_date
 FROM {schema}.games
 WHERE dwh_date = DATE '{dwh_date}'

@@ -69,7 +69,8 @@ def land_records(records: DataFrame, root: str | None = None) -> Landing:
 
     No file passes through one task: an export becomes a folder with one part per input
     partition, each part headed by its header line. Exports are moved into place once they
-    are whole, and one that is already there is left as it is.
+    are whole, and one that is already there is left as it is. The parts are in no order, so build a
+    history from the log itself, with :func:`~hooplake.plans.archive.archive_records`.
     """
     spark = records.sparkSession
     landing = Landing(spark, root or str(work_folder(spark)))
