@@ -1,15 +1,14 @@
 """SentencePiece segmentation of a batch of words, on a lattice that a suffix array finds.
 
 The words are concatenated and their suffixes sorted. The occurrences of a piece are then one range of that
-array, found by binary search, and each is an edge of the lattice. Edges are sorted by where they end and relaxed.
+array, found by binary search, and each is an edge of the lattice. The lattice falls into short
+runs wherever no edge passes over. Edges are sorted by their position in a run, and all runs are relaxed together.
 
 A unigram model keeps the best-scoring edge into each position. A BPE model has no such score: its
 result is the one path on which every two neighbors, encoded alone, stay these two pieces (Berglund and
 van der Merwe, 2023). So there the edge is kept that is compatible with the edge before it.
 """
 
-import math
-from collections.abc import Iterable
 from itertools import pairwise
 
 import numpy as np
@@ -19,18 +18,14 @@ from numpy.lib.stride_tricks import sliding_window_view
 from sentencepiece import sentencepiece_model_pb2 as schema
 
 from hooplake.llm.arrays import offsets_of, pack_bytes, pack_lists, ranges, unpack_bytes
+from hooplake.llm.piece_merges import NO_PIECE, MergeRules
 from hooplake.llm.tokens import WordCache
 
 SPACE_MARK = "▁"
 # Neither byte occurs in UTF-8. One parts the words, and the other sorts after everything.
 SEPARATOR, HIGHEST_BYTE = 0xFE, b"\xff"
-# Stands for no piece: at the start of a word, and on a byte of a character that the model lacks.
-NO_PIECE = -1
-MOST_REMEMBERED_PAIRS = 600_000
 INDEXED_BYTES = 256 * 1024
 
-Edges = Iterable[tuple[int, int, int]]
-
 
 def unsupported_features(serialized: bytes) -> list[str]:
     """What a model file asks for that :class:`PieceModel` does not do."""
@@ -42,7 +37,7 @@ def unsupported_features(serialized: bytes) -> list[str]:
         "normalisation": normalizer.precompiled_charsmap or normalizer.remove_extra_whitespaces,
         "unescaped or trailing spaces": trainer.treat_whitespace_as_suffix or not normalizer.escape_whitespaces,
         "no byte fallback": not trainer.byte_fallback,
-        "user-defined or unused pieces": any(piece.type in (kinds.USER_DEFINED, kinds.UNUSED) for piece in model.pieces),
+        "user-defined or unused pieces": {piece.type for piece in model.pieces} & {kinds.USER_DEFINED, kinds.UNUSED},
         "characters that are no piece": not spellings.issuperset("".join([SPACE_MARK, *spellings])),
     }
     return [feature for feature, is_used in features.items() if is_used]
@@ -53,14 +48,14 @@ class PieceModel:
 
     def __init__(self, serialized: bytes):
         model, kinds = schema.ModelProto.FromString(serialized), schema.ModelProto.SentencePiece
-        self._is_bpe = model.trainer_spec.model_type == model.trainer_spec.BPE
         self._prefix = " " if model.normalizer_spec.add_dummy_prefix else ""
         self._unknown = model.trainer_spec.unk_id
-        self._scores = [piece.score for piece in model.pieces]
-        self._spellings = [piece.piece.replace(SPACE_MARK, " ") * (piece.type == kinds.NORMAL) for piece in model.pieces]
-        self._merge_scores = {spelling: score for spelling, score in zip(self._spellings, self._scores) if spelling}
+        self._scores = np.array([piece.score for piece in model.pieces])
+        spellings = [piece.piece.replace(SPACE_MARK, " ") * (piece.type == kinds.NORMAL) for piece in model.pieces]
+        is_bpe = model.trainer_spec.model_type == model.trainer_spec.BPE
+        self._merges = MergeRules(spellings, self._scores) if is_bpe else None
 
-        surfaces = [spelling.encode() for spelling in self._spellings]
+        surfaces = [spelling.encode() for spelling in spellings]
         self._sizes = np.array([len(surface) for surface in surfaces])
         self._piece_ids = np.array(sorted(np.flatnonzero(self._sizes), key=surfaces.__getitem__))
         self._lowest = np.array([surfaces[piece] for piece in self._piece_ids], f"S{self._sizes.max() + 1}")
@@ -72,16 +67,16 @@ class PieceModel:
                 self._byte_ids[surfaces[piece_id][0]] = piece_id
         surfaces[self._unknown] = model.trainer_spec.unk_surface.encode()
         self._surfaces = pa.array(surfaces, pa.binary())
-        self._has_prefix = np.array([spelling[:1] == self._prefix != "" for spelling in self._spellings])
+        self._has_prefix = np.array([spelling[:1] == self._prefix != "" for spelling in spellings])
 
-        self._spans_words = any(" " in spelling.lstrip(" ") for spelling in self._spellings)
-        self._compatible: dict[int, bool] = {}
+        self._spans_words = any(" " in spelling.lstrip(" ") for spelling in spellings)
         self._cache = WordCache(self._segment, self._word_starts, batch_bytes=INDEXED_BYTES)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
-        spaced = pc.binary_join_element_wise(self._prefix, pc.replace_substring(texts, SPACE_MARK, " ").cast("string"), "")
-        return self._cache.encode(pc.if_else(pc.equal(texts, ""), "", spaced))
+        plain = pc.replace_substring(texts.cast(pa.string()), SPACE_MARK, " ")
+        prefixes = pc.if_else(pc.equal(plain, ""), "", self._prefix)
+        return self._cache.encode(pc.binary_join_element_wise(prefixes, plain, ""))
 
     def decode(self, id_lists: pa.Array) -> pa.BinaryArray:
         """The UTF-8 bytes of each list of ids. A null id, or one that the model lacks, reads as unknown."""
@@ -100,19 +95,22 @@ class PieceModel:
     def _segment(self, words: pa.Array) -> pa.ListArray:
         data, offsets = unpack_bytes(words)
         text = np.insert(data, offsets[1:], SEPARATOR)
-        last_pieces = (self._relax_by_merges if self._is_bpe else self._relax_by_score)(self._edges(text), len(text))
-        ends, position, sizes = [], len(text), np.append(self._sizes, 1).tolist()
-        while position:
-            ends.append(position)
-            position -= sizes[last_pieces[position]]
-
-        ends = np.array(ends[::-1], np.int64)
-        pieces, last_bytes = np.array(last_pieces, np.int32)[ends], text[ends - 1]
+        starts, pieces = self._edges(text)
+        opened, closed = [np.bincount(starts + step, minlength=len(text) + 1) for step in (1, self._sizes[pieces])]
+        is_border = np.cumsum(opened - closed) == 0
+        last_pieces = self._relax(starts, pieces, is_border)
+
+        sizes, ends = np.append(self._sizes, 1), np.flatnonzero(is_border)[1:]
+        while len(ends):
+            is_border[ends] = True
+            ends = ends - sizes[last_pieces[ends]]
+            ends = ends[~is_border[ends]]
+        pieces, last_bytes = last_pieces[is_border][1:], text[is_border[1:]]
         ids, is_id = np.where(pieces == NO_PIECE, self._byte_ids[last_bytes], pieces), last_bytes != SEPARATOR
-        return pack_lists(ids[is_id], np.append(0, np.cumsum(is_id)[~is_id]))
+        return pack_lists(ids[is_id].astype(np.int32), np.append(0, np.cumsum(is_id)[~is_id]))
 
-    def _edges(self, text: np.ndarray) -> Edges:
-        """The start, end and piece of every occurrence of a piece, by end and then by start."""
+    def _edges(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The start and the piece of every occurrence of a piece."""
         # No piece looks further into a suffix than its own length, so suffixes are compared only that far.
         depth = self._lowest.itemsize
         suffixes = sliding_window_view(np.pad(text, (0, depth)), depth)[:-1].copy().view(self._lowest.dtype).ravel()
@@ -120,41 +118,26 @@ class PieceModel:
         in_order = suffixes[suffix_array]
         firsts = np.searchsorted(in_order, self._lowest)
         counts = np.searchsorted(in_order, self._highest) - firsts
-        starts, pieces = suffix_array[ranges(firsts, counts)], np.repeat(self._piece_ids, counts)
-        ends = starts + self._sizes[pieces]
-        order = np.argsort(ends * len(text) + starts)
-        return zip(starts[order].data, ends[order].data, pieces[order].data)
-
-    def _relax_by_score(self, edges: Edges, length: int) -> list[int]:
-        """The last piece of the best path to each position. Paths begin anew where no edge arrives."""
-        last_pieces, best = [NO_PIECE] * (length + 1), [0.0] * (length + 1)
-        for start, end, piece in edges:
-            score = best[start] + self._scores[piece]
-            if last_pieces[end] == NO_PIECE or score > best[end]:
-                last_pieces[end], best[end] = piece, score
-        return last_pieces
-
-    def _relax_by_merges(self, edges: Edges, length: int) -> list[int]:
-        """The last piece of what the merges make of the text up to each position."""
-        if len(self._compatible) > MOST_REMEMBERED_PAIRS:
-            self._compatible.clear()
-        last_pieces, compatible, piece_count = [NO_PIECE] * (length + 1), self._compatible, len(self._scores)
-        for start, end, piece in edges:
-            if last_pieces[end] == NO_PIECE:
-                pair = last_pieces[start] * piece_count + piece
-                if (fits := compatible.get(pair)) is None:
-                    fits = compatible[pair] = self._stay_apart(last_pieces[start], piece)
-                if fits:
-                    last_pieces[end] = piece
+        return suffix_array[ranges(firsts, counts)], np.repeat(self._piece_ids, counts)
+
+    def _relax(self, starts: np.ndarray, pieces: np.ndarray, opens_run: np.ndarray) -> np.ndarray:
+        """For each position, the last piece in the segmentation of its run up to there."""
+        run_starts = np.maximum.accumulate(np.arange(len(opens_run)) * opens_run)
+        sizes = self._sizes[pieces]
+        reaches = starts + sizes - run_starts[starts]
+        # The longest edge into a position comes last, and so wins a tie.
+        order = np.argsort(reaches * self._lowest.itemsize + sizes)
+        starts, pieces = starts[order], pieces[order]
+        ends, follows = starts + self._sizes[pieces], ~opens_run[starts]
+
+        last_pieces, best = np.full(len(opens_run), NO_PIECE), np.full(len(opens_run), -np.inf)
+        for first, beyond in pairwise(np.cumsum(np.bincount(reaches)).tolist()):
+            start, end, piece, has_before = (column[first:beyond] for column in (starts, ends, pieces, follows))
+            if self._merges:
+                wins = self._merges.compatible(np.where(has_before, last_pieces[start], NO_PIECE), piece)
+            else:
+                scores = np.where(has_before, best[start], 0) + self._scores[piece]
+                np.maximum.at(best, end, scores)
+                wins = scores == best[end]
+            last_pieces[end[wins]] = piece[wins]
         return last_pieces
-
-    def _stay_apart(self, left: int, right: int) -> bool:
-        """Whether merging the characters of two pieces, best score first, ends in just these pieces."""
-        wanted = [self._spellings[piece] for piece in (left, right) if piece != NO_PIECE]
-        symbols = list("".join(wanted))
-        while scores := [self._merge_scores.get(one + other, -math.inf) for one, other in pairwise(symbols)]:
-            if (best := max(scores)) == -math.inf:
-                break
-            at = scores.index(best)
-            symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
-        return symbols == wanted
