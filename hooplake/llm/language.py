@@ -5,6 +5,7 @@ labelled where the text lies, without a shuffle.
 """
 
 from collections.abc import Collection, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -15,12 +16,14 @@ from hooplake.errors import Refusal
 from hooplake.llm.arrays import offsets_of, ranges, row_numbers, small_batches, text_slices
 from hooplake.llm.corpus import read_corpus, texts_of, whole_text
 from hooplake.llm.crf import NO_FEATURE, LanguageCrf, Words, plain_forms, words_of
+from hooplake.sources.scratch import materialize
 
 UNDETERMINED = "und"
 # The bounds of the training sample.
 DOCUMENTS_PER_LANGUAGE = 400
 CHARACTERS_PER_DOCUMENT = 1_500
 MOST_LANGUAGES = 200
+SPARE_DRAWS = 20
 
 LEXICON_LEAST_COUNT = 3
 TRAINING_STEPS = 60
@@ -46,8 +49,6 @@ def fit(
     """
     sample = _sample(labelled, documents_per_language, characters_per_document)
     languages, labels = np.unique(np.array(sample["lang"].to_pylist(), object), return_inverse=True)
-    if len(languages) > MOST_LANGUAGES:
-        raise Refusal(f"lang has more than {MOST_LANGUAGES} different values")
     words = words_of(sample["passage"].combine_chunks())
     forms = plain_forms(words.spellings).take(words.codes).value_counts()
     lexicon = forms.field("values").filter(forms.field("counts").to_numpy() >= LEXICON_LEAST_COUNT)
@@ -60,10 +61,7 @@ def fit(
 def _sample(labelled: DataFrame, documents: int, characters: int) -> pa.Table:
     rows = labelled.where("lang IS NOT NULL").select(whole_text("lang").alias("lang"), whole_text().alias("text"))
     rows = rows.where(F.col("text").rlike(r"\p{L}")).withColumn("draw", F.xxhash64("text"))
-    # Spark applies such a rank limit in every task before it shuffles, so no language gathers in one place.
-    is_among_first = F.row_number().over(Window.partitionBy("lang").orderBy("draw")).alias("place")
-    draws = rows.select("lang", "draw").distinct().select("*", is_among_first).where(F.col("place") <= documents)
-    chosen = F.broadcast(draws.limit(documents * MOST_LANGUAGES + 1))
+    chosen = F.broadcast(_lowest_draws(materialize(rows.select("lang", "draw").distinct()), documents))
     from_a_letter = F.regexp_replace("text", r"^\P{L}+", "")
     start = 1 + F.pmod("draw", F.greatest(F.length("text") - characters, F.lit(1))).cast("int")
     anywhere = F.substring("text", start, characters)
@@ -72,6 +70,17 @@ def _sample(labelled: DataFrame, documents: int, characters: int) -> pa.Table:
     return passages.toArrow().sort_by([("lang", "ascending"), ("passage", "ascending")])
 
 
+def _lowest_draws(draws: DataFrame, count: int) -> DataFrame:
+    """At most ``count`` per language. Draws are uniform, so a threshold leaves only about twice as many to rank."""
+    sizes = draws.groupBy("lang").count().take(MOST_LANGUAGES + 1)
+    if len(sizes) > MOST_LANGUAGES:
+        raise Refusal(f"lang has more than {MOST_LANGUAGES} different values")
+    size = F.create_map(*map(F.lit, chain.from_iterable(sizes))).cast("map<string, bigint>")[F.col("lang")]
+    low = draws.where((F.col("draw") / 2.0**64 + 0.5) * size <= 2 * count + SPARE_DRAWS)
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    return low.withColumn("place", place).where(F.col("place") <= count)
+
+
 def _train(model: LanguageCrf, passages: Words, labels: np.ndarray, random: np.random.Generator) -> None:
     """AdaGrad on the conditional likelihood of freshly spliced chains."""
     parameters = [(model.weights, LEARNING_RATE), (model.transitions, TRANSITION_LEARNING_RATE)]
