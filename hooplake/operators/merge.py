@@ -123,6 +123,7 @@ def _settle_keys(stored: DataFrame, numbered: DataFrame, key: str, deliveries: i
     )
     counted = sightings.groupBy("_key").agg(
         F.count_if(F.isnull("delivery")).alias("stored_rows"),
+        F.count("delivery").alias("staged_rows"),
         F.min(RUN_DATE).alias("oldest"),
         F.max(RUN_DATE).alias("newest"),
         *[F.count_if(F.col("delivery") == number).alias(f"sent_{number}") for number in range(deliveries)],
@@ -131,8 +132,7 @@ def _settle_keys(stored: DataFrame, numbered: DataFrame, key: str, deliveries: i
     sent = {number: F.col(f"sent_{number}") for number in range(deliveries)}
     is_new = F.col("stored_rows") == 0
     first_sent = F.coalesce(*[F.when(count > 0, number) for number, count in sent.items()])
-    staged_keys = counted.withColumn("staged_rows", sum(sent.values())).where("staged_rows > 0")
-    traced = staged_keys.withColumns(
+    traced = counted.where("staged_rows > 0").withColumns(
         {
             "inserted_rows": F.when(is_new, F.coalesce(*map(F.nullifzero, sent.values()))),
             "inserted_by": F.when(is_new, first_sent),
