@@ -28,18 +28,20 @@ def nearest_neighbors(points: DataFrame, dimensions: int, k: int, cell_size: int
     ``points`` has a unique text ``id`` and a ``vector`` of standardized coordinates.
     """
     deciles = [F.percentile_approx(F.col("vector")[axis], [0.1, 0.9], 100) for axis in range(dimensions)]
-    points, extent = materialize_with(
-        points.select("id", "vector"), count=F.count("*"), spreads=F.array(*[ends[1] - ends[0] for ends in deciles])
-    )
-    placed, cuts = points.withColumn("cell", F.lit(0).cast("bigint")), {}
+    # The cell that holds everything is stored, since Spark would join on a constant by a nested loop.
+    root, spreads = F.lit(0).cast("bigint"), F.array(*[ends[1] - ends[0] for ends in deciles])
+    unplaced, cuts = points.select("id", "vector", root.alias("cell")), {}
+    placed, extent = materialize_with(unplaced, count=F.count("*"), spreads=spreads)
     for axis, slabs in _slabs_per_axis(ceil(extent["count"] / cell_size), extent["spreads"]).items():
         position = F.col("vector")[axis] + F.hash("id", F.lit(axis)) * (JITTER / 2**31)
         quantiles = F.percentile_approx(position, [slab / slabs for slab in range(1, slabs)], 100 * slabs)
         cuts[axis] = materialize(placed.groupBy("cell").agg(quantiles.alias("cuts")))
         placed = lookup(placed, cuts[axis], "cell").withColumn("cell", _subcell(_slab_of(position))).drop("cuts")
 
-    at_home = materialize(_search(placed, placed, k))
-    found = at_home.unionByName(_search(_cells_in_reach(at_home, cuts, k), placed, k)) if cuts else at_home
+    at_home = materialize(_search(placed, placed, k).withColumn("root", root))
+    found = at_home.drop("root")
+    if cuts:
+        found = found.unionByName(_search(_cells_in_reach(at_home, cuts, k), placed, k))
     nearest_first = Window.partitionBy("id").orderBy("distance", "neighbor")
     return (
         found.select("id", F.inline(F.arrays_zip("neighbor", "distance")))
@@ -74,7 +76,7 @@ def _cells_in_reach(at_home: DataFrame, cuts: Mapping[int, DataFrame], k: int) -
         "id",
         "vector",
         F.col("cell").alias("home"),
-        F.lit(0).cast("bigint").alias("cell"),
+        F.col("root").alias("cell"),
         (radius * radius).alias("reach"),
     )
     slab = F.col("slab")
