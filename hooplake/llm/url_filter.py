@@ -65,7 +65,8 @@ def judge_urls(
     spans = rules.withColumns({"first": range_of("key"), "last": range_of(_reversed_host(end="/"))})
     spread_rules = spans.withColumn("range", F.explode(F.sequence("first", "last"))).drop("first", "last")
     merged = urls.withColumn("range", range_of("key")).unionByName(spread_rules, allowMissingColumns=True)
-    in_order = merged.repartition("range").sortWithinPartitions("key")
+    # Placed by number, since hashing would give some tasks several ranges and a third of them none.
+    in_order = merged.repartitionById(len(borders) + 1, "range").sortWithinPartitions("key")
     schema = f"id {urls.schema['id'].dataType.simpleString()}, host string, path string, rule string, verdict string"
     judged = in_order.mapInArrow(_sweep, schema).withColumn("verdict", F.coalesce("verdict", F.lit(default)))
     return judged.withColumnRenamed("id", id_column)

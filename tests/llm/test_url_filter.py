@@ -56,7 +56,8 @@ def test_nested_rules_hold_across_many_key_ranges(at_scale):
 def test_one_url_that_every_page_has_is_spread_over_tasks(at_scale):
     found = judged(at_scale, [(number, "http://example.org/es/") for number in range(3_000)], CRAWL_RULES, ranges=40)
     tasks = found.groupBy(F.spark_partition_id(), "verdict").count().collect()
-    assert {row.verdict for row in tasks} == {"block"} and max(row["count"] for row in tasks) < 1_000
+    assert {row.verdict for row in tasks} == {"block"} and max(row["count"] for row in tasks) < 150
+    assert len(tasks) >= 40
 
 
 def test_either_table_may_be_empty(spark):
