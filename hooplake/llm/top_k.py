@@ -35,6 +35,8 @@ SLACK = 1e-7
 # Up to these lengths, a product fits a long and a double.
 LONGEST_WHOLE = 3e9
 LONGEST_FRACTIONAL = 1e150
+# Below this product of two lengths, every partial sum of whole numbers is exact in a double, which BLAS multiplies.
+EXACT_IN_DOUBLES = 2.0**52
 
 
 def top_k(
@@ -105,7 +107,9 @@ def _search_tile(block: pa.Table, slab: pa.Table, k: int, skip_own: bool) -> pa.
     queries, vectors = _matrices(block["embedding"], slab["embedding"])
     query_ids, query_lengths = block["vec_id"].to_numpy(), block["length"].to_numpy()
     ids, lengths = slab["vec_id"].to_numpy(), slab["length"].to_numpy()
-    floors = block["floor"].to_numpy().copy()
+    floors, score_type = block["floor"].to_numpy().copy(), vectors.dtype
+    if query_lengths.max(initial=0) * lengths.max(initial=0) < EXACT_IN_DOUBLES:
+        queries, vectors = queries.astype(float, copy=False), vectors.astype(float, copy=False)
     best = np.zeros(0, np.int64), ids[:0], np.zeros(0, vectors.dtype)
 
     for bucket in _buckets(lengths):
@@ -119,7 +123,7 @@ def _search_tile(block: pa.Table, slab: pa.Table, k: int, skip_own: bool) -> pa.
         kept, last = order[ranks < k], order[ranks == k - 1]
         floors[asker[last]] = np.maximum(floors[asker[last]], score[last])
         best = asker[kept], vec_id[kept], score[kept]
-    return pa.table({"query_id": query_ids[best[0]], "vec_id": best[1], "score": best[2]})
+    return pa.table({"query_id": query_ids[best[0]], "vec_id": best[1], "score": best[2].astype(score_type)})
 
 
 def _matrices(*columns: pa.ChunkedArray) -> list[np.ndarray]:

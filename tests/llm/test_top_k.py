@@ -30,13 +30,14 @@ def made_up(shape: str) -> np.ndarray:
         "skewed lengths": plain * draw.lognormal(3, 1.5, (1200, 1)),
         "equal lengths": 200 * plain / np.linalg.norm(plain, axis=1, keepdims=True),
         "ties": plain * 0.7,
+        "just within doubles": 2.7e7 + plain * 2,
         "beyond doubles": 9e8 + plain * 2,
     }[shape].round()
     vectors[::3] = vectors[0]
     return vectors.astype(np.int64)
 
 
-@pytest.mark.parametrize("shape", ["skewed lengths", "equal lengths", "ties", "beyond doubles"])
+@pytest.mark.parametrize("shape", ["skewed lengths", "equal lengths", "ties", "just within doubles", "beyond doubles"])
 def test_pruning_loses_nothing(spark, shape):
     rows = list(enumerate(made_up(shape).tolist()))
     queries = [*rows[::13], (-1, [0] * 6), (-2, [-x for x in rows[1][1]])]
