@@ -83,17 +83,21 @@ def _fits(spark: SparkSession, measured_bytes: int) -> bool:
 def pinned(rows: DataFrame, keys: Sequence[str]) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Partition stored rows once for a loop, which gets a function that inner-joins them to details by key.
 
-    Each call then shuffles only the details. Hot keys are salted. The partitions are cached until the
-    block ends, and one that is lost with its executor is made again from the stored rows.
+    Each call then shuffles only the details. Hot keys are salted; without any, details that were just
+    grouped by the key are joined where they lie. The partitions are cached until the block ends, and one
+    that is lost with its executor is made again from the stored rows.
     """
-    hot_keys = _hot_keys(rows, keys)
+    hot_keys, on = _hot_keys(rows, keys), list(keys)
+    if hot_keys is not None:
+        draw = F.xxhash64(*rows.columns)
+        rows, on = _in_lanes(rows, hot_keys, keys, lambda lanes: F.pmod(draw, lanes)), [*keys, "_lane"]
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = _in_lanes(rows, hot_keys, keys, lambda lanes: F.pmod(F.xxhash64(*rows.columns), lanes))
-    placed = dealt.repartition(partitions, *keys, "_lane").sortWithinPartitions(*keys, "_lane").persist()
+    placed = rows.repartition(partitions, *on).sortWithinPartitions(*on).persist()
 
     def join(details: DataFrame) -> DataFrame:
-        copied = _in_lanes(details, hot_keys, keys, _every_lane)
-        return placed.join(copied.hint("merge"), [*keys, "_lane"]).drop("_lane")
+        if hot_keys is not None:
+            details = _in_lanes(details, hot_keys, keys, _every_lane)
+        return placed.join(details.hint("merge"), on).drop("_lane")
 
     try:
         yield join
@@ -104,16 +108,18 @@ def pinned(rows: DataFrame, keys: Sequence[str]) -> Iterator[Callable[[DataFrame
 def _salted_join(rows: DataFrame, details: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Deal the rows of each hot key into lanes, and give every lane a copy of the key's details."""
     hot_keys = _hot_keys(rows, keys)
+    if hot_keys is None:
+        return null_safe_join(rows, details, keys, how)
     dealt = _in_lanes(rows, hot_keys, keys, lambda lanes: F.spark_partition_id() % lanes)
     copied = _in_lanes(details, hot_keys, keys, _every_lane)
     return null_safe_join(dealt, copied, [*keys, "_lane"], how).drop("_lane")
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that need several ``_lanes``. Even a trillion rows have no more than 200,000 of them."""
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The keys that need several ``_lanes``, if any do. Even a trillion rows have no more than 200,000 of them."""
     sizes = rows.groupBy(*map(quoted, keys)).agg(F.ceil(F.count("*") / ROWS_PER_LANE).alias("_lanes"))
     hot_keys, count = materialize_counted(sizes.where("_lanes > 1"))
-    return F.broadcast(hot_keys) if count else hot_keys.limit(0)
+    return F.broadcast(hot_keys) if count else None
 
 
 def _in_lanes(side: DataFrame, hot_keys: DataFrame, keys: Sequence[str], lane: Callable[[Column], Column]) -> DataFrame:

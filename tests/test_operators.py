@@ -63,6 +63,16 @@ def test_pinned_rows_are_joined_without_being_shuffled_again(at_scale, monkeypat
         assert "SortMergeJoin" in above_the_pinned_rows and "Exchange" not in above_the_pinned_rows
 
 
+def test_without_hot_keys_grouped_details_meet_pinned_rows_after_one_shuffle(at_scale):
+    rows = crowded(at_scale, 400)
+    details = at_scale.range(300).selectExpr("int(id % 30) AS key").groupBy("key").count()
+    with pinned(rows, ["key"]) as join:
+        found = join(details)
+        below_the_pinned_rows = plan_of(found).rpartition("REPARTITION_BY_NUM")[2]
+        assert below_the_pinned_rows.count("Exchange") == 1
+        assert_same_rows(found, rows.join(details, "key"))
+
+
 @pytest.mark.parametrize(
     "settings, splits",
     [
