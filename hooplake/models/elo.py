@@ -4,8 +4,8 @@ A rating depends on all earlier games of the team, of its opponents, of theirs a
 leagues that meet in cups cannot be rated apart. So each team's games are listed in order, team
 after team, as numbered *slots*, and the list is cut into blocks, one per core or more. All blocks
 are played at once. What a block needs from another, an opponent's rating before a game or a team's
-rating where its list was cut, it takes from the sweep before. Blocks stay where they are, only those
-ratings travel, and a block is played again only if one of its own has moved.
+rating where its list was cut, it gets in a *letter* from the sweep before. Blocks stay where they are,
+a sweep is one shuffle of the letters, and a block is played again only if they have moved a rating.
 
 Each sweep makes at least the earliest wrong value right, and one game passes on less than 3% of
 an error. The number of sweeps therefore follows the games per team, not the number of teams.
@@ -14,8 +14,9 @@ an error. The number of sweeps therefore follows the games per team, not the num
 import math
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hooplake.operators.joins import pinned
@@ -32,6 +33,8 @@ POINTS_AT_STAKE = 20
 SETTLED = 1e-10
 # The slots of a block: enough to be worth a task, and few enough for its memory.
 SMALLEST_BLOCK, LARGEST_BLOCK = 1_000, 100_000
+# Ratings for a block: news from another, or its own note of all that it has heard.
+LETTER = "block bigint, is_news boolean, slots array<bigint>, ratings array<double>"
 
 
 def elo_ratings(games: DataFrame, block_size: int | None = None) -> DataFrame:
@@ -43,15 +46,15 @@ def elo_ratings(games: DataFrame, block_size: int | None = None) -> DataFrame:
     block_size = block_size or min(max(per_core, SMALLEST_BLOCK), LARGEST_BLOCK)
     schedule = materialize(_schedule(sides, block_size))
 
-    # No game has slot 0. It gives every block a row, and so a first sweep.
-    heard = schedule.selectExpr("block", "0L AS slot", f"{START_RATING}D AS rating", "true AS moved")
-    store, is_moving = LoopStore(), True
+    # No game has slot 0. News of it gives every block a first sweep.
+    letters = schedule.selectExpr("block", "true AS is_news", "array(0L) AS slots", "array(0D) AS ratings")
+    store, has_news = LoopStore(), True
     with pinned(schedule, ["block"]) as with_games:
-        while is_moving:
-            told = _handovers(_play(with_games(_by_block(heard).where("moved"))), block_size)
-            heard, found = store.advance(_updated(heard, told), moving=F.count_if("moved"))
-            is_moving = found["moving"] > 0
-        by_team = _play(with_games(_by_block(heard))).groupBy("teamid")
+        while has_news:
+            answers = _sweep(with_games(_delivered(letters)), block_size)
+            letters, found = store.advance(answers, news=F.count_if("is_news"))
+            has_news = found["news"] > 0
+        by_team = _final_ratings(with_games(_delivered(letters))).groupBy("teamid")
         return materialize(
             by_team.agg(
                 F.count("*").alias("games_played"),
@@ -61,10 +64,6 @@ def elo_ratings(games: DataFrame, block_size: int | None = None) -> DataFrame:
         )
 
 
-def _block_of(slot: Column, block_size: int) -> Column:
-    return F.floor(slot / block_size)
-
-
 def _schedule(sides: DataFrame, block_size: int) -> DataFrame:
     """The ``games`` of each block in the order played: sides with their own ``slot`` and the one ``facing`` it."""
     # An empty slot before each team keeps the last rating of one from becoming the first of the next.
@@ -74,54 +73,85 @@ def _schedule(sides: DataFrame, block_size: int) -> DataFrame:
         running_sums(spaced, [], ["teamid", "game_date", "gameid"], {"slot": F.lit(1)})
         .where(F.col("gameid").isNotNull())
         .withColumn("facing", F.sum(slot).over(Window.partitionBy("gameid")) - slot)
-        .groupBy(_block_of(slot, block_size).alias("block"))
+        .groupBy(F.floor(slot / block_size).alias("block"))
         .agg(F.sort_array(F.collect_list(F.struct("game_date", "gameid", side)))["side"].alias("games"))
     )
 
 
-def _by_block(heard: DataFrame) -> DataFrame:
-    """The ``ratings`` that each block has been handed, and whether any has ``moved`` since it was played."""
-    ratings = F.collect_list(F.struct("slot", "rating")).alias("ratings")
-    return heard.groupBy("block").agg(ratings, F.bool_or("moved").alias("moved"))
+def _delivered(letters: DataFrame) -> DataFrame:
+    """Each block's ``note`` and ``news``, as lists of letters."""
+    content, is_news = F.struct("slots", "ratings"), F.col("is_news")
+    note, news = (F.collect_list(F.when(kind, content)) for kind in (~is_news, is_news))
+    return letters.groupBy("block").agg(note.alias("note"), news.alias("news"))
+
 
+def _sweep(blocks: DataFrame, block_size: int) -> DataFrame:
+    """The next letters: a note from every block to itself, and news from those that had to be played again."""
 
-def _updated(heard: DataFrame, told: DataFrame) -> DataFrame:
-    both = heard.withColumnRenamed("rating", "assumed").join(told, ["block", "slot"], "full")
-    move = F.zeroifnull(F.abs(F.col("rating") - F.coalesce("assumed", F.lit(START_RATING))))
-    return both.withColumns({"moved": move > SETTLED, "rating": F.coalesce("rating", "assumed")}).drop("assumed")
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, note, news, games in _rows(batches):
+            heard, told = _read(note), _read(news)
+            has_moved = any(abs(rating - heard.get(slot, START_RATING)) > SETTLED for slot, rating in told.items())
+            heard |= told
+            yield pa.record_batch(
+                {"block": [block.as_py()], "is_news": [False], "slots": [[*heard]], "ratings": [[*heard.values()]]}
+            )
+            if has_moved:
+                yield _news(block.as_py(), _play(games, heard), block_size)
+
+    games_if_needed = F.when(F.size("news") > 0, F.col("games")).alias("games")
+    return blocks.select("block", "note", "news", games_if_needed).mapInArrow(answer, LETTER)
 
 
-def _play(blocks: DataFrame) -> DataFrame:
-    """Play the ``games`` of each block from its ``ratings``: the rating ``before`` and ``after`` every slot."""
+def _final_ratings(blocks: DataFrame) -> DataFrame:
+    """The rating of the ``teamid`` of every ``slot``, ``after`` its game."""
 
     def play(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for games, ratings in (block for batch in batches for block in zip(batch["games"], batch["ratings"])):
-            sides, before, after = pa.RecordBatch.from_struct_array(games.values), [], []
-            rating_at = dict(zip(*[column.to_pylist() for column in ratings.values.flatten()]))
-            for slot, facing, edge, won in zip(*sides.drop_columns("teamid").to_pydict().values()):
-                own, other = rating_at.get(slot, START_RATING), rating_at.get(facing, START_RATING)
-                expected = 1 / (1 + 10 ** ((other - own - edge) / RATING_SCALE))
-                rating_at[slot + 1] = own + POINTS_AT_STAKE * (won - expected)
-                before.append(own)
-                after.append(rating_at[slot + 1])
-            kept = {name: sides[name] for name in ("teamid", "slot", "facing")}
-            yield pa.record_batch({**kept, "before": before, "after": after})
-
-    # Arrow cuts batches by their bytes too, so a task holds only a few blocks at a time.
-    schema = "teamid string, slot bigint, facing bigint, before double, after double"
-    return blocks.select("games", "ratings").mapInArrow(play, schema)
-
-
-def _handovers(played: DataFrame, block_size: int) -> DataFrame:
-    """The ``rating`` at each ``slot`` that another ``block`` needs: that of the opponent, or of the next game."""
-    slot = F.col("slot")
-
-    def handover(listener: Column, at: Column, rating: str) -> Column:
-        return F.struct(_block_of(listener, block_size).alias("block"), at.alias("slot"), F.col(rating).alias("rating"))
-
-    both = F.array(handover(F.col("facing"), slot, "before"), handover(slot + 1, slot + 1, "after"))
-    told = played.select(_block_of(slot, block_size).alias("teller"), F.inline(both))
-    return told.where("block != teller").drop("teller")
+        for note, games in _rows(batches):
+            yield _play(games, _read(note)).select(["teamid", "slot", "after"])
+
+    return blocks.select("note", "games").mapInArrow(play, "teamid string, slot bigint, after double")
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Scalar, ...]]:
+    """Arrow cuts batches by their bytes too, so a task holds only a few blocks at a time."""
+    return (row for batch in batches for row in zip(*batch.columns))
+
+
+def _read(letters: pa.ListScalar) -> dict[int, float]:
+    slots, ratings = (column.flatten().to_numpy().tolist() for column in letters.values.flatten())
+    return dict(zip(slots, ratings))
+
+
+def _play(games: pa.ListScalar, heard: dict[int, float]) -> pa.RecordBatch:
+    """The sides of a block's games, with the rating ``before`` and ``after`` each."""
+    sides, rating_at, before, after = pa.RecordBatch.from_struct_array(games.values), dict(heard), [], []
+    columns = [np.asarray(sides[name]).tolist() for name in ("slot", "facing", "edge", "won")]
+    for slot, facing, edge, won in zip(*columns):
+        own, other = rating_at.get(slot, START_RATING), rating_at.get(facing, START_RATING)
+        expected = 1 / (1 + 10 ** ((other - own - edge) / RATING_SCALE))
+        rating_at[slot + 1] = own + POINTS_AT_STAKE * (won - expected)
+        before.append(own)
+        after.append(rating_at[slot + 1])
+    return sides.append_column("before", pa.array(before)).append_column("after", pa.array(after))
+
+
+def _news(block: int, played: pa.RecordBatch, block_size: int) -> pa.RecordBatch:
+    """A letter to each other block that holds the opponent of a side, or the team's next game."""
+    slot, facing, before, after = (played[name].to_numpy() for name in ("slot", "facing", "before", "after"))
+    listeners = np.append(facing, slot + 1) // block_size
+    sent = np.argsort(listeners, kind="stable")
+    sent = sent[listeners[sent] != block]
+    others, firsts = np.unique(listeners[sent], return_index=True)
+    offsets = np.append(firsts, len(sent))
+    return pa.record_batch(
+        {
+            "block": others,
+            "is_news": np.ones(len(others), bool),
+            "slots": pa.ListArray.from_arrays(offsets, np.append(slot, slot + 1)[sent]),
+            "ratings": pa.ListArray.from_arrays(offsets, np.append(before, after)[sent]),
+        }
+    )
 
 
 def team_elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
