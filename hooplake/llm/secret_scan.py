@@ -9,8 +9,10 @@ from hooplake.llm.corpus import read_corpus, whole_text
 from hooplake.llm.secret_lexer import ASSIGNMENT_MARK, LEAST_SCORE, LITERAL_KIND, SHAPES, Span, find_secrets
 
 MASK = "<SECRET>"
-SPANS_SQL = "array<struct<kind: string, start: long, end: long, name: string, score: double>>"
-SPANS_ARROW = pa.list_(pa.struct(zip(Span._fields, [pa.string(), pa.int64(), pa.int64(), pa.string(), pa.float64()])))
+SPANS_SQL = "array<struct<kind: string, start: long, end: long, name: string, score: double, value_start: long>>"
+SPANS_ARROW = pa.list_(
+    pa.struct(zip(Span._fields, [pa.string(), pa.int64(), pa.int64(), pa.string(), pa.float64(), pa.int64()]))
+)
 # No text has a secret without one of these. Arrow looks for them far faster than the lexer reads.
 SUSPECT = "|".join([ASSIGNMENT_MARK, *[pattern for kind, pattern, _ in SHAPES if kind != "assign"]])
 
@@ -21,7 +23,7 @@ def _spans_by_row(texts: pa.Array, least_score: float) -> list[list[Span]]:
 
 
 def secret_spans(column: str = "text", least_score: float = LEAST_SCORE) -> Column:
-    """The secrets of a text as an array of ``kind, start, end, name, score``, by start and then by kind.
+    """The secrets of a text as an array of ``kind, start, end, name, score, value_start``, by start and then by kind.
 
     Spans of different kinds may overlap. Null and empty texts have none, and long ones are read whole.
     """
@@ -39,7 +41,7 @@ def scan(docs: DataFrame, least_score: float = LEAST_SCORE) -> DataFrame:
 
 
 def redact(docs: DataFrame, mask: str = MASK, least_score: float = LEAST_SCORE) -> DataFrame:
-    """All rows and columns, with one ``mask`` for each run of overlapping secrets. Other texts stay as they are."""
+    """All rows and columns, with one ``mask`` for each run of overlapping values. Other texts stay as they are."""
 
     @F.arrow_udf("string")
     def mask_batch(texts: pa.Array) -> pa.Array:
@@ -51,10 +53,10 @@ def redact(docs: DataFrame, mask: str = MASK, least_score: float = LEAST_SCORE)
 
 def _masked(text: str, spans: list[Span], mask: str) -> str:
     parts, position = [], 0
-    for span in spans:
-        if span.start >= position:
-            parts += [text[position : span.start], mask]
-        position = max(position, span.end)
+    for start, end in sorted((span.value_start, span.end) for span in spans):
+        if start >= position:
+            parts += [text[position:start], mask]
+        position = max(position, end)
     return "".join([*parts, text[position:]])
 
 

@@ -51,7 +51,7 @@ def found_in(text: str) -> list[str]:
 
 def by_shape(text: str) -> list[tuple]:
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    spans = [(m.start(2), 0, "assign", m.end(2)) for m in re.finditer(assign, text) if len(m[2]) >= 6]
+    spans = [(m.start(), 0, "assign", m.end()) for m in re.finditer(assign, text) if len(m[2]) >= 6]
     spans += [(m.start(), 1, "access", m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
     spans += [(m.start(), 2, "hex", m.end()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
     return [(kind, start, end) for start, _, kind, end in sorted(spans)]
@@ -105,7 +105,7 @@ def test_redaction_masks_overlaps_once_and_changes_nothing_else(spark):
 
 def test_bytes_that_are_not_text_do_not_stop_a_scan(spark):
     broken = documents(spark, [(1, "")]).withColumn("text", F.lit(b"\xff token=abcdef").cast("string"))
-    assert [span[:3] for span in scan(broken).first().secrets] == [("assign", 8, 14)]
+    assert [span[:3] for span in scan(broken).first().secrets] == [("assign", 2, 14)]
 
 
 def test_stored_documents_are_counted_and_digested(spark, folders):
@@ -115,3 +115,13 @@ def test_stored_documents_are_counted_and_digested(spark, folders):
         counts = [listed.count(kind) for kind in ("assign", "access", "hex")]
         expected.append((doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed))
     assert_same_rows(document_secrets(spark, folders["medium"]), expected)
+
+
+def test_an_assignment_is_listed_from_its_name_and_masked_from_its_value(spark, tmp_path):
+    docs = documents(spark, [(1, '😀 my_Token = "abcdef"'), (2, f"{'0' * 23}apikey={'1' * 24}")])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [(1, 1, 0, 0, "assign:5:20"), (2, 1, 0, 2, "hex:0:24,assign:23:54,hex:30:54")]
+    digested = [(*counts, hashlib.sha256(listed.encode()).hexdigest(), listed) for *counts, listed in expected]
+    assert_same_rows(document_secrets(spark, str(tmp_path)), digested)
+    masked = [(1, '😀 my_Token = "<SECRET>"'), (2, "<SECRET>pikey=<SECRET>")]
+    assert_same_rows(redact(docs).select("doc_id", "text"), masked)
