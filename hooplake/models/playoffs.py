@@ -1,8 +1,11 @@
 """Each team's chances in its league as they stood at New Year, by playing out the remaining games many times."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hooplake.functions.draws import seeded_draws
 from hooplake.functions.nulls import total
 from hooplake.marts.teams import latest_leagues
 from hooplake.models.features import hold_out_latest_season
@@ -14,9 +17,13 @@ from hooplake.sources.scratch import materialize
 PLAYOFF_PLACES = 4
 # With so many trials, the standard error of a chance is at most 0.0036.
 TRIALS = 20_000
+# A task holds a number for each team and trial of one band. A league of more teams is cut into several bands.
+TEAMS_PER_BAND = 200
 
 
-def season_odds(games: DataFrame, team_histories: DataFrame, trials: int = TRIALS) -> DataFrame:
+def season_odds(
+    games: DataFrame, team_histories: DataFrame, trials: int = TRIALS, teams_per_band: int = TEAMS_PER_BAND
+) -> DataFrame:
     """Per team of the latest regular season: its record at New Year, expected wins and chances of a top place.
 
     A remaining game goes to either team in proportion to its strength, ``(wins + 1) / (losses + 1)``.
@@ -36,24 +43,10 @@ def season_odds(games: DataFrame, team_histories: DataFrame, trials: int = TRIAL
     )
     opponents = teams.selectExpr("teamid AS opponent", "strength AS opposing")
     remaining = lookup(lookup(sides.where(~is_played), opponents, "opponent"), teams.drop("season"), "teamid")
-    record = ["league", "teamid", "wins", "losses", "games_left"]
     chance = F.col("strength") / (F.col("strength") + F.col("opposing"))
-    chances = materialize(remaining.select(*record, "gameid", "side", chance.alias("chance")))
-
-    draw = F.shiftrightunsigned(F.xxhash64("gameid", "trial"), 11) / 2**53
-    is_won = F.when(F.col("side") == "home", draw).otherwise(1 - draw) < F.col("chance")
-    share = (F.col("wins") + F.count_if(is_won)) / (F.col("wins") + F.col("losses") + F.col("games_left"))
-    places = (
-        chances.unionByName(teams.select(record), allowMissingColumns=True)
-        .repartitionByRange(int(games.sparkSession.conf.get("spark.sql.shuffle.partitions")), "teamid", "gameid")
-        .withColumn("trial", F.explode(F.sequence(F.lit(1), F.lit(trials))))
-        .groupBy(*record, "trial")
-        .agg(share.alias("share"))
-        .withColumn("place", F.rank().over(Window.partitionBy("league", "trial").orderBy(F.desc("share"))))
-        .where(F.col("place") <= PLAYOFF_PLACES)
-        .groupBy("teamid")
-        .agg(F.count_if(F.col("place") == 1).alias("firsts"), F.count("*").alias("playoffs"))
-    )
+    chances = materialize(remaining.select("teamid", "gameid", "side", chance.alias("chance")))
+
+    places = _top_places(teams, chances, trials, teams_per_band)
     to_come = chances.groupBy("teamid").agg(total("chance").alias("to_come"))
     return teams.join(to_come, "teamid", "left").join(places, "teamid", "left").select(
         *["season", "teamid", "league", "wins", "losses", "games_left"],
@@ -63,6 +56,67 @@ def season_odds(games: DataFrame, team_histories: DataFrame, trials: int = TRIAL
     )
 
 
+def _top_places(teams: DataFrame, chances: DataFrame, trials: int, teams_per_band: int) -> DataFrame:
+    """In how many trials each team comes first, and in how many it reaches the playoffs.
+
+    A league of one band is ranked where it is played, so no trial becomes a row. The bands of a larger one
+    pass on their own top places of each trial, among which are all those of the league.
+    """
+    sizes = teams.groupBy("league").agg(F.ceil(F.count("*") / teams_per_band).alias("bands"))
+    banded = lookup(teams, sizes, "league", match_nulls=True).select(
+        *["league", "teamid", "wins", "bands"],
+        F.pmod(F.xxhash64("teamid"), F.col("bands")).alias("band"),
+        (F.col("wins") + F.col("losses") + F.col("games_left")).alias("games"),
+    )
+    to_play = chances.select("teamid", F.xxhash64("gameid").alias("seed"), "side", "chance")
+    schedule = materialize(banded.unionByName(lookup(to_play, banded, "teamid"), allowMissingColumns=True))
+    # The rows are few for the work that they bring, so adaptive execution must not merge their partitions.
+    tasks = int(teams.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def by_band(condition: str) -> GroupedData:
+        return schedule.where(condition).repartition(tasks, "league", "band").groupBy("league", "band")
+
+    def count_places(band: pa.Table) -> pa.Table:
+        members, shares = _play_out(band, trials)
+        firsts, playoffs = [_within_top(shares, places).sum(axis=1) for places in (1, PLAYOFF_PLACES)]
+        return pa.table({"teamid": members["teamid"], "firsts": firsts, "playoffs": playoffs})
+
+    def list_contenders(band: pa.Table) -> pa.Table:
+        members, shares = _play_out(band, trials)
+        team, trial = np.nonzero(_within_top(shares, PLAYOFF_PLACES))
+        names = {name: members[name].take(team) for name in ("league", "teamid")}
+        return pa.table({**names, "trial": trial, "share": shares[team, trial]})
+
+    in_small_leagues = by_band("bands = 1").applyInArrow(count_places, "teamid string, firsts long, playoffs long")
+    return in_small_leagues.unionByName(
+        by_band("bands > 1")
+        .applyInArrow(list_contenders, "league string, teamid string, trial long, share double")
+        .withColumn("place", F.rank().over(Window.partitionBy("league", "trial").orderBy(F.desc("share"))))
+        .where(F.col("place") <= PLAYOFF_PLACES)
+        .groupBy("teamid")
+        .agg(F.count_if(F.col("place") == 1).alias("firsts"), F.count("*").alias("playoffs"))
+    )
+
+
+def _play_out(band: pa.Table, trials: int) -> tuple[pa.Table, np.ndarray]:
+    """A band's teams, and their final shares of wins by team and trial.
+
+    The band has a row without a ``seed`` for each team, and one with it for each game that the team has left.
+    """
+    members, games = band.filter(band["seed"].is_null()), band.filter(band["seed"].is_valid())
+    won = np.zeros((len(members), trials), np.int32)
+    won_by = dict(zip(members["teamid"].to_pylist(), won))
+    sides = zip(*[games[name].to_pylist() for name in ("teamid", "side", "chance")])
+    for (team, side, chance), draws in zip(sides, seeded_draws(games["seed"].to_numpy(), trials)):
+        won_by[team] += (draws if side == "home" else 1 - draws) < chance
+    return members, (members["wins"].to_numpy()[:, None] + won) / members["games"].to_numpy()[:, None]
+
+
+def _within_top(shares: np.ndarray, places: int) -> np.ndarray:
+    """By team and trial, whether fewer than ``places`` teams have a higher share."""
+    return shares >= np.sort(shares, axis=0)[-min(places, len(shares))]
+
+
 def playoff_odds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Play out the latest regular season from New Year, for each team's chances of first place and of the top four.
 

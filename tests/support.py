@@ -2,10 +2,12 @@
 
 import math
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 from pathlib import Path
 from typing import NamedTuple
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -130,3 +132,29 @@ def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
     for name, value in settings.items():
         session.conf.set(name, value)
     return session
+
+
+@contextmanager
+def task_figures(spark: SparkSession) -> Iterator[dict[str, int]]:
+    """After the block: the ``shuffled_rows`` of all its jobs, and a task's ``peak_bytes`` and ``most_rows_fetched``."""
+    context, tag = spark.sparkContext, uuid4().hex
+    figures = {"shuffled_rows": 0, "peak_bytes": 0, "most_rows_fetched": 0}
+    context.addJobTag(tag)
+    try:
+        yield figures
+    finally:
+        context.removeJobTag(tag)
+    application = context._jsc.sc()
+    application.listenerBus().waitUntilEmpty(60_000)
+    jobs = map(context.statusTracker().getJobInfo, application.statusTracker().getJobIdsForTag(tag))
+    tasks = [
+        listed.apply(position).taskMetrics()
+        for stage in {stage for job in jobs for stage in job.stageIds}
+        for listed in [application.statusStore().taskList(stage, 0, 10_000)]
+        for position in range(listed.size())
+    ]
+    assert tasks
+    for metrics in (task.get() for task in tasks if task.isDefined()):
+        figures["shuffled_rows"] += metrics.shuffleWriteMetrics().recordsWritten()
+        figures["peak_bytes"] = max(figures["peak_bytes"], metrics.peakExecutionMemory())
+        figures["most_rows_fetched"] = max(figures["most_rows_fetched"], metrics.shuffleReadMetrics().recordsRead())
