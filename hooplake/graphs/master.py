@@ -35,7 +35,7 @@ def master_ids(players: DataFrame, lines: DataFrame) -> DataFrame:
 
 def master_lines(lines: DataFrame, masters: DataFrame) -> DataFrame:
     """The newest raw line of each person in each game, whole, with its ``master_id``."""
-    return latest_per_key(lookup(lines, masters, "personid", "inner"), ["gameid", "master_id"])
+    return latest_per_key(lookup(lines, masters, "personid", "inner"), ["gameid", "master_id"], deal_out=True)
 
 
 def master_records(players: DataFrame, masters: DataFrame, kept_lines: DataFrame) -> DataFrame:
@@ -63,7 +63,7 @@ def player_master_table(spark: SparkSession, data_dir: str, warehouse: str | Non
     """
     store, lines = Warehouse(spark, warehouse), GAME_STAT.history(spark, data_dir)
     records, id_map, kept_lines = [store.table(f"{MART}.master_{name}") for name in ("player", "id", "line")]
-    newest_players = latest_per_key(PLAYER.history(spark, data_dir), ["personid"])
+    newest_players = latest_per_key(PLAYER.history(spark, data_dir), ["personid"], deal_out=True)
     players = materialize(PLAYER.stage(newest_players, "personid", "row_id"))
     id_map.replace(master_ids(players, lines), partition_by=None)
     kept_lines.replace(master_lines(lines, id_map.read()))

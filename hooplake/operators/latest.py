@@ -12,15 +12,23 @@ RECENCY = (RUN_DATE, "row_id")
 PREVIOUS = "previous"
 
 
-def latest_per_key(rows: DataFrame, key: Sequence[str], recency: Sequence[str] = RECENCY) -> DataFrame:
+def latest_per_key(
+    rows: DataFrame, key: Sequence[str], recency: Sequence[str] = RECENCY, *, deal_out: bool = False
+) -> DataFrame:
     """The newest row of each key. Rows with a null in the key are left out.
 
     Spark applies this limit in every map task before it shuffles, so a key that is sent
     any number of times costs one shuffled row per task.
+
+    To do so a task sorts all its rows, and a split of a compressed file unpacks to gigabytes. Rows that may be
+    a whole table therefore need ``deal_out``, which first shuffles them into partitions of the advisory size.
+    Those go by a hash of the key: its rows mostly meet there already, yet Spark is free to split a hot one.
     """
     newest_first = Window.partitionBy(*key).orderBy(*[F.desc(name) for name in recency])
     for name in key:
         rows = rows.where(F.col(name).isNotNull())
+    if deal_out:
+        rows = rows.withColumn("_lot", F.hash(*key)).hint("rebalance", "_lot").drop("_lot")
     return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
 
 

@@ -14,7 +14,7 @@ from hooplake.operators.neighbors import nearest_neighbors
 from hooplake.operators.sequences import running_sums, with_place
 from hooplake.operators.shapes import literal_rows, repeat_rows
 from hooplake.session import splits_skewed_joins
-from tests.support import assert_same_rows, plan_of, session_with
+from tests.support import assert_same_rows, plan_of, session_with, task_figures
 
 
 def crowded(spark, count: int):
@@ -96,6 +96,14 @@ def test_the_newest_row_is_chosen_before_the_shuffle_too(spark):
     assert_same_rows(newest.select("key", "id"), crowded(spark, 300).dropna().groupBy("key").agg(F.max("id")))
 
 
+def test_rows_that_are_dealt_out_give_the_same_newest_and_split_a_hot_key(at_scale):
+    rows = crowded(at_scale, 40_000).withColumn("padding", F.md5(F.col("id").cast("string")))
+    with task_figures(at_scale) as figures:
+        newest = latest_per_key(rows, ["key"], ["id"], deal_out=True).collect()
+    assert_same_rows(newest, latest_per_key(rows, ["key"], ["id"]))
+    assert figures["most_rows_fetched"] < 6_000
+
+
 @pytest.mark.parametrize("key", [["key"], []], ids=["per key", "overall"])
 @pytest.mark.parametrize("count", [30, 600], ids=["blocks shorter than the span", "long blocks"])
 def test_running_sums_equal_a_plain_window(at_scale, key, count):
