@@ -55,7 +55,8 @@ def home_win_probabilities(games: DataFrame, widest_margin: int = WIDEST_MARGIN)
     )
     for side in ("home", "away"):
         own_form = form.withColumnsRenamed({"teamid": f"{side}teamid", "form": f"{side}_form"})
-        decided = lookup(decided, own_form, [f"{side}teamid", "game_date"])
+        # There is a form for every side of every game. Spark underrates that size and would broadcast them all.
+        decided = lookup(decided, own_form.hint("merge"), [f"{side}teamid", "game_date"])
     home_won = F.col("homescore") > F.col("awayscore")
     examples = with_features(
         materialize(decided.withColumns({"home_won": home_won, "label": home_won.cast("double")})),

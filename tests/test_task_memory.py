@@ -41,3 +41,8 @@ def test_no_task_sorts_a_whole_split_to_pick_the_newest_rows(plans_of_job, name)
     first_source = r"WindowGroupLimit [^\n]*Partial.*?- ((?:Exchange|FileScan|Scan) [^\n]*)"
     sources = [source for plan in plans_of_job(name) for source in re.findall(first_source, plan, re.S)]
     assert sources and all("REBALANCE" in source for source in sources), sources
+
+
+def test_the_form_of_every_team_and_day_is_not_broadcast(plans_of_job):
+    joining = [plan for plan in plans_of_job("home_win_model") if "Join" in plan]
+    assert joining and not any("BroadcastExchange" in plan for plan in joining)
