@@ -1,5 +1,6 @@
 """Primary keys that are repeated, that collide or that are no longer delivered."""
 
+import math
 from collections.abc import Callable
 from functools import partial
 
@@ -12,9 +13,11 @@ from hooplake.operators.joins import lookup
 from hooplake.operators.shapes import union_all
 from hooplake.plans.entities import ENTITIES, Entity
 from hooplake.session import run_together
-from hooplake.sources.history import latest_run_date
 from hooplake.sources.scratch import materialize
 
+# Keys and dates compress so well that a partition sized by its bytes holds many millions of them.
+SIGHTINGS_PER_TASK = 500_000
+
 
 def repeated_keys(entity: Entity, raw: DataFrame) -> DataFrame:
     """The keys staged more than once on a run date, with the ``first_date`` that had them.
@@ -44,14 +47,27 @@ def colliding_keys(entity: Entity, raw: DataFrame) -> DataFrame:
     )
 
 
-def stale_keys(entity: Entity, raw: DataFrame) -> DataFrame:
-    """The keys of some earlier run date that the latest one lacks."""
-    seen = raw.groupBy(surrogate_key(*entity.ids).alias("key_value")).agg(
+def stale_keys(entity: Entity, raw: DataFrame, per_task: int = SIGHTINGS_PER_TASK) -> DataFrame:
+    """The keys of some earlier run date that the latest one lacks.
+
+    A task groups about ``per_task`` rows. Repeats are dropped within each split of the input before the rows of
+    a key meet, so one that is sent very often is spread as widely as it was read.
+    """
+    row_count, latest = raw.agg(F.count("*"), F.max(RUN_DATE)).first()
+    tasks = max(1, math.ceil(row_count / per_task))
+    sightings = (
+        raw.select(surrogate_key(*entity.ids).alias("key_value"), RUN_DATE, F.spark_partition_id().alias("split"))
+        .repartition(tasks, "key_value", "split")
+        .distinct()
+        .drop("split")
+        .repartition(tasks, "key_value")
+    )
+    seen = sightings.groupBy("key_value").agg(
         F.min(RUN_DATE).alias("first_seen"),
         F.max(RUN_DATE).alias("last_seen"),
         F.count_distinct(RUN_DATE).alias("dates_seen"),
     )
-    return seen.withColumn("days_stale", F.datediff(latest_run_date(raw), "last_seen")).where("days_stale > 0")
+    return seen.withColumn("days_stale", F.datediff(F.lit(latest).cast("date"), "last_seen")).where("days_stale > 0")
 
 
 def _for_each_entity(audit: Callable[[Entity, DataFrame], DataFrame], spark: SparkSession, data_dir: str) -> DataFrame:
