@@ -33,7 +33,7 @@ def line_figures() -> dict[str, Column]:
 
 def current_lines(history: DataFrame) -> DataFrame:
     """The current box-score line of each player in each game, with ``minutes`` and the counts read."""
-    return latest_per_key(history, LINE_KEY).select(
+    return latest_per_key(history, LINE_KEY, deal_out=True).select(
         "personid",
         "gameid",
         "teamid",
@@ -45,7 +45,7 @@ def current_lines(history: DataFrame) -> DataFrame:
 
 def current_games(history: DataFrame) -> DataFrame:
     """The current row of each game, with its ``game_date``, ``season`` and counts read."""
-    return latest_per_key(history, ["gameid"]).select(
+    return latest_per_key(history, ["gameid"], deal_out=True).select(
         "gameid",
         as_date("gamedate").alias("game_date"),
         season_of(as_date("gamedate")).alias("season"),
@@ -59,7 +59,7 @@ def current_games(history: DataFrame) -> DataFrame:
 
 def current_players(history: DataFrame) -> DataFrame:
     """The current row of each player, staged, with its ``personid``."""
-    return PLAYER.stage(latest_per_key(history, ["personid"]), "personid")
+    return PLAYER.stage(latest_per_key(history, ["personid"], deal_out=True), "personid")
 
 
 class Current:

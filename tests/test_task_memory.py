@@ -12,6 +12,7 @@ from tests.support import day, plan_of, session_with, write_table
 PICKING_NEWEST_LINES = [
     "player_master_table",
     "rekey_player_stats_64",
+    "player_usage_rates",
 ]
 
 
