@@ -37,7 +37,7 @@ class Revision:
 
     def newest(self, wanted: DataFrame) -> DataFrame:
         """The newest rows after the change, at least of the keys that match ``wanted`` in its columns."""
-        return latest_per_key(narrow_to_keys(self.table.read(self.version), wanted), self.key)
+        return latest_per_key(narrow_to_keys(self.table.read(self.version), wanted), self.key, deal_out=True)
 
     def publish(self) -> None:
         self.table.publish(self.version)
@@ -47,7 +47,7 @@ def prepare_log(arriving: DataFrame, log: Table, key: Sequence[str], folder: Wor
     """Append to a log the arriving rows that are the newest of their key so far. No stored row is rewritten."""
     base = log.current()
     if base is None:
-        version = log.prepare(None, add=latest_per_key(arriving, key), origin=origin)
+        version = log.prepare(None, add=latest_per_key(arriving, key, deal_out=True), origin=origin)
         added = log.read(version)
         return Revision(log, key, version, added, added.limit(0))
     changes = materialize(_changes(arriving, log.read(base), key, RECENCY, folder), folder)
@@ -71,7 +71,7 @@ def merge_newest(
         if target.exists():
             newer = _changes(arriving, target.read(), key, recency, folder).drop(PREVIOUS)
         else:
-            newer = latest_per_key(arriving, key, recency)
+            newer = latest_per_key(arriving, key, recency, deal_out=True)
         put_rows(newer, target, key, origin)
 
 
@@ -99,7 +99,7 @@ def _changes(
     arriving: DataFrame, stored: DataFrame, key: Sequence[str], recency: Sequence[str], folder: WorkFolder
 ) -> DataFrame:
     """The :func:`newer_rows` of a batch."""
-    candidates = latest_per_key(bind_by_name(arriving, stored.schema), key, recency)
+    candidates = latest_per_key(bind_by_name(arriving, stored.schema), key, recency, deal_out=True)
     candidates, offered = materialize_with(candidates, folder, bytes=broadcast_bytes(key))
     rivals = narrow_to_keys(stored, candidates.select(*key), offered["bytes"])
-    return newer_rows(latest_per_key(rivals, key, recency), candidates, key, recency)
+    return newer_rows(latest_per_key(rivals, key, recency, deal_out=True), candidates, key, recency)

@@ -13,6 +13,7 @@ PICKING_NEWEST_LINES = [
     "player_master_table",
     "rekey_player_stats_64",
     "player_usage_rates",
+    "stream_upsert_player_stats",
 ]
 
 
