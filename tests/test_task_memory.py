@@ -14,6 +14,7 @@ PICKING_NEWEST_LINES = [
     "rekey_player_stats_64",
     "player_usage_rates",
     "stream_upsert_player_stats",
+    "player_season_totals",
 ]
 
 
