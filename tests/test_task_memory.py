@@ -15,6 +15,7 @@ PICKING_NEWEST_LINES = [
     "player_usage_rates",
     "stream_upsert_player_stats",
     "player_season_totals",
+    "team_season_efficiency",
 ]
 
 
