@@ -32,7 +32,8 @@ def corrected_figures(player_statistics: DataFrame) -> DataFrame:
     # As an array the counts take a quarter of the bytes that their text would in the shuffles.
     minutes, *counts = line_figures().values()
     packed = F.struct(minutes.alias("minutes"), F.array(*counts).alias("counts"))
-    versions = latest_per_key(player_statistics.select(*LINE_KEY, *RECENCY, packed.alias("new")), [*LINE_KEY, RUN_DATE])
+    sent = player_statistics.select(*LINE_KEY, *RECENCY, packed.alias("new"))
+    versions = latest_per_key(sent, [*LINE_KEY, RUN_DATE], deal_out=True)
     by_date = Window.partitionBy(*LINE_KEY).orderBy(RUN_DATE)
     revised = versions.withColumns(
         {"previous_date": F.lag(RUN_DATE).over(by_date), "old": F.lag("new").over(by_date)}
@@ -51,7 +52,7 @@ def corrected_figures(player_statistics: DataFrame) -> DataFrame:
 
 def player_versions(players: DataFrame) -> DataFrame:
     """Each version of each player, valid from the run date that brought it until the next one's."""
-    daily = PLAYER.stage(latest_per_key(players, ["personid", RUN_DATE]))
+    daily = PLAYER.stage(latest_per_key(players, ["personid", RUN_DATE], deal_out=True))
     by_date = Window.partitionBy("player_number").orderBy(RUN_DATE)
     tracked = F.struct(*TRACKED_PLAYER_COLUMNS)
     changed = daily.withColumn("is_repeat", tracked.eqNullSafe(F.lag(tracked).over(by_date)))

@@ -16,6 +16,7 @@ PICKING_NEWEST_LINES = [
     "stream_upsert_player_stats",
     "player_season_totals",
     "team_season_efficiency",
+    "box_score_change_feed",
 ]
 
 
