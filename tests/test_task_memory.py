@@ -17,6 +17,7 @@ PICKING_NEWEST_LINES = [
     "player_season_totals",
     "team_season_efficiency",
     "box_score_change_feed",
+    "player_archetypes",
 ]
 
 
