@@ -18,6 +18,7 @@ PICKING_NEWEST_LINES = [
     "team_season_efficiency",
     "box_score_change_feed",
     "player_archetypes",
+    "position_classifier",
 ]
 
 
