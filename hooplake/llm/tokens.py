@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from hooplake.llm.arrays import pack_bytes, pack_lists, text_slices, unpack_bytes, unpack_lists
 from hooplake.llm.corpus import once_per_worker
@@ -25,6 +26,10 @@ ASCII_WHITE_SPACE = b"\t\n\v\f\r "
 WHITE_SPACE_LEADS = bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3"
 # The split pattern of word-end vocabularies, which matches no white space.
 WORD_END_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+# That pattern makes exactly one piece of such a word, and always starts another at such a mark after a letter.
+LATIN_WORD = r"^[\t\n\v\f\r ]?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
+SENTENCE_MARKS = b".,;:!?"
+IS_ASCII_LETTER = np.array([bytes([value]).isalpha() for value in range(256)])
 
 
 class WordCache:
@@ -95,6 +100,9 @@ class Encoder:
         added_leads = bytes(token["content"].encode()[0] for token in settings["added_tokens"])
         self._is_space = np.isin(np.arange(256), list(ASCII_WHITE_SPACE)) & _splits_at_white_space(settings)
         self._is_plain = ~np.isin(np.arange(256), list(WHITE_SPACE_LEADS + added_leads))
+        self._ends_word = _word_end_ids(settings)
+        added_bytes = "".join(token["content"] for token in settings["added_tokens"]).encode()
+        self._marks = set(SENTENCE_MARKS) - set(added_bytes) if self._ends_word is not None else set()
         self._cache = WordCache(self._encode_words, self._word_starts)
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -108,9 +116,24 @@ class Encoder:
         """A word begins at the last white space before it, unless an added token might begin there."""
         starts = self._is_space[data]
         starts[:-1] &= self._is_plain[data[1:]]
+        # Cut off from its mark, the last word of a sentence is one that the cache knows.
+        for mark in self._marks:
+            before = np.flatnonzero(data[1:] == mark)
+            starts[before + 1] = IS_ASCII_LETTER[data[before]]
         return starts
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """The library has a high cost per text, so words whose ids show where they end go to it as one text."""
+        if self._ends_word is None:
+            return self._encode_each(words)
+        is_latin = pc.match_substring_regex(words, LATIN_WORD).to_numpy(zero_copy_only=False)
+        latin = pack_lists(words.filter(is_latin), np.array([0, is_latin.sum()]))
+        ids = self._encode_each(pc.binary_join(latin, " ")).values
+        together = pack_lists(ids, np.append(0, np.flatnonzero(self._ends_word[ids.to_numpy()]) + 1))
+        encoded = pa.concat_arrays([together, self._encode_each(words.filter(~is_latin))])
+        return encoded.take(np.argsort(np.argsort(~is_latin, kind="stable")))
+
+    def _encode_each(self, words: pa.Array) -> pa.ListArray:
         encoded = self._tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)
         return pa.array([word.ids for word in encoded], ID_LISTS)
 
@@ -135,6 +158,22 @@ def _splits_at_white_space(settings: dict) -> bool:
     return False
 
 
+def _word_end_ids(settings: dict) -> np.ndarray | None:
+    """Which ids end a word, if the vocabulary ends every piece of :data:`WORD_END_PATTERN` with one such id."""
+    model = settings["model"]
+    suffix = model.get("end_of_word_suffix")
+    if suffix != "</w>" or model.get("continuing_subword_prefix") or model.get("ignore_merges"):
+        return None
+    match settings["pre_tokenizer"]:
+        case {"pretokenizers": [{"type": "Split"}, {"add_prefix_space": False, "use_regex": False}]}:
+            knows_all_bytes = all(byte + suffix in model["vocab"] for byte in ByteLevel.alphabet())
+            adds_words = any(token["content"].isalpha() or token["single_word"] for token in settings["added_tokens"])
+            if _splits_at_white_space(settings) and knows_all_bytes and not adds_words:
+                endings = [number for token, number in model["vocab"].items() if token.endswith(suffix)]
+                return np.isin(np.arange(max(model["vocab"].values()) + 1), endings)
+    return None
+
+
 def shared_encoder(spark: SparkSession, tokenizer: str | Path) -> Callable[[], Encoder]:
     """A function by which tasks get the :class:`Encoder` of a ``tokenizers`` JSON file."""
     return once_per_worker(spark, tokenizer, Encoder)

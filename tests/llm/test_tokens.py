@@ -2,7 +2,8 @@
 
 import json
 import random
-from itertools import pairwise
+from itertools import pairwise, product
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
@@ -58,3 +59,21 @@ def test_a_vocabulary_needs_a_folder(monkeypatch):
     monkeypatch.delenv("TOKENIZER_DIR")
     with pytest.raises(Refusal, match="TOKENIZER_DIR"):
         tokenizer_file("any.json")
+
+
+def test_new_words_go_to_the_library_together_and_once_whatever_mark_follows(monkeypatch):
+    words = ["".join(letters) for letters in product("abéRS", repeat=4)]
+    texts = [" " + f"x{mark} ".join(words) + "x" for mark in ("", ".", ",", "?!")]
+    encoder = Encoder(tokenizer_file("word_bpe_49k.json").read_bytes())
+    monkeypatch.setattr(encoder, "_tokenizer", library := Mock(wraps=encoder._tokenizer))
+    assert encoded(encoder, texts) == library_ids("word_bpe_49k.json", texts)
+    asked = [text for call in library.encode_batch_fast.call_args_list for text in call.args[0]]
+    assert len(asked) < 10 and "".join(asked).count("x") == len(words)
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_marks_and_latin_letters_give_the_ids_of_the_library_in_any_company(name):
+    draw, fragments = random.Random(2), [*FRAGMENTS, *".,;:!?" * 2, *"AZaz×÷ÿÀ", "'ll", "'RE"]
+    texts = ["".join(draw.choices(fragments, k=draw.randrange(12))) for _ in range(20_000)]
+    texts += [f"{letter} a{letter}. {letter}z,{letter}" for letter in map(chr, range(0x250))]
+    assert encoded(Encoder(tokenizer_file(name).read_bytes()), texts) == library_ids(name, texts)
