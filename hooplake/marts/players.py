@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from hooplake.functions.casts import if_positive
 from hooplake.functions.dates import age_on
 from hooplake.functions.nulls import or_zero, total
+from hooplake.operators.groups import group_scattered
 from hooplake.operators.joins import lookup
 from hooplake.plans.current import REGULAR_SEASON, Current, appearances, dated_appearances
 
@@ -34,8 +35,7 @@ def _accuracy(shots: str) -> Column:
 def season_totals(lines: DataFrame, games: DataFrame) -> DataFrame:
     """Each player's summed appearances per season, with shooting accuracy."""
     return (
-        dated_appearances(lines, games)
-        .groupBy("personid", "season")
+        group_scattered(dated_appearances(lines, games), "personid", "season")
         .agg(
             F.count("*").alias("games_played"),
             F.count_if("is_win").alias("wins"),
@@ -75,10 +75,9 @@ def careers(players: DataFrame, lines: DataFrame, games: DataFrame) -> DataFrame
 
 def scoring_leaders(lines: DataFrame, games: DataFrame, players: DataFrame) -> DataFrame:
     """The ten best places in points per game of each regular season; all who tie for one stay."""
+    scored = dated_appearances(lines, games).where((F.col("gametype") == REGULAR_SEASON) & F.col("points").isNotNull())
     qualified = (
-        dated_appearances(lines, games)
-        .where((F.col("gametype") == REGULAR_SEASON) & F.col("points").isNotNull())
-        .groupBy("season", "personid")
+        group_scattered(scored, "season", "personid")
         .agg(F.count("*").alias("games_played"), F.avg("points").alias("points_per_game"))
         .where(F.col("games_played") >= QUALIFYING_GAMES)
     )

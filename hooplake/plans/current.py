@@ -123,7 +123,8 @@ def appearances(lines: DataFrame) -> DataFrame:
 def dated_appearances(lines: DataFrame, games: DataFrame) -> DataFrame:
     """The appearances whose current game has a date, with that date, the season and the game type."""
     calendar = games.where(F.col("game_date").isNotNull()).select("gameid", "game_date", "season", "gametype")
-    return lookup(appearances(lines), calendar, "gameid", "inner")
+    # Judging by its compressed files, Spark would broadcast a calendar of millions of games to every task.
+    return lookup(appearances(lines), calendar.hint("shuffle_hash"), "gameid", "inner")
 
 
 def results(games: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from hooplake.operators import joins
+from hooplake.operators.groups import group_scattered
 from hooplake.operators.joins import lookup, pinned
 from hooplake.operators.latest import latest_per_key
 from hooplake.operators.neighbors import nearest_neighbors
@@ -104,6 +105,23 @@ def test_rows_that_are_dealt_out_give_the_same_newest_and_split_a_hot_key(at_sca
     assert figures["most_rows_fetched"] < 6_000
 
 
+def test_scattered_rows_give_the_groups_of_a_plain_aggregate_and_split_a_hot_one(at_scale):
+    rows = crowded(at_scale, 40_000).withColumn("padding", F.md5(F.col("id").cast("string")))
+    sums = [F.count("*"), F.sum("value"), F.max("padding")]
+    with task_figures(at_scale) as figures:
+        found = group_scattered(rows, "key").agg(*sums).collect()
+    assert_same_rows(found, rows.groupBy("key").agg(*sums))
+    assert figures["most_rows_fetched"] < 6_000
+
+
+def test_a_scattered_group_is_held_by_one_task_only(spark):
+    rows = spark.range(8_000, numPartitions=8).selectExpr("id % 1000 AS key", "id % 2 AS side")
+    sizes = group_scattered(rows, "key", "side").count()
+    with task_figures(spark) as figures:
+        assert_same_rows(sizes, [(key, key % 2, 8) for key in range(1_000)])
+    assert figures["shuffled_rows"] == 8_000 + 1_000
+
+
 @pytest.mark.parametrize("key", [["key"], []], ids=["per key", "overall"])
 @pytest.mark.parametrize("count", [30, 600], ids=["blocks shorter than the span", "long blocks"])
 def test_running_sums_equal_a_plain_window(at_scale, key, count):

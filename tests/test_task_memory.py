@@ -20,6 +20,10 @@ PICKING_NEWEST_LINES = [
     "player_archetypes",
     "position_classifier",
 ]
+SUMMING_CURRENT_LINES = [
+    "player_season_totals",
+    "season_scoring_leaders",
+]
 
 
 @pytest.fixture
@@ -51,6 +55,19 @@ def test_no_task_sorts_a_whole_split_to_pick_the_newest_rows(plans_of_job, name)
     assert sources and all("REBALANCE" in source for source in sources), sources
 
 
+@pytest.mark.parametrize("name", SUMMING_CURRENT_LINES)
+def test_the_lines_of_a_group_meet_before_a_task_sums_them(plans_of_job, name):
+    first_source = r"(?=HashAggregate[^\n]*partial_.*?- ((?:Exchange|FileScan|Scan|Window) [^\n]*))"
+    sources = [source for plan in plans_of_job(name) for source in re.findall(first_source, plan, re.S)]
+    assert any("REBALANCE" in source for source in sources), sources
+    assert not any("row_number" in source for source in sources), sources
+
+
+def test_the_calendar_of_all_games_is_not_broadcast(plans_of_job):
+    (plan,) = plans_of_job("player_season_totals")
+    assert "Join" in plan and "BroadcastExchange" not in plan
+
+
 def test_the_form_of_every_team_and_day_is_not_broadcast(plans_of_job):
     joining = [plan for plan in plans_of_job("home_win_model") if "Join" in plan]
     assert joining and not any("BroadcastExchange" in plan for plan in joining)
