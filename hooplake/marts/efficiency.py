@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hooplake.functions.nulls import total
+from hooplake.operators.groups import group_scattered
 from hooplake.plans.current import Current, by_side, results
 
 # The share of free throws that end a possession, in the usual box-score estimate.
@@ -30,7 +31,7 @@ def efficiency(lines: DataFrame, games: DataFrame) -> DataFrame:
     teams' estimates: shots and turnovers, plus a share of free throws, less offensive rebounds.
     """
     boxes = (
-        lines.groupBy("gameid", "teamid")
+        group_scattered(lines, "gameid", "teamid")
         .agg(*[total(name).alias(name) for name in SUMMED_COUNTS])
     )
     shots, made, threes_made, free_throws, offensive, defensive, turnovers = map(F.col, SUMMED_COUNTS)
