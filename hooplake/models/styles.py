@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hooplake.marts.players import QUALIFYING_GAMES, per_36
+from hooplake.operators.groups import group_scattered
 from hooplake.operators.neighbors import nearest_neighbors
 from hooplake.plans.current import Current, appearances
 from hooplake.sources.scratch import materialize_with
@@ -26,8 +27,7 @@ CLUSTERING_SEED = 7
 def style_profiles(lines: DataFrame) -> DataFrame:
     """Each player with ten appearances, and a ``vector`` of standardized rates per 36 minutes."""
     rates, figures = materialize_with(
-        appearances(lines)
-        .groupBy("personid")
+        group_scattered(appearances(lines), "personid")
         .agg(F.count("*").alias("games_played"), *[per_36(name).alias(name) for name in STYLE_COUNTS])
         .where(F.col("games_played") >= QUALIFYING_GAMES),
         **{f"mean_{name}": F.avg(name) for name in STYLE_COUNTS},
