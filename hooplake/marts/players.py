@@ -53,9 +53,9 @@ def careers(players: DataFrame, lines: DataFrame, games: DataFrame) -> DataFrame
     """A career line for each current player, including those who never played."""
     categories = [*map(or_zero, ("points", "assists", "blocks", "steals")), _rebounds()]
     doubles = sum((count >= DOUBLE_FIGURES).cast("int") for count in categories)
+    calendar = games.select("gameid", "game_date").hint("shuffle_hash")
     totals = (
-        lookup(appearances(lines), games.select("gameid", "game_date"), "gameid")
-        .groupBy("personid")
+        group_scattered(lookup(appearances(lines), calendar, "gameid"), "personid")
         .agg(
             F.count("*").alias("games_played"),
             F.sum("points").alias("points"),
@@ -92,12 +92,11 @@ def scoring_leaders(lines: DataFrame, games: DataFrame, players: DataFrame) -> D
 def positions_by_country(players: DataFrame, lines: DataFrame) -> DataFrame:
     """Body size and output per 36 minutes for each list of positions and home country."""
     output = (
-        appearances(lines)
-        .groupBy("personid")
+        group_scattered(appearances(lines), "personid")
         .agg(*[F.sum(name).alias(name) for name in ("minutes", "points", "assists")])
     )
     return (
-        players.join(output, "personid", "left")
+        lookup(players, output.hint("shuffle_hash"), "personid")
         .groupBy("playing_positions", "home_country")
         .agg(
             F.count("*").alias("player_count"),

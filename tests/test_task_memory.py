@@ -25,6 +25,9 @@ SUMMING_CURRENT_LINES = [
     "season_scoring_leaders",
     "team_season_efficiency",
     "player_archetypes",
+    "position_classifier",
+    "player_career_summary",
+    "position_profile",
 ]
 
 
