@@ -1,6 +1,8 @@
 """Choosing the newest of the rows that share a key."""
 
 from collections.abc import Sequence
+from math import ceil
+from statistics import median
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,10 +12,18 @@ from hooplake.functions.dates import RUN_DATE
 # A row is newer if its run date is later or, on the same date, if it landed later.
 RECENCY = (RUN_DATE, "row_id")
 PREVIOUS = "previous"
+# The lots in which a table of any size is counted, and about how many of its rows a task then sorts.
+COUNTED_LOTS = 4096
+ROWS_PER_SORT = 250_000
 
 
 def latest_per_key(
-    rows: DataFrame, key: Sequence[str], recency: Sequence[str] = RECENCY, *, deal_out: bool = False
+    rows: DataFrame,
+    key: Sequence[str],
+    recency: Sequence[str] = RECENCY,
+    *,
+    deal_out: bool = False,
+    count_first: bool = False,
 ) -> DataFrame:
     """The newest row of each key. Rows with a null in the key are left out.
 
@@ -23,15 +33,39 @@ def latest_per_key(
     To do so a task sorts all its rows, and a split of a compressed file unpacks to gigabytes. Rows that may be
     a whole table therefore need ``deal_out``, which first shuffles them into partitions of the advisory size.
     Those go by a hash of the key: its rows mostly meet there already, yet Spark is free to split a hot one.
+
+    A second shuffle then gathers each key. With ``count_first`` only hot keys need both, at the price of a pass
+    over the key columns, made at once, to find them. That pays for rows that come straight from files.
     """
     newest_first = Window.partitionBy(*key).orderBy(*[F.desc(name) for name in recency])
     for name in key:
         rows = rows.where(F.col(name).isNotNull())
+    if deal_out and count_first:
+        return _latest_of_counted(rows, key, recency)
     if deal_out:
         rows = rows.withColumn("_lot", F.hash(*key)).hint("rebalance", "_lot").drop("_lot")
     return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
 
 
+def _latest_of_counted(rows: DataFrame, key: Sequence[str], recency: Sequence[str]) -> DataFrame:
+    """Gather the rows in one shuffle, sized by their number. Lots that would overload a task are dealt out instead.
+
+    Rows go by the first column of the key alone. Those that lie side by side in a file, like the lines of a
+    game, then stay so in the shuffle and compress better.
+    """
+    lot = F.pmod(F.xxhash64(key[0]), F.lit(COUNTED_LOTS))
+    counted = dict(rows.groupBy(lot).count().collect())
+    sizes = [counted.get(number, 0) for number in range(COUNTED_LOTS)]
+    partitions = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), ceil(sum(sizes) / ROWS_PER_SORT))
+    # A lot is hot if it exceeds the usual one by as much as a whole task's share.
+    limit = median(sizes) + sum(sizes) / partitions
+    hot_lots = [number for number, size in enumerate(sizes) if size > limit]
+    if not hot_lots:
+        return latest_per_key(rows.repartition(partitions, key[0]), key, recency)
+    gathered = latest_per_key(rows.where(~lot.isin(hot_lots)).repartition(partitions, key[0]), key, recency)
+    return gathered.unionByName(latest_per_key(rows.where(lot.isin(hot_lots)), key, recency, deal_out=True))
+
+
 def newer_rows(
     stored: DataFrame, candidates: DataFrame, key: Sequence[str], recency: Sequence[str] = RECENCY
 ) -> DataFrame:

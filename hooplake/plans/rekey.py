@@ -26,7 +26,7 @@ def rekey_lines(raw: DataFrame, target: Table, key_map: Table) -> None:
 
     Rows that lack an id cannot be given a key of their own and go to quarantine.
     """
-    lines = GAME_STAT.stage(latest_per_key(raw, LINE_KEY, deal_out=True), *GAME_STAT.ids)
+    lines = GAME_STAT.stage(latest_per_key(raw, LINE_KEY, deal_out=True, count_first=True), *GAME_STAT.ids)
     rekeyed = lines.withColumns({"id": wide_key(*GAME_STAT.ids), "old_id": F.col("id")})
     keyless = raw.where(F.col("personid").isNull() | F.col("gameid").isNull())
     days, contents = run_dates(raw), {target: rekeyed, quarantine_of(target): keyless}

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from hooplake.operators import joins
+from hooplake.operators import joins, latest
 from hooplake.operators.groups import group_scattered
 from hooplake.operators.joins import lookup, pinned
 from hooplake.operators.latest import latest_per_key
@@ -105,6 +105,36 @@ def test_rows_that_are_dealt_out_give_the_same_newest_and_split_a_hot_key(at_sca
     assert figures["most_rows_fetched"] < 6_000
 
 
+@pytest.mark.parametrize("count", [12_000, 36_000])
+def test_counted_rows_are_shuffled_once_into_partitions_that_do_not_grow(spark, monkeypatch, count):
+    monkeypatch.setattr(latest, "ROWS_PER_SORT", 1_000)
+    rows = spark.range(count, numPartitions=4).selectExpr("id", "id DIV 10 AS key", "id % 2 AS side")
+    newest = latest_per_key(rows, ["key", "side"], ["id"], deal_out=True, count_first=True)
+    with task_figures(spark) as figures:
+        assert_same_rows(newest, [(n, n // 10, n % 2) for n in range(count) if n % 10 >= 8])
+    assert figures["shuffled_rows"] == count
+    assert figures["most_rows_fetched"] < 1_500
+    assert "Sort" not in plan_of(newest).partition("Exchange")[2]
+
+
+@pytest.mark.parametrize("key", [["key"], ["key", "value"], ["key", "id"]], ids=str)
+def test_counted_rows_give_the_same_newest_and_split_a_hot_key(at_scale, key):
+    rows = crowded(at_scale, 40_000).withColumn("padding", F.md5(F.col("id").cast("string")))
+    with task_figures(at_scale) as figures:
+        newest = latest_per_key(rows, key, ["id"], deal_out=True, count_first=True).collect()
+    assert_same_rows(newest, latest_per_key(rows, key, ["id"]))
+    assert figures["most_rows_fetched"] < 6_000
+
+
+@pytest.mark.parametrize("kept", ["true", "false", "key IS NULL"])
+def test_counting_first_treats_null_empty_and_repeated_keys_alike(spark, kept):
+    keys = [(None, "a"), ("a", None), ("", ""), ("", ""), ("1", "a"), (" 1", "a"), ("1", "a"), ("1", "b")]
+    odd = [(number, *key) for number, key in enumerate(keys)] + [(None, "1", "b"), (None, "2", "b")]
+    rows = literal_rows(spark, odd * 2, "id int, key string, side string").where(kept)
+    newest = latest_per_key(rows, ["key", "side"], ["id"], deal_out=True, count_first=True)
+    assert_same_rows(newest, latest_per_key(rows, ["key", "side"], ["id"]))
+
+
 def test_scattered_rows_give_the_groups_of_a_plain_aggregate_and_split_a_hot_one(at_scale):
     rows = crowded(at_scale, 40_000).withColumn("padding", F.md5(F.col("id").cast("string")))
     sums = [F.count("*"), F.sum("value"), F.max("padding")]
