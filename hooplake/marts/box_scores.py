box_score_wide: shuffle the lines by game once

Symptom: Building the wide table shuffled 660 MB for 103 MB of input and took 6.8 times the input in disk.
Evidence: The lines went through three shuffles to reach their games: dealt out (244 MB), gathered by key (154 MB) and partitioned for the join (60 MB).
Fix: The job sets spark.hooplake.countKeysFirst for itself, so current rows are picked in one shuffle, and joins the games to the lines where they lie. A hot game is still dealt out and split.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1113 -> 978 s, shuffle 6.19 -> 3.82 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 1.17 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 839 -> 839 MB; at 6 GB of input CPU 4479 -> 4339 s, shuffle 41.57 -> 25.15 GB, spill 0.00 -> 0.00 GB, read 6.30 -> 7.34 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 605 -> 705 MB; with hot keys, at 1 GB of input CPU 1066 -> 1075 s, shuffle 6.15 -> 3.81 GB, spill 0.01 -> 0.00 GB, read 0.98 -> 1.15 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 873 -> 873 MB.

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from hooplake.marts.teams import latest_team_names
 from hooplake.operators.joins import lookup
+from hooplake.operators.latest import COUNT_FIRST_SETTING
 from hooplake.plans.current import Current
 from hooplake.plans.layers import MART
+from hooplake.session import with_settings
 from hooplake.sources.history import read_table
 from hooplake.sources.warehouse import Warehouse
 
@@ -15,13 +17,14 @@ def wide_lines(lines: DataFrame, games: DataFrame, players: DataFrame, teams: Da
     """Each current line with its game, both teams and its player; what is missing is null.
 
     Team names are put on the games first, so that the many lines go through two joins, not four.
+    Lines that are already partitioned by game are not shuffled for the first.
     """
     named = games.selectExpr("gameid", "season", "game_date", "gametype AS game_type", "hometeamid", "awayteamid")
     for side in ("home", "away"):
         names = teams.selectExpr(f"team_number AS {side}teamid", f"team_name AS {side}_team_name")
         named = lookup(named, names, f"{side}teamid").drop(f"{side}teamid")
     people = players.select("personid", "full_name", "home_country", "playing_positions")
-    return lookup(lookup(lines, named, "gameid"), people, "personid").select(
+    return lookup(lookup(lines, named, "gameid", in_place=True), people, "personid").select(
         "personid",
         *named.columns,
         *people.drop("personid").columns,
@@ -37,7 +40,8 @@ def box_score_wide(spark: SparkSession, data_dir: str, warehouse: str | None = N
 
     It has exactly one row per current line, so analysts can sum it without fear of doubles.
     """
-    current = Current(spark, data_dir)
+    # Counted first, the lines are picked in one shuffle by game, which serves the join to the games as well.
+    current = Current(with_settings(spark, {COUNT_FIRST_SETTING: "true"}), data_dir)
     teams = latest_team_names(read_table(spark, data_dir, "team_statistics"), current.games)
     target = Warehouse(spark, warehouse).table(f"{MART}.box_score")
     target.replace(wide_lines(current.lines, current.games, current.players, teams), partition_by="season")

@@ -26,6 +26,7 @@ def lookup(
     how: str = "left",
     match_nulls: bool = False,
     measured_bytes: int | None = None,
+    in_place: bool = False,
 ) -> DataFrame:
     """Join many ``rows`` per key to ``details``, which has one row per key, or a few.
 
@@ -36,6 +37,9 @@ def lookup(
        a join with shuffles of its own, which a plain join to a side that was just grouped by the
        key does not have. Null-safe equality partitions on derived values, so it always has them.
     3. The key is salted, at the price of a pass to find it.
+
+    ``in_place`` is for rows that are partitioned by the key only if no key is hot. The second way then
+    uses plain equality, which leaves such rows where they lie and shuffles any others.
     """
     keys, spark = [on] if isinstance(on, str) else list(on), rows.sparkSession
     if not match_nulls:
@@ -44,6 +48,8 @@ def lookup(
         if _fits(spark, measured_bytes):
             return null_safe_join(rows, F.broadcast(details), keys, how)
         details = details.hint("merge")
+    if in_place and not match_nulls and splits_skewed_joins(spark):
+        return rows.join(details, keys, how)
     join = null_safe_join if splits_skewed_joins(spark) else _salted_join
     return join(rows, details, keys, how)
 

@@ -15,6 +15,7 @@ PREVIOUS = "previous"
 # The lots in which a table of any size is counted, and about how many of its rows a task then sorts.
 COUNTED_LOTS = 4096
 ROWS_PER_SORT = 250_000
+COUNT_FIRST_SETTING = "spark.hooplake.countKeysFirst"
 
 
 def latest_per_key(
@@ -23,7 +24,7 @@ def latest_per_key(
     recency: Sequence[str] = RECENCY,
     *,
     deal_out: bool = False,
-    count_first: bool = False,
+    count_first: bool | None = None,
 ) -> DataFrame:
     """The newest row of each key. Rows with a null in the key are left out.
 
@@ -36,10 +37,13 @@ def latest_per_key(
 
     A second shuffle then gathers each key. With ``count_first`` only hot keys need both, at the price of a pass
     over the key columns, made at once, to find them. That pays for rows that come straight from files.
+    Unless it is given, the session's :data:`COUNT_FIRST_SETTING` decides.
     """
     newest_first = Window.partitionBy(*key).orderBy(*[F.desc(name) for name in recency])
     for name in key:
         rows = rows.where(F.col(name).isNotNull())
+    if deal_out and count_first is None:
+        count_first = rows.sparkSession.conf.get(COUNT_FIRST_SETTING, "false").lower() == "true"
     if deal_out and count_first:
         return _latest_of_counted(rows, key, recency)
     if deal_out:
@@ -63,7 +67,8 @@ def _latest_of_counted(rows: DataFrame, key: Sequence[str], recency: Sequence[st
     if not hot_lots:
         return latest_per_key(rows.repartition(partitions, key[0]), key, recency)
     gathered = latest_per_key(rows.where(~lot.isin(hot_lots)).repartition(partitions, key[0]), key, recency)
-    return gathered.unionByName(latest_per_key(rows.where(lot.isin(hot_lots)), key, recency, deal_out=True))
+    dealt = latest_per_key(rows.where(lot.isin(hot_lots)), key, recency, deal_out=True, count_first=False)
+    return gathered.unionByName(dealt)
 
 
 def newer_rows(

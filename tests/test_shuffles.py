@@ -7,10 +7,13 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from hooplake.jobs import all_jobs
-from tests.support import day, plan_of, session_with, write_table
+from hooplake.marts.box_scores import box_score_wide
+from hooplake.operators.latest import COUNT_FIRST_SETTING
+from hooplake.session import with_settings
+from tests.support import assert_same_rows, day, expected_rows, plan_of, session_with, task_figures, write_table
 
 
-@pytest.mark.parametrize("name", ["rekey_player_stats_64"])
+@pytest.mark.parametrize("name", ["rekey_player_stats_64", "box_score_wide"])
 def test_without_hot_keys_the_newest_rows_are_picked_in_one_shuffle(spark, tmp_path, name):
     rows = [{"personid": str(n), "gameid": str(n // 2), "dwh_date": day(sent)} for sent in (1, 2) for n in range(200)]
     for table in ("player_statistics", "games", "players", "team_statistics"):
@@ -27,3 +30,41 @@ def test_without_hot_keys_the_newest_rows_are_picked_in_one_shuffle(spark, tmp_p
     picks = [pick for plan in plans for pick in re.findall(r"Window \[row_number.*?FileScan", plan, re.S)]
     assert picks and all(pick.count("Exchange") == 1 for pick in picks), picks
     assert not any("Sort" in pick.partition("Exchange")[2] for pick in picks), picks
+
+
+def write_league(folder, lines: list[dict]) -> str:
+    """A data folder with the lines, sent on each of eight days, and a few games, players and teams."""
+    for sent in range(1, 9):
+        rows = [{**line, "points": str(sent), "dwh_date": day(sent)} for line in lines]
+        write_table(folder / f"player_statistics.parquet/{sent}.parquet", "player_statistics", rows)
+    ids = ["0", "0", "1", " 1", "", None]
+    games = [{"gameid": name, "gamedate": "2025-01-01", "hometeamid": name, "awayteamid": "1"} for name in ids]
+    players = [{"personid": name, "firstname": f"a{name}", "lastname": "b"} for name in ids]
+    teams = [{"teamid": name, "gameid": name, "teamname": f"c{name}"} for name in ids]
+    for table, rows in {"games": games, "players": players, "team_statistics": teams}.items():
+        write_table(folder / f"{table}.parquet", table, rows)
+    return str(folder)
+
+
+def test_current_lines_are_shuffled_only_to_meet_their_players(at_scale, tmp_path):
+    odd = [{"personid": person, "gameid": game} for person in (None, "", " 1") for game in (None, "", " 1")]
+    lines = [{"personid": str(n % 10), "gameid": str(n // 10)} for n in range(3_000)]
+    data_dir = write_league(tmp_path, lines + odd * 2)
+    with task_figures(at_scale) as figures:
+        wide = box_score_wide(at_scale, data_dir)
+    assert_same_rows(wide, expected_rows(data_dir, "box_score_wide"))
+    # Eight deliveries and the current lines once, and less than as many again for the counts and the small tables.
+    assert figures["shuffled_rows"] < (8 + 1 + 1) * len(lines)
+    assert at_scale.conf.get(COUNT_FIRST_SETTING, None) is None
+
+
+@pytest.mark.parametrize("hot", ["gameid", "personid"])
+def test_the_wide_table_splits_a_hot_game_or_player(at_scale, tmp_path, hot):
+    session = with_settings(at_scale, {"spark.sql.shuffle.partitions": "32"})
+    lines = [{"personid": str(n), "gameid": str(n), **({hot: "0"} if n % 2 else {})} for n in range(6_000)]
+    data_dir = write_league(tmp_path, lines)
+    with task_figures(session) as figures:
+        wide = box_score_wide(session, data_dir)
+    assert_same_rows(wide, expected_rows(data_dir, "box_score_wide"))
+    # A task's even share of the eight deliveries is a quarter of the lines, and the hot key has half of them.
+    assert figures["most_rows_fetched"] < len(lines) / 3
