@@ -34,6 +34,7 @@ from hooplake.sources.scratch import materialize, observed
 
 # Each delivery of a merge adds a count to every shuffled key, and takes one bit of an integer.
 MOST_DELIVERIES = 31
+SET_ASIDE = "_set_aside"
 
 
 @dataclass(frozen=True)
@@ -51,13 +52,15 @@ class MergePlan:
     """A merge, ready to be written.
 
     The merged table is the stored one without its ``rewritten_dates`` partitions, plus ``rows``.
-    ``ambiguous_rows`` is None if there are none.
+    ``ambiguous_rows`` is None if there are none. ``all_rows`` has both from one pass over the staged
+    rows, with the column :data:`SET_ASIDE` true for the ambiguous ones.
     """
 
     counts: MergeCounts
     rewritten_dates: list[date]
     rows: DataFrame
     ambiguous_rows: DataFrame | None
+    all_rows: DataFrame
 
 
 def plan_merge(
@@ -94,18 +97,28 @@ def plan_merge(
         keys = fates.where(which).select(F.col("_key").alias(key), *columns)
         return lookup(rows, keys, key, how, measured_bytes=size)
 
-    rows, ambiguous_rows = staged, None
+    is_set_aside, never = F.expr("bit_get(_ambiguous, _delivery) <=> 1"), F.lit(False)
+    rows, ambiguous_rows, all_rows = staged, None, staged.withColumn(SET_ASIDE, never)
     if irregular_bytes:
-        marked = join_fates(numbered, "left", irregular, irregular_bytes, "_kept", "_copies")
-        kept = marked.where("_copies IS NULL OR _delivery = _kept").drop("_delivery", "_kept")
-        rows = repeat_rows(kept.fillna({"_copies": 1}), "_copies", most_copies)
+        marked = join_fates(numbered, "left", irregular, irregular_bytes, "_kept", "_copies", "_ambiguous")
+        rows = _rows_to_write(marked, never, most_copies).drop(SET_ASIDE)
+        all_rows = _rows_to_write(marked, is_set_aside, most_copies)
     if replaced_bytes:
         touched = stored.where(F.col(RUN_DATE).isin(rewritten_dates))
-        rows = join_fates(touched, "left_anti", replaced, replaced_bytes).unionByName(rows)
+        staying = join_fates(touched, "left_anti", replaced, replaced_bytes)
+        rows, all_rows = staying.unionByName(rows), staying.withColumn(SET_ASIDE, never).unionByName(all_rows)
     if ambiguous_bytes:
         marked = join_fates(numbered, "inner", ambiguous, ambiguous_bytes, "_ambiguous")
-        ambiguous_rows = marked.where("bit_get(_ambiguous, _delivery) = 1").drop("_delivery", "_ambiguous")
-    return MergePlan(MergeCounts(**figures), rewritten_dates, rows, ambiguous_rows)
+        ambiguous_rows = marked.where(is_set_aside).drop("_delivery", "_ambiguous")
+    return MergePlan(MergeCounts(**figures), rewritten_dates, rows, ambiguous_rows, all_rows)
+
+
+def _rows_to_write(marked: DataFrame, set_aside: Column, most_copies: int) -> DataFrame:
+    """The staged rows that enter the table, as often as they do, and once each those to ``set_aside``."""
+    wanted = marked.where(F.expr("_copies IS NULL OR _delivery = _kept") | set_aside)
+    copies = F.when(set_aside | F.isnull("_copies"), 1).otherwise(F.col("_copies"))
+    counted = wanted.withColumns({SET_ASIDE: set_aside, "_copies": copies}).drop("_delivery", "_kept", "_ambiguous")
+    return repeat_rows(counted, "_copies", most_copies)
 
 
 def _settle_keys(stored: DataFrame, numbered: DataFrame, key: str, deliveries: int) -> DataFrame:

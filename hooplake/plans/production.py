@@ -11,12 +11,12 @@ from pyspark.sql.types import StructType
 
 from hooplake.errors import BadDefinition, MissingColumns, Refusal
 from hooplake.functions.dates import RUN_DATE, parse_run_date
-from hooplake.operators.merge import MergeCounts, plan_merge
+from hooplake.operators.merge import SET_ASIDE, MergeCounts, plan_merge
 from hooplake.operators.shapes import bind_by_name
 from hooplake.plans.layers import QUARANTINE
-from hooplake.session import run_together
+from hooplake.session import run_together, writes_unsorted
 from hooplake.sources.scratch import observed, work_folder
-from hooplake.sources.warehouse import Table, Version
+from hooplake.sources.warehouse import Table, Version, Written
 
 
 @dataclass(frozen=True)
@@ -89,9 +89,14 @@ def merge_run_dates(
         plan = plan_merge(target.read(base) if base else None, staged, key, folder, days)
         if strict and plan.counts.ambiguous_keys:
             raise AmbiguousMerge(MergeReport(str(target), days, "refused", plan.counts))
+        rows, ambiguous_rows = plan.rows, plan.ambiguous_rows
+        # One write serves both tables, unless tasks would have to sort every row with the name of its folder.
+        if ambiguous_rows is not None and writes_unsorted(plan.all_rows.sparkSession):
+            written_dates = {*days, *plan.rewritten_dates}
+            rows, ambiguous_rows = target.write_split(plan.all_rows, SET_ASIDE, quarantine_of(target), written_dates)
         writes = [
-            partial(target.prepare, base, add=plan.rows, drop=plan.rewritten_dates, run_dates=days, origin=origin),
-            partial(_prepare_quarantine, target, base.number + 1 if base else 1, days, plan.ambiguous_rows),
+            partial(target.prepare, base, add=rows, drop=plan.rewritten_dates, run_dates=days, origin=origin),
+            partial(_prepare_quarantine, target, base.number + 1 if base else 1, days, ambiguous_rows),
         ]
         merged, set_aside = run_together(target.spark, writes)
     if set_aside:
@@ -146,7 +151,9 @@ def fit_to_table(staged: DataFrame, key: str, schema: StructType) -> DataFrame:
     return bind_by_name(staged, schema)
 
 
-def _prepare_quarantine(target: Table, merged_as: int, days: Sequence[date], rows: DataFrame | None) -> Version | None:
+def _prepare_quarantine(
+    target: Table, merged_as: int, days: Sequence[date], rows: DataFrame | Written | None
+) -> Version | None:
     """Make these the only quarantined rows of the days, so that a repeated run doubles nothing."""
     quarantine = quarantine_of(target)
     base = quarantine.current()

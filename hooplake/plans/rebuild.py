@@ -15,7 +15,7 @@ from hooplake.plans.entities import ENTITIES, GAME, GAME_STAT, PLAYER, TEAM, Ent
 from hooplake.plans.layers import PROD
 from hooplake.plans.newest import merge_newest
 from hooplake.plans.production import AmbiguousMerge, MergeReport, merge_run_date, merge_run_dates, undo_last_run
-from hooplake.session import run_together
+from hooplake.session import UNSORTED_WRITES, run_together, with_settings
 from hooplake.sources.history import run_dates
 from hooplake.sources.scratch import materialize
 from hooplake.sources.warehouse import Table, Warehouse
@@ -106,7 +106,7 @@ def prod_upsert_player_stats(spark: SparkSession, data_dir: str, warehouse: str
     The key is the hash of player and game together, and all lines that lack either share one. Returns the
     table.
     """
-    return _upserted(GAME_STAT, spark, data_dir, warehouse)
+    return _upserted(GAME_STAT, with_settings(spark, UNSORTED_WRITES), data_dir, warehouse)
 
 
 def prod_upsert_players(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:

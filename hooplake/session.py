@@ -46,6 +46,11 @@ def with_lenient_casts(spark: SparkSession) -> SparkSession:
     return with_settings(spark, {"spark.sql.ansi.enabled": "false"})
 
 
+def writes_unsorted(spark: SparkSession) -> bool:
+    """Whether a task keeps at least as many files open as :data:`UNSORTED_WRITES` lets it."""
+    return all(int(spark.conf.get(name)) >= int(value) for name, value in UNSORTED_WRITES.items())
+
+
 def splits_skewed_joins(spark: SparkSession) -> bool:
     """Whether adaptive execution would notice an oversized partition of a join, and split it."""
     setting = spark.conf.get

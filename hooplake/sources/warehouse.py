@@ -73,6 +73,14 @@ class Version:
         return [folder for folder in self.folders if folder.endswith(endings)]
 
 
+@dataclasses.dataclass(frozen=True)
+class Written:
+    """Rows that lie in folders of a table which no version lists yet."""
+
+    schema: StructType
+    folders: list[str]
+
+
 class Warehouse:
     """Namespaces of tables under one root folder. Without a root it lasts as long as the application."""
 
@@ -192,7 +200,7 @@ class Table:
         self,
         base: Version | None,
         *,
-        add: DataFrame | None = None,
+        add: DataFrame | Written | None = None,
         drop: Collection[date] = (),
         run_dates: Sequence[date] = (),
         origin: str | None = None,
@@ -211,10 +219,29 @@ class Table:
         if add is not None:
             known = {column.name.lower() for column in columns}
             columns += [column for column in add.schema if column.name.lower() not in known]
-            folders += self._write(add, partition_by, {*drop, *run_dates}, bucket)
+            days = {*drop, *run_dates}
+            folders += add.folders if isinstance(add, Written) else self._write(add, partition_by, days, bucket)
         version = _successor(base, StructType(columns), partition_by, run_dates, origin)
         return dataclasses.replace(version, folders=folders)
 
+    def write_split(self, rows: DataFrame, flag: str, other: Table, days: Collection[date]) -> tuple[Written, Written]:
+        """Write the rows of some run dates in one pass, for :meth:`prepare` to add to this table and to ``other``.
+
+        ``other`` gets those whose column ``flag`` is true. Their folder is moved there, so they should be the fewer.
+        """
+        own_id, other_id = _new_write_id(), _new_write_id()
+        placed = _with_few_dates_per_task(rows, days).withColumn(
+            WRITE_FOLDER, F.when(F.col(flag), other_id).otherwise(own_id)
+        )
+        self.warehouse.create_namespace(self.namespace)
+        placed.drop(flag).write.parquet(str(self.data), "append", [WRITE_FOLDER, RUN_DATE])
+        staying, leaving = f"{WRITE_FOLDER}={own_id}", f"{WRITE_FOLDER}={other_id}"
+        if (self.data / leaving).exists():
+            other.data.make_folder()
+            (self.data / leaving).move_to(other.data / leaving)
+        schema = rows.drop(flag).schema
+        return Written(schema, self._partitions_of(staying)), Written(schema, other._partitions_of(leaving))
+
     def publish(self, version: Version) -> None:
         """Make a prepared version the current one, unless the table has moved on from its base."""
         try:
@@ -249,14 +276,14 @@ class Table:
         self, rows: DataFrame, partition_by: str | None, days: Collection[date], bucket: Column | None = None
     ) -> list[str]:
         self.warehouse.create_namespace(self.namespace)
-        write_id = f"w{uuid4().hex}"
+        write_id = _new_write_id()
         if bucket is not None:
             levels = [WRITE_FOLDER, partition_by] if partition_by else [WRITE_FOLDER]
             bucketed = rows.withColumn(WRITE_FOLDER, F.concat_ws("-", F.lit(write_id), bucket))
             bucketed.hint("rebalance", *levels).write.parquet(str(self.data), "append", levels)
             return self.written_folders(f"{write_id}-*")
-        if partition_by == RUN_DATE and len(days) > MOST_FILES_PER_TASK:
-            rows = rows.hint("rebalance", RUN_DATE)
+        if partition_by == RUN_DATE:
+            rows = _with_few_dates_per_task(rows, days)
         write = f"{WRITE_FOLDER}={write_id}"
         rows.write.parquet(str(self.data / write), partitionBy=partition_by)
         return self._partitions_of(write) if partition_by else [write]
@@ -270,6 +297,14 @@ def folder_of(file_name: Column) -> Column:
     return F.regexp_extract(file_name, f".*/({WRITE_FOLDER}=.*)/", 1)
 
 
+def _new_write_id() -> str:
+    return f"w{uuid4().hex}"
+
+
+def _with_few_dates_per_task(rows: DataFrame, days: Collection[date]) -> DataFrame:
+    return rows.hint("rebalance", RUN_DATE) if len(days) > MOST_FILES_PER_TASK else rows
+
+
 def _successor(
     base: Version | None, schema: StructType, partition_by: str | None, run_dates: Sequence[date], origin: str | None
 ) -> Version:
